@@ -1,0 +1,143 @@
+"""The product of two large sparse matrices, cut down to each row's best cells.
+
+Most of recommending has this shape. A good's neighbours are the sum of its users' baskets, a user's
+picks are the sum of their goods' neighbours, and a final list is the maximum of its seeds' matches.
+
+*Terms* (owner, via, weight) say which lists an owner draws on. *Lists* (via, ids, scores) have one
+row per via and a bounded length. Each entry of the list gives `weight * score` to the cell
+(owner, id). Terms may have further columns:
+
+* `barred`: an id that gets nothing from this owner's lists. A term that only bars has a null weight.
+* `bonus`: an amount for the cell (owner, via), barred or not, provided that the via has a list.
+* `norm`, with `norms` in the lists: the cell's total is divided by the root of the two norms' product.
+
+There are two ways to the same result. Owners are hashed into blocks of bounded size, every list is
+sent once to each block that needs it, and a task multiplies its block and emits only the cells that are
+kept (Gustavson's row-wise product). The far larger set of all cells is never shuffled, and a list that a
+third of all owners draw on costs one copy per block. An owner too large for a block, such as a
+best-seller, takes a join and an aggregation by cell instead, which spread over the whole cluster.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+
+from shelfrank.functions.scalars import reaches, ticks
+from shelfrank.functions.sparse import Rule, multiply
+from shelfrank.operators.joins import attach, salted_join
+from shelfrank.operators.ranking import top_lists
+from shelfrank.operators.staging import Staged, stage
+from shelfrank.session import Limit, core_count, piece_count
+
+_BLOCKS_PER_TASK = 8
+
+
+@dataclass(frozen=True)
+class Extent:
+    """Upper bounds on a product: all list entries drawn, the longest list, and one owner's terms."""
+
+    cells: int
+    list_length: int
+    owner_terms: int
+
+
+def as_vias(lists: DataFrame) -> DataFrame:
+    """Ranked lists in the form in which a further product draws on them."""
+    return lists.selectExpr("owner AS via", "ids", "scores")
+
+
+def sparse_product(
+    terms: DataFrame, lists: DataFrame, extent: Extent, rule: Rule, details: Sequence[str] = ()
+) -> DataFrame:
+    """Ranked lists (owner, ids, scores) of the cells that `rule` keeps. `terms` is read more than once.
+
+    Without a limit the entries are in no order, and an owner may have several rows. Each of `details`
+    adds an array: "total" (before the norms), "norm" (the id's), "count" (terms that gave to the cell),
+    and "top_via" with "top_amount" (the term that gave most, ties to the smaller via).
+    """
+    list_length = max(1, extent.list_length)
+    most_terms = max(1, Limit.BLOCK_CELLS.of(terms.sparkSession) // list_length)
+    if extent.owner_terms > most_terms:
+        large = stage(terms.groupBy("owner").count().where(f"count > {most_terms}").drop("count"))
+        if large.rows:
+            shared = stage(lists)
+            ordinary = attach(terms, large, "owner", "left_anti")
+            return _in_blocks(ordinary, shared.frame, extent.cells, most_terms, rule, details).unionByName(
+                _by_cell(attach(terms, large, "owner", "left_semi"), shared, rule, details)
+            )
+    return _in_blocks(terms, lists, extent.cells, most_terms, rule, details)
+
+
+def _result_schema(terms: DataFrame, lists: DataFrame, details: Sequence[str]) -> StructType:
+    kinds = {
+        "id": lists.schema["ids"].dataType.elementType,
+        "top_via": terms.schema["via"].dataType,
+        "count": LongType(),
+    }
+    arrays = [StructField(f"{x}s", ArrayType(kinds.get(x, DoubleType()))) for x in ["id", "score", *details]]
+    return StructType([StructField("owner", terms.schema["owner"].dataType), *arrays])
+
+
+def _in_blocks(
+    terms: DataFrame, lists: DataFrame, cells: int, task_lists: int, rule: Rule, details: Sequence[str]
+) -> DataFrame:
+    spark = terms.sparkSession
+    blocks = piece_count(spark, cells, Limit.BLOCK_CELLS.of(spark))
+    cores = core_count(spark)
+    tasks = min(blocks, cores * math.ceil(blocks / _BLOCKS_PER_TASK / cores))
+    placed = terms.selectExpr("*", f"int(pmod(xxhash64(owner), {blocks})) AS block")
+    requests = placed.where("weight IS NOT NULL").selectExpr("via", "block AS target")
+    if blocks <= task_lists:
+        targets = requests.groupBy("via").agg(F.expr("collect_set(target) AS targets"))
+        sent = lists.join(targets.hint("merge"), "via").selectExpr(*lists.columns, "explode(targets) AS target")
+    else:
+        sent = salted_join(requests.distinct(), lists, "via", "inner", task_lists)
+
+    schema = _result_schema(terms, lists, details)
+    arrow_schema = to_arrow_schema(schema)
+    return (
+        placed.repartitionById(tasks, "block")
+        .groupBy("block")
+        .cogroup(sent.repartitionById(tasks, "target").groupBy("target"))
+        .applyInArrow(lambda left, right: multiply(left, right, rule, arrow_schema), schema)
+    )
+
+
+def _by_cell(terms: DataFrame, lists: Staged, rule: Rule, details: Sequence[str]) -> DataFrame:
+    normed = "norm" in terms.columns
+    norms = ["norm AS own_norm", "entry.norms AS norm"] if normed else ["1D AS own_norm", "1D AS norm"]
+
+    def given(frame: DataFrame, cell_id: str, amount: str) -> DataFrame:
+        top = f"struct(-{ticks(amount, rule.decimals)} AS cost, via, {amount} AS amount) AS top"
+        return frame.selectExpr("owner", f"{cell_id} AS id", *norms, f"{amount} AS total", "1L AS count", top)
+
+    def combined(frame: DataFrame) -> DataFrame:
+        aggregates = [f"{rule.combine}(total) AS total", "sum(count) AS count", "min(top) AS top"]
+        return frame.groupBy("owner", "id", "own_norm", "norm").agg(*map(F.expr, aggregates))
+
+    drawn = attach(terms.where("weight IS NOT NULL"), lists, "via")
+    entries = drawn.selectExpr("*", f"explode(arrays_zip(ids, scores{', norms' * normed})) AS entry")
+    cells = given(entries, "entry.ids", "weight * entry.scores")
+    if rule.half:
+        cells = cells.where("norm > own_norm OR (norm = own_norm AND id > owner)")
+    cells = combined(cells)
+    if "barred" in terms.columns:
+        barred = terms.where("barred IS NOT NULL").selectExpr("owner", "barred AS id").distinct()
+        cells = cells.join(barred.hint("merge"), ["owner", "id"], "left_anti")
+    if "bonus" in terms.columns:
+        cells = combined(cells.unionByName(given(drawn.where("bonus IS NOT NULL"), "via", "bonus")))
+
+    scored = cells.selectExpr(
+        "*",
+        "try_divide(total, sqrt(own_norm * norm)) AS score",
+        "top.via AS top_via",
+        "top.amount AS top_amount",
+    ).where("NOT isnan(score)" if rule.floor is None else reaches("score", rule.floor, rule.decimals))
+    if rule.limit:
+        return top_lists(scored, rule.limit, rule.decimals, details)
+    return scored.selectExpr("owner", *(f"array({x}) AS {x}s" for x in ["id", "score", *details]))
