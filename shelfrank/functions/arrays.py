@@ -28,6 +28,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(borders[-1]) + np.repeat(starts - borders[:-1], lengths)
 
 
+def row_numbers(lengths: np.ndarray) -> np.ndarray:
+    """For each value of consecutive ranges with these lengths, the number of its range."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Positions at which a run of equal keys begins."""
     begins = np.ones(len(keys), dtype=bool)
@@ -45,7 +50,7 @@ def ordered_codes(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]
     chunks = [chunk for column in columns for chunk in column.chunks]
     encoded = pa.chunked_array(chunks, columns[0].type).dictionary_encode().combine_chunks()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
-    positions = np.full(len(order) + 1, -1, dtype=np.int64)
+    positions = np.full(len(order) + 1, -1, dtype=np.int32)
     positions[order] = np.arange(len(order))
     codes = positions[encoded.indices.fill_null(-1).to_numpy()]
     return encoded.dictionary.take(order), np.split(codes, np.cumsum([len(c) for c in columns])[:-1])

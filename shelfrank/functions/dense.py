@@ -13,6 +13,7 @@ from shelfrank.functions.arrays import (
     offsets,
     ordered_codes,
     ranges,
+    row_numbers,
     slices,
     ticks,
     unit_rows,
@@ -51,7 +52,7 @@ class Candidates:
             vectors = self._scaled(batch["vector"])
             rows = barred = np.empty(0, dtype=np.int64)
             if "barred" in batch.column_names:
-                rows = np.repeat(np.arange(len(batch)), list_lengths(batch["barred"]))
+                rows = row_numbers(list_lengths(batch["barred"]))
                 barred = pc.index_in(batch["barred"].flatten(), self.ids).fill_null(-1).to_numpy()
                 rows, barred = rows[barred >= 0], barred[barred >= 0]
             for start in range(0, len(batch), step):
@@ -98,7 +99,7 @@ class Candidates:
     def listed_scores(self, vectors: pa.Array, ids: pa.Array) -> pa.Array:
         """For each row, the scores of its vector for just the ids it lists, which must all be candidates."""
         sizes = list_lengths(ids)
-        rows = np.repeat(np.arange(len(ids)), sizes)
+        rows = row_numbers(sizes)
         codes = pc.index_in(ids.flatten(), self.ids).to_numpy()
         queries, scores = self._scaled(vectors), np.empty(len(codes))
         for start, stop in slices(self.counts[codes] * queries.shape[1], _SLICE_CELLS):
@@ -113,7 +114,7 @@ def mean_vectors(sentences: pa.Array, words: pa.Array, matrix: np.ndarray) -> pa
     """Per sentence: its words, its known words, and the known words' vectors summed over the former."""
     sizes = list_lengths(sentences)
     codes = pc.index_in(sentences.flatten(), words).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(sizes)), sizes)[codes >= 0]
+    rows = row_numbers(sizes)[codes >= 0]
     codes = codes[codes >= 0]
     # Adding in model order makes the result independent of the order of the words.
     codes = codes[np.lexsort((codes, rows))]

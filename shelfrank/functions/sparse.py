@@ -1,7 +1,11 @@
-"""Multiplies one block of a sparse product. `operators.sparse_product` describes the columns."""
+"""Multiplies one block of a sparse product inside a task.
 
+`operators.blending` and `operators.co_occurrence` describe the columns. Within a block, owners and ids
+are replaced by small codes in the same order, and a cell is numbered `owner * width + id`.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,155 +18,178 @@ from shelfrank.functions.arrays import (
     offsets,
     ordered_codes,
     ranges,
+    row_numbers,
     run_starts,
     slices,
     ticks,
 )
 
 # Owners are worked off in slices of about this many cells, which stay in the processor's cache.
-_SLICE_CELLS = 1 << 16
+_SLICE_CELLS = 1 << 15
 
 
 @dataclass(frozen=True)
 class Rule:
-    """How the amounts that reach a cell are combined, and which cells an owner keeps.
+    """Which cells an owner keeps.
 
-    combine: "sum" or "max".
-    limit: keep only this many best cells per owner, ties going to the smaller id.
-    floor: keep only cells that score at least this.
+    limit: only this many best ones, ties going to the smaller id.
+    floor: only those that score at least this.
     decimals: precision at which scores are compared with each other and with the floor.
-    half: for a symmetric product, compute each pair once, at the owner with the smaller (norm, id).
+    ranked: whether they must come best first. Lists that only feed another product need not.
     """
 
-    combine: str = "sum"
     limit: int | None = None
     floor: float | None = None
     decimals: int = 9
-    half: bool = False
+    ranked: bool = True
 
 
-def best_per_owner(owners: np.ndarray, keys: np.ndarray, limit: int) -> np.ndarray:
-    """Positions of the `limit` largest keys in each run of owners, best first, ties in given order."""
-    chosen = [np.empty(0, dtype=np.int64)]
-    costs = -keys
-    for start, stop in pairwise([*run_starts(owners).tolist(), len(owners)]):
-        own = costs[start:stop]
-        if stop - start > 4 * limit:
-            near = (own <= np.partition(own, limit - 1)[limit - 1]).nonzero()[0]
-            chosen.append(near[own[near].argsort(kind="stable")[:limit]] + start)
-        else:
-            chosen.append(own.argsort(kind="stable")[:limit] + start)
-    return np.concatenate(chosen)
+def _owner_slices(owners: np.ndarray, costs: np.ndarray) -> Iterator[slice]:
+    """Slices of terms, which are in owner order, that never divide an owner."""
+    firsts = run_starts(owners)
+    borders = np.append(firsts, len(owners))
+    return (slice(borders[a], borders[b]) for a, b in slices(np.add.reduceat(costs, firsts), _SLICE_CELLS))
 
 
-class _Block:
-    """A block's terms and lists as flat arrays, with ids replaced by codes that keep their order.
+def _run_lengths(keys: np.ndarray) -> np.ndarray:
+    return np.diff(run_starts(keys), append=len(keys))
 
-    A term has two parts: its list times its weight, and its bonus, which is held as a list of one
-    entry behind all real entries. A cell is numbered `owner code * width + id code`.
-    """
 
-    def __init__(self, terms: pa.Table, lists: pa.Table, rule: Rule):
-        terms = terms.sort_by([("owner", "ascending"), ("via", "ascending")])
-        listed = pc.list_flatten(lists["ids"])
-        given = terms.column_names
-
-        def ids(name: str, wanted: bool) -> pa.ChunkedArray:
-            return terms[name] if wanted else pa.chunked_array([pa.nulls(len(terms), listed.type)])
-
-        def numbers(name: str) -> np.ndarray:
-            return terms[name].to_numpy() if name in given else np.full(len(terms), np.nan)
-
-        self.rule = rule
-        self.vias = terms["via"].combine_chunks()
-        self.owner_ids, (self.owners,) = ordered_codes(terms["owner"])
-        self.ids, (entries, bonus_entries, self.barred, self.own) = ordered_codes(
-            listed, ids("via", "bonus" in given), ids("barred", "barred" in given), ids("owner", rule.half)
-        )
-        self.width = len(self.ids)
-        self.listed = len(entries)
-        self.entries = np.concatenate([entries, bonus_entries])
-        self.scores = np.concatenate([flat_values(lists["scores"]), np.ones(len(terms))])
-
-        slots = pc.index_in(terms["via"], lists["via"]).fill_null(-1).to_numpy()
-        lengths = list_lengths(lists["ids"])
-        self.weights = np.column_stack([numbers("weight"), numbers("bonus")])
-        self.starts = np.column_stack([offsets(lengths)[slots], self.listed + np.arange(len(terms))])
-        self.lengths = np.column_stack([lengths[slots], np.ones_like(slots)])
-        self.lengths[np.isnan(self.weights) | (slots < 0)[:, None]] = 0
-
-        self.normed = "norm" in given
-        self.owner_norms, self.id_norms = np.ones(len(self.owner_ids)), np.ones(self.width)
-        if self.normed:
-            self.owner_norms[self.owners] = numbers("norm")
-            self.id_norms[entries] = flat_values(lists["norms"])
-
-    def amounts(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What the terms from `start` to `stop` give: (cell, amount, term), ordered by cell and via."""
-        lengths = self.lengths[start:stop].ravel()
-        parts = np.repeat(np.arange(2 * start, 2 * stop), lengths)
-        entries = ranges(self.starts[start:stop].ravel(), lengths)
-        owners, codes = self.owners[parts >> 1], self.entries[entries]
-        cells = owners * self.width + codes
-        if self.rule.half:
-            mine, theirs = self.owner_norms[owners], self.id_norms[codes]
-            upper = (theirs > mine) | ((theirs == mine) & (codes > self.own[parts >> 1]))
-            parts, entries, cells = parts[upper], entries[upper], cells[upper]
-
-        order = cells.argsort(kind="stable")
-        barred = self.barred[start:stop]
-        closed = np.unique((self.owners[start:stop] * self.width + barred)[barred >= 0])
-        if len(closed):
-            first = cells.searchsorted(closed, sorter=order)
-            hit = ranges(first, cells.searchsorted(closed, "right", sorter=order) - first)
-            order = np.delete(order, hit[entries[order[hit]] < self.listed])
-        parts = parts[order]
-        return cells[order], self.weights.ravel()[parts] * self.scores[entries[order]], parts >> 1
-
-    def ranked(self, start: int, stop: int, columns: list[str]) -> pa.RecordBatch:
-        """The finished lists of the owners whose terms lie from `start` to `stop`."""
-        rule = self.rule
-        cells, amounts, terms = self.amounts(start, stop)
-        firsts = run_starts(cells)
-        owners, codes = np.divmod(cells[firsts], self.width)
-        scores = totals = (np.add if rule.combine == "sum" else np.maximum).reduceat(amounts, firsts)
-        if self.normed:
-            scores = totals / np.sqrt(self.owner_norms[owners] * self.id_norms[codes])
-        keys = ticks(scores, rule.decimals)
-        kept = np.flatnonzero(keys / 10.0**rule.decimals >= (-np.inf if rule.floor is None else rule.floor))
-        if rule.limit:
-            kept = kept[best_per_owner(owners[kept], keys[kept], rule.limit)]
-
-        counts = np.diff(firsts, append=len(cells))
-        found = {
-            "ids": self.ids.take(codes[kept]),
-            "scores": scores[kept],
-            "totals": totals[kept],
-            "counts": counts[kept],
-            "norms": self.id_norms[codes[kept]],
-        }
-        if "top_vias" in columns:
-            givers = ranges(firsts[kept], counts[kept])
-            top = givers[np.lexsort((-ticks(amounts[givers], rule.decimals), _runs(counts[kept])))]
-            top = top[offsets(counts[kept])[:-1]]
-            found |= {"top_vias": self.vias.take(terms[top]), "top_amounts": amounts[top]}
-        present, sizes = np.unique(owners[kept], return_counts=True)
-        lists = {name: list_column(found[name], sizes) for name in columns}
-        return pa.record_batch({"owner": self.owner_ids.take(present), **lists})
-
-
-def _runs(lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
-def multiply(terms: pa.Table, lists: pa.Table, rule: Rule, schema: pa.Schema) -> pa.Table:
-    """Multiply all terms of some owners with the lists that they name."""
+def kept_cells(owners: np.ndarray, scores: np.ndarray, rule: Rule) -> np.ndarray:
+    """Positions of the cells that the rule keeps, given cells in the order of owner and id."""
+    if rule.floor is None:
+        kept = np.flatnonzero(~np.isnan(scores))
+    else:
+        kept = np.flatnonzero(ticks(scores, rule.decimals) / 10.0**rule.decimals >= rule.floor)
+    if not rule.limit:
+        return kept
+
+    # Only cells that come within a tick of an owner's last place need sorting.
+    sizes, left = _run_lengths(owners[kept]), scores[kept]
+    borders, bars = offsets(sizes).tolist(), np.full(len(sizes), -np.inf)
+    for owner in np.flatnonzero(sizes > rule.limit).tolist():
+        bars[owner] = np.partition(left[borders[owner] : borders[owner + 1]], -rule.limit)[-rule.limit]
+    kept = kept[left >= np.repeat(bars - 2 * 10.0**-rule.decimals, sizes)]
+
+    sizes = _run_lengths(owners[kept])
+    to_sort = np.repeat(rule.ranked | (sizes > rule.limit), sizes)
+    some = kept[to_sort]
+    kept[to_sort] = some[np.lexsort((-ticks(scores[some], rule.decimals), owners[some]))]
+    return kept[ranges(offsets(sizes)[:-1], np.minimum(sizes, rule.limit))]
+
+
+def _as_lists(found: list[dict], labels: dict[str, pa.Array], schema: pa.Schema) -> pa.Table:
+    """One row per owner from the slices' kept cells, with the `labels` put back for codes."""
+    if not found:
+        return schema.empty_table()
+    owners, *others = (np.concatenate([part[name] for part in found]) for name in schema.names)
+    columns, sizes = [labels["owner"].take(owners[run_starts(owners)])], _run_lengths(owners)
+    for name, values in zip(schema.names[1:], others, strict=True):
+        columns.append(list_column(labels[name].take(values) if name in labels else values, sizes))
+    return pa.table(columns, names=schema.names).cast(schema)
+
+
+def blend_block(terms: pa.Table, lists: pa.Table, combine: str, rule: Rule, schema: pa.Schema) -> pa.Table:
+    """Combine, for each owner of the block, the lists that its terms name."""
     if not len(terms) or not len(lists):
         return schema.empty_table()
-    block = _Block(terms, lists, rule)
-    firsts = run_starts(block.owners)
-    borders = np.append(firsts, len(terms))
-    costs = np.add.reduceat(block.lengths.sum(axis=1), firsts)
-    with np.errstate(all="ignore"):
-        done = [block.ranked(borders[a], borders[b], schema.names[1:]) for a, b in slices(costs, _SLICE_CELLS)]
-    return pa.Table.from_batches(done).combine_chunks().cast(schema)
+    listed = pc.list_flatten(lists["ids"])
+    has_bonus = "bonus" in terms.column_names
+    absent = pa.chunked_array([pa.nulls(len(terms), listed.type)])
+    ids, (entries, own_entries, barred) = ordered_codes(
+        listed, terms["via"] if has_bonus else absent, terms["barred"] if "barred" in terms.column_names else absent
+    )
+    owner_ids, (owners,) = ordered_codes(terms["owner"])
+    via_ids, (vias, list_vias) = ordered_codes(terms["via"], lists["name"])
+    order = np.lexsort((vias, owners))
+    owners, vias, barred, width = owners[order], vias[order], barred[order], len(ids)
+    spans = np.zeros((len(via_ids), 3), dtype=np.int64)
+    sizes = list_lengths(lists["ids"])
+    spans[list_vias] = np.column_stack([offsets(sizes)[:-1], sizes, np.ones_like(sizes)])
+
+    # A term has two parts: its list, and its bonus, which is held as a list of one behind all the others.
+    bonuses = terms["bonus"].to_numpy() if has_bonus else np.full(len(terms), np.nan)
+    weights = np.column_stack([terms["weight"].to_numpy(), bonuses])[order]
+    starts = np.column_stack([spans[vias, 0], len(listed) + order])
+    lengths = np.where(np.isnan(weights), 0, spans[vias, 1:])
+    costs = lengths.sum(axis=1)
+    entries = np.concatenate([entries, own_entries])
+    scores = np.concatenate([flat_values(lists["scores"]), np.ones(len(terms))])
+
+    found = []
+    for some in _owner_slices(owners, costs):
+        drawn = ranges(starts[some].ravel(), lengths[some].ravel())
+        cells = np.repeat(owners[some].astype(np.int64) * width, costs[some]) + entries[drawn]
+        amounts = np.repeat(weights[some].ravel(), lengths[some].ravel()) * scores[drawn]
+        by_cell = cells.argsort(kind="stable")
+        closed = (owners[some].astype(np.int64) * width + barred[some])[barred[some] >= 0]
+        if len(closed):
+            first = cells.searchsorted(closed, sorter=by_cell)
+            hit = ranges(first, cells.searchsorted(closed, "right", sorter=by_cell) - first)
+            by_cell = np.delete(by_cell, hit[drawn[by_cell[hit]] < len(listed)])
+        cells, amounts = cells[by_cell], amounts[by_cell]
+        firsts = run_starts(cells)
+        totals = (np.add if combine == "sum" else np.maximum).reduceat(amounts, firsts)
+        kept = kept_cells(cells[firsts] // width, totals, rule)
+        firsts = firsts[kept]
+        found.append({"owner": cells[firsts] // width, "ids": cells[firsts] % width, "scores": totals[kept]})
+        if "top_vias" in schema.names:
+            counts = cells.searchsorted(cells[firsts], "right") - firsts
+            givers = ranges(firsts, counts)
+            top = givers[np.lexsort((-ticks(amounts[givers], rule.decimals), row_numbers(counts)))]
+            top = top[offsets(counts)[:-1]]
+            top_vias = np.repeat(vias[some], costs[some])[by_cell[top]]
+            found[-1] |= {"counts": counts, "top_vias": top_vias, "top_amounts": amounts[top]}
+    return _as_lists(found, {"owner": owner_ids, "ids": ids, "top_vias": via_ids}, schema)
+
+
+def _distinct_product_sums(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of (start, count) spans of `values`: the sum of the distinct products of one from each."""
+    sizes = left[:, 1] * right[:, 1]
+    pair = row_numbers(sizes)
+    i, j = np.divmod(ranges(np.zeros_like(sizes), sizes), right[pair, 1])
+    products = values[left[pair, 0] + i] * values[right[pair, 0] + j]
+    products = products[np.lexsort((products, pair))]
+    products[1:][(products[1:] == products[:-1]) & (pair[1:] == pair[:-1])] = 0
+    return np.bincount(pair, products, len(sizes))
+
+
+def pair_block(baskets: pa.Table, half: bool, rule: Rule, schema: pa.Schema) -> pa.Table:
+    """Add up, for each id whose home is this block, the baskets that hold it."""
+    ids, (codes,) = ordered_codes(pc.list_flatten(baskets["ids"]))
+    width, basket = len(ids), row_numbers(list_lengths(baskets["ids"]))
+    takes, gives = flat_values(baskets["takes"]), flat_values(baskets["gives"])
+    norms = np.empty(width)
+    norms[codes] = flat_values(baskets["norms"])
+    places = norms.argsort(kind="stable").argsort()[codes] if half else codes
+    several = pc.list_flatten(baskets["several"])
+    values, counts = flat_values(several), list_lengths(several)
+    spans = np.column_stack([offsets(counts)[:-1], counts])
+
+    givers = np.flatnonzero(~np.isnan(gives))
+    lengths = np.bincount(basket[givers], minlength=len(baskets))
+    starts = offsets(lengths)
+    takers = np.flatnonzero(flat_values(baskets["homes"]) == baskets["block"][0].as_py())
+    takers = takers[codes[takers].argsort(kind="stable")]
+
+    found = []
+    for some in _owner_slices(codes[takers], lengths[basket[takers]]):
+        opened = basket[takers[some]]
+        left, right = np.repeat(takers[some], lengths[opened]), givers[ranges(starts[opened], lengths[opened])]
+        wanted = places[left] < places[right] if half else places[left] != places[right]
+        left, right = left[wanted], right[wanted]
+        amounts = takes[left] * gives[right]
+        if len(values):
+            both = np.flatnonzero(counts[left] * counts[right])
+            amounts[both] = _distinct_product_sums(values, spans[left[both]], spans[right[both]])
+        cells = codes[left].astype(np.int64) * width + codes[right]
+        by_cell = cells.argsort(kind="stable")
+        cells = cells[by_cell]
+        firsts = run_starts(cells)
+        totals = np.add.reduceat(amounts[by_cell], firsts)
+        owners, others = np.divmod(cells[firsts], width)
+        scores = totals / np.sqrt(norms[owners] * norms[others])
+        kept = kept_cells(owners, scores, rule)
+        columns = {"owner": owners, "ids": others, "scores": scores, "totals": totals, "counts": _run_lengths(cells)}
+        found.append({name: columns[name][kept] for name in schema.names})
+    return _as_lists(found, {"owner": ids, "ids": ids}, schema)

@@ -31,6 +31,11 @@ def divided(vector: str, divisor: str) -> str:
     return f"zip_with({vector}, array_repeat({divisor}, size({vector})), (part, whole) -> part / whole)"
 
 
+def shares(vector: str) -> str:
+    """The values scaled so that they sum to 1."""
+    return divided(vector, total(vector))
+
+
 def unit(vector: str) -> str:
     """The vector scaled to length 1; a zero vector stays zero."""
     return divided(vector, f"coalesce(nullif({length(vector)}, 0D), 1D)")

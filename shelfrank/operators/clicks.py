@@ -27,22 +27,31 @@ def validate(records: DataFrame) -> DataFrame:
     A good value is one well-formed JSON object whose `userkey` and `gid` are non-empty strings or
     integers. The raw value is kept only for faulty records. This works on streams as well.
     """
+    plain = json_text.plain_fields("store_value", "userkey", "gid")
+    is_plain = """plain != store_value AND NOT startswith(plain, '"') AND NOT endswith(plain, '"')"""
     parsed = json_text.parse_object(json_text.tagged("store_value", integers=True), "userkey", "gid")
-    reason = """CASE WHEN store_value IS NULL THEN 'no_value' WHEN fields IS NULL THEN 'not_object'
-                     WHEN uid IS NULL THEN 'bad_userkey' WHEN gid IS NULL THEN 'bad_gid' END"""
+
+    def field(name: str, side: int) -> str:
+        carefully = f"nullif({json_text.string_field('fields', name)}, '')"
+        return f"""IF(is_plain, substring_index(plain, '"', {side}), {carefully})"""
+
+    reason = """CASE WHEN is_plain THEN NULL WHEN store_value IS NULL THEN 'no_value'
+                     WHEN fields IS NULL THEN 'not_object' WHEN uid IS NULL THEN 'bad_userkey'
+                     WHEN gid IS NULL THEN 'bad_gid' END"""
     return (
+        records.selectExpr("*", f"{plain} AS plain", f"{is_plain} AS is_plain")
         # A generator keeps later filters from being pushed down with a second copy of the parse.
-        records.selectExpr("*", f"explode(array({parsed})) AS parsed")
-        .selectExpr("*", f"{json_text.object_of('parsed')} AS fields")
-        .selectExpr(
-            "*",
-            f"nullif({json_text.string_field('fields', 'userkey')}, '') AS uid",
-            f"nullif({json_text.string_field('fields', 'gid')}, '') AS gid",
-        )
-        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("*", f"explode(array(IF(is_plain, NULL, {parsed}))) AS parsed")
         .selectExpr(
-            "store_key", "uid", "gid", "event_time", "reason", "nvl2(reason, store_value, NULL) AS store_value"
+            "store_key",
+            f"{json_text.object_of('parsed')} AS fields",
+            f"{field('userkey', 1)} AS uid",
+            f"{field('gid', -1)} AS gid",
+            "event_time",
+            f"{reason} AS reason",
+            "nvl2(reason, store_value, NULL) AS store_value",
         )
+        .drop("fields")
     )
 
 

@@ -1,10 +1,10 @@
 """Scoring goods for users from the neighbours of the goods that they know.
 
 A *source* is a good in the user's basket that has neighbours and is not abandoned. It gives itself 1,
-and each neighbour outside the user's used history its similarity times the source's weight.
+and each neighbour outside the user's used history its similarity times the source's weight. *Picks* are
+rows of (uid, rank, gid, score) for each user's best goods.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,64 +13,57 @@ from pyspark.sql.types import ArrayType
 
 from shelfrank.functions import vectors
 from shelfrank.functions.sparse import Rule
-from shelfrank.operators.interactions import basket_items, build_baskets, tally, with_standing
+from shelfrank.operators.blending import Terms, blend, stage_lists
+from shelfrank.operators.interactions import Baskets, build_baskets, tally, with_standing
 from shelfrank.operators.joins import attach
-from shelfrank.operators.ranking import flatten_lists
+from shelfrank.operators.ranking import flatten_lists, user_rows
 from shelfrank.operators.similarity import closest_goods, neighbour_lists
-from shelfrank.operators.sparse_product import Extent, as_vias, sparse_product
-from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.staging import Staged
 from shelfrank.params import COSINE_DECIMALS, SCORE_DECIMALS, Params, require_at_least
 
 _SOURCE_WEIGHT = "IF(abandoned, NULL, weight) AS weight"
+_PICKING = (_SOURCE_WEIGHT, "IF(abandoned, NULL, 1D) AS bonus", "IF(used, code, NULL) AS barred")
 
 
-def _basket_extent(baskets: Staged, list_length: int) -> Extent:
-    sizes = baskets.measures
-    return Extent(sizes["items"] * list_length, list_length, sizes["longest_page"] * sizes["most_pages"])
+def _basket_terms(baskets: Baskets, items: DataFrame, *columns: str) -> Terms:
+    return Terms(items.selectExpr("uid AS owner", "code AS via", *columns), baskets.sizes.items, baskets.sizes.longest)
 
 
-def score_users(
-    baskets: Staged, neighbours: DataFrame, params: Params, details: Sequence[str] = ()
-) -> DataFrame:
-    """Ranked lists of each user's picks. Users without a source have none."""
-    terms = basket_items(baskets).selectExpr(
-        "uid AS owner",
-        "gid AS via",
-        _SOURCE_WEIGHT,
-        "IF(abandoned, NULL, 1D) AS bonus",
-        "IF(used, gid, NULL) AS barred",
-    )
-    rule = Rule(limit=params.picks, decimals=SCORE_DECIMALS)
-    return sparse_product(terms, as_vias(neighbours), _basket_extent(baskets, params.neighbours), rule, details)
+def score_users(baskets: Baskets, neighbours: Staged, params: Params) -> DataFrame:
+    """Each user's picks. Users without a source have none."""
+    lists = blend(_basket_terms(baskets, baskets.items(), *_PICKING), neighbours, _picking_rule(params))
+    return baskets.named(user_rows(lists), "gid")
 
 
-def score_unseen(baskets: Staged, neighbours: DataFrame, params: Params) -> DataFrame:
+def score_unseen(baskets: Baskets, neighbours: Staged, params: Params) -> DataFrame:
     """Like `score_users`, among the goods that the user has no interaction with at all."""
-    terms = basket_items(baskets).selectExpr("uid AS owner", "gid AS via", _SOURCE_WEIGHT, "gid AS barred")
-    rule = Rule(limit=params.picks, decimals=SCORE_DECIMALS)
-    return sparse_product(terms, as_vias(neighbours), _basket_extent(baskets, params.neighbours), rule)
+    terms = _basket_terms(baskets, baskets.items(), _SOURCE_WEIGHT, "code AS barred")
+    return baskets.named(user_rows(blend(terms, neighbours, _picking_rule(params))), "gid")
 
 
-def explain_picks(baskets: Staged, neighbours: DataFrame, params: Params) -> DataFrame:
+def explain_picks(baskets: Baskets, neighbours: Staged, params: Params) -> DataFrame:
     """Each pick with its number of sources, and the source that gave it most with that amount."""
-    picks = score_users(baskets, neighbours, params, ["count", "top_via", "top_amount"])
-    return flatten_lists(
-        picks, "uid", gid="ids", score="scores", sources="counts", top_source="top_vias", top_amount="top_amounts"
+    lists = blend(_basket_terms(baskets, baskets.items(), *_PICKING), neighbours, _picking_rule(params), explained=True)
+    rows = flatten_lists(
+        lists, "uid", gid="ids", score="scores", sources="counts", top_source="top_vias", top_amount="top_amounts"
     ).selectExpr("uid", "gid", "score", "int(sources) AS sources", "top_source", "top_amount")
+    return baskets.named(rows, "gid", "top_source")
+
+
+def _picking_rule(params: Params) -> Rule:
+    return Rule(limit=params.picks, decimals=SCORE_DECIMALS)
 
 
 def pick_goods(tallies: Staged, params: Params, history_decimals: int | None = None) -> DataFrame:
-    """Item-based collaborative filtering from tallied interactions to ranked lists of picks."""
+    """Item-based collaborative filtering from tallied interactions to picks."""
     baskets = build_baskets(tallies, params, history_decimals)
     return score_users(baskets, neighbour_lists(baskets, params), params)
 
 
-def answer_requests(requests: DataFrame, picks: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, baskets: Baskets, neighbours: Staged, params: Params) -> DataFrame:
     """Add rank, gid and score of the picks for each request's `uid`; one row of rank 0 if there are none."""
-    answers = attach(requests, picks.withColumnRenamed("owner", "uid"), "uid", "left")
-    return answers.selectExpr("*", "posexplode_outer(arrays_zip(ids, scores)) AS (position, pick)").selectExpr(
-        *requests.columns, "coalesce(position + 1, 0) AS rank", "pick.ids AS gid", "pick.scores AS score"
-    )
+    picks = score_users(baskets.of_users(requests), neighbours, params)
+    return attach(requests, picks, "uid", "left").fillna({"rank": 0})
 
 
 def best_sellers(click_tallies: Staged, count: int) -> Column:
@@ -81,17 +74,19 @@ def best_sellers(click_tallies: Staged, count: int) -> Column:
 
 
 def fill_with_popular(users: DataFrame, picks: DataFrame, popular: Column, size: int) -> DataFrame:
-    """Every user's picks, filled up to `size` from `popular`: (uid, rank, gid, origin)."""
+    """The picks of each `uid` among `users`, filled up to `size` from `popular`: (uid, rank, gid, origin)."""
     return (
-        users.join(picks.selectExpr("owner AS uid", "ids"), "uid", "left")
-        .select("uid", F.expr("coalesce(ids, array()) AS own"), popular.alias("popular"))
+        picks.selectExpr("uid", "struct(rank, gid) AS pick")
+        .unionByName(users.select("uid").distinct(), allowMissingColumns=True)
+        .groupBy("uid")
+        .agg(F.expr("sort_array(collect_list(pick)).gid AS own"), popular.alias("popular"))
         .selectExpr("*", f"posexplode(slice(array_union(own, popular), 1, {size})) AS (position, gid)")
         .selectExpr("uid", "position + 1 AS rank", "gid", "IF(position < size(own), 'cf', 'popular') AS origin")
     )
 
 
 def pick_from_peers(click_tallies: Staged, params: Params) -> DataFrame:
-    """User-based filtering: ranked lists of unseen goods, scored by the cosines of the peers who have them.
+    """User-based filtering: picks of unseen goods, scored by the cosines of the peers who have them.
 
     Peers are neighbours with the roles of users and goods swapped. The activity limit thereby also
     drops goods with too many users, which say little about taste.
@@ -99,47 +94,38 @@ def pick_from_peers(click_tallies: Staged, params: Params) -> DataFrame:
     pairs = with_standing(click_tallies, params).where("legal")
     swapped = replace(params, min_prefs=1, min_visits=1)
     audiences = build_baskets(tally(pairs.selectExpr("gid AS uid", "uid AS gid", "1D AS score")), swapped)
-    peers = stage(closest_goods(audiences, swapped, ["norm"]), drawn=f"sum({vectors.total('norms')})")
-
-    owned = audiences.frame.selectExpr("explode(items.gid) AS owner", "uid AS gid")
-    terms = flatten_lists(peers.frame, "owner", via="ids", weight="scores").drop("rank")
-    terms = terms.unionByName(owned.selectExpr("owner", "gid AS barred"), allowMissingColumns=True)
-    goods = (
-        owned.groupBy(F.expr("owner AS via"))
-        .agg(F.expr("collect_list(gid) AS ids"))
-        .selectExpr("*", "array_repeat(1D, size(ids)) AS scores")
+    peers = stage_lists(closest_goods(audiences, swapped, ranked=False))
+
+    owned = audiences.frame.selectExpr("explode(items.code) AS owner", "uid AS barred")
+    drawn = flatten_lists(peers.frame, "owner", via="ids", weight="scores").drop("rank")
+    terms = Terms(
+        drawn.unionByName(owned, allowMissingColumns=True),
+        total=peers.measures["entries"] + audiences.sizes.items,
+        per_owner=params.neighbours + params.max_prefs,
     )
-    cells = int(peers.measures["drawn"]) + audiences.measures["items"]
-    extent = Extent(cells, params.max_prefs, params.neighbours + params.max_prefs)
-    return sparse_product(terms, goods, extent, Rule(limit=params.picks, decimals=SCORE_DECIMALS))
+    goods = owned.groupBy("owner").agg(F.expr("collect_list(barred) AS ids"))
+    lists = stage_lists(goods.selectExpr("*", "array_repeat(1D, size(ids)) AS scores"))
+    return audiences.named(user_rows(blend(terms, lists, _picking_rule(params))), "uid")
 
 
-def spread_interest(baskets: Staged, params: Params, hops: int, fan_out: int) -> DataFrame:
-    """Ranked lists of unseen goods by the mass that reaches them in up to `hops` steps along neighbours.
+def spread_interest(baskets: Baskets, params: Params, hops: int, fan_out: int) -> DataFrame:
+    """Picks of unseen goods by the mass that reaches them in up to `hops` steps along neighbours.
 
     Spreading is linear, so where one unit of mass goes from each good is worked out once per good, and
     users only add up the lists of their liked goods.
     """
     require_at_least(1, hops=hops, fan_out=fan_out)
-    fan_out = min(fan_out, params.neighbours)
-    closest = closest_goods(baskets, replace(params, neighbours=fan_out))
-    shares = vectors.divided("scores", vectors.total("scores"))
-    steps = stage(closest.selectExpr("owner", "ids", f"{shares} AS scores"))
-
+    closest = closest_goods(baskets, replace(params, neighbours=min(fan_out, params.neighbours)), ranked=False)
+    reach = steps = stage_lists(closest.selectExpr("owner", "ids", f"{vectors.shares('scores')} AS scores"))
     moves = flatten_lists(steps.frame, "owner", via="ids", weight="scores")
-    moves = moves.selectExpr("owner", "via", "weight", "weight AS bonus")
-    reach, longest = steps.frame, fan_out
+    first_step = Terms(moves.selectExpr("owner", "via", "weight", "weight AS bonus"), steps.measures["entries"], fan_out)
     for _ in range(hops - 1):
-        extent = Extent(steps.rows * fan_out * longest, longest, fan_out)
-        longest = fan_out * (longest + 1)
-        reach = sparse_product(moves, as_vias(reach), extent, Rule(limit=longest))
-
-    linked = steps.frame.selectExpr("owner AS gid", "true AS linked")
-    items = attach(basket_items(baskets), linked, "gid", "left", steps.bytes)
-    items = items.selectExpr("uid", "gid", "linked AND (used OR abandoned) AS starts")
-    counts = items.where("starts").groupBy("uid").count()
-    terms = attach(items, counts, "uid", most_bytes=baskets.bytes).selectExpr(
-        "uid AS owner", "gid AS via", "IF(starts, 1D / count, NULL) AS weight", "gid AS barred"
-    )
-    rule = Rule(limit=params.picks, decimals=COSINE_DECIMALS)
-    return sparse_product(terms, as_vias(reach), _basket_extent(baskets, longest), rule)
+        reachable = fan_out * (reach.measures["longest"] + 1)
+        reach = stage_lists(blend(first_step, reach, Rule(limit=reachable, ranked=False)))
+
+    linked = steps.frame.selectExpr("owner AS code", "true AS linked")
+    items = attach(baskets.items(), linked, "code", "left", steps.bytes)
+    items = items.selectExpr("uid", "code", "linked AND (used OR abandoned) AS starts")
+    counted = attach(items, items.where("starts").groupBy("uid").count(), "uid")
+    terms = _basket_terms(baskets, counted, "IF(starts, 1D / count, NULL) AS weight", "code AS barred")
+    return baskets.named(user_rows(blend(terms, reach, Rule(limit=params.picks, decimals=COSINE_DECIMALS))), "gid")

@@ -1,6 +1,5 @@
 """Matching goods by their titles, and turning users' seed goods into lists of channel goods."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,11 +10,11 @@ from shelfrank.functions import vectors
 from shelfrank.functions.arrays import flat_values
 from shelfrank.functions.dense import mean_vectors
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators.blending import Terms, blend, stage_lists
 from shelfrank.operators.clustering import approximate_nearest
 from shelfrank.operators.joins import attach, look_up_each
 from shelfrank.operators.nearest import VECTOR_ROW_BYTES, VectorIndex
-from shelfrank.operators.ranking import merge_lists, top_k, top_lists
-from shelfrank.operators.sparse_product import Extent, as_vias, sparse_product
+from shelfrank.operators.ranking import kept_lists, merge_lists, top_k
 from shelfrank.operators.staging import Staged, fetch_if_small, stage
 from shelfrank.operators.titles import Segmenter
 from shelfrank.params import COSINE_DECIMALS, TRAINING_DEFAULTS
@@ -98,40 +97,29 @@ class TitleMatcher:
         return self.channel.nearest(self.encoder.queries(titles), k)
 
 
-@dataclass(frozen=True)
-class Seeds:
-    """Rows of (owner, via, weight) that name users' seed goods, with bounds on their numbers."""
+def seeds_of(pairs: Staged, per_user: int) -> Terms:
+    """Staged distinct (uid, gid), such as picks, as seeds of equal weight. A user has at most `per_user`."""
+    return Terms(pairs.frame.selectExpr("uid AS owner", "gid AS via", "1D AS weight"), pairs.rows, per_user)
 
-    frame: DataFrame
-    total: int
-    per_user: int
 
-    @classmethod
-    def of_picks(cls, picks: Staged, per_user: int) -> "Seeds":
-        """Every good on the users' ranked lists, all with the same weight."""
-        rows = picks.frame.selectExpr("owner", "explode(ids) AS via", "1D AS weight")
-        return cls(rows, picks.rows * per_user, per_user)
+def weighted_seeds(picks: Staged, matches: Staged, per_user: int) -> Terms:
+    """The picks that have matches, weighted by their score over the largest such score of the user."""
+    titled = attach(picks.frame, matches.frame.selectExpr("owner AS gid"), "gid", "left_semi", matches.bytes)
+    weight = "score / max(score) OVER (PARTITION BY uid) AS weight"
+    seeds = stage(titled.selectExpr("uid AS owner", "gid AS via", weight))
+    return Terms(seeds.frame, seeds.rows, per_user)
 
 
-def best_matches(seeds: Seeds, matches: DataFrame, k: int, details: Sequence[str] = ()) -> DataFrame:
+def best_matches(seeds: Terms, matches: Staged, k: int, explained: bool = False) -> DataFrame:
     """Ranked lists of each user's `k` best channel goods over all their seeds.
 
     The `k` best matches of each seed are enough: any other good is beaten by those, which the user gets
     as well. So a title is compared with the channel once, and not once for every user who has it.
     """
-    rule = Rule(combine="max", limit=k, decimals=COSINE_DECIMALS)
-    return sparse_product(seeds.frame, as_vias(matches), Extent(seeds.total * k, k, seeds.per_user), rule, details)
-
-
-def weighted_seeds(picks: Staged, matches: Staged, per_user: int) -> Seeds:
-    """The picks that have matches, weighted by their score over the largest such score of the user."""
-    rows = picks.frame.selectExpr("owner", "inline(arrays_zip(ids, scores)) AS (via, score)")
-    titled = attach(rows, matches.frame.selectExpr("owner AS via"), "via", "left_semi", matches.bytes)
-    seeds = stage(titled.selectExpr("owner", "via", "score / max(score) OVER (PARTITION BY owner) AS weight"))
-    return Seeds(seeds.frame, seeds.rows, per_user)
+    return blend(seeds, matches, Rule(limit=k, decimals=COSINE_DECIMALS), "max", explained)
 
 
-def taste_vectors(seeds: Seeds, word_sums: Staged, dimensions: int) -> DataFrame:
+def taste_vectors(seeds: Terms, word_sums: Staged, dimensions: int) -> DataFrame:
     """(owner, vector) pointing like the mean of all words in the titles of the user's seeds."""
     pooled = attach(seeds.frame, word_sums, "via").repartition(core_count(seeds.frame.sparkSession), "owner")
     return pooled.groupBy("owner").agg(F.expr(f"{vectors.summed('sums', dimensions)} AS vector"))
@@ -149,11 +137,11 @@ class ApproximateMatches:
         several = stage(goods.frame.groupBy("owner").count().where("count > 1").drop("count"))
         self._single = attach(goods.frame, several, "owner", "left_anti")
         exact = self._channel.nearest(attach(goods.frame, several, "owner", "left_semi"), k)
-        self._matches = stage(approximate_nearest(self._single, channel, k, probes).unionByName(exact))
+        self._matches = stage_lists(approximate_nearest(self._single, channel, k, probes).unionByName(exact))
 
-    def best_for(self, seeds: Seeds) -> DataFrame:
+    def best_for(self, seeds: Terms) -> DataFrame:
         """Like `best_matches`. The chosen goods are checked against all seeds, so scores are true ones."""
-        chosen = stage(best_matches(seeds, self._matches.frame, self._k)).frame
+        chosen = stage(best_matches(seeds, self._matches, self._k)).frame
         seed_vectors = self._single.withColumnRenamed("owner", "via")
         asked = seeds.frame.join(chosen.drop("scores"), "owner")
         checked = self._channel.score_listed(attach(asked, seed_vectors, "via", most_bytes=self._goods_bytes))
@@ -171,4 +159,4 @@ def similar_goods(goods: Staged, k: int, probes: int) -> DataFrame:
     pairs = attach(goods.frame, proposals, "owner").selectExpr("owner", "vector AS query", "explode(ids) AS id")
     scored = attach(pairs, goods.frame.withColumnRenamed("owner", "id"), "id", most_bytes=goods.bytes)
     best = scored.groupBy("owner", "id").agg(F.expr(f"max({vectors.cosine('query', 'vector')}) AS score"))
-    return top_lists(best, k, COSINE_DECIMALS)
+    return kept_lists(best, Rule(limit=k, decimals=COSINE_DECIMALS))

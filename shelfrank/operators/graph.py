@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import vectors
 from shelfrank.functions.scalars import double
 from shelfrank.operators.joins import attach
-from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.staging import Staged, stage, stage_as_table
 from shelfrank.params import require_at_least
 from shelfrank.session import Limit, piece_count
 
@@ -60,20 +60,17 @@ def dense_core(pairs: DataFrame, min_goods: int, min_users: int) -> DataFrame:
     Each user's number of pairs must be bounded, as it is for legal users.
     """
     require_at_least(1, min_goods=min_goods, min_users=min_users)
-    spent, is_weak = [], f"users < {min_users}"
+    is_weak = f"users < {min_users}"
     for sweep in count(1):
         enough = pairs.groupBy("uid").agg(F.expr("collect_set(gid) AS gids")).where(f"size(gids) >= {min_goods}")
-        baskets = stage(enough)
-        for staged in spent:
-            staged.discard()
-        pairs = baskets.frame.selectExpr("uid", "size(gids) AS goods", "explode(gids) AS gid")
+        pairs = stage(enough).frame.selectExpr("uid", "size(gids) AS goods", "explode(gids) AS gid")
         audiences = stage(pairs.groupBy("gid").agg(F.expr("count(*) AS users")), weak=f"count_if({is_weak})")
         if not audiences.measures["weak"]:
             break
         weak = audiences.frame.where(is_weak).select("gid")
         if sweep > _PLAIN_SWEEPS:
             weak = weak.union(_follow_chains(pairs, audiences, min_goods, min_users)).distinct()
-        pairs, spent = attach(pairs, weak, "gid", "left_anti", audiences.bytes), [baskets, audiences]
+        pairs = attach(pairs, weak, "gid", "left_anti", audiences.bytes)
     return pairs.drop("goods")
 
 
@@ -111,7 +108,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         merges = stage(ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64(lower, {level})) AS parent")))
         half = attach(edges.frame.toDF("node", "b"), merges, "node").selectExpr("parent AS a", "b AS node")
         merged = attach(half, merges, "node").where("a != parent")
-        edges = stage(merged.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b").distinct())
+        edges = stage_as_table(merged.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b").distinct())
         levels.append(merges)
 
     roots = edges.frame.coalesce(1).mapInArrow(_union_find, edges.frame.toDF("node", "root").schema)
@@ -129,7 +126,7 @@ def walk_weights(neighbours: DataFrame, steps: int, damping: float) -> DataFrame
     if not 0 <= damping <= 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     spark = neighbours.sparkSession
-    shares = vectors.divided("scores", vectors.total("scores"))
+    shares = vectors.shares("scores")
     staged = stage(neighbours.selectExpr("owner", "ids", f"{shares} AS shares"), links="sum(size(ids))")
     even = 1 / max(1, staged.rows)
     # The links are partitioned once and stay put; only the weights are shuffled in each step.

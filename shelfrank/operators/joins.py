@@ -60,11 +60,13 @@ def attach(
     on: str | Sequence[str],
     how: str = "inner",
     most_bytes: int | None = None,
+    reread: bool = True,
 ) -> DataFrame:
     """Join `facts` with a `dimension` of any size: broadcast if that is proven small, else salted.
 
     `most_bytes` is a known bound on the dimension's size, such as the measured size of the table that
     it aggregates. If there is none, or it is too large to settle the matter, the dimension is measured.
+    Salting reads the facts twice. Turn off `reread` if they are costly, to have them staged in that case.
     """
     spark = facts.sparkSession
     allowed = Limit.BROADCAST_BYTES.of(spark)
@@ -74,7 +76,7 @@ def attach(
         dimension, most_bytes = dimension.frame, dimension.bytes
     if most_bytes <= allowed:
         return facts.join(F.broadcast(dimension), _keys(on), how)
-    return salted_join(facts, dimension, on, how, Limit.TASK_ROWS.of(spark))
+    return salted_join(facts if reread else stage(facts).frame, dimension, on, how, Limit.TASK_ROWS.of(spark))
 
 
 def look_up_each(frame: DataFrame, keys: str, table: Staged, on: str, *aggregates: str) -> DataFrame:

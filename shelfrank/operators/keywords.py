@@ -1,15 +1,13 @@
 """Matching titles by the rare words that they share (TF-IDF), which needs no word model."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scalars import double
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators.blending import Terms, blend, stage_lists
 from shelfrank.operators.joins import attach
-from shelfrank.operators.ranking import top_lists
-from shelfrank.operators.sparse_product import Extent, sparse_product
+from shelfrank.operators.ranking import kept_lists
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import COSINE_DECIMALS
 
@@ -54,9 +52,7 @@ def keyword_matches(cut_titles: DataFrame, k: int) -> DataFrame:
         goods_titles="count_if(NOT in_channel)",
         most_words="max(size(words))",
     )
-    weights = stage(
-        _weights(titles).where("pages > 0"), cells="sum(IF(in_channel, 0, postings))", most_postings="max(postings)"
-    )
+    weights = stage(_weights(titles).where("pages > 0"), terms="sum(pages)", most_pages="max(pages)")
     terms = (
         weights.frame.where("NOT in_channel")
         .selectExpr("*", "explode(sequence(0, pages - 1)) AS page")
@@ -64,21 +60,20 @@ def keyword_matches(cut_titles: DataFrame, k: int) -> DataFrame:
     )
     postings = (
         weights.frame.where("in_channel")
-        .groupBy(F.expr("concat(pmod(hash(title), pages), ':', word) AS via"))
+        .groupBy(F.expr("concat(pmod(hash(title), pages), ':', word) AS owner"))
         .agg(F.expr("collect_list(struct(title, weight)) AS entries"))
-        .selectExpr("via", "entries.title AS ids", "entries.weight AS scores")
+        .selectExpr("owner", "entries.title AS ids", "entries.weight AS scores")
     )
 
     # The best titles of the k best goods are among as many titles as any k goods have together.
     per_good = titles.frame.where("in_channel").groupBy("gid").count()
     enough = sum(row["count"] for row in per_good.orderBy(F.desc("count")).take(k))
-    longest = weights.measures["most_postings"]
-    most_terms = titles.measures["most_words"] * math.ceil(longest / _PAGE)
-    extent = Extent(weights.measures["cells"], min(longest, _PAGE), most_terms)
-    per_title = sparse_product(terms, postings, extent, Rule(limit=max(k, enough), decimals=COSINE_DECIMALS))
+    most_terms = titles.measures["most_words"] * weights.measures["most_pages"]
+    rule = Rule(limit=max(k, enough), decimals=COSINE_DECIMALS, ranked=False)
+    per_title = blend(Terms(terms, weights.measures["terms"], most_terms), stage_lists(postings), rule)
     best = (
         per_title.selectExpr(f"{_gid_of('owner')} AS owner", "inline(arrays_zip(ids, scores))")
         .groupBy("owner", F.expr(f"{_gid_of('ids')} AS id"))
         .agg(F.expr("max(scores) AS score"))
     )
-    return top_lists(best, k, COSINE_DECIMALS)
+    return kept_lists(best, Rule(limit=k, decimals=COSINE_DECIMALS))

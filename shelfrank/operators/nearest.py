@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from shelfrank.functions import vectors
 from shelfrank.functions.dense import Candidates
 from shelfrank.operators.joins import attach
-from shelfrank.operators.ranking import merge_parts
+from shelfrank.operators.ranking import lists_schema, merge_parts
 from shelfrank.operators.staging import fetch_if_small, stage
 from shelfrank.params import require_at_least
 from shelfrank.session import Limit, core_count
@@ -28,19 +28,14 @@ VECTOR_ROW_BYTES = 1024
 _FULL_TILES_PER_TASK = 4
 
 
-def _lists_schema(queries: DataFrame, id_type: DataType) -> StructType:
-    owner = StructType().add("owner", queries.schema["owner"].dataType)
-    return owner.add("ids", ArrayType(id_type)).add("scores", ArrayType(DoubleType()))
-
-
 def search_tiles(
     queries: DataFrame, candidates: DataFrame, sizes: Mapping[int, tuple[int, int]], k: int, unit: bool
 ) -> DataFrame:
     """Ranked lists of the best candidates that share a `cell` with the query, both sides being large.
 
     `sizes` has each cell's numbers of queries and candidates. A cell is cut into tiles with a bounded
-    number of either, one matrix product each. Both frames must be read from staged tables, whose fixed
-    row order makes the assignment to tiles repeatable. An owner without candidates gets an empty list.
+    number of either, one matrix product each. Both frames must come straight from staged results, whose
+    fixed row order makes the assignment to tiles repeatable. An owner without candidates gets an empty list.
     """
     spark = queries.sparkSession
     side = Limit.TILE_ROWS.of(spark)
@@ -63,7 +58,7 @@ def search_tiles(
             .groupBy(name)
         )
 
-    schema = _lists_schema(queries, candidates.schema["id"].dataType).add("part", IntegerType())
+    schema = lists_schema(queries.schema["owner"].dataType, candidates.schema["id"].dataType).add("part", IntegerType())
     arrow_schema = to_arrow_schema(schema)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -113,7 +108,7 @@ class VectorIndex:
             if len(shared.value):
                 yield from Candidates(shared.value, unit).nearest(batches, k)
 
-        schema = _lists_schema(queries, self._id_type)
+        schema = lists_schema(queries.schema["owner"].dataType, self._id_type)
         if one_each:
             return queries.mapInArrow(search, schema)
         parts = max(2, core_count(queries.sparkSession))
@@ -144,4 +139,4 @@ class VectorIndex:
                 scores = candidates.listed_scores(batch["vector"], batch["ids"])
                 yield batch.select(["owner", "ids"]).append_column("scores", scores)
 
-        return frame.mapInArrow(score_batches, _lists_schema(frame, self._id_type))
+        return frame.mapInArrow(score_batches, lists_schema(frame.schema["owner"].dataType, self._id_type))

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from shelfrank.functions.scalars import ticks
+from shelfrank.functions.scalars import reaches, ticks
+from shelfrank.functions.sparse import Rule
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import stage
 from shelfrank.params import COSINE_DECIMALS, require_at_least
@@ -30,11 +32,23 @@ def top_k(frame: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
     return frame.selectExpr("*", rank).where(f"rank <= {k}")
 
 
-def top_lists(cells: DataFrame, k: int, decimals: int, details: Sequence[str] = ()) -> DataFrame:
-    """Ranked lists from rows of (owner, id, score). Each further column `x` becomes an array `xs`."""
+def lists_schema(owner: DataType, ids: DataType, **arrays: DataType) -> StructType:
+    """The schema of ranked lists with these types of owner, ids and elements of further arrays."""
+    elements = {"ids": ids, "scores": DoubleType(), **arrays}
+    return StructType([StructField("owner", owner), *(StructField(n, ArrayType(t)) for n, t in elements.items())])
+
+
+def kept_lists(cells: DataFrame, rule: Rule, details: Sequence[str] = ()) -> DataFrame:
+    """Lists of the rows (owner, id, score) that `rule` keeps. Each further column `x` becomes an array `xs`.
+
+    Without a limit nothing is gathered: every cell becomes a list of its own.
+    """
     columns = ["id", "score", *details]
+    cells = cells.where("NOT isnan(score)" if rule.floor is None else reaches("score", rule.floor, rule.decimals))
+    if not rule.limit:
+        return cells.selectExpr("owner", *(f"array({column}) AS {column}s" for column in columns))
     return (
-        top_k(cells, ["owner"], f"{ticks('score', decimals)} DESC, id", k)
+        top_k(cells, ["owner"], f"{ticks('score', rule.decimals)} DESC, id", rule.limit)
         .groupBy("owner")
         .agg(F.expr(f"sort_array(collect_list(struct(rank, {', '.join(columns)}))) AS best"))
         .selectExpr("owner", *(f"best.{column} AS {column}s" for column in columns))
@@ -53,6 +67,11 @@ def user_rows(lists: DataFrame) -> DataFrame:
     return flatten_lists(lists, "uid", gid="ids", score="scores")
 
 
+def match_rows(lists: DataFrame) -> DataFrame:
+    """Goods' ranked lists of channel goods as (gid, rank, channel_gid, score)."""
+    return flatten_lists(lists, "gid", channel_gid="ids", score="scores")
+
+
 def _best_of(entries: str, k: int) -> str:
     """SQL: the `k` best of an array of (ids, scores) structs, each id with its largest score."""
     largest = "filter(pool, (e, i) -> i = 0 OR e.ids != get(pool, i - 1).ids)"

@@ -3,68 +3,64 @@
 Each user adds to the *dot* of two goods every distinct product of one of their scores for the one and
 one for the other. The cosine is the dot over the root of the product of the goods' norms. Norms count
 repeated rows and dots do not, so it is the textbook cosine only after `add_up_repeats`.
-"""
 
-from collections.abc import Sequence
+Lists name goods by their codes in the `Baskets`; rows name them by their ids.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.functions import vectors
 from shelfrank.functions.scalars import reaches
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators.blending import stage_lists
+from shelfrank.operators.co_occurrence import co_occurrence
+from shelfrank.operators.interactions import Baskets
 from shelfrank.operators.ranking import flatten_lists
-from shelfrank.operators.sparse_product import Extent, sparse_product
 from shelfrank.operators.staging import Staged
 from shelfrank.params import COSINE_DECIMALS, Params, require_at_least
 
-# Goods whose similarities differ by no more than this have not changed.
+# Similarities that differ by no more than this have not changed.
 _SAME_SIMILARITY = "1e-9"
 
-
-def _via(page: str, scores: str) -> str:
-    """SQL: the name of one page of a basket as seen from a good with these scores."""
-    return f"concat({page}, ':', coalesce(array_join({scores}, ','), ''), ':', uid)"
+_HAS_NORM = "x.norm > 0"
+_ADDS_TO_DOTS = "x.norm > 0 AND (x.weight != 0 OR size(x.scores) > 0)"
 
 
-def _co_occurrence(baskets: Staged, takes_part: str) -> tuple[DataFrame, DataFrame, Extent]:
-    """Terms, lists and extent of the product of the goods-by-users matrix with its transpose.
-
-    A good with one score draws on the user's plain basket, times that score. A good with several
-    scores draws on a variant of the basket in which equal products have been counted once.
-    """
+def _pairing_rows(baskets: Baskets, takes_part: str) -> DataFrame:
+    """The items that take part, as `co_occurrence` reads them. Two pages of one user meet in a row of their own."""
     pages = baskets.frame.selectExpr("uid", "page", "pages", f"filter(items, x -> {takes_part}) AS items")
-    terms = (
-        pages.selectExpr("uid", "pages", "inline(items)")
-        .selectExpr("*", "explode(sequence(0, pages - 1)) AS page")
-        .selectExpr(
-            "gid AS owner", f"{_via('page', 'scores')} AS via", "nvl2(scores, 1D, weight) AS weight", "norm"
+    rows = pages.selectExpr("uid", "items", "items.weight AS takes", "items.weight AS gives")
+    if baskets.most_pages > 1:
+        met = pages.where("pages > 1").selectExpr("*", "explode(array_remove(sequence(0, pages - 1), page)) AS met")
+        takers = met.selectExpr("uid", "page AS taking", "met AS giving", "items AS a")
+        givers = met.selectExpr("uid", "met AS taking", "page AS giving", "items AS b")
+        across = takers.join(givers, ["uid", "taking", "giving"]).selectExpr(
+            "uid",
+            "concat(a, b)",
+            "concat(a.weight, array_repeat(double(NULL), size(b)))",
+            "concat(array_repeat(double(NULL), size(a)), b.weight)",
         )
-    )
-
-    variants = pages.selectExpr("*", "explode(array_distinct(items.scores)) AS factors")
-    if baskets.measures["most_pages"] > 1:
-        wanted = variants.where("pages > 1").select("uid", "factors").distinct()
-        variants = variants.where("pages = 1").unionByName(pages.where("pages > 1").join(wanted, "uid"))
-    products = "array_distinct(flatten(transform(factors, a -> transform(x.scores, b -> a * b))))"
-    amount = f"IF(x.scores IS NULL, x.weight * {vectors.total('factors')}, {vectors.total(products)})"
-    lists = variants.selectExpr(
-        f"{_via('page', 'factors')} AS via",
-        "items.gid AS ids",
-        f"IF(factors IS NULL, items.weight, transform(items, x -> {amount})) AS scores",
+        rows = rows.union(across)
+    return rows.selectExpr(
+        "uid",
+        "takes",
+        "gives",
+        "items.code AS ids",
         "items.norm AS norms",
+        "items.audience AS audiences",
+        "items.scores AS several",
     )
-    return terms, lists, Extent(baskets.measures["pair_cells"], baskets.measures["longest_page"], baskets.rows)
 
 
-def closest_goods(baskets: Staged, params: Params, details: Sequence[str] = ()) -> DataFrame:
-    """Ranked lists of each good's closest other goods, scored by their cosine."""
-    terms, lists, extent = _co_occurrence(baskets, "x.norm > 0 AND (x.weight != 0 OR x.scores IS NOT NULL)")
-    rule = Rule(limit=params.neighbours, floor=params.min_cosine, decimals=COSINE_DECIMALS)
-    return sparse_product(terms.selectExpr("*", "owner AS barred"), lists, extent, rule, details)
+def closest_goods(baskets: Baskets, params: Params, ranked: bool = True) -> DataFrame:
+    """Lists of each good's closest other goods, scored by their cosine."""
+    rule = Rule(params.neighbours, params.min_cosine, COSINE_DECIMALS, ranked)
+    return co_occurrence(_pairing_rows(baskets, _ADDS_TO_DOTS), baskets.sizes, rule)
 
 
 def narrowed(closest: DataFrame, params: Params) -> DataFrame:
-    """`closest_goods` cut down to stricter settings than those they were found with."""
+    """Ranked `closest_goods` cut down to stricter settings than those they were found with."""
     close_enough = f"size(filter(scores, cosine -> {reaches('cosine', params.min_cosine, COSINE_DECIMALS)}))"
     return (
         closest.where(reaches("scores[0]", params.min_cosine, COSINE_DECIMALS))
@@ -73,20 +69,19 @@ def narrowed(closest: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def scaled_to_best(closest: DataFrame) -> DataFrame:
-    """Neighbour lists: each list's `cosines`, and as `scores` the same divided by their largest."""
-    similarities = vectors.divided("scores", "array_max(scores)")
-    return closest.selectExpr("owner", "ids", f"{similarities} AS scores", "scores AS cosines")
+def scaled_to_best(closest: DataFrame, *kept: str) -> DataFrame:
+    """Neighbour lists: each list's cosines divided by their largest, with any further SQL columns `kept`."""
+    return closest.selectExpr("owner", "ids", f"{vectors.divided('scores', 'array_max(scores)')} AS scores", *kept)
 
 
-def neighbour_lists(baskets: Staged, params: Params) -> DataFrame:
-    """The item model: ranked lists of each good's neighbours, the best one at similarity 1."""
-    return scaled_to_best(closest_goods(baskets, params)).drop("cosines")
+def neighbour_lists(baskets: Baskets, params: Params, ranked: bool = False) -> Staged:
+    """The item model: staged lists of each good's neighbours, the best one at similarity 1."""
+    return stage_lists(scaled_to_best(closest_goods(baskets, params, ranked)))
 
 
-def neighbour_rows(neighbours: DataFrame) -> DataFrame:
-    """Neighbour lists as (gid, rank, other, similarity)."""
-    return flatten_lists(neighbours, "gid", other="ids", similarity="scores")
+def neighbour_rows(baskets: Baskets, neighbours: DataFrame, **arrays: str) -> DataFrame:
+    """Ranked neighbour lists as (gid, rank, other, any further `arrays`, similarity)."""
+    return baskets.named(flatten_lists(neighbours, "gid", other="ids", **arrays, similarity="scores"), "gid", "other")
 
 
 def as_pairs(half: DataFrame, **arrays: str) -> DataFrame:
@@ -95,28 +90,33 @@ def as_pairs(half: DataFrame, **arrays: str) -> DataFrame:
     return rows.selectExpr("least(gid, other) AS gid_a", "greatest(gid, other) AS gid_b", *arrays)
 
 
-def related_pairs(baskets: Staged, min_cosine: float) -> DataFrame:
+def _half(baskets: Baskets, rows: DataFrame, min_cosine: float) -> DataFrame:
+    return co_occurrence(rows, baskets.sizes, Rule(floor=min_cosine, decimals=COSINE_DECIMALS), half=True)
+
+
+def linked_codes(baskets: Baskets, min_cosine: float) -> DataFrame:
+    """The codes of every pair of goods that reaches `min_cosine`."""
+    return as_pairs(_half(baskets, _pairing_rows(baskets, _ADDS_TO_DOTS), min_cosine))
+
+
+def related_pairs(baskets: Baskets, min_cosine: float) -> DataFrame:
     """Every pair of goods that reaches `min_cosine`: (gid_a, gid_b, users, dot, cosine)."""
-    rule = Rule(floor=min_cosine, decimals=COSINE_DECIMALS, half=True)
-    half = sparse_product(*_co_occurrence(baskets, "x.norm > 0"), rule, ["count", "total"])
-    return as_pairs(half, users="counts", dot="totals", cosine="scores")
+    half = _half(baskets, _pairing_rows(baskets, _HAS_NORM), min_cosine)
+    return baskets.named(as_pairs(half, users="counts", dot="totals", cosine="scores"), "gid_a", "gid_b")
 
 
-def estimated_pairs(baskets: Staged, min_cosine: float, sample_clicks: int) -> DataFrame:
-    """Like `related_pairs` for clicks, as (gid_a, gid_b, cosine), at a cost that traffic does not raise.
+def estimated_pairs(baskets: Baskets, min_cosine: float, sample_users: int) -> DataFrame:
+    """Like `related_pairs` for clicks, as (gid_a, gid_b, cosine), at a bounded cost per good.
 
-    A good opens the baskets of a sample of its users worth about `sample_clicks` clicks and weighs them
-    up, which is unbiased. A pair is estimated from its less clicked good, whose sample is the fuller.
+    A good opens the baskets of about `sample_users` of its users and weighs them up, which is unbiased.
+    A pair is estimated from its less clicked good, whose sample is the fuller.
     """
-    require_at_least(1, sample_clicks=sample_clicks)
-    terms, lists, extent = _co_occurrence(baskets, "x.norm > 0")
-    sampled = (
-        terms.selectExpr("*", f"least(1D, {sample_clicks} / norm) AS share")
-        .where(f"pmod(xxhash64(via, owner), {1 << 40}) < share * {1 << 40}")
-        .selectExpr("owner", "via", "weight / share AS weight", "norm")
-    )
-    rule = Rule(floor=min_cosine, decimals=COSINE_DECIMALS, half=True)
-    return as_pairs(sparse_product(sampled, lists, extent, rule), cosine="scores")
+    require_at_least(1, sample_users=sample_users)
+    share = f"least(1D, {sample_users} / audience)"
+    drawn = f"pmod(xxhash64(uid, id), {1 << 40}) < {share} * {1 << 40}"
+    takes = F.expr(f"zip_with(ids, audiences, (id, audience) -> IF({drawn}, 1 / {share}, NULL))")
+    half = _half(baskets, _pairing_rows(baskets, _HAS_NORM).withColumn("takes", takes), min_cosine)
+    return baskets.named(as_pairs(half, cosine="scores"), "gid_a", "gid_b")
 
 
 def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -125,16 +125,15 @@ def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     def as_map(lists: DataFrame, name: str) -> DataFrame:
         return lists.selectExpr("owner AS gid", f"map_from_arrays(ids, scores) AS {name}")
 
-    both = """map_zip_with(coalesce(old, map()), coalesce(new, map()),
-                           (other, was, is) -> struct(was AS old_similarity, is AS new_similarity))"""
-    outcome = "CASE WHEN old_similarity IS NULL THEN 'added' WHEN new_similarity IS NULL THEN 'removed'"
+    both = "map_zip_with(coalesce(old, map()), coalesce(new, map()), (id, a, b) -> struct(a AS was, b AS now))"
+    outcome = "CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END"
     return (
         as_map(old, "old")
         .join(as_map(new, "new"), "gid", "full")
         .selectExpr("gid", f"explode({both}) AS (other, sides)")
         .selectExpr("gid", "other", "sides.*")
-        .where(f"coalesce(abs(new_similarity - old_similarity) > {_SAME_SIMILARITY}, true)")
-        .selectExpr("gid", "other", f"{outcome} ELSE 'changed' END AS outcome", "old_similarity", "new_similarity")
+        .where(f"coalesce(abs(now - was) > {_SAME_SIMILARITY}, true)")
+        .selectExpr("gid", "other", f"{outcome} AS outcome", "was AS old_similarity", "now AS new_similarity")
     )
 
 

@@ -1,12 +1,10 @@
-"""Writing an intermediate result to the shared folder, to use it again and to learn its size.
+"""Keeping an intermediate result in the shared folder, to use it again and to learn its size.
 
-A staged table has no lineage, so losing an executor later never repeats the work behind it. Its size
-is measured during the write, at no further pass, and is what decides on broadcasts and block counts.
+A staged result has no lineage, so losing an executor later never repeats the work behind it. Its size
+is measured while it is written, at no further pass, and is what decides on broadcasts and block counts.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,27 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
 from shelfrank.session import Limit
-from shelfrank.sources.files import OwnFolder
-
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staging_scope", default=None)
-
-# Staged files are read in full and soon, so dictionaries and statistics would not pay for themselves.
-_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+from shelfrank.sources.files import ScratchFolder, enable_checkpoints
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A written intermediate result, with its rows, its bytes in memory and any measures asked for."""
+    """A stored intermediate result, with its rows, its bytes in memory and any measures asked for."""
 
     frame: DataFrame
     rows: int
     bytes: int
     measures: dict
-    folder: OwnFolder
-
-    def discard(self) -> None:
-        """Free the storage early. The frame cannot be read afterwards."""
-        self.folder.remove()
 
 
 def _bytes(value: str, kind: DataType, depth: int = 0) -> str:
@@ -53,35 +41,37 @@ def _bytes(value: str, kind: DataType, depth: int = 0) -> str:
     return "8L"
 
 
-def stage(frame: DataFrame, **measures: str) -> Staged:
-    """Compute `frame` once. `measures` are SQL aggregates over it, which come to 0 if it is empty."""
-    spark = frame.sparkSession
-    folder = OwnFolder(spark, "staged")
+def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame], measures: dict[str, str]) -> Staged:
     row_bytes = " + ".join(_bytes(f"`{column.name}`", column.dataType) for column in frame.schema)
     wanted = {"rows": "count(*)", "bytes": f"sum({row_bytes})", **measures}
     observation = Observation()
-    observed = frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in wanted.items()))
-    observed.write.options(**_QUICK_PARQUET).parquet(folder.path)
-    folder.remove_at_exit()
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
+    stored = store(frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in wanted.items())))
     seen = observation.get
     found = {name: seen[name] or 0 for name in wanted}
-    written = spark.read.schema(frame.schema).parquet(folder.path)
-    return Staged(written, found.pop("rows"), found.pop("bytes"), found, folder)
-
-
-@contextmanager
-def staging_scope() -> Iterator[None]:
-    """Free everything staged inside the block at its end, rather than when the application ends."""
-    folders: list[OwnFolder] = []
-    token = _scope.set(folders)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()
+    return Staged(stored, found.pop("rows"), found.pop("bytes"), found)
+
+
+def stage(frame: DataFrame, **measures: str) -> Staged:
+    """Compute `frame` into a checkpoint. `measures` are SQL aggregates over it, which come to 0 if it is empty."""
+    enable_checkpoints(frame.sparkSession)
+    return _measured(frame, lambda observed: observed.checkpoint(), measures)
+
+
+def stage_as_table(frame: DataFrame, **measures: str) -> Staged:
+    """Like `stage`, as Parquet files, for loops that join a result with itself.
+
+    A checkpoint keeps the optimizer's size estimate, which such loops square in every iteration until
+    planning grinds to a halt. A table starts again from its real size.
+    """
+    spark = frame.sparkSession
+
+    def write(observed: DataFrame) -> DataFrame:
+        folder = ScratchFolder(spark, "staged")
+        observed.write.parquet(folder.path)
+        folder.remove_at_exit()
+        return spark.read.schema(frame.schema).parquet(folder.path)
+
+    return _measured(frame, write, measures)
 
 
 def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:

@@ -10,7 +10,7 @@ from shelfrank.operators.clustering import cluster_vectors
 from shelfrank.operators.content import similar_goods
 from shelfrank.operators.keywords import keyword_matches
 from shelfrank.operators.nearest import VectorIndex
-from shelfrank.operators.ranking import flatten_lists
+from shelfrank.operators.ranking import flatten_lists, match_rows
 from shelfrank.operators.staging import stage
 from shelfrank.params import DEFAULTS, Params
 from shelfrank.plans.steps import load_encoder, load_matcher, load_segmenter, read_titles
@@ -19,11 +19,6 @@ from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_table
 
 
-def match_rows(lists: DataFrame) -> DataFrame:
-    """Goods' ranked lists of channel goods as (gid, rank, channel_gid, score)."""
-    return flatten_lists(lists, "gid", channel_gid="ids", score="scores")
-
-
 def catalogue_snapshot(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Publish ids and titles of both catalogues as one snapshot, setting rows without an id aside."""
     outputs = Outputs(spark, output)

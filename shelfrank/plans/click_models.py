@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import collaborative, similarity
 from shelfrank.operators.clicks import faded, of_legal_users, stage_timed, with_sessions
 from shelfrank.operators.interactions import add_up_repeats, build_baskets, tally
-from shelfrank.operators.ranking import user_rows
 from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params
 from shelfrank.plans.steps import click_picks, click_tallies, read_clicks, read_requests
 from shelfrank.sources.tables import Source
@@ -15,27 +14,27 @@ from shelfrank.sources.tables import Source
 
 def click_cf_recommendations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Pick goods for each user by item-based collaborative filtering: the first half of the main run."""
-    return user_rows(click_picks(spark, source, params))
+    return click_picks(spark, source, params)
 
 
 def cf_predict_users(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Answer all logged `predict` calls. A user whom the model does not know gets one row of rank 0."""
     requests = read_requests(spark, source, "predict", "uid")
-    answers = collaborative.answer_requests(requests, click_picks(spark, source, params))
+    baskets = build_baskets(click_tallies(spark, source), params)
+    answers = collaborative.answer_requests(requests, baskets, similarity.neighbour_lists(baskets, params), params)
     return answers.select("request_id", "rank", "uid", "gid", "score")
 
 
 def cf_popular_fallback(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Give every clicking user a full list, filling what the picks leave empty with popular goods."""
     tallies = click_tallies(spark, source)
-    users = tallies.frame.select("uid").distinct()
-    popular = collaborative.best_sellers(tallies, params.picks)
-    return collaborative.fill_with_popular(users, collaborative.pick_goods(tallies, params), popular, params.picks)
+    picks, popular = collaborative.pick_goods(tallies, params), collaborative.best_sellers(tallies, params.picks)
+    return collaborative.fill_with_popular(tallies.frame, picks, popular, params.picks)
 
 
 def user_based_recommendations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Recommend what similar users clicked: collaborative filtering with the roles swapped."""
-    return user_rows(collaborative.pick_from_peers(click_tallies(spark, source), params))
+    return collaborative.pick_from_peers(click_tallies(spark, source), params)
 
 
 def recency_weighted_recommendations(
@@ -44,7 +43,7 @@ def recency_weighted_recommendations(
     """Pick goods with recent clicks weighing more than old ones. Age counts from the latest click."""
     clicks = stage_timed(read_clicks(spark, source))
     weighted = clicks.frame.selectExpr("uid", "gid", f"{faded(clicks.measures['latest'], half_life_days)} AS score")
-    return user_rows(collaborative.pick_goods(tally(add_up_repeats(weighted)), params, COSINE_DECIMALS))
+    return collaborative.pick_goods(tally(add_up_repeats(weighted)), params, COSINE_DECIMALS)
 
 
 def session_co_clicks(
@@ -59,8 +58,8 @@ def session_co_clicks(
 
 
 def item_cosine_approx(
-    spark: SparkSession, source: Source, *, params: Params = DEFAULTS, sample_clicks: int = 500
+    spark: SparkSession, source: Source, *, params: Params = DEFAULTS, sample_users: int = 500
 ) -> DataFrame:
     """Estimate related pairs of goods from a bounded sample of each good's users."""
     baskets = build_baskets(click_tallies(spark, source), params)
-    return similarity.estimated_pairs(baskets, params.min_cosine, sample_clicks)
+    return similarity.estimated_pairs(baskets, params.min_cosine, sample_users)

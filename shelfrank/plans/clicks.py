@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import key_value
-from shelfrank.operators.clicks import accepted, checked_records, click_records, first_clicks, rejected
+from shelfrank.operators.clicks import accepted, checked_records, click_records, first_clicks
 from shelfrank.operators.staging import stage
-from shelfrank.plans.steps import read_clicks, read_requests
+from shelfrank.plans.steps import quarantine, read_clicks, read_requests
 from shelfrank.session import concurrently
 from shelfrank.sources.encoded_text import read_lines, write_lines
 from shelfrank.sources.published import Outputs
@@ -21,11 +21,6 @@ _QUANTILE_ACCURACY = 40_000
 _SKETCH_BITS = 13
 
 
-def quarantine(outputs: Outputs, checked: DataFrame) -> DataFrame:
-    """Publish the faulty ones among validated records, divided by reason, and return them."""
-    return outputs.table("click_rejects").replace(rejected(checked), partition_by=["reason"])
-
-
 def click_ingest(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Turn the raw dump into the validated table `clicks`, setting faulty records aside."""
     outputs = Outputs(spark, output)

@@ -1,15 +1,12 @@
 """Collaborative filtering on weighted interactions, and each of its intermediate results."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import collaborative, graph, interactions, similarity
-from shelfrank.operators.interactions import build_baskets, tally
-from shelfrank.operators.ranking import flatten_lists, user_rows
-from shelfrank.operators.staging import stage
-from shelfrank.params import DEFAULTS, Params
+from shelfrank.operators.interactions import Baskets, build_baskets, number_goods, tally
+from shelfrank.operators.staging import Staged
+from shelfrank.params import DEFAULTS, Params, require_positive
 from shelfrank.plans.steps import preference_baskets, preference_tallies
 from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
@@ -56,15 +53,16 @@ def cf_item_neighbours(
     spark: SparkSession, source: Source, *, output: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Publish the item model: each good's closest goods, scaled by its best."""
-    neighbours = similarity.neighbour_lists(preference_baskets(spark, source, params), params)
-    return Outputs(spark, output).table("item_neighbours").replace(similarity.neighbour_rows(neighbours))
+    baskets = preference_baskets(spark, source, params)
+    neighbours = similarity.scaled_to_best(similarity.closest_goods(baskets, params))
+    return Outputs(spark, output).table("item_neighbours").replace(similarity.neighbour_rows(baskets, neighbours))
 
 
 def item_neighbours_summed(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Build neighbours from true cosines, by first adding up a user's repeated interactions with a good."""
     baskets = build_baskets(tally(interactions.add_up_repeats(read_table(spark, source, "user_prefs"))), params)
-    neighbours = similarity.scaled_to_best(similarity.closest_goods(baskets, params))
-    return flatten_lists(neighbours, "gid", other="ids", cosine="cosines", similarity="scores")
+    neighbours = similarity.scaled_to_best(similarity.closest_goods(baskets, params), "scores AS cosines")
+    return similarity.neighbour_rows(baskets, neighbours, cosine="cosines")
 
 
 def cf_user_recommendations(
@@ -73,11 +71,11 @@ def cf_user_recommendations(
     """Run all of collaborative filtering, publish the neighbours and the users' picks, and return the picks."""
     outputs = Outputs(spark, output)
     baskets = preference_baskets(spark, source, params)
-    neighbours = stage(similarity.neighbour_lists(baskets, params)).frame
+    neighbours = similarity.neighbour_lists(baskets, params, ranked=True)
     picks, _ = concurrently(
         spark,
-        lambda: outputs.table("user_picks").replace(user_rows(collaborative.score_users(baskets, neighbours, params))),
-        lambda: outputs.table("item_neighbours").replace(similarity.neighbour_rows(neighbours)),
+        lambda: outputs.table("user_picks").replace(collaborative.score_users(baskets, neighbours, params)),
+        lambda: outputs.table("item_neighbours").replace(similarity.neighbour_rows(baskets, neighbours.frame)),
     )
     return picks
 
@@ -85,7 +83,7 @@ def cf_user_recommendations(
 def cf_unseen_recommendations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Recommend only goods that the user has not interacted with yet."""
     baskets = preference_baskets(spark, source, params)
-    return user_rows(collaborative.score_unseen(baskets, similarity.neighbour_lists(baskets, params), params))
+    return collaborative.score_unseen(baskets, similarity.neighbour_lists(baskets, params), params)
 
 
 def cf_explanations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
@@ -98,7 +96,7 @@ def multi_hop_recommendations(
     spark: SparkSession, source: Source, *, params: Params = DEFAULTS, hops: int = 3, fan_out: int = 10
 ) -> DataFrame:
     """Reach goods beyond direct neighbours by spreading each user's interest through the item model."""
-    return user_rows(collaborative.spread_interest(preference_baskets(spark, source, params), params, hops, fan_out))
+    return collaborative.spread_interest(preference_baskets(spark, source, params), params, hops, fan_out)
 
 
 def purchase_recommendations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
@@ -106,7 +104,7 @@ def purchase_recommendations(spark: SparkSession, source: Source, *, params: Par
     orders = read_table(spark, source, "orders").withColumnRenamed("o_orderkey", "l_orderkey")
     lines = read_table(spark, source, "lineitem").join(orders, "l_orderkey")
     purchases = lines.selectExpr("o_custkey AS uid", "l_partkey AS gid", "l_quantity AS score")
-    return user_rows(collaborative.pick_goods(tally(purchases), params))
+    return collaborative.pick_goods(tally(purchases), params)
 
 
 def cf_model_refresh(
@@ -121,16 +119,24 @@ def cf_model_refresh(
     (latest_day,) = prefs.selectExpr("date(max(event_time))").first()
     earlier = prefs.where(F.coalesce(F.expr("date(event_time)") < F.lit(latest_day), F.lit(True)))
 
-    def model_of(rows: DataFrame) -> DataFrame:
-        return stage(similarity.neighbour_lists(build_baskets(tally(rows), params), params)).frame
+    def model_of(tallies: Staged, goods: Staged) -> tuple[Baskets, DataFrame]:
+        baskets = build_baskets(tallies, params, goods=goods)
+        return baskets, similarity.neighbour_lists(baskets, params).frame
 
+    old_tallies, new_tallies = concurrently(spark, lambda: tally(earlier), lambda: tally(prefs))
+    all_goods = number_goods(new_tallies, params)
+    (_, old), (baskets, new) = concurrently(
+        spark,
+        lambda: model_of(old_tallies, number_goods(old_tallies, params, like=all_goods)),
+        lambda: model_of(new_tallies, all_goods),
+    )
     outputs = Outputs(spark, output)
     table = outputs.table("item_similarities")
-    old, new = concurrently(spark, lambda: model_of(earlier), lambda: model_of(prefs))
+    differences = baskets.named(similarity.model_changes(old, new), "gid", "other")
     stored, changes = concurrently(
         spark,
-        lambda: table.replace(similarity.neighbour_rows(old).drop("rank")),
-        lambda: outputs.table("item_similarity_changes").replace(similarity.model_changes(old, new)),
+        lambda: table.replace(similarity.neighbour_rows(baskets, old).drop("rank")),
+        lambda: outputs.table("item_similarity_changes").replace(differences),
     )
     table.replace(similarity.apply_changes(stored, changes))
     return changes
@@ -148,13 +154,16 @@ def item_similarity_groups(
     spark: SparkSession, source: Source, *, params: Params = DEFAULTS, link_cosine: float = 0.5
 ) -> DataFrame:
     """Group goods into families that are linked by chains of strong similarity."""
-    links = item_pair_cosine(spark, source, params=replace(params, min_cosine=link_cosine))
-    return graph.connected_groups(links.select("gid_a", "gid_b")).withColumnRenamed("node", "gid")
+    require_positive(link_cosine=link_cosine)
+    baskets = preference_baskets(spark, source, params)
+    groups = graph.connected_groups(similarity.linked_codes(baskets, link_cosine))
+    return baskets.named(groups.withColumnRenamed("node", "gid"), "gid", "group_id")
 
 
 def item_walk_rank(
     spark: SparkSession, source: Source, *, params: Params = DEFAULTS, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Find the central goods: where a visitor ends up who keeps following similar goods."""
-    closest = similarity.closest_goods(preference_baskets(spark, source, params), params)
-    return graph.walk_weights(closest, steps, damping).withColumnRenamed("owner", "gid")
+    baskets = preference_baskets(spark, source, params)
+    weights = graph.walk_weights(similarity.closest_goods(baskets, params, ranked=False), steps, damping)
+    return baskets.named(weights.withColumnRenamed("owner", "gid"), "gid")

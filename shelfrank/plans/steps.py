@@ -6,11 +6,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import serving
-from shelfrank.operators.clicks import accepted, checked_records
+from shelfrank.operators.blending import stage_lists
+from shelfrank.operators.clicks import accepted, checked_records, rejected
 from shelfrank.operators.collaborative import pick_goods
-from shelfrank.operators.content import Seeds, TitleEncoder, TitleMatcher, WordVectors, best_matches
+from shelfrank.operators.content import TitleEncoder, TitleMatcher, WordVectors, best_matches, seeds_of
 from shelfrank.operators.evaluation import held_out_pairs
-from shelfrank.operators.interactions import build_baskets, tally
+from shelfrank.operators.interactions import Baskets, build_baskets, tally
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.operators.titles import Segmenter, dictionary_segmenter, distinct_titles, listed_titles, spread_titles
@@ -55,7 +56,7 @@ def click_tallies(spark: SparkSession, source: Source) -> Staged:
 
 
 def click_picks(spark: SparkSession, source: Source, params: Params) -> DataFrame:
-    """Ranked lists of each user's collaborative picks from the clicks."""
+    """Each user's collaborative picks from the clicks."""
     return pick_goods(click_tallies(spark, source), params)
 
 
@@ -64,7 +65,7 @@ def preference_tallies(spark: SparkSession, source: Source) -> Staged:
     return tally(read_table(spark, source, "user_prefs"))
 
 
-def preference_baskets(spark: SparkSession, source: Source, params: Params) -> Staged:
+def preference_baskets(spark: SparkSession, source: Source, params: Params) -> Baskets:
     """The baskets of the weighted interactions."""
     return build_baskets(preference_tallies(spark, source), params)
 
@@ -113,13 +114,23 @@ class ContentBasis:
         picks, matches = concurrently(
             spark,
             lambda: stage(pick_goods(tallies, params)),
-            lambda: stage(matcher.match(clicked_titles(spark, source, tallies), params.list_size)),
+            lambda: stage_lists(matcher.match(clicked_titles(spark, source, tallies), params.list_size)),
         )
         return cls(tallies, picks, matches, params)
 
     def final_lists(self) -> DataFrame:
         """Ranked lists of the channel goods that are closest to each user's picks."""
-        return best_matches(Seeds.of_picks(self.picks, self.params.picks), self.matches.frame, self.params.list_size)
+        return best_matches(seeds_of(self.picks, self.params.picks), self.matches, self.params.list_size)
+
+
+def quarantine(outputs: Outputs, checked: DataFrame) -> DataFrame:
+    """Publish the faulty ones among validated records, divided by reason, and return them."""
+    return outputs.table("click_rejects").replace(rejected(checked), partition_by=["reason"])
+
+
+def word_model_table(outputs: Outputs) -> PublishedTable:
+    """Where the trained word model is published."""
+    return outputs.table("word_model", VECTORS_SCHEMA)
 
 
 def serving_store(outputs: Outputs) -> PublishedTable:

@@ -27,19 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class OwnFolder:
-    """A folder under the shared folder, with a name made up for this run. Only these are ever removed."""
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have checkpoints go to the shared folder, unless the session has a place for them already."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
+class ScratchFolder:
+    """A new folder under the shared folder, with a name made up for this run. Only these are ever removed."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self.path = f"{shared_folder(spark)}/shelfrank/{label}-{uuid.uuid4().hex}"
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        system, path = _locate(self._spark, self.path)
-        system.cancelDeleteOnExit(path)
-        system.delete(path, True)
-
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""
         system, path = _locate(self._spark, self.path)

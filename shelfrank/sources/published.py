@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.files import OwnFolder, create_file, is_file, names_in
+from shelfrank.sources.files import ScratchFolder, create_file, is_file, names_in
 
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d+)-(whole|changes)-[0-9a-f]+")
@@ -125,7 +125,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else OwnFolder(spark, "output").path
+        self.folder = str(folder).rstrip("/") if folder else ScratchFolder(spark, "output").path
 
     def table(self, name: str, schema: str | None = None, merge=None) -> PublishedTable:
         """The published table of that name."""

@@ -1,7 +1,8 @@
-"""What the jobs compute, stated once more as plain DuckDB SQL for the tests to compare them with.
+"""What the jobs compute, stated once more as naive DuckDB SQL for the tests to compare them with.
 
-Each file in the `sql` folders beside the jobs defines one relation over the input tables. A line
-`-- uses: a, b` names the other definitions that it reads.
+Each file in the `sql` folders beside the jobs defines one relation over the input tables, with default
+settings. A line `-- uses: a, b` names other relations that it reads, and a line `-- include: c` stands
+for the text of a shared fragment. No job runs this SQL.
 """
 
 import re
@@ -9,26 +10,34 @@ from functools import cache
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
 @cache
-def _texts() -> dict[str, str]:
+def _files() -> dict[str, str]:
     folders = (files("shelfrank") / package / "sql" for package in ("plans", "streaming"))
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for folder in folders for file in folder.iterdir()}
 
 
-def _needed(name: str) -> list[str]:
-    """`name` and all that it reads, each after the ones that it reads itself."""
-    uses = [used for line in _USES.findall(_texts()[name]) for used in line.split(", ")]
-    return list(dict.fromkeys([*(needed for used in uses for needed in _needed(used)), name]))
+def _text(name: str) -> str:
+    return _INCLUDE.sub(lambda line: _text(line[1]), _files()[name])
+
+
+def relations(name: str) -> dict[str, str]:
+    """The queries of the named relation and of all that it reads, each after those that it reads itself."""
+    found = {}
+    for line in _USES.findall(_text(name)):
+        for used in line.split(", "):
+            found |= relations(used)
+    return found | {name: _text(name)}
 
 
 def has_definition(name: str) -> bool:
     """Whether the result of that job is stated in SQL."""
-    return name in _texts()
+    return name in _files()
 
 
 def definition(name: str) -> str:
     """One self-contained query for the named relation."""
-    relations = ",\n".join(f"{needed} AS MATERIALIZED (\n{_texts()[needed]})" for needed in _needed(name))
-    return f"WITH {relations}\nSELECT * FROM {name}"
+    parts = ",\n".join(f"{needed} AS MATERIALIZED (\n{query})" for needed, query in relations(name).items())
+    return f"WITH {parts}\nSELECT * FROM {name}"

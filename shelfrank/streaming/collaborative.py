@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scalars import reaches
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators.clicks import accepted
+from shelfrank.operators.co_occurrence import BasketSizes, co_occurrence
 from shelfrank.operators.interactions import is_legal, usable
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.similarity import as_pairs
-from shelfrank.operators.sparse_product import Extent, sparse_product
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params
 from shelfrank.session import concurrently
@@ -63,15 +63,15 @@ def stream_user_history(
     return table.read().drop("strongest")
 
 
-def _changed_baskets(batch: DataFrame, users: Staged, user_goods: DataFrame, params: Params) -> Staged:
-    """The goods of the batch's users as (uid, items), an item being (gid, stored, before, after).
+def _changed_goods(batch: DataFrame, users: Staged, user_goods: DataFrame, params: Params) -> Staged:
+    """The goods of the batch's users as (uid, gid, stored, before, after).
 
     `stored` is the change of the kept count, and the other two are the clicks that count towards
-    similarity. Users who were over the limit already have no basket, and those who pass it now have only
-    their earlier goods, so no basket is longer than the limit.
+    similarity. Users who were over the limit already have no rows, and those who pass it now have only
+    their earlier goods, so nobody has more rows than the limit.
     """
     clicks = batch.selectExpr("uid", "gid", "0L AS old", "1L AS new")
-    baskets = (
+    return stage(
         attach(clicks.union(user_goods.selectExpr("uid", "gid", "clicks", "0L")), users, "uid")
         .where(f"old > 0 OR total <= {params.max_prefs}")
         .groupBy("uid", "gid")
@@ -80,32 +80,34 @@ def _changed_baskets(batch: DataFrame, users: Staged, user_goods: DataFrame, par
             F.expr(f"sum(IF({is_legal('earlier', params)}, old, 0)) AS before"),
             F.expr(f"sum(IF({is_legal('total', params)}, old + new, 0)) AS after"),
         )
-        .groupBy("uid")
-        .agg(F.expr("collect_list(struct(gid, stored, before, after)) AS items"))
     )
-    return stage(baskets, cells="sum(bigint(size(items)) * size(items))", longest="max(size(items))")
 
 
-def _pair_changes(baskets: Staged) -> DataFrame:
+def _pair_changes(changed: Staged) -> DataFrame:
     """By how many `users` each pair of goods changes.
 
     With A and B marking a user's goods after and before, a pair (x, y) changes by Ax Ay - Bx By, which
     is (Ax - Bx) Ay + Bx (Ay - By). In that form, pairs of unchanged goods are never touched.
     """
-    after, before, change = "sign(x.after)", "sign(x.before)", "sign(x.after) - sign(x.before)"
-
-    def both(for_after: str, for_change: str, name: str) -> str:
-        return f"stack(2, concat('after:', uid), {for_after}, concat('change:', uid), {for_change}) AS (via, {name})"
-
-    def entries(score: str) -> str:
-        return f"filter(transform(items, x -> struct(x.gid AS id, {score} AS score)), entry -> entry.score != 0)"
-
-    items = baskets.frame.selectExpr("uid", "explode(items) AS x")
-    terms = items.selectExpr("x.gid AS owner", both(change, before, "weight")).where("weight != 0")
-    lists = baskets.frame.selectExpr(both(entries(after), entries(change), "entries"))
-    lists = lists.selectExpr("via", "entries.id AS ids", "entries.score AS scores")
-    extent = Extent(baskets.measures["cells"], baskets.measures["longest"], baskets.rows)
-    pairs = as_pairs(sparse_product(terms, lists, extent, Rule(half=True)), users="scores")
+    audiences = changed.frame.groupBy("gid").agg(F.expr("2 * count(*) AS audience"))
+    item = """struct(gid, audience, nullif(sign(before), 0) AS before, nullif(sign(after), 0) AS after,
+                     nullif(sign(after) - sign(before), 0) AS change)"""
+    items = attach(changed.frame, audiences, "gid", most_bytes=changed.bytes).selectExpr("uid", f"{item} AS item")
+    baskets = stage(
+        items.groupBy("uid").agg(F.expr("collect_list(item) AS basket")),
+        items="2 * sum(size(basket))",
+        cells="2 * sum(bigint(size(basket)) * size(basket))",
+        longest="max(size(basket))",
+        largest_audience="max(array_max(basket.audience))",
+    )
+    rows = baskets.frame.selectExpr(
+        "basket.gid AS ids",
+        "basket.audience AS audiences",
+        "array_repeat(1D, size(basket)) AS norms",
+        "array_repeat(CAST(array() AS array<double>), size(basket)) AS several",
+        "stack(2, basket.change, basket.after, basket.before, basket.change) AS (takes, gives)",
+    )
+    pairs = as_pairs(co_occurrence(rows, BasketSizes(**baskets.measures), Rule(), half=True), users="totals")
     return pairs.where("users != 0").selectExpr("gid_a", "gid_b", "bigint(users) AS users")
 
 
@@ -135,14 +137,13 @@ def stream_item_cosine(
             .join(user_clicks.read(number), "uid", "left")
             .selectExpr("uid", "added", "coalesce(clicks, 0) AS earlier", "coalesce(clicks, 0) + added AS total")
         )
-        baskets = _changed_baskets(batch.frame, users, user_goods.read(number), params)
-        items = baskets.frame.selectExpr("uid", "inline(items)")
-        counted = items.selectExpr("gid", "0L AS visits", "after - before AS clicks")
+        changed = _changed_goods(batch.frame, users, user_goods.read(number), params)
+        counted = changed.frame.selectExpr("gid", "0L AS visits", "after - before AS clicks")
         goods = counted.union(batch.frame.selectExpr("gid", "1L", "0L")).groupBy("gid")
         writes = (
-            (pair_users, _pair_changes(baskets)),
+            (pair_users, _pair_changes(changed)),
             (goods_clicks, goods.agg(F.expr("sum(visits) AS visits"), F.expr("sum(clicks) AS clicks"))),
-            (user_goods, items.where("stored != 0").selectExpr("uid", "gid", "stored AS clicks")),
+            (user_goods, changed.frame.where("stored != 0").selectExpr("uid", "gid", "stored AS clicks")),
             (user_clicks, users.frame.selectExpr("uid", "added AS clicks")),
         )
         concurrently(spark, *(partial(table.append, rows, number) for table, rows in writes))

@@ -6,13 +6,12 @@ state again, and change sets that were already published are skipped.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfrank.operators.staging import Staged, stage, staging_scope
+from shelfrank.operators.staging import Staged, stage
 from shelfrank.sources.published import Outputs, PublishedTable
 
 # Input files per micro-batch. This also bounds how many rows of one key a task can meet at a time.
@@ -35,12 +34,9 @@ def drain_batches(
     """Like `drain`, calling `apply` with each micro-batch that has rows, staged, and its number."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        with staging_scope():
-            staged = stage(batch)
-            if staged.rows:
-                # The stream's own session has adaptive execution turned off, the caller's does not.
-                frame = outputs.spark.read.schema(batch.schema).parquet(staged.folder.path)
-                apply(replace(staged, frame=frame), number)
+        staged = stage(batch)
+        if staged.rows:
+            apply(staged, number)
 
     drain(stream.writeStream.outputMode(mode).foreachBatch(handle), outputs, name)
 

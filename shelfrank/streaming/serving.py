@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import serving
+from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.clicks import accepted, validate
-from shelfrank.operators.content import Seeds, best_matches
+from shelfrank.operators.content import best_matches, seeds_of
 from shelfrank.operators.joins import attach
-from shelfrank.operators.ranking import merge_lists, user_rows
+from shelfrank.operators.ranking import match_rows, merge_lists, user_rows
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.operators.titles import listed_titles, spread_titles
 from shelfrank.params import DEFAULTS, Params
-from shelfrank.plans.catalogue import match_rows
 from shelfrank.plans.steps import current_entries, load_matcher, read_titles, serving_store
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
@@ -78,14 +78,13 @@ def stream_content_recommendations(
     """
     outputs = Outputs(spark, output)
     store = upserted_table(outputs, "live_store", "uid string, recommendations string", "uid")
-    matches = stage(load_matcher(spark, source).match(read_titles(spark, source), params.list_size)).frame
+    matches = stage_lists(load_matcher(spark, source).match(read_titles(spark, source), params.list_size))
 
     def apply(batch: Staged, number: int) -> None:
-        clicks = accepted(validate(batch.frame.distinct()))
-        pairs = stage(clicks.selectExpr("uid AS owner", "gid AS via", "1D AS weight").distinct())
-        lists = best_matches(Seeds(pairs.frame, pairs.rows, pairs.rows), matches, params.list_size)
+        pairs = stage(accepted(validate(batch.frame.distinct())).select("uid", "gid").distinct())
+        lists = best_matches(seeds_of(pairs, per_user=pairs.rows), matches, params.list_size)
         if store.versions(number):
-            users = pairs.frame.selectExpr("owner AS uid").distinct()
+            users = pairs.frame.select("uid").distinct()
             earlier = attach(store.read(number), users, "uid", "left_semi", pairs.bytes)
             lists = merge_lists(lists.unionByName(serving.from_entries(earlier)), params.list_size)
         store.append(serving.to_entries(lists), number)
