@@ -49,11 +49,13 @@ def search_tiles(
     tasks = min(tiles, max(core_count(spark), load // (2 * side * _FULL_TILES_PER_TASK)))
 
     def tiled(frame: DataFrame, own: str, across: str, tile: str, name: str):
+        # Fresh aliases keep the two sides apart when they stem from the same table.
+        columns = [f"{column} AS {column}" for column in frame.drop("cell").columns]
         return (
             frame.selectExpr("*", "hash(monotonically_increasing_id()) AS lot")
             .join(layout, "cell")
             .selectExpr("*", f"pmod(lot, {own}) AS own", f"explode(sequence(0, {across} - 1)) AS across")
-            .selectExpr(*frame.drop("cell").columns, f"int(first + {tile}) AS {name}")
+            .selectExpr(*columns, f"int(first + {tile}) AS {name}")
             .repartitionById(tasks, name)
             .groupBy(name)
         )

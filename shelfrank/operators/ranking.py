@@ -38,21 +38,22 @@ def lists_schema(owner: DataType, ids: DataType, **arrays: DataType) -> StructTy
     return StructType([StructField("owner", owner), *(StructField(n, ArrayType(t)) for n, t in elements.items())])
 
 
+def gather_lists(rows: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Ranked lists from each owner's few rows of (owner, rank, id, score). A detail `x` becomes an array `xs`."""
+    columns = ["id", "score", *details]
+    best = F.expr(f"sort_array(collect_list(struct(rank, {', '.join(columns)}))) AS best")
+    return rows.groupBy("owner").agg(best).selectExpr("owner", *(f"best.{column} AS {column}s" for column in columns))
+
+
 def kept_lists(cells: DataFrame, rule: Rule, details: Sequence[str] = ()) -> DataFrame:
-    """Lists of the rows (owner, id, score) that `rule` keeps. Each further column `x` becomes an array `xs`.
+    """Lists of the rows (owner, id, score) that `rule` keeps.
 
     Without a limit nothing is gathered: every cell becomes a list of its own.
     """
-    columns = ["id", "score", *details]
     cells = cells.where("NOT isnan(score)" if rule.floor is None else reaches("score", rule.floor, rule.decimals))
     if not rule.limit:
-        return cells.selectExpr("owner", *(f"array({column}) AS {column}s" for column in columns))
-    return (
-        top_k(cells, ["owner"], f"{ticks('score', rule.decimals)} DESC, id", rule.limit)
-        .groupBy("owner")
-        .agg(F.expr(f"sort_array(collect_list(struct(rank, {', '.join(columns)}))) AS best"))
-        .selectExpr("owner", *(f"best.{column} AS {column}s" for column in columns))
-    )
+        return cells.selectExpr("owner", *(f"array({column}) AS {column}s" for column in ["id", "score", *details]))
+    return gather_lists(top_k(cells, ["owner"], f"{ticks('score', rule.decimals)} DESC, id", rule.limit), details)
 
 
 def flatten_lists(lists: DataFrame, owner: str, **arrays: str) -> DataFrame:

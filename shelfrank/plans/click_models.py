@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import collaborative, similarity
 from shelfrank.operators.clicks import faded, of_legal_users, stage_timed, with_sessions
 from shelfrank.operators.interactions import add_up_repeats, build_baskets, tally
+from shelfrank.operators.ranking import gather_lists
+from shelfrank.operators.serving import to_entries
 from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params
 from shelfrank.plans.steps import click_picks, click_tallies, read_clicks, read_requests
+from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source
 
 
@@ -17,6 +20,17 @@ def click_cf_recommendations(spark: SparkSession, source: Source, *, params: Par
     return click_picks(spark, source, params)
 
 
+def related_goods_export(
+    spark: SparkSession, source: Source, *, output: str | None = None, params: Params = DEFAULTS
+) -> DataFrame:
+    """Publish each good's neighbours as a JSON list like the users', for "others also viewed" on its page."""
+    baskets = build_baskets(click_tallies(spark, source), params)
+    shown = replace(params, neighbours=min(params.neighbours, params.list_size))
+    rows = similarity.neighbour_rows(baskets, similarity.scaled_to_best(similarity.closest_goods(baskets, shown)))
+    lists = gather_lists(rows.selectExpr("gid AS owner", "rank", "other AS id", "similarity AS score"))
+    return Outputs(spark, output).table("related_goods").replace(to_entries(lists).toDF("gid", "related"))
+
+
 def cf_predict_users(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Answer all logged `predict` calls. A user whom the model does not know gets one row of rank 0."""
     requests = read_requests(spark, source, "predict", "uid")

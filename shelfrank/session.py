@@ -30,7 +30,6 @@ def build_session(name: str = "shelfrank", settings: dict[str, str] | None = Non
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
     defaults = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         # Lets Spark remove the checkpoints of intermediate results once nothing uses them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streams remember every click key they have seen, which outgrows the heap.

@@ -130,3 +130,8 @@ class Outputs:
     def table(self, name: str, schema: str | None = None, merge=None) -> PublishedTable:
         """The published table of that name."""
         return PublishedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+
+    def superseded(self) -> list[str]:
+        """The superseded versions of all tables in the folder."""
+        tables = [self.table(name) for name in sorted(names_in(self.spark, self.folder))]
+        return [path for table in tables for path in table.superseded()]

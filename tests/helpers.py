@@ -1,7 +1,9 @@
 """Shared by the tests: writing input tables, and comparing results."""
 
+import io
 import json
-from contextlib import contextmanager
+import random
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -10,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.sources import published
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.sql_definitions import relations
 
@@ -30,13 +34,36 @@ def limits(spark, values: dict):
             spark.conf.unset(limit.value[0])
 
 
+@contextmanager
+def stopping_before_publishing(table: str):
+    """Expect the block to fail at the moment when it has written `table` but not yet published it."""
+    create_file = published.create_file
+
+    def stop(spark, file, *content):
+        if f"/{table}/" in file:
+            raise RuntimeError("stopped by the test")
+        create_file(spark, file, *content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(published, "create_file", stop)
+        yield
+
+
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=False)) for row in rows], arrow_schema)
+
+
+def frame_of(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame with these rows."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
 def add_file(folder, table: str, rows: list[tuple]) -> None:
     """Add one file with these rows to an input table. Missing values at the end of a row are null."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     location = Path(folder) / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
-    pq.write_table(content, location / f"part-{len(list(location.iterdir())):03d}.parquet")
+    pq.write_table(_arrow_table(rows, SCHEMAS[table]), location / f"part-{len(list(location.iterdir())):03d}.parquet")
 
 
 def write_tables(folder, **tables: list[tuple]) -> str:
@@ -51,6 +78,28 @@ def click(key, uid, gid, time=None) -> tuple:
     return f"click:{key}", json.dumps({"userkey": uid, "gid": gid}), time
 
 
+def mutated(texts: list[str], count: int, draw: random.Random) -> list[str]:
+    """Deliberately corrupted copies of JSON texts, with a character or token dropped, added or replaced."""
+    tokens = [*'{}[]",:\\ \t-.0e7', "", "", "", '"gid"', '"gid":5,', ',"userkey":"v"', "null"]
+    spots = [(text, draw.randint(0, len(text))) for text in draw.choices(texts, k=count)]
+    return [text[:spot] + draw.choice(tokens) + text[spot + draw.choice([0, 1, 1, 3, 999]) :] for text, spot in spots]
+
+
+def strict_json(text: str, **hooks):
+    """The parsed text, or None if it is not well-formed JSON."""
+    try:
+        return json.loads(text, parse_constant=int, **hooks)
+    except ValueError:
+        return None
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, decimals: int = 6) -> list[tuple]:
     """The rows in sorted order, with numbers rounded."""
     rows = [tuple(round(v, decimals) if isinstance(v, float) else v for v in row) for row in frame.collect()]
