@@ -128,11 +128,17 @@ def mean_vectors(sentences: pa.Array, words: pa.Array, matrix: np.ndarray) -> pa
     return pa.StructArray.from_arrays(fields, ["word_count", "known_count", "vector"])
 
 
-def best_centres(vectors: pa.Array, centres: np.ndarray, handicaps: np.ndarray, count: int) -> pa.Array:
-    """For each vector, the numbers of the `count` centres with the largest dot product less handicap."""
-    matrix = matrix_of(vectors)
-    best = np.empty((len(matrix), count), dtype=np.int32)
-    for start in range(0, len(matrix), 256):
-        costs = handicaps - matrix[start : start + 256] @ centres.T
+def paired_scores(left: pa.Array, right: pa.Array, unit: bool) -> pa.Array:
+    """Row by row, the cosine of two vectors, or their dot product if `unit` is off."""
+    a, b = (unit_rows(matrix_of(side)) if unit else matrix_of(side) for side in (left, right))
+    scores = np.einsum("ij,ij->i", a, b)
+    return pa.array(scores.clip(-1.0, 1.0) if unit else scores)
+
+
+def best_centres(points: np.ndarray, centres: np.ndarray, handicaps: np.ndarray | float, count: int) -> np.ndarray:
+    """For each point, the numbers of the `count` centres with the largest dot product less handicap."""
+    best = np.empty((len(points), count), dtype=np.int32)
+    for start in range(0, len(points), 256):
+        costs = handicaps - points[start : start + 256] @ centres.T
         best[start : start + 256] = costs.argpartition(count - 1, axis=1)[:, :count]
-    return vector_column(best)
+    return best

@@ -143,6 +143,21 @@ def blend_block(terms: pa.Table, lists: pa.Table, combine: str, rule: Rule, sche
     return _as_lists(found, {"owner": owner_ids, "ids": ids, "top_vias": via_ids}, schema)
 
 
+def best_entries(ids: pa.Array, scores: pa.Array, rule: Rule) -> pa.StructArray:
+    """For rows of parallel arrays in which ids may repeat: what the rule keeps of each id's largest score."""
+    labels, (codes,) = ordered_codes(pa.chunked_array([ids.flatten()]))
+    width = max(1, len(labels))
+    cells = row_numbers(list_lengths(ids)) * width + codes
+    by_cell = cells.argsort(kind="stable")
+    firsts = run_starts(cells[by_cell])
+    largest = np.maximum.reduceat(flat_values(scores)[by_cell], firsts)
+    rows, codes = np.divmod(cells[by_cell[firsts]], width)
+    kept = kept_cells(rows, largest, rule)
+    sizes = np.bincount(rows[kept], minlength=len(ids))
+    columns = [list_column(labels.take(codes[kept]), sizes), list_column(largest[kept], sizes)]
+    return pa.StructArray.from_arrays(columns, ["ids", "scores"])
+
+
 def _distinct_product_sums(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For pairs of (start, count) spans of `values`: the sum of the distinct products of one from each."""
     sizes = left[:, 1] * right[:, 1]

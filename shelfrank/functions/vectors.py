@@ -6,21 +6,6 @@ def total(vector: str) -> str:
     return f"aggregate({vector}, 0D, (so_far, term) -> so_far + term)"
 
 
-def dot(left: str, right: str) -> str:
-    """Dot product in double precision."""
-    return total(f"zip_with({left}, {right}, (l, r) -> double(l) * double(r))")
-
-
-def length(vector: str) -> str:
-    """Euclidean length."""
-    return f"sqrt({dot(vector, vector)})"
-
-
-def cosine(left: str, right: str) -> str:
-    """Cosine of two vectors; 0 if either is all zeros."""
-    return f"coalesce(try_divide({dot(left, right)}, {length(left)} * {length(right)}), 0D)"
-
-
 def squared_distance(left: str, right: str) -> str:
     """Squared Euclidean distance."""
     return total(f"zip_with({left}, {right}, (l, r) -> (l - r) * (l - r))")
@@ -36,11 +21,6 @@ def shares(vector: str) -> str:
     return divided(vector, total(vector))
 
 
-def unit(vector: str) -> str:
-    """The vector scaled to length 1; a zero vector stays zero."""
-    return divided(vector, f"coalesce(nullif({length(vector)}, 0D), 1D)")
-
-
 def is_nonzero(vector: str) -> str:
     """True if some value differs from zero."""
     return f"(array_max({vector}) != 0 OR array_min({vector}) != 0)"

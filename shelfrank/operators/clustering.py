@@ -1,27 +1,18 @@
-"""Clustering vectors, and the approximate nearest-vector search that rests on it."""
+"""Sorting vectors into themes."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import vectors
-from shelfrank.functions.arrays import unit_rows
-from shelfrank.functions.dense import best_centres
 from shelfrank.operators.joins import attach
-from shelfrank.operators.nearest import VectorIndex, search_tiles
-from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.staging import stage
 from shelfrank.params import require_at_least
 
 _SEED = 7
-# Bounds the broadcast of the centres.
-_MOST_CELLS = 16_384
-_SAMPLE_PER_CELL = 40
 
 
 def cluster_vectors(points: DataFrame, themes: int, iterations: int = 20) -> tuple[DataFrame, DataFrame]:
@@ -31,59 +22,17 @@ def cluster_vectors(points: DataFrame, themes: int, iterations: int = 20) -> tup
     and the centres as (theme, centre).
     """
     require_at_least(2, themes=themes)
-    columns = points.drop("vector").columns
-    staged = stage(points.selectExpr(*columns, f"{vectors.unit('vector')} AS vector"))
-    rows = staged.frame.withColumn("features", array_to_vector("vector"))
+    staged = stage(points)
+    rows = staged.frame.withColumn("vector", array_to_vector("vector"))
+    rows = Normalizer(inputCol="vector", outputCol="features").transform(rows)
     if staged.rows:
-        rows = KMeans(k=themes, maxIter=iterations, seed=_SEED, predictionCol="theme").fit(rows).transform(rows)
+        # The block solver fails if there are fewer distinct points than themes.
+        trainer = KMeans(k=themes, maxIter=iterations, seed=_SEED, predictionCol="theme", solver="row")
+        rows = trainer.fit(rows).transform(rows)
     else:
         rows = rows.selectExpr("*", "0 AS theme")
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     centres = stage(rows.groupBy("theme").agg(mean.alias("centre")))
-    distance = vectors.squared_distance("vector", "centre")
-    return attach(rows, centres, "theme").selectExpr(*columns, "theme", f"{distance} AS distance"), centres.frame
-
-
-def _cell_centres(candidates: Staged, cells: int, unit: bool) -> np.ndarray:
-    """Rough k-means centres, learnt from a sample since they only steer the search."""
-    sample = candidates.frame.sample(min(1.0, cells * _SAMPLE_PER_CELL / candidates.rows), _SEED)
-    features = sample.select(array_to_vector(F.expr(vectors.unit("vector") if unit else "vector")).alias("features"))
-    centres = np.array(KMeans(k=cells, maxIter=4, initMode="random", seed=_SEED).fit(features).clusterCenters())
-    return unit_rows(centres) if unit else centres
-
-
-def _routed(frame: DataFrame, centres: np.ndarray, handicaps: np.ndarray, count: int) -> DataFrame:
-    """Each row once for each of its `count` best cells."""
-
-    @F.arrow_udf("array<int>")
-    def best_cells(vector: pa.Array) -> pa.Array:
-        return best_centres(vector, centres, handicaps, min(count, len(centres)))
-
-    routes = stage(frame.withColumn("cells", best_cells("vector")))
-    return routes.frame.selectExpr(*frame.columns, "explode(cells) AS cell")
-
-
-def approximate_nearest(queries: DataFrame, candidates: Staged, k: int, probes: int, unit: bool = True) -> DataFrame:
-    """Like `VectorIndex.nearest`, searching only the `probes` most promising cells of an inverted file.
-
-    There are about root-of-n cells. Owners who find fewer than `k` ids there are searched exactly, so
-    every list is as long as the exact one. `queries` is read more than once.
-    """
-    require_at_least(1, k=k, probes=probes)
-    cells = min(_MOST_CELLS, math.isqrt(candidates.rows))
-    if cells <= probes:
-        return VectorIndex(candidates.frame, unit).nearest(queries, k)
-
-    centres = _cell_centres(candidates, cells, unit)
-    offered = _routed(candidates.frame, centres, (centres**2).sum(axis=1) / 2, 1)
-    asking = _routed(queries, centres, np.zeros(len(centres)), probes)
-    both = asking.selectExpr("cell", "1 AS asks").union(offered.selectExpr("cell", "0 AS asks"))
-    counts = both.groupBy("cell").agg(F.expr("sum(asks)"), F.expr("sum(1 - asks)")).collect()
-    found = search_tiles(asking, offered, {cell: sizes for cell, *sizes in counts}, k, unit)
-
-    lists = stage(found, short=f"count_if(size(ids) < {k})")
-    if not lists.measures["short"]:
-        return lists.frame
-    short = lists.frame.where(f"size(ids) < {k}").select("owner")
-    again = attach(queries, short, "owner", "left_semi", lists.bytes)
-    return lists.frame.where(f"size(ids) = {k}").unionByName(VectorIndex(candidates.frame, unit).nearest(again, k))
+    placed = attach(rows.withColumn("point", vector_to_array("features")), centres, "theme")
+    distance = f"{vectors.squared_distance('point', 'centre')} AS distance"
+    return placed.selectExpr(*points.drop("vector").columns, "theme", distance), centres.frame

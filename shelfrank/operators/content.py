@@ -1,6 +1,6 @@
 """Matching goods by their titles, and turning users' seed goods into lists of channel goods."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,11 +10,11 @@ from shelfrank.functions import vectors
 from shelfrank.functions.arrays import flat_values
 from shelfrank.functions.dense import mean_vectors
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators.approximate import approximate_nearest
 from shelfrank.operators.blending import Terms, blend, stage_lists
-from shelfrank.operators.clustering import approximate_nearest
 from shelfrank.operators.joins import attach, look_up_each
 from shelfrank.operators.nearest import VECTOR_ROW_BYTES, VectorIndex
-from shelfrank.operators.ranking import kept_lists, merge_lists, top_k
+from shelfrank.operators.ranking import flatten_lists, kept_lists, merge_lists, top_k
 from shelfrank.operators.staging import Staged, fetch_if_small, stage
 from shelfrank.operators.titles import Segmenter
 from shelfrank.params import COSINE_DECIMALS, TRAINING_DEFAULTS
@@ -131,32 +131,31 @@ class ApproximateMatches:
     The rare goods with several titles are searched exactly, which spares them the check in `best_for`.
     """
 
-    def __init__(self, goods: Staged, channel: Staged, k: int, probes: int):
-        self._k, self._goods_bytes = k, goods.bytes
-        self._channel = VectorIndex(channel.frame)
+    def __init__(self, goods: Staged, channel: Staged, k: int, recall: float):
+        self._k, self._channel = k, VectorIndex(channel.frame)
         several = stage(goods.frame.groupBy("owner").count().where("count > 1").drop("count"))
-        self._single = attach(goods.frame, several, "owner", "left_anti")
+        self._single = stage(attach(goods.frame, several, "owner", "left_anti"))
         exact = self._channel.nearest(attach(goods.frame, several, "owner", "left_semi"), k)
-        self._matches = stage_lists(approximate_nearest(self._single, channel, k, probes).unionByName(exact))
+        self._matches = stage_lists(approximate_nearest(self._single, channel, k, recall).unionByName(exact))
 
     def best_for(self, seeds: Terms) -> DataFrame:
         """Like `best_matches`. The chosen goods are checked against all seeds, so scores are true ones."""
-        chosen = stage(best_matches(seeds, self._matches, self._k)).frame
-        seed_vectors = self._single.withColumnRenamed("owner", "via")
-        asked = seeds.frame.join(chosen.drop("scores"), "owner")
-        checked = self._channel.score_listed(attach(asked, seed_vectors, "via", most_bytes=self._goods_bytes))
-        return merge_lists(checked.unionByName(chosen), self._k)
+        chosen = stage(best_matches(seeds, self._matches, self._k))
+        asked = attach(seeds.frame, chosen.frame.drop("scores"), "owner", most_bytes=chosen.bytes)
+        seed_vectors = self._single.frame.withColumnRenamed("owner", "via")
+        with_vectors = attach(asked, seed_vectors, "via", most_bytes=self._single.bytes, reread=False)
+        return merge_lists(self._channel.score_listed(with_vectors).unionByName(chosen.frame), self._k)
 
 
-def similar_goods(goods: Staged, k: int, probes: int) -> DataFrame:
+def similar_goods(goods: Staged, k: int, recall: float) -> DataFrame:
     """Ranked lists of about the `k` closest other goods, with true scores, from staged (owner, vector)."""
+    offered = goods.frame.withColumnRenamed("owner", "id")
     # Of goods with the same vector only the first k + 1 can be on any list, since ties go by id.
-    directions = goods.frame.selectExpr("owner AS id", f"CAST({vectors.unit('vector')} AS array<float>) AS vector")
-    candidates = stage(top_k(directions.distinct(), ["xxhash64(vector)"], "id", k + 1).drop("rank"))
-    queries = goods.frame.selectExpr("owner", "CAST(vector AS array<float>) AS vector", "array(owner) AS barred")
-    proposals = approximate_nearest(queries, candidates, k, probes).drop("scores")
-
-    pairs = attach(goods.frame, proposals, "owner").selectExpr("owner", "vector AS query", "explode(ids) AS id")
-    scored = attach(pairs, goods.frame.withColumnRenamed("owner", "id"), "id", most_bytes=goods.bytes)
-    best = scored.groupBy("owner", "id").agg(F.expr(f"max({vectors.cosine('query', 'vector')}) AS score"))
-    return kept_lists(best, Rule(limit=k, decimals=COSINE_DECIMALS))
+    candidates = stage(top_k(offered.distinct(), ["xxhash64(vector)"], "id", k + 1).drop("rank"))
+    queries = replace(goods, frame=goods.frame.selectExpr("*", "array(owner) AS barred"))
+    proposals = approximate_nearest(queries, candidates, k, recall).drop("scores")
+
+    # The search may have missed the best pair of titles of two goods, so all their titles are compared.
+    checked = VectorIndex(offered).score_listed(attach(goods.frame, proposals, "owner"))
+    best = flatten_lists(checked, "owner", id="ids", score="scores").groupBy("owner", "id")
+    return kept_lists(best.agg(F.expr("max(score) AS score")), Rule(limit=k, decimals=COSINE_DECIMALS))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType
 
-from shelfrank.functions import vectors
-from shelfrank.functions.dense import Candidates
+from shelfrank.functions.dense import Candidates, paired_scores
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import lists_schema, merge_parts
 from shelfrank.operators.staging import fetch_if_small, stage
@@ -119,22 +118,25 @@ class VectorIndex:
 
     def score_listed(self, frame: DataFrame) -> DataFrame:
         """For rows of (owner, vector, ids), the scores of just these candidates: (owner, ids, scores)."""
-        frame = frame.selectExpr("owner", "vector", "ids")
+        frame, shared, unit = frame.selectExpr("owner", "vector", "ids"), self._shared, self._unit
+
+        @F.arrow_udf("double")
+        def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
+            return paired_scores(left, right, unit)
+
         if self._staged:
             rows = stage(frame.selectExpr("*", "monotonically_increasing_id() AS row")).frame
             pairs = rows.selectExpr("row", "owner", "vector AS query", "explode(ids) AS id")
-            score = (vectors.cosine if self._unit else vectors.dot)("query", "vector")
             return (
                 attach(pairs, self._staged, "id")
+                .select("row", "owner", "id", score_pairs("query", "vector").alias("score"))
                 .groupBy("row", "owner", "id")
-                .agg(F.expr(f"max({score}) AS score"))
+                .agg(F.expr("max(score) AS score"))
                 .groupBy("row", "owner")
                 .agg(F.expr("collect_list(struct(id, score)) AS found"))
                 .selectExpr("owner", "found.id AS ids", "found.score AS scores")
             )
 
-        shared, unit = self._shared, self._unit
-
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             candidates = Candidates(shared.value, unit)
             for batch in batches:

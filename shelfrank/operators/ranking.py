@@ -7,12 +7,13 @@ Operators hand lists on in this form because it moves one row where the flat for
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from shelfrank.functions.scalars import reaches, ticks
-from shelfrank.functions.sparse import Rule
+from shelfrank.functions.sparse import Rule, best_entries
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import stage
 from shelfrank.params import COSINE_DECIMALS, require_at_least
@@ -73,21 +74,15 @@ def match_rows(lists: DataFrame) -> DataFrame:
     return flatten_lists(lists, "gid", channel_gid="ids", score="scores")
 
 
-def _best_of(entries: str, k: int) -> str:
-    """SQL: the `k` best of an array of (ids, scores) structs, each id with its largest score."""
-    largest = "filter(pool, (e, i) -> i = 0 OR e.ids != get(pool, i - 1).ids)"
-    keyed = f"transform({largest}, e -> struct(-{ticks('e.scores', COSINE_DECIMALS)} AS cost, e))"
-    return f"transform(array(sort_array({entries}, false)), pool -> slice(sort_array({keyed}), 1, {k}).e)[0]"
-
-
 def merge_lists(lists: DataFrame, k: int, by: Sequence[str] = ("owner",)) -> DataFrame:
     """Merge the few ranked lists of each owner into one of at most `k` ids, each with its largest score."""
-    return (
-        lists.groupBy(*by)
-        .agg(F.expr("collect_list(arrays_zip(ids, scores)) AS found"))
-        .selectExpr(*by, f"IF(size(found) = 1, found[0], {_best_of('flatten(found)', k)}) AS best")
-        .selectExpr(*by, "best.ids AS ids", "best.scores AS scores")
-    )
+
+    @F.arrow_udf(lists.select("ids", "scores").schema.toNullable())
+    def merged(ids: pa.Array, scores: pa.Array) -> pa.Array:
+        return best_entries(ids, scores, Rule(limit=k, decimals=COSINE_DECIMALS))
+
+    found = lists.groupBy(*by).agg(F.expr("collect_list(struct(ids, scores)) AS found"))
+    return found.select(*by, F.inline(F.array(merged(F.flatten("found.ids"), F.flatten("found.scores")))))
 
 
 def merge_parts(lists: DataFrame, parts: int, k: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
-from shelfrank.session import Limit
+from shelfrank.session import Limit, core_count
 from shelfrank.sources.files import ScratchFolder, enable_checkpoints
 
 
@@ -74,6 +74,15 @@ def stage_as_table(frame: DataFrame, **measures: str) -> Staged:
     return _measured(frame, write, measures)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows evenly over all cores, ahead of work that costs far more than their bytes suggest.
+
+    The keys are hashed first. Spark would drop a shuffle by the very keys of the one before it, and
+    then merge that one's partitions by their size.
+    """
+    return frame.repartition(core_count(frame.sparkSession), F.xxhash64(*keys))
+
+
 def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
     """All of `frame` if it is small enough to broadcast, else None.
 

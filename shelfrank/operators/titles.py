@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions import words
 from shelfrank.functions.words import FIRST_HAN, LAST_HAN, cut_likeliest, cut_longest, lengths_by_initial
 from shelfrank.operators.joins import attach, look_up_each
-from shelfrank.operators.staging import fetch_if_small, stage
+from shelfrank.operators.staging import fetch_if_small, spread, stage
 from shelfrank.params import require_at_least
-from shelfrank.session import core_count
 
 _WORD_ROW_BYTES = 64
 
@@ -24,8 +23,8 @@ def listed_titles(catalogue: DataFrame, *columns: str) -> DataFrame:
 
 
 def spread_titles(titles: DataFrame) -> DataFrame:
-    """Each (gid, title) once, spread over all cores, since cutting costs far more than its bytes suggest."""
-    return titles.distinct().repartition(core_count(titles.sparkSession), "gid", "title")
+    """Each (gid, title) once, spread over all cores for cutting."""
+    return spread(titles.distinct(), "gid", "title")
 
 
 def distinct_titles(catalogue: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ class Segmenter:
         @F.arrow_udf("array<string>")
         def cut_with_own_rows(runs: pa.Array, rows: pa.Array) -> pa.Array:
             pairs = zip(runs.to_pylist(), rows.to_pylist(), strict=True)
-            return pa.array([cut_title(title, *prepare(own or [])) for title, own in pairs], pa.list_(pa.string()))
+            return pa.array([cut_title(title, *prepare(own)) for title, own in pairs], pa.list_(pa.string()))
 
         runs = F.expr(words.runs("title"))
         if shared:
@@ -88,7 +87,7 @@ class Segmenter:
         fragments = words.fragments("title", self._staged.measures["longest"])
         own_rows = f"collect_list(struct({', '.join(self._staged.frame.columns)})) AS own_rows"
         matched = look_up_each(titles, fragments, self._staged, "text", own_rows)
-        return matched.withColumn("words", cut_with_own_rows(runs, "own_rows")).drop("own_rows")
+        return matched.withColumn("words", cut_with_own_rows(runs, F.expr("nvl(own_rows, array())"))).drop("own_rows")
 
 
 def _texts(rows: list[dict], kind: str) -> set[str]:

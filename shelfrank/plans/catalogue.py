@@ -11,10 +11,10 @@ from shelfrank.operators.content import similar_goods
 from shelfrank.operators.keywords import keyword_matches
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.ranking import flatten_lists, match_rows
-from shelfrank.operators.staging import stage
+from shelfrank.operators.staging import spread, stage
 from shelfrank.params import DEFAULTS, Params
 from shelfrank.plans.steps import load_encoder, load_matcher, load_segmenter, read_titles
-from shelfrank.session import concurrently, core_count
+from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_table
 
@@ -43,7 +43,7 @@ def title_words(spark: SparkSession, source: Source) -> DataFrame:
 
 def title_words_statistical(spark: SparkSession, source: Source, *, passes: int = 2) -> DataFrame:
     """Cut titles into their most likely words, settling overlapping dictionary words by their context."""
-    goods = read_titles(spark, source)
+    goods = stage(read_titles(spark, source)).frame
     word_lists = (read_table(spark, source, name) for name in ("word_dictionary", "stop_words"))
     return titles.statistical_segmenter(goods, *word_lists, passes).cut(goods)
 
@@ -89,10 +89,10 @@ def title_keyword_matches(spark: SparkSession, source: Source, *, params: Params
     return match_rows(keyword_matches(load_segmenter(spark, source).cut(both), params.list_size))
 
 
-def similar_goods_approx(spark: SparkSession, source: Source, *, count: int = 10, probes: int = 8) -> DataFrame:
+def similar_goods_approx(spark: SparkSession, source: Source, *, count: int = 10, recall: float = 0.95) -> DataFrame:
     """Find goods with similar titles across the whole catalogue, without comparing all pairs."""
     goods = load_encoder(spark, source).queries(read_titles(spark, source)).where(vectors.is_nonzero("vector"))
-    return flatten_lists(similar_goods(stage(goods), count, probes), "gid", other="ids", score="scores")
+    return flatten_lists(similar_goods(stage(goods), count, recall), "gid", other="ids", score="scores")
 
 
 def title_clusters(spark: SparkSession, source: Source, *, output: str | None = None, themes: int = 50) -> DataFrame:
@@ -107,6 +107,6 @@ def embedding_neighbours(spark: SparkSession, source: Source, *, count: int = 30
     """Find each item's exact nearest items by cosine from ready-made vectors, ignoring malformed ones."""
     sound = f"size(embedding) = {dimensions} AND forall(embedding, value -> {is_finite('value')})"
     items = read_table(spark, source, "embeddings").where(sound).toDF("id", "vector")
-    queries = items.repartition(core_count(spark), "id").selectExpr("id AS owner", "vector", "array(id) AS barred")
+    queries = spread(items, "id").selectExpr("id AS owner", "vector", "array(id) AS barred")
     lists = VectorIndex(items).nearest(queries, count, one_each=True)
     return flatten_lists(lists, "vec_id", other="ids", cosine="scores")

@@ -30,6 +30,10 @@ def build_session(name: str = "shelfrank", settings: dict[str, str] | None = Non
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
     defaults = {
         "spark.ui.enabled": "false",
+        # A run has many short stages, whose generated code would push each other out of the default cache.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Rows here cost much more work than their bytes suggest, so small shuffles should stay parallel.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Lets Spark remove the checkpoints of intermediate results once nothing uses them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streams remember every click key they have seen, which outgrows the heap.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scalars import MICROS_PER_MINUTE, epoch_micros, hour_start
-from shelfrank.operators.clicks import accepted, click_records, rejected, validate
+from shelfrank.operators.clicks import accepted, rejected, validate
 from shelfrank.operators.joins import attach
 from shelfrank.operators.serving import stored_goods
 from shelfrank.operators.staging import Staged, stage
@@ -19,19 +19,10 @@ from shelfrank.params import require_at_least
 from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream, read_table
+from shelfrank.streaming.records import checked_stream, record_stream
 from shelfrank.streaming.runner import BATCH_FILES, drain, drain_batches, summed_table, upserted_table
 
 
-def record_stream(spark: SparkSession, source: Source, batch_files: int) -> DataFrame:
-    """The raw click records as they arrive, copies included."""
-    return click_records(read_stream(spark, source, "click_store", batch_files))
-
-
-def checked_stream(spark: SparkSession, source: Source, batch_files: int) -> DataFrame:
-    """Each click record the first time that its key arrives, validated."""
-    return validate(record_stream(spark, source, batch_files).dropDuplicates(["store_key"]))
-
-
 def stream_click_ingest(
     spark: SparkSession, source: Source, *, output: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params
 from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
-from shelfrank.streaming.clicks import checked_stream
+from shelfrank.streaming.records import checked_stream
 from shelfrank.streaming.runner import BATCH_FILES, drain_batches, summed_table, upserted_table
 
 

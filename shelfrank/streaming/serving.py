@@ -14,7 +14,7 @@ from shelfrank.params import DEFAULTS, Params
 from shelfrank.plans.steps import current_entries, load_matcher, read_titles, serving_store
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
-from shelfrank.streaming.clicks import record_stream
+from shelfrank.streaming.records import record_stream
 from shelfrank.streaming.runner import BATCH_FILES, drain_batches, upserted_table
 
 

@@ -3,10 +3,9 @@
 import numpy as np
 import pytest
 
-from shelfrank.functions import vectors
 from shelfrank.operators import titles
+from shelfrank.operators.approximate import approximate_nearest
 from shelfrank.operators.blending import stage_lists
-from shelfrank.operators.clustering import approximate_nearest
 from shelfrank.operators.content import WordVectors, best_matches, seeds_of
 from shelfrank.operators.nearest import VectorIndex
 from shelfrank.operators.ranking import user_rows
@@ -64,9 +63,10 @@ def test_unknown_words_shorten_the_mean(spark, either_plan):
     ]
 
 
-def test_cosine_with_a_zero_vector_is_zero(spark):
+def test_cosine_with_a_zero_vector_is_zero(spark, either_plan):
     others = frame_of(spark, [("a", [2.0, 0.0]), ("b", [0.0, 1.0]), ("c", [-1.0, 0.0]), ("d", [0.0, 0.0])], VECTOR_ROWS)
-    cosines = others.selectExpr("id", vectors.cosine("vector", "array(1, 0)"))
+    scored = VectorIndex(others).score_listed(others.selectExpr("id AS owner", "vector", "array('a') AS ids"))
+    cosines = scored.selectExpr("owner", "scores[0]")
     assert rows_of(cosines) == [("a", 1), ("b", 0), ("c", -1), ("d", 0)]
 
 
@@ -108,6 +108,6 @@ def test_exact_search_matches_brute_force(cloud, either_plan):
 
 def test_approximate_lists_are_filled_up_when_the_cells_hold_too_few(cloud):
     frame, truth = cloud
-    lists = approximate_nearest(frame.toDF("owner", "vector"), stage(frame), k=8, probes=1).collect()
+    lists = approximate_nearest(stage(frame.toDF("owner", "vector")), stage(frame), k=8, recall=0.1).collect()
     assert sorted(row.owner for row in lists) == sorted({a for a, _ in truth})
     assert all(len(set(row.ids)) == 8 for row in lists)
