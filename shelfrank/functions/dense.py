@@ -14,7 +14,6 @@ from shelfrank.functions.arrays import (
     ordered_codes,
     ranges,
     row_numbers,
-    slices,
     ticks,
     unit_rows,
     vector_column,
@@ -102,11 +101,13 @@ class Candidates:
         rows = row_numbers(sizes)
         codes = pc.index_in(ids.flatten(), self.ids).to_numpy()
         queries, scores = self._scaled(vectors), np.empty(len(codes))
-        for start, stop in slices(self.counts[codes] * queries.shape[1], _SLICE_CELLS):
-            counts = self.counts[codes[start:stop]]
-            theirs = self.matrix[ranges(self.starts[codes[start:stop]], counts)]
-            products = np.einsum("ij,ij->i", queries[np.repeat(rows[start:stop], counts)], theirs)
-            scores[start:stop] = np.maximum.reduceat(products, offsets(counts)[:-1])
+        single = np.flatnonzero(self.counts[codes] == 1)
+        for some in np.array_split(single, 1 + len(single) * queries.shape[1] // _SLICE_CELLS):
+            scores[some] = np.einsum("ij,ij->i", queries[rows[some]], self.matrix[self.starts[codes[some]]])
+        for code in np.unique(np.delete(codes, single)):
+            theirs, asking = self.matrix[self.starts[code] :][: self.counts[code]], np.flatnonzero(codes == code)
+            for some in np.array_split(asking, 1 + len(asking) * len(theirs) // _SLICE_CELLS):
+                scores[some] = (queries[rows[some]] @ theirs.T).max(axis=1)
         return list_column(scores.clip(-1.0, 1.0) if self.unit else scores, sizes)
 
 

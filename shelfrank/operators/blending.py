@@ -27,7 +27,7 @@ from shelfrank.functions.sparse import Rule, blend_block
 from shelfrank.operators.joins import attach, salted_join
 from shelfrank.operators.ranking import kept_lists, lists_schema
 from shelfrank.operators.staging import Staged, stage
-from shelfrank.session import Limit, piece_count
+from shelfrank.session import Limit, piece_count, task_count
 
 
 @dataclass(frozen=True)
@@ -63,13 +63,15 @@ def blend(terms: Terms, lists: Staged, rule: Rule, combine: str = "sum", explain
 
 def _in_blocks(terms: Terms, lists: Staged, most_terms: int, rule: Rule, combine: str, explained: bool) -> DataFrame:
     spark = terms.frame.sparkSession
-    blocks = tasks = piece_count(spark, terms.total, Limit.TASK_ROWS.of(spark))
+    blocks = piece_count(spark, terms.total, Limit.TASK_ROWS.of(spark))
+    tasks = task_count(spark, blocks)
     if lists.measures["entries"] > Limit.BLOCK_CELLS.of(spark):
-        blocks *= max(1, math.ceil(terms.total / tasks / most_terms))
+        blocks *= max(1, math.ceil(terms.total / blocks / most_terms))
     placed = terms.frame.selectExpr("*", f"int(pmod(xxhash64(owner), {blocks})) AS block")
 
     # Which blocks need a list is gathered as bit sets of 64 blocks each.
-    requests = placed.where("weight IS NOT NULL").groupBy("via", F.expr("block DIV 64 * 64 AS first"))
+    first = "block DIV 64 * 64" if blocks > 64 else "0L"
+    requests = placed.where("weight IS NOT NULL").groupBy("via", F.expr(f"{first} AS first"))
     requests = requests.agg(F.expr("bit_or(shiftleft(1L, block % 64)) AS needing"))
     offered = lists.frame.selectExpr("owner AS via", "ids", "scores")
     if blocks <= most_terms:

@@ -21,6 +21,16 @@ def click_records(dump: DataFrame) -> DataFrame:
     return dump.where(f"startswith(store_key, '{CLICK_PREFIX}')")
 
 
+def _verdict() -> str:
+    """SQL: an array of one (uid, gid, reason) from a full parse of `store_value`."""
+    parsed = json_text.parse_object(json_text.tagged("store_value", integers=True), "userkey", "gid")
+    uid, gid = (f"nullif({json_text.string_field('fields', name)}, '')" for name in ("userkey", "gid"))
+    reason = f"""CASE WHEN store_value IS NULL THEN 'no_value' WHEN fields IS NULL THEN 'not_object'
+                      WHEN {uid} IS NULL THEN 'bad_userkey' WHEN {gid} IS NULL THEN 'bad_gid' END"""
+    fields = f"transform(array({parsed}), parsed -> {json_text.object_of('parsed')})"
+    return f"transform({fields}, fields -> struct({uid} AS uid, {gid} AS gid, {reason} AS reason))"
+
+
 def validate(records: DataFrame) -> DataFrame:
     """Add `uid`, `gid` and `reason`, which is null for a good record and else names its first fault.
 
@@ -29,29 +39,13 @@ def validate(records: DataFrame) -> DataFrame:
     """
     plain = json_text.plain_fields("store_value", "userkey", "gid")
     is_plain = """plain != store_value AND NOT startswith(plain, '"') AND NOT endswith(plain, '"')"""
-    parsed = json_text.parse_object(json_text.tagged("store_value", integers=True), "userkey", "gid")
-
-    def field(name: str, side: int) -> str:
-        carefully = f"nullif({json_text.string_field('fields', name)}, '')"
-        return f"""IF(is_plain, substring_index(plain, '"', {side}), {carefully})"""
-
-    reason = """CASE WHEN is_plain THEN NULL WHEN store_value IS NULL THEN 'no_value'
-                     WHEN fields IS NULL THEN 'not_object' WHEN uid IS NULL THEN 'bad_userkey'
-                     WHEN gid IS NULL THEN 'bad_gid' END"""
+    quickly = """array(struct(substring_index(plain, '"', 1) AS uid, substring_index(plain, '"', -1) AS gid,
+                              NULL AS reason))"""
     return (
-        records.selectExpr("*", f"{plain} AS plain", f"{is_plain} AS is_plain")
+        records.selectExpr("*", f"{plain} AS plain")
         # A generator keeps later filters from being pushed down with a second copy of the parse.
-        .selectExpr("*", f"explode(array(IF(is_plain, NULL, {parsed}))) AS parsed")
-        .selectExpr(
-            "store_key",
-            f"{json_text.object_of('parsed')} AS fields",
-            f"{field('userkey', 1)} AS uid",
-            f"{field('gid', -1)} AS gid",
-            "event_time",
-            f"{reason} AS reason",
-            "nvl2(reason, store_value, NULL) AS store_value",
-        )
-        .drop("fields")
+        .selectExpr("store_key", "event_time", "store_value", f"inline(IF({is_plain}, {quickly}, {_verdict()}))")
+        .withColumn("store_value", F.expr("nvl2(reason, store_value, NULL)"))
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, LongType
 from shelfrank.functions import vectors
 from shelfrank.functions.sparse import Rule, pair_block
 from shelfrank.operators.ranking import kept_lists, lists_schema
-from shelfrank.session import Limit, piece_count
+from shelfrank.session import Limit, piece_count, task_count
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def _in_blocks(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool) -
     return (
         baskets.selectExpr("ids", "norms", "takes", "gives", "several", homes)
         .selectExpr("*", "explode(array_except(homes, array(-1))) AS block")
-        .repartitionById(blocks, "block")
+        .repartitionById(task_count(spark, blocks), "block")
         .groupBy("block")
         .applyInArrow(lambda block: pair_block(block, half, rule, arrow_schema), schema)
     )

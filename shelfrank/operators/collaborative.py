@@ -117,8 +117,8 @@ def spread_interest(baskets: Baskets, params: Params, hops: int, fan_out: int) -
     require_at_least(1, hops=hops, fan_out=fan_out)
     closest = closest_goods(baskets, replace(params, neighbours=min(fan_out, params.neighbours)), ranked=False)
     reach = steps = stage_lists(closest.selectExpr("owner", "ids", f"{vectors.shares('scores')} AS scores"))
-    moves = flatten_lists(steps.frame, "owner", via="ids", weight="scores")
-    first_step = Terms(moves.selectExpr("owner", "via", "weight", "weight AS bonus"), steps.measures["entries"], fan_out)
+    moves = flatten_lists(steps.frame, "owner", via="ids", weight="scores").drop("rank")
+    first_step = Terms(moves.selectExpr("*", "weight AS bonus"), steps.measures["entries"], fan_out)
     for _ in range(hops - 1):
         reachable = fan_out * (reach.measures["longest"] + 1)
         reach = stage_lists(blend(first_step, reach, Rule(limit=reachable, ranked=False)))

@@ -1,6 +1,7 @@
 """Matching goods by their titles, and turning users' seed goods into lists of channel goods."""
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,12 +14,15 @@ from shelfrank.functions.sparse import Rule
 from shelfrank.operators.approximate import approximate_nearest
 from shelfrank.operators.blending import Terms, blend, stage_lists
 from shelfrank.operators.joins import attach, look_up_each
-from shelfrank.operators.nearest import VECTOR_ROW_BYTES, VectorIndex
-from shelfrank.operators.ranking import flatten_lists, kept_lists, merge_lists, top_k
+from shelfrank.operators.nearest import VECTOR_ROW_BYTES, TiledIndex, index_of
+from shelfrank.operators.ranking import merge_lists, top_k
 from shelfrank.operators.staging import Staged, fetch_if_small, stage
 from shelfrank.operators.titles import Segmenter
 from shelfrank.params import COSINE_DECIMALS, TRAINING_DEFAULTS
-from shelfrank.session import core_count
+from shelfrank.session import concurrently, core_count
+
+# A good with more titles than this is close to so many others that it is compared with all of them.
+_MANY_TITLES = 100
 
 
 class WordVectors:
@@ -90,7 +94,7 @@ class TitleMatcher:
 
     def __init__(self, encoder: TitleEncoder, channel_titles: DataFrame):
         self.encoder = encoder
-        self.channel = VectorIndex(encoder.candidates(channel_titles))
+        self.channel = index_of(encoder.candidates(channel_titles))
 
     def match(self, titles: DataFrame, k: int) -> DataFrame:
         """Ranked lists of each good's `k` best channel goods, by the largest cosine between their titles."""
@@ -125,6 +129,11 @@ def taste_vectors(seeds: Terms, word_sums: Staged, dimensions: int) -> DataFrame
     return pooled.groupBy("owner").agg(F.expr(f"{vectors.summed('sums', dimensions)} AS vector"))
 
 
+def _with_several_titles(goods: Staged) -> Staged:
+    """(owner, count) for the owners that have more than one vector."""
+    return stage(goods.frame.groupBy("owner").count().where("count > 1"), most="max(count)")
+
+
 class ApproximateMatches:
     """Matches from a few cells of the channel only, for staged (owner, vector) and (id, vector).
 
@@ -132,8 +141,10 @@ class ApproximateMatches:
     """
 
     def __init__(self, goods: Staged, channel: Staged, k: int, recall: float):
-        self._k, self._channel = k, VectorIndex(channel.frame)
-        several = stage(goods.frame.groupBy("owner").count().where("count > 1").drop("count"))
+        self._k = k
+        self._channel, several = concurrently(
+            goods.frame.sparkSession, lambda: index_of(channel.frame), lambda: _with_several_titles(goods)
+        )
         self._single = stage(attach(goods.frame, several, "owner", "left_anti"))
         exact = self._channel.nearest(attach(goods.frame, several, "owner", "left_semi"), k)
         self._matches = stage_lists(approximate_nearest(self._single, channel, k, recall).unionByName(exact))
@@ -147,15 +158,27 @@ class ApproximateMatches:
         return merge_lists(self._channel.score_listed(with_vectors).unionByName(chosen.frame), self._k)
 
 
+def _true_scores(lists: DataFrame, goods: Staged, several: Staged) -> DataFrame:
+    """Lists that rescore the entries in which either good has several titles, not all of which need have met."""
+    pairs = lists.selectExpr("owner", "explode(ids) AS id")
+    as_ids = several.frame.selectExpr("owner AS id", "count AS other_count")
+    marked = attach(attach(pairs, several, "owner", "left"), as_ids, "id", "left", several.bytes)
+    doubtful = marked.where("count > 1 OR other_count > 1").selectExpr("owner", "array(id) AS ids")
+    index = TiledIndex(replace(goods, frame=goods.frame.withColumnRenamed("owner", "id")))
+    return index.score_listed(attach(goods.frame, doubtful, "owner"))
+
+
 def similar_goods(goods: Staged, k: int, recall: float) -> DataFrame:
     """Ranked lists of about the `k` closest other goods, with true scores, from staged (owner, vector)."""
-    offered = goods.frame.withColumnRenamed("owner", "id")
-    # Of goods with the same vector only the first k + 1 can be on any list, since ties go by id.
-    candidates = stage(top_k(offered.distinct(), ["xxhash64(vector)"], "id", k + 1).drop("rank"))
     queries = replace(goods, frame=goods.frame.selectExpr("*", "array(owner) AS barred"))
-    proposals = approximate_nearest(queries, candidates, k, recall).drop("scores")
+    several, ordinary, exact = _with_several_titles(goods), goods.frame, []
+    if several.measures["most"] > _MANY_TITLES:
+        many = replace(several, frame=several.frame.where(f"count > {_MANY_TITLES}"))
+        ordinary = attach(goods.frame, many, "owner", "left_anti")
+        theirs = stage(attach(goods.frame, many, "owner", "left_semi").toDF("id", "vector"))
+        exact = [TiledIndex(theirs).nearest(queries, k)]
 
-    # The search may have missed the best pair of titles of two goods, so all their titles are compared.
-    checked = VectorIndex(offered).score_listed(attach(goods.frame, proposals, "owner"))
-    best = flatten_lists(checked, "owner", id="ids", score="scores").groupBy("owner", "id")
-    return kept_lists(best.agg(F.expr("max(score) AS score")), Rule(limit=k, decimals=COSINE_DECIMALS))
+    # Of goods with the same vector only the first k + 1 can be on any list, since ties go by id.
+    candidates = top_k(ordinary.toDF("id", "vector").distinct(), ["xxhash64(vector)"], "id", k + 1).drop("rank")
+    found = approximate_nearest(queries, stage(candidates), k, recall)
+    return merge_lists(reduce(DataFrame.unionByName, [found, _true_scores(found, goods, several), *exact]), k)

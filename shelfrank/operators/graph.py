@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from shelfrank.session import Limit, piece_count
 
 # Sweeps after which what is still being peeled is taken to be long, thin chains.
 _PLAIN_SWEEPS = 4
+_MOST_SLACK = 100
 _STEPS_PER_STAGING = 10
 
 
@@ -27,12 +28,14 @@ def _follow_chains(pairs: DataFrame, audiences: Staged, min_goods: int, min_user
     names a wrong one. It spares a sweep over the whole graph for each link of a chain.
     """
     slack = [f"goods - {min_goods} AS user_slack", f"users - {min_users} AS good_slack"]
-    fragile = (
-        attach(pairs, audiences, "gid")
-        .selectExpr("uid", "gid", *slack)
-        .orderBy(F.expr("IF(good_slack < 0, -1, greatest(user_slack, good_slack))"), "gid", "uid")
-        .limit(Limit.TASK_ROWS.of(pairs.sparkSession))
-    )
+    fragility = "IF(good_slack < 0, -1, greatest(user_slack, good_slack)) AS fragility"
+    rated = attach(pairs, audiences, "gid").selectExpr("uid", "gid", *slack, fragility)
+    levels = sorted(rated.where(f"fragility <= {_MOST_SLACK}").groupBy("fragility").count().collect())
+    room = Limit.TASK_ROWS.of(pairs.sparkSession)
+    totals = accumulate(rows for _, rows in levels)
+    taken = [level for (level, _), total in zip(levels, totals, strict=True) if total <= room]
+    if not taken:
+        return pairs.select("gid").limit(0)
 
     def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -51,7 +54,7 @@ def _follow_chains(pairs: DataFrame, audiences: Staged, min_goods: int, min_user
         goods = [name for kind, name in fallen if kind == "good"]
         yield pa.record_batch({"gid": pa.array(goods, table["gid"].type)})
 
-    return fragile.mapInArrow(peel, pairs.select("gid").schema)
+    return rated.where(f"fragility <= {taken[-1]}").repartition(1).mapInArrow(peel, pairs.select("gid").schema)
 
 
 def dense_core(pairs: DataFrame, min_goods: int, min_users: int) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import with_total_before
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import Params, require_at_least
-from shelfrank.session import Limit, piece_count
+from shelfrank.session import Limit, piece_count, task_count
 
 
 def usable(interactions: DataFrame) -> DataFrame:
@@ -161,13 +161,14 @@ def build_baskets(
     """
     spark = tallies.frame.sparkSession
     goods = goods or number_goods(tallies, params)
+    tasks = task_count(spark, piece_count(spark, tallies.rows, 4 * Limit.TASK_ROWS.of(spark)))
     home = "pmod(hash(code), pages) AS home"
     # Every page is shown all the user's positive rows, which are few, to find the same history in each.
     shown = (
         attach(with_standing(tallies, params).where("legal"), goods, "gid")
         .selectExpr("uid", "pages", "code AS gid", "norm", "audience", "score", "copies", home)
         .selectExpr("*", "explode(IF(score > 0, sequence(0, pages - 1), array(home))) AS page")
-        .repartition(piece_count(spark, tallies.rows, 8 * Limit.TASK_ROWS.of(spark)), "uid", "page")
+        .repartition(tasks, "uid", "page")
     )
     rows = _with_history(shown, "uid, page", params, history_decimals).where("page = home")
     if tallies.measures.get("one_score"):

@@ -7,9 +7,10 @@ from shelfrank.functions.scalars import double
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators.blending import Terms, blend, stage_lists
 from shelfrank.operators.joins import attach
-from shelfrank.operators.ranking import kept_lists
+from shelfrank.operators.ranking import merge_parts
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import COSINE_DECIMALS
+from shelfrank.session import concurrently
 
 # Channel titles per page of a word's posting list.
 _PAGE = 1000
@@ -22,6 +23,11 @@ def _gid_of(title: str) -> str:
     return f"left({title}, length({title}) - {_NUMBER_DIGITS + 1})"
 
 
+def _title_counts(titles: DataFrame, goods: int) -> list[int]:
+    """The numbers of titles of the `goods` goods that have the most."""
+    return [row["count"] for row in titles.groupBy("gid").count().orderBy(F.desc("count")).take(goods)]
+
+
 def _weights(titles: Staged) -> DataFrame:
     """(in_channel, title, word, weight), each title scaled to length 1, with the word's `postings` and `pages`."""
     uses = titles.frame.selectExpr("in_channel", "title", "explode(words) AS word")
@@ -66,14 +72,18 @@ def keyword_matches(cut_titles: DataFrame, k: int) -> DataFrame:
     )
 
     # The best titles of the k best goods are among as many titles as any k goods have together.
-    per_good = titles.frame.where("in_channel").groupBy("gid").count()
-    enough = sum(row["count"] for row in per_good.orderBy(F.desc("count")).take(k))
+    enough, most_titles, lists = concurrently(
+        cut_titles.sparkSession,
+        lambda: sum(_title_counts(titles.frame.where("in_channel"), k)),
+        lambda: sum(_title_counts(titles.frame.where("NOT in_channel"), 1)),
+        lambda: stage_lists(postings),
+    )
     most_terms = titles.measures["most_words"] * weights.measures["most_pages"]
     rule = Rule(limit=max(k, enough), decimals=COSINE_DECIMALS, ranked=False)
-    per_title = blend(Terms(terms, weights.measures["terms"], most_terms), stage_lists(postings), rule)
-    best = (
-        per_title.selectExpr(f"{_gid_of('owner')} AS owner", "inline(arrays_zip(ids, scores))")
-        .groupBy("owner", F.expr(f"{_gid_of('ids')} AS id"))
-        .agg(F.expr("max(scores) AS score"))
+    per_title = blend(Terms(terms, weights.measures["terms"], most_terms), lists, rule).selectExpr(
+        f"{_gid_of('owner')} AS owner",
+        f"transform(ids, id -> {_gid_of('id')}) AS ids",
+        "scores",
+        f"pmod(hash(owner), {most_titles + 1}) AS part",
     )
-    return kept_lists(best, Rule(limit=k, decimals=COSINE_DECIMALS))
+    return merge_parts(per_title, most_titles + 1, k)

@@ -1,4 +1,4 @@
-"""Exact nearest vectors.
+"""Exact nearest vectors, by cosine or, with `unit` off, by dot product.
 
 *Queries* are rows of (owner, vector), optionally with `barred`, an array of ids that the owner must not
 get. *Candidates* are rows of (id, vector). Owners and ids may have several vectors, and then score as
@@ -7,24 +7,27 @@ their best pair. Scores never leave the task that computes them; only each owner
 
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DataType, IntegerType
 
 from shelfrank.functions.dense import Candidates, paired_scores
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import lists_schema, merge_parts
-from shelfrank.operators.staging import fetch_if_small, stage
+from shelfrank.operators.staging import Staged, fetch_if_small, stage
 from shelfrank.params import require_at_least
-from shelfrank.session import Limit, core_count
+from shelfrank.session import Limit, core_count, task_count
 
 # What a vector with its id is taken to need before it has been seen.
 VECTOR_ROW_BYTES = 1024
 
 _FULL_TILES_PER_TASK = 4
+_FEWEST_QUERIES_PER_TILE = 256
 
 
 def search_tiles(
@@ -36,18 +39,21 @@ def search_tiles(
     number of either, one matrix product each. Both frames must come straight from staged results, whose
     fixed row order makes the assignment to tiles repeatable. An owner without candidates gets an empty list.
     """
+    require_at_least(1, k=k)
     spark = queries.sparkSession
-    side = Limit.TILE_ROWS.of(spark)
+    side, cores = Limit.TILE_ROWS.of(spark), core_count(spark)
+    per_core = math.ceil(sum(asking for asking, _ in sizes.values()) / cores)
+    tile_queries = min(side, max(_FEWEST_QUERIES_PER_TILE, per_core))
     grids, tiles, load = [], 0, 0
     for cell, (asking, offered) in sizes.items():
-        height, width = max(1, math.ceil(asking / side)), max(1, math.ceil(offered / side))
+        height, width = max(1, math.ceil(asking / tile_queries)), max(1, math.ceil(offered / side))
         grids.append({"cell": cell, "first": tiles, "height": height, "width": width})
         tiles += height * width
         load += asking * width + offered * height
     layout = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(grids)))
-    tasks = min(tiles, max(core_count(spark), load // (2 * side * _FULL_TILES_PER_TASK)))
+    tasks = task_count(spark, min(tiles, max(cores, load // (2 * side * _FULL_TILES_PER_TASK))))
 
-    def tiled(frame: DataFrame, own: str, across: str, tile: str, name: str):
+    def tiled(frame: DataFrame, own: str, across: str, tile: str, name: str) -> GroupedData:
         # Fresh aliases keep the two sides apart when they stem from the same table.
         columns = [f"{column} AS {column}" for column in frame.drop("cell").columns]
         return (
@@ -80,67 +86,75 @@ def search_tiles(
     return merge_parts(lists, tiles, k)
 
 
-class VectorIndex:
-    """Candidates to search by cosine, or by dot product if `unit` is off.
+@dataclass(frozen=True)
+class TiledIndex:
+    """Candidates of any number, which meet the queries through a shuffle."""
 
-    They are broadcast if they pass the size check, so that queries stay where they are. Otherwise both
-    sides are cut into tiles.
-    """
+    candidates: Staged
+    unit: bool = True
 
-    def __init__(self, candidates: DataFrame, unit: bool = True):
-        self._unit = unit
-        self._id_type = candidates.schema["id"].dataType
-        candidates = candidates.selectExpr("id", "vector")
-        small = fetch_if_small(candidates, VECTOR_ROW_BYTES)
-        self._shared = None if small is None else candidates.sparkSession.sparkContext.broadcast(small)
-        self._staged = stage(candidates) if small is None else None
+    def nearest(self, queries: DataFrame | Staged, k: int) -> DataFrame:
+        """Ranked lists of each owner's `k` best ids."""
+        asking = queries if isinstance(queries, Staged) else stage(queries)
+        sides = (side.frame.selectExpr("*", "0 AS cell") for side in (asking, self.candidates))
+        return search_tiles(*sides, {0: (asking.rows, self.candidates.rows)}, k, self.unit)
 
-    def nearest(self, queries: DataFrame, k: int, one_each: bool = False) -> DataFrame:
-        """Ranked lists of each owner's `k` best ids. `one_each` says that no owner has several vectors."""
-        require_at_least(1, k=k)
-        if self._staged:
-            asking = stage(queries)
-            sides = (side.frame.selectExpr("*", "0 AS cell") for side in (asking, self._staged))
-            return search_tiles(*sides, {0: (asking.rows, self._staged.rows)}, k, self._unit)
+    def score_listed(self, frame: DataFrame) -> DataFrame:
+        """For rows of (owner, vector, ids): lists (owner, ids, scores) with the scores of just those ids."""
+        unit = self.unit
+
+        @F.arrow_udf("double")
+        def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
+            return paired_scores(left, right, unit)
+
+        pairs = frame.selectExpr("owner", "vector AS query", "explode(ids) AS id")
+        return (
+            attach(pairs, self.candidates, "id")
+            .select("owner", "id", score_pairs("query", "vector").alias("score"))
+            .groupBy("owner", "id")
+            .agg(F.expr("max(score) AS score"))
+            .selectExpr("owner", "array(id) AS ids", "array(score) AS scores")
+        )
 
-        shared, unit = self._shared, self._unit
+
+@dataclass(frozen=True)
+class BroadcastIndex:
+    """A few candidates that every task has, so that queries stay where they are."""
+
+    candidates: Broadcast
+    id_type: DataType
+
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+        """Ranked lists of each owner's `k` best ids."""
+        require_at_least(1, k=k)
+        shared = self.candidates
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(shared.value):
-                yield from Candidates(shared.value, unit).nearest(batches, k)
+                yield from Candidates(shared.value, unit=True).nearest(batches, k)
 
-        schema = lists_schema(queries.schema["owner"].dataType, self._id_type)
-        if one_each:
-            return queries.mapInArrow(search, schema)
         parts = max(2, core_count(queries.sparkSession))
+        schema = lists_schema(queries.schema["owner"].dataType, self.id_type)
         lists = queries.sortWithinPartitions("owner").mapInArrow(search, schema)
         return merge_parts(lists.selectExpr("*", f"spark_partition_id() % {parts} AS part"), parts, k)
 
     def score_listed(self, frame: DataFrame) -> DataFrame:
-        """For rows of (owner, vector, ids), the scores of just these candidates: (owner, ids, scores)."""
-        frame, shared, unit = frame.selectExpr("owner", "vector", "ids"), self._shared, self._unit
-
-        @F.arrow_udf("double")
-        def score_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-            return paired_scores(left, right, unit)
+        """For rows of (owner, vector, ids): lists (owner, ids, scores) with the scores of just those ids."""
+        shared = self.candidates
 
-        if self._staged:
-            rows = stage(frame.selectExpr("*", "monotonically_increasing_id() AS row")).frame
-            pairs = rows.selectExpr("row", "owner", "vector AS query", "explode(ids) AS id")
-            return (
-                attach(pairs, self._staged, "id")
-                .select("row", "owner", "id", score_pairs("query", "vector").alias("score"))
-                .groupBy("row", "owner", "id")
-                .agg(F.expr("max(score) AS score"))
-                .groupBy("row", "owner")
-                .agg(F.expr("collect_list(struct(id, score)) AS found"))
-                .selectExpr("owner", "found.id AS ids", "found.score AS scores")
-            )
-
-        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            candidates = Candidates(shared.value, unit)
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            candidates = Candidates(shared.value, unit=True)
             for batch in batches:
                 scores = candidates.listed_scores(batch["vector"], batch["ids"])
                 yield batch.select(["owner", "ids"]).append_column("scores", scores)
 
-        return frame.mapInArrow(score_batches, lists_schema(frame.schema["owner"].dataType, self._id_type))
+        schema = lists_schema(frame.schema["owner"].dataType, self.id_type)
+        return frame.select("owner", "vector", "ids").mapInArrow(score, schema)
+
+
+def index_of(candidates: DataFrame) -> BroadcastIndex | TiledIndex:
+    """An index by cosine for candidates that are usually few: broadcast if they pass the size check."""
+    small = fetch_if_small(candidates, VECTOR_ROW_BYTES)
+    if small is None:
+        return TiledIndex(stage(candidates))
+    return BroadcastIndex(candidates.sparkSession.sparkContext.broadcast(small), candidates.schema["id"].dataType)

@@ -1,5 +1,7 @@
 """Jobs on the catalogues: the words and vectors of titles, and which goods resemble each other."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from shelfrank.operators import titles
 from shelfrank.operators.clustering import cluster_vectors
 from shelfrank.operators.content import similar_goods
 from shelfrank.operators.keywords import keyword_matches
-from shelfrank.operators.nearest import VectorIndex
+from shelfrank.operators.nearest import TiledIndex
 from shelfrank.operators.ranking import flatten_lists, match_rows
-from shelfrank.operators.staging import spread, stage
+from shelfrank.operators.staging import stage
 from shelfrank.params import DEFAULTS, Params
 from shelfrank.plans.steps import load_encoder, load_matcher, load_segmenter, read_titles
 from shelfrank.session import concurrently
@@ -106,7 +108,7 @@ def title_clusters(spark: SparkSession, source: Source, *, output: str | None =
 def embedding_neighbours(spark: SparkSession, source: Source, *, count: int = 30, dimensions: int = 64) -> DataFrame:
     """Find each item's exact nearest items by cosine from ready-made vectors, ignoring malformed ones."""
     sound = f"size(embedding) = {dimensions} AND forall(embedding, value -> {is_finite('value')})"
-    items = read_table(spark, source, "embeddings").where(sound).toDF("id", "vector")
-    queries = spread(items, "id").selectExpr("id AS owner", "vector", "array(id) AS barred")
-    lists = VectorIndex(items).nearest(queries, count, one_each=True)
+    items = stage(read_table(spark, source, "embeddings").where(sound).toDF("id", "vector"))
+    queries = replace(items, frame=items.frame.selectExpr("id AS owner", "vector", "array(id) AS barred"))
+    lists = TiledIndex(items).nearest(queries, count)
     return flatten_lists(lists, "vec_id", other="ids", cosine="scores")

@@ -135,7 +135,7 @@ def word_model_table(outputs: Outputs) -> PublishedTable:
 
 def serving_store(outputs: Outputs) -> PublishedTable:
     """The serving store of an output folder, which batch jobs and streams share."""
-    return outputs.table("recommend_store", serving.STORE_SCHEMA, serving.newest_entries)
+    return outputs.table("recommend_store", serving.STORE_SCHEMA, serving.resolve_versions)
 
 
 def current_entries(store: PublishedTable, source: Source) -> DataFrame:

@@ -57,6 +57,11 @@ def piece_count(spark: SparkSession, work: int, largest: int) -> int:
     return max(1, needed, min(cores, work // worth_a_task))
 
 
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """Over how many tasks to deal out `pieces`: one each, until a shuffle would have too many partitions."""
+    return min(pieces, max(16 * core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -52,7 +52,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     calls += [(kind, draw.choice(keys)) for kind in ["get", "del", "GET"] * 6]
     odd_titles = [(None, "红茶"), ("g1", "绿茶 玻璃"), ("g2", None), ("g3", "的")]
     odd_texts = ["", "[]", "null", '[{"gid":"c1"', '{"gid":"c1"}', '[null,7,{"gid":1},{"gid":"c2","score":"1"}]']
+    stored = [listing() for _ in range(9)] + odd_texts
     vectors = [[draw.gauss(0, 1) for _ in range(64)] for _ in range(36)]
+    vectors += [vectors[0], [0.0] * 64, None, [1.0], [None] * 64, [float("nan")] * 64]
     return {
         "click_store": with_copies(clicks),
         "user_prefs": with_copies(prefs),
@@ -62,12 +64,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "word_vectors": [(w, [draw.gauss(0, 1) for _ in range(100)]) for w in KNOWN_WORDS] + [("礼盒", [0.0] * 100)],
         "word_dictionary": [(word,) for word in DICTIONARY],
         "stop_words": [(word,) for word in STOP_WORDS],
-        "recommend_store": list(zip(["gone", "guest", *users], [listing() for _ in range(9)] + odd_texts, strict=False)),
+        "recommend_store": list(zip(["gone", "guest", *users], stored, strict=False)),
         "recommend_batches": with_copies([(uid, listing(), run) for run in (3, 1, 2) for uid in draw.sample(users, 9)]),
         "store_requests": [(number, *call, time()) for number, call in enumerate(calls)],
         "orders": [(order, draw.choice([None, *range(5, 15)])) for order in range(30)],
         "lineitem": with_copies(
             [(draw.randrange(33), draw.choice([None, *range(5, 20)]), draw.choice([None, *scores])) for _ in range(120)]
         ),
-        "embeddings": list(enumerate([*vectors, vectors[0], [0.0] * 64, None, [1.0], [None] * 64, [float("nan")] * 64])),
+        "embeddings": list(enumerate(vectors)),
     }

@@ -107,8 +107,9 @@ def brute_force(rows: list[tuple], params: Params) -> tuple[list[tuple], list[tu
     def as_rows(lists: dict) -> list[tuple]:
         return sorted((o, rank, g, round(s, 6)) for o, own in lists.items() for rank, (g, s) in enumerate(own, 1))
 
-    neighbours = {a: [(b, c / max(own.values())) for b, c in best(own, params.neighbours, 9)] for a, own in close.items()}
-    picks = {}
+    neighbours, picks = {}, {}
+    for gid, own in close.items():
+        neighbours[gid] = [(other, cosine / max(own.values())) for other, cosine in best(own, params.neighbours, 9)]
     for uid, own in legal.items():
         used, abandoned = liked[uid][: params.history], liked[uid][params.history :]
         sources = {(gid, score) for gid, score in own if gid in neighbours and gid not in abandoned}

@@ -6,8 +6,8 @@ import pytest
 from shelfrank.operators import titles
 from shelfrank.operators.approximate import approximate_nearest
 from shelfrank.operators.blending import stage_lists
-from shelfrank.operators.content import WordVectors, best_matches, seeds_of
-from shelfrank.operators.nearest import VectorIndex
+from shelfrank.operators.content import WordVectors, best_matches, seeds_of, similar_goods
+from shelfrank.operators.nearest import index_of
 from shelfrank.operators.ranking import user_rows
 from shelfrank.operators.staging import stage
 from tests.helpers import frame_of, rows_of
@@ -65,7 +65,7 @@ def test_unknown_words_shorten_the_mean(spark, either_plan):
 
 def test_cosine_with_a_zero_vector_is_zero(spark, either_plan):
     others = frame_of(spark, [("a", [2.0, 0.0]), ("b", [0.0, 1.0]), ("c", [-1.0, 0.0]), ("d", [0.0, 0.0])], VECTOR_ROWS)
-    scored = VectorIndex(others).score_listed(others.selectExpr("id AS owner", "vector", "array('a') AS ids"))
+    scored = index_of(others).score_listed(others.selectExpr("id AS owner", "vector", "array('a') AS ids"))
     cosines = scored.selectExpr("owner", "scores[0]")
     assert rows_of(cosines) == [("a", 1), ("b", 0), ("c", -1), ("d", 0)]
 
@@ -73,7 +73,7 @@ def test_cosine_with_a_zero_vector_is_zero(spark, either_plan):
 def test_a_channel_good_keeps_its_best_score_over_titles_and_seeds(spark, either_plan):
     channel = [("x", [1.0, 0.0]), ("x", [-1.0, 0.0]), ("y", [3.0, 4.0]), ("blank", [0.0, 0.0])]
     goods = [("g1", [-1.0, 0.0]), ("g1", [0.0, -1.0]), ("g2", [0.0, 1.0]), ("empty", [0.0, 0.0])]
-    index = VectorIndex(frame_of(spark, channel, VECTOR_ROWS))
+    index = index_of(frame_of(spark, channel, VECTOR_ROWS))
     matches = stage_lists(index.nearest(frame_of(spark, goods, "owner string, vector array<double>"), 2))
     picks = [("both", "g1"), ("both", "g2"), ("tied", "empty"), ("lost", "unlisted")]
     lists = best_matches(seeds_of(stage(frame_of(spark, picks, "uid string, gid string")), 2), matches, 2)
@@ -81,21 +81,25 @@ def test_a_channel_good_keeps_its_best_score_over_titles_and_seeds(spark, either
     assert rows_of(user_rows(lists)) == expected
 
 
+def best_cosines(ids: list[str], points: np.ndarray) -> dict[tuple, float]:
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    best = {}
+    for (i, j), cosine in np.ndenumerate((units @ units.T).round(6)):
+        best[ids[i], ids[j]] = max(cosine, best.get((ids[i], ids[j]), -1))
+    return best
+
+
 @pytest.fixture
 def cloud(spark):
     """Random vectors, a third of which belong to one id, and every id's best cosine with every other."""
     points = np.random.default_rng(1).normal(size=(60, 4))
     ids = ["00"] * 20 + [f"{number}" for number in range(20, 60)]
-    units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    truth = {}
-    for (i, j), cosine in np.ndenumerate(units @ units.T):
-        truth[ids[i], ids[j]] = max(round(cosine, 6), truth.get((ids[i], ids[j]), -1))
-    return frame_of(spark, list(zip(ids, points.tolist(), strict=True)), VECTOR_ROWS), truth
+    return frame_of(spark, list(zip(ids, points.tolist(), strict=True)), VECTOR_ROWS), best_cosines(ids, points)
 
 
 def test_exact_search_matches_brute_force(cloud, either_plan):
     frame, truth = cloud
-    index = VectorIndex(frame)
+    index = index_of(frame)
     found = rows_of(user_rows(index.nearest(frame.selectExpr("id AS owner", "vector", "array(id) AS barred"), 3)))
     for owner in {a for a, _ in truth}:
         closest = sorted((-cosine, b) for (a, b), cosine in truth.items() if a == owner != b)[:3]
@@ -111,3 +115,14 @@ def test_approximate_lists_are_filled_up_when_the_cells_hold_too_few(cloud):
     lists = approximate_nearest(stage(frame.toDF("owner", "vector")), stage(frame), k=8, recall=0.1).collect()
     assert sorted(row.owner for row in lists) == sorted({a for a, _ in truth})
     assert all(len(set(row.ids)) == 8 for row in lists)
+
+
+def test_similar_goods_have_true_scores_beside_a_good_with_many_titles_and_a_much_copied_title(spark):
+    points = np.random.default_rng(2).normal(size=(450, 6))
+    points[150:300] = points[150]
+    ids = ["hot"] * 150 + [str(number) for number in range(150, 420)] + [str(400 + n % 5) for n in range(30)]
+    goods = frame_of(spark, list(zip(ids, points.tolist(), strict=True)), "owner string, vector array<double>")
+    found, truth = rows_of(user_rows(similar_goods(stage(goods), k=3, recall=0.95))), best_cosines(ids, points)
+    assert len(found) == 3 * len(set(ids))
+    assert all(owner != other and score == truth[owner, other] for owner, _, other, score in found)
+    assert [other for owner, _, other, _ in found if owner == "151"] == ["150", "152", "153"]
