@@ -20,16 +20,18 @@ _STRICT = (
 
 
 def plain_fields(text: str, *names: str) -> str:
-    """A shortcut for the usual record, a flat object without escapes, at a tenth of the parser's cost.
+    """A shortcut for the usual record, a flat object without escapes, at a fraction of the parser's cost.
 
     Gives the named fields' strings or integers, separated by quotation marks, and empty where missing.
     Any other text comes back unchanged.
     """
     space, characters, integer = " *+", r'[^"\\\x00-\x1f]*+', r"-?(?:0|[1-9]\d*+)"
-    wanted = [f'"{name}"{space}:{space}(?:"({characters})"|({integer}))' for name in names]
+    # One group for either kind of value, so that a repeated field leaves only its last value behind.
+    value = f'"?+((?<="){characters}(?=")|(?<!"){integer}(?!"))"?+'
+    wanted = [f'"{name}"{space}:{space}{value}' for name in names]
     other = f'"{characters}"{space}:{space}(?:"{characters}"|{integer}|true|false|null)'
     members = f'(?:{space}(?:{"|".join(wanted)}|{other}){space}(?:,(?={space}")|(?=}})))++'
-    found = '"'.join(f"${2 * i + 1}${2 * i + 2}" for i in range(len(names)))
+    found = '"'.join(f"${group}" for group in range(1, len(names) + 1))
     return rf"regexp_replace({text}, r'\A\{{{members}}}\z', '{found}')"
 
 

@@ -7,7 +7,7 @@ MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 def double(value: float) -> str:
     """A double literal. Spark would read a bare `0.1` as a decimal."""
-    return f"{float(value)!r}D"
+    return f"double('{float(value)!r}')"
 
 
 def is_finite(number: str) -> str:

@@ -89,58 +89,70 @@ def _as_lists(found: list[dict], labels: dict[str, pa.Array], schema: pa.Schema)
     return pa.table(columns, names=schema.names).cast(schema)
 
 
+class _Terms:
+    """The terms of one block in the order of owner and via, each with the place of its list's entries."""
+
+    def __init__(self, terms: pa.Table, lists: pa.Table):
+        listed = pc.list_flatten(lists["ids"])
+        absent = pa.chunked_array([pa.nulls(len(terms), listed.type)])
+        has_bonus, has_barred = ("bonus" in terms.column_names), ("barred" in terms.column_names)
+        self.ids, (self.entries, own, barred) = ordered_codes(
+            listed, terms["via"] if has_bonus else absent, terms["barred"] if has_barred else absent
+        )
+        self.scores = flat_values(lists["scores"])
+        self.owner_ids, (owners,) = ordered_codes(terms["owner"])
+        self.via_ids, (vias, names) = ordered_codes(terms["via"], lists["name"])
+
+        order = np.lexsort((vias, owners))
+        self.owners, self.vias, self.own, self.barred = owners[order], vias[order], own[order], barred[order]
+        self.weights = terms["weight"].to_numpy()[order]
+        list_of_via = np.full(len(self.via_ids), -1)
+        list_of_via[names] = np.arange(len(lists))
+        named, sizes = list_of_via[self.vias], list_lengths(lists["ids"])
+        self.starts = offsets(sizes)[named]
+        self.lengths = np.where((named < 0) | np.isnan(self.weights), 0, sizes[named])
+        self.bonuses = np.where(named < 0, np.nan, terms["bonus"].to_numpy()[order] if has_bonus else np.nan)
+
+    def given(self, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The (cells, amounts, vias) that some terms give, in the order of the cells."""
+        first_cells, lengths = self.owners[some].astype(np.int64) * len(self.ids), self.lengths[some]
+        drawn, bonus = ranges(self.starts[some], lengths), ~np.isnan(self.bonuses[some])
+        cells = np.append(first_cells.repeat(lengths) + self.entries[drawn], (first_cells + self.own[some])[bonus])
+        amounts = np.append(self.weights[some].repeat(lengths) * self.scores[drawn], self.bonuses[some][bonus])
+        vias = np.append(self.vias[some].repeat(lengths), self.vias[some][bonus])
+
+        order = cells.argsort(kind="stable")
+        closed = (first_cells + self.barred[some])[self.barred[some] >= 0]
+        begins, ends = (cells.searchsorted(closed, side, order) for side in ("left", "right"))
+        into_closed = ranges(begins, ends - begins)
+        order = np.delete(order, into_closed[order[into_closed] < len(drawn)])
+        return cells[order], amounts[order], vias[order]
+
+
+def _top_givers(cells: np.ndarray, amounts: np.ndarray, vias: np.ndarray, firsts: np.ndarray, decimals: int) -> dict:
+    """For the cells that begin at `firsts`: how many terms gave to each, and which gave how much at most."""
+    counts = cells.searchsorted(cells[firsts], "right") - firsts
+    givers = ranges(firsts, counts)
+    best_first = np.lexsort((vias[givers], -ticks(amounts[givers], decimals), row_numbers(counts)))
+    top = givers[best_first[offsets(counts)[:-1]]]
+    return {"counts": counts, "top_vias": vias[top], "top_amounts": amounts[top]}
+
+
 def blend_block(terms: pa.Table, lists: pa.Table, combine: str, rule: Rule, schema: pa.Schema) -> pa.Table:
     """Combine, for each owner of the block, the lists that its terms name."""
     if not len(terms) or not len(lists):
         return schema.empty_table()
-    listed = pc.list_flatten(lists["ids"])
-    has_bonus = "bonus" in terms.column_names
-    absent = pa.chunked_array([pa.nulls(len(terms), listed.type)])
-    ids, (entries, own_entries, barred) = ordered_codes(
-        listed, terms["via"] if has_bonus else absent, terms["barred"] if "barred" in terms.column_names else absent
-    )
-    owner_ids, (owners,) = ordered_codes(terms["owner"])
-    via_ids, (vias, list_vias) = ordered_codes(terms["via"], lists["name"])
-    order = np.lexsort((vias, owners))
-    owners, vias, barred, width = owners[order], vias[order], barred[order], len(ids)
-    spans = np.zeros((len(via_ids), 3), dtype=np.int64)
-    sizes = list_lengths(lists["ids"])
-    spans[list_vias] = np.column_stack([offsets(sizes)[:-1], sizes, np.ones_like(sizes)])
-
-    # A term has two parts: its list, and its bonus, which is held as a list of one behind all the others.
-    bonuses = terms["bonus"].to_numpy() if has_bonus else np.full(len(terms), np.nan)
-    weights = np.column_stack([terms["weight"].to_numpy(), bonuses])[order]
-    starts = np.column_stack([spans[vias, 0], len(listed) + order])
-    lengths = np.where(np.isnan(weights), 0, spans[vias, 1:])
-    costs = lengths.sum(axis=1)
-    entries = np.concatenate([entries, own_entries])
-    scores = np.concatenate([flat_values(lists["scores"]), np.ones(len(terms))])
-
-    found = []
-    for some in _owner_slices(owners, costs):
-        drawn = ranges(starts[some].ravel(), lengths[some].ravel())
-        cells = np.repeat(owners[some].astype(np.int64) * width, costs[some]) + entries[drawn]
-        amounts = np.repeat(weights[some].ravel(), lengths[some].ravel()) * scores[drawn]
-        by_cell = cells.argsort(kind="stable")
-        closed = (owners[some].astype(np.int64) * width + barred[some])[barred[some] >= 0]
-        if len(closed):
-            first = cells.searchsorted(closed, sorter=by_cell)
-            hit = ranges(first, cells.searchsorted(closed, "right", sorter=by_cell) - first)
-            by_cell = np.delete(by_cell, hit[drawn[by_cell[hit]] < len(listed)])
-        cells, amounts = cells[by_cell], amounts[by_cell]
+    block, found = _Terms(terms, lists), []
+    for some in _owner_slices(block.owners, block.lengths):
+        cells, amounts, vias = block.given(some)
         firsts = run_starts(cells)
         totals = (np.add if combine == "sum" else np.maximum).reduceat(amounts, firsts)
-        kept = kept_cells(cells[firsts] // width, totals, rule)
-        firsts = firsts[kept]
-        found.append({"owner": cells[firsts] // width, "ids": cells[firsts] % width, "scores": totals[kept]})
+        kept = kept_cells(cells[firsts] // len(block.ids), totals, rule)
+        owners, ids = np.divmod(cells[firsts[kept]], len(block.ids))
+        found.append({"owner": owners, "ids": ids, "scores": totals[kept]})
         if "top_vias" in schema.names:
-            counts = cells.searchsorted(cells[firsts], "right") - firsts
-            givers = ranges(firsts, counts)
-            top = givers[np.lexsort((-ticks(amounts[givers], rule.decimals), row_numbers(counts)))]
-            top = top[offsets(counts)[:-1]]
-            top_vias = np.repeat(vias[some], costs[some])[by_cell[top]]
-            found[-1] |= {"counts": counts, "top_vias": top_vias, "top_amounts": amounts[top]}
-    return _as_lists(found, {"owner": owner_ids, "ids": ids, "top_vias": via_ids}, schema)
+            found[-1] |= _top_givers(cells, amounts, vias, firsts[kept], rule.decimals)
+    return _as_lists(found, {"owner": block.owner_ids, "ids": block.ids, "top_vias": block.via_ids}, schema)
 
 
 def best_entries(ids: pa.Array, scores: pa.Array, rule: Rule) -> pa.StructArray:
@@ -169,42 +181,55 @@ def _distinct_product_sums(values: np.ndarray, left: np.ndarray, right: np.ndarr
     return np.bincount(pair, products, len(sizes))
 
 
+class _Items:
+    """The items of one block's baskets as flat arrays, and as `takers` those that are at home here, in id order."""
+
+    def __init__(self, baskets: pa.Table):
+        self.ids, (self.codes,) = ordered_codes(pc.list_flatten(baskets["ids"]))
+        self.takes, self.gives = flat_values(baskets["takes"]), flat_values(baskets["gives"])
+        self.norms = np.empty(len(self.ids))
+        self.norms[self.codes] = flat_values(baskets["norms"])
+        self.places_by_norm = self.norms.argsort(kind="stable").argsort()[self.codes]
+        several = pc.list_flatten(baskets["several"])
+        self.scores, self.score_counts = flat_values(several), list_lengths(several)
+        self.score_spans = np.column_stack([offsets(self.score_counts)[:-1], self.score_counts])
+
+        basket = row_numbers(list_lengths(baskets["ids"]))
+        at_home = np.flatnonzero(flat_values(baskets["homes"]) == baskets["block"][0].as_py())
+        self.takers = at_home[self.codes[at_home].argsort(kind="stable")]
+        self.givers = np.flatnonzero(~np.isnan(self.gives))
+        sizes = np.bincount(basket[self.givers], minlength=len(baskets))
+        self.starts, self.lengths = offsets(sizes)[basket[self.takers]], sizes[basket[self.takers]]
+
+    def given(self, some: slice, half: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The (cells, amounts) that some takers get from their baskets, in the order of the cells."""
+        left = self.takers[some].repeat(self.lengths[some])
+        right = self.givers[ranges(self.starts[some], self.lengths[some])]
+        wanted = (np.less if half else np.not_equal)(self.places_by_norm[left], self.places_by_norm[right])
+        left, right = left[wanted], right[wanted]
+        amounts = self.takes[left] * self.gives[right]
+
+        products = self.score_counts[left].astype(np.int64) * self.score_counts[right]
+        both_several = np.flatnonzero(products)
+        for start, stop in slices(products[both_several], _SLICE_CELLS):
+            at = both_several[start:stop]
+            amounts[at] = _distinct_product_sums(self.scores, self.score_spans[left[at]], self.score_spans[right[at]])
+
+        cells = self.codes[left].astype(np.int64) * len(self.ids) + self.codes[right]
+        order = cells.argsort(kind="stable")
+        return cells[order], amounts[order]
+
+
 def pair_block(baskets: pa.Table, half: bool, rule: Rule, schema: pa.Schema) -> pa.Table:
     """Add up, for each id whose home is this block, the baskets that hold it."""
-    ids, (codes,) = ordered_codes(pc.list_flatten(baskets["ids"]))
-    width, basket = len(ids), row_numbers(list_lengths(baskets["ids"]))
-    takes, gives = flat_values(baskets["takes"]), flat_values(baskets["gives"])
-    norms = np.empty(width)
-    norms[codes] = flat_values(baskets["norms"])
-    places = norms.argsort(kind="stable").argsort()[codes] if half else codes
-    several = pc.list_flatten(baskets["several"])
-    values, counts = flat_values(several), list_lengths(several)
-    spans = np.column_stack([offsets(counts)[:-1], counts])
-
-    givers = np.flatnonzero(~np.isnan(gives))
-    lengths = np.bincount(basket[givers], minlength=len(baskets))
-    starts = offsets(lengths)
-    takers = np.flatnonzero(flat_values(baskets["homes"]) == baskets["block"][0].as_py())
-    takers = takers[codes[takers].argsort(kind="stable")]
-
-    found = []
-    for some in _owner_slices(codes[takers], lengths[basket[takers]]):
-        opened = basket[takers[some]]
-        left, right = np.repeat(takers[some], lengths[opened]), givers[ranges(starts[opened], lengths[opened])]
-        wanted = places[left] < places[right] if half else places[left] != places[right]
-        left, right = left[wanted], right[wanted]
-        amounts = takes[left] * gives[right]
-        if len(values):
-            both = np.flatnonzero(counts[left] * counts[right])
-            amounts[both] = _distinct_product_sums(values, spans[left[both]], spans[right[both]])
-        cells = codes[left].astype(np.int64) * width + codes[right]
-        by_cell = cells.argsort(kind="stable")
-        cells = cells[by_cell]
+    block, found = _Items(baskets), []
+    for some in _owner_slices(block.codes[block.takers], block.lengths):
+        cells, amounts = block.given(some, half)
         firsts = run_starts(cells)
-        totals = np.add.reduceat(amounts[by_cell], firsts)
-        owners, others = np.divmod(cells[firsts], width)
-        scores = totals / np.sqrt(norms[owners] * norms[others])
+        totals = np.add.reduceat(amounts, firsts)
+        owners, others = np.divmod(cells[firsts], len(block.ids))
+        scores = totals / np.sqrt(block.norms[owners] * block.norms[others])
         kept = kept_cells(owners, scores, rule)
         columns = {"owner": owners, "ids": others, "scores": scores, "totals": totals, "counts": _run_lengths(cells)}
         found.append({name: columns[name][kept] for name in schema.names})
-    return _as_lists(found, {"owner": ids, "ids": ids}, schema)
+    return _as_lists(found, {"owner": block.ids, "ids": block.ids}, schema)

@@ -13,8 +13,9 @@ from pyspark.sql.types import ArrayType
 
 from shelfrank.functions import vectors
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators.baskets import Baskets, build_baskets
 from shelfrank.operators.blending import Terms, blend, stage_lists
-from shelfrank.operators.interactions import Baskets, build_baskets, tally, with_standing
+from shelfrank.operators.interactions import tally, with_standing
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import flatten_lists, user_rows
 from shelfrank.operators.similarity import closest_goods, neighbour_lists

@@ -1,92 +1,17 @@
 """Matching goods by their titles, and turning users' seed goods into lists of channel goods."""
 
-from dataclasses import dataclass, replace
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import vectors
-from shelfrank.functions.arrays import flat_values
-from shelfrank.functions.dense import mean_vectors
 from shelfrank.functions.sparse import Rule
-from shelfrank.operators.approximate import approximate_nearest
-from shelfrank.operators.blending import Terms, blend, stage_lists
-from shelfrank.operators.joins import attach, look_up_each
-from shelfrank.operators.nearest import VECTOR_ROW_BYTES, TiledIndex, index_of
-from shelfrank.operators.ranking import merge_lists, top_k
-from shelfrank.operators.staging import Staged, fetch_if_small, stage
-from shelfrank.operators.titles import Segmenter
-from shelfrank.params import COSINE_DECIMALS, TRAINING_DEFAULTS
-from shelfrank.session import concurrently, core_count
-
-# A good with more titles than this is close to so many others that it is compared with all of them.
-_MANY_TITLES = 100
-
-
-class WordVectors:
-    """A word model given as rows of (word, vector): broadcast if it passes the size check, else joined."""
-
-    def __init__(self, table: DataFrame):
-        table = table.selectExpr("word", "vector")
-        small = fetch_if_small(table, VECTOR_ROW_BYTES // 2)
-        if small is None:
-            self._shared, self._staged = None, stage(table, dimensions="max(size(vector))")
-            self.dimensions = self._staged.measures["dimensions"]
-        else:
-            self.dimensions = len(small["vector"][0]) if len(small) else TRAINING_DEFAULTS.dimensions
-            matrix = flat_values(small["vector"]).reshape(len(small), self.dimensions)
-            self._shared = table.sparkSession.sparkContext.broadcast((small["word"].combine_chunks(), matrix))
-            self._staged = None
-
-    def embed(self, sentences: DataFrame) -> DataFrame:
-        """Replace `words` by `word_count`, `known_count` and `vector`.
-
-        The vector is the sum of the known words' vectors divided by the number of all words, so unknown
-        words shorten it. Without a known word it is all zeros.
-        """
-        others = sentences.drop("words").columns
-        if self._staged:
-            sums = f"{vectors.summed('vector', self.dimensions)} AS sums"
-            mean = f"coalesce({vectors.divided('sums', 'size(words)')}, array_repeat(0D, {self.dimensions}))"
-            return look_up_each(sentences, "words", self._staged, "word", "count(*) AS known", sums).selectExpr(
-                *others, "size(words) AS word_count", "int(coalesce(known, 0)) AS known_count", f"{mean} AS vector"
-            )
-
-        shared = self._shared
-
-        @F.arrow_udf("word_count int, known_count int, vector array<double>")
-        def average(words: pa.Array) -> pa.Array:
-            return mean_vectors(words, *shared.value)
-
-        # A generator keeps later filters from being pushed down with a second copy of the function.
-        return sentences.select(*others, F.inline(F.array(average("words"))))
-
-
-@dataclass(frozen=True)
-class TitleEncoder:
-    """Everything needed to turn a title into a vector."""
-
-    segmenter: Segmenter
-    model: WordVectors
-
-    def encode(self, titles: DataFrame) -> DataFrame:
-        """Add `word_count`, `known_count` and `vector` to rows with a `title`."""
-        return self.model.embed(self.segmenter.cut(titles))
-
-    def queries(self, titles: DataFrame) -> DataFrame:
-        """Titles as (owner, vector), to search with."""
-        return self.encode(titles).selectExpr("gid AS owner", "vector")
-
-    def candidates(self, titles: DataFrame) -> DataFrame:
-        """Titles as (id, vector), to be searched."""
-        return self.encode(titles).selectExpr("gid AS id", "vector")
-
-    def word_sums(self, titles: DataFrame) -> DataFrame:
-        """(via, sums): for each good, the sum of the vectors of the words of all its titles."""
-        sums = vectors.summed("vector", self.model.dimensions, "word_count")
-        return self.encode(titles).groupBy(F.expr("gid AS via")).agg(F.expr(f"{sums} AS sums"))
+from shelfrank.operators.blending import Terms, blend
+from shelfrank.operators.joins import attach
+from shelfrank.operators.nearest import index_of
+from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.title_vectors import TitleEncoder
+from shelfrank.params import COSINE_DECIMALS
+from shelfrank.session import core_count
 
 
 class TitleMatcher:
@@ -127,58 +52,3 @@ def taste_vectors(seeds: Terms, word_sums: Staged, dimensions: int) -> DataFrame
     """(owner, vector) pointing like the mean of all words in the titles of the user's seeds."""
     pooled = attach(seeds.frame, word_sums, "via").repartition(core_count(seeds.frame.sparkSession), "owner")
     return pooled.groupBy("owner").agg(F.expr(f"{vectors.summed('sums', dimensions)} AS vector"))
-
-
-def _with_several_titles(goods: Staged) -> Staged:
-    """(owner, count) for the owners that have more than one vector."""
-    return stage(goods.frame.groupBy("owner").count().where("count > 1"), most="max(count)")
-
-
-class ApproximateMatches:
-    """Matches from a few cells of the channel only, for staged (owner, vector) and (id, vector).
-
-    The rare goods with several titles are searched exactly, which spares them the check in `best_for`.
-    """
-
-    def __init__(self, goods: Staged, channel: Staged, k: int, recall: float):
-        self._k = k
-        self._channel, several = concurrently(
-            goods.frame.sparkSession, lambda: index_of(channel.frame), lambda: _with_several_titles(goods)
-        )
-        self._single = stage(attach(goods.frame, several, "owner", "left_anti"))
-        exact = self._channel.nearest(attach(goods.frame, several, "owner", "left_semi"), k)
-        self._matches = stage_lists(approximate_nearest(self._single, channel, k, recall).unionByName(exact))
-
-    def best_for(self, seeds: Terms) -> DataFrame:
-        """Like `best_matches`. The chosen goods are checked against all seeds, so scores are true ones."""
-        chosen = stage(best_matches(seeds, self._matches, self._k))
-        asked = attach(seeds.frame, chosen.frame.drop("scores"), "owner", most_bytes=chosen.bytes)
-        seed_vectors = self._single.frame.withColumnRenamed("owner", "via")
-        with_vectors = attach(asked, seed_vectors, "via", most_bytes=self._single.bytes, reread=False)
-        return merge_lists(self._channel.score_listed(with_vectors).unionByName(chosen.frame), self._k)
-
-
-def _true_scores(lists: DataFrame, goods: Staged, several: Staged) -> DataFrame:
-    """Lists that rescore the entries in which either good has several titles, not all of which need have met."""
-    pairs = lists.selectExpr("owner", "explode(ids) AS id")
-    as_ids = several.frame.selectExpr("owner AS id", "count AS other_count")
-    marked = attach(attach(pairs, several, "owner", "left"), as_ids, "id", "left", several.bytes)
-    doubtful = marked.where("count > 1 OR other_count > 1").selectExpr("owner", "array(id) AS ids")
-    index = TiledIndex(replace(goods, frame=goods.frame.withColumnRenamed("owner", "id")))
-    return index.score_listed(attach(goods.frame, doubtful, "owner"))
-
-
-def similar_goods(goods: Staged, k: int, recall: float) -> DataFrame:
-    """Ranked lists of about the `k` closest other goods, with true scores, from staged (owner, vector)."""
-    queries = replace(goods, frame=goods.frame.selectExpr("*", "array(owner) AS barred"))
-    several, ordinary, exact = _with_several_titles(goods), goods.frame, []
-    if several.measures["most"] > _MANY_TITLES:
-        many = replace(several, frame=several.frame.where(f"count > {_MANY_TITLES}"))
-        ordinary = attach(goods.frame, many, "owner", "left_anti")
-        theirs = stage(attach(goods.frame, many, "owner", "left_semi").toDF("id", "vector"))
-        exact = [TiledIndex(theirs).nearest(queries, k)]
-
-    # Of goods with the same vector only the first k + 1 can be on any list, since ties go by id.
-    candidates = top_k(ordinary.toDF("id", "vector").distinct(), ["xxhash64(vector)"], "id", k + 1).drop("rank")
-    found = approximate_nearest(queries, stage(candidates), k, recall)
-    return merge_lists(reduce(DataFrame.unionByName, [found, _true_scores(found, goods, several), *exact]), k)

@@ -5,18 +5,14 @@ shared accounts and crawlers. A good is legal if it has enough rows of any kind.
 goods, and a legal user's zero and negative rows stay in.
 """
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scalars import is_finite, ticks
-from shelfrank.operators.co_occurrence import BasketSizes
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import with_total_before
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import Params, require_at_least
-from shelfrank.session import Limit, piece_count, task_count
 
 
 def usable(interactions: DataFrame) -> DataFrame:
@@ -30,7 +26,7 @@ def add_up_repeats(interactions: DataFrame) -> DataFrame:
 
 
 def tally(interactions: DataFrame) -> Staged:
-    """The distinct usable (uid, gid, score) with their `copies`: the input of everything below."""
+    """The distinct usable (uid, gid, score) with their `copies`: what collaborative filtering starts from."""
     counted = usable(interactions).groupBy("uid", "gid", "score").agg(F.expr("count(*) AS copies"))
     return stage(counted, one_score="min(score) = max(score)")
 
@@ -91,8 +87,12 @@ def goods_norms(standing: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(rows: DataFrame, by: str, params: Params, decimals: int | None = None) -> DataFrame:
-    """Add `used` and `abandoned`: whether copies of the row fall within, and beyond, the user's history."""
+def with_history(rows: DataFrame, by: str, params: Params, decimals: int | None = None) -> DataFrame:
+    """Add `used` and `abandoned`: whether copies of the row fall within, and beyond, the user's history.
+
+    Each group `by` must hold all positive rows of a legal user. `decimals` is the precision at which
+    scores are compared, if they were computed and not given.
+    """
     strength = "score" if decimals is None else ticks("score", decimals)
     strongest_first = f"PARTITION BY {by} ORDER BY {strength} DESC, gid ROWS UNBOUNDED PRECEDING"
     return rows.selectExpr("*", f"sum(IF(score > 0, copies, 0)) OVER ({strongest_first}) AS last").selectExpr(
@@ -104,95 +104,10 @@ def _with_history(rows: DataFrame, by: str, params: Params, decimals: int | None
 
 def history_split(tallies: Staged, params: Params) -> DataFrame:
     """(uid, gid, used, abandoned) for legal users' liked goods. Rows are cut, so a good can be both."""
-    rows = _with_history(with_standing(tallies, params).where("legal AND score > 0"), "uid", params)
+    rows = with_history(with_standing(tallies, params).where("legal AND score > 0"), "uid", params)
     return rows.groupBy("uid", "gid").agg(F.expr("max(used) AS used"), F.expr("max(abandoned) AS abandoned"))
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """Each legal user's goods as staged rows of (uid, page, pages, items); nearly all have a single page.
-
-    An item is a struct of: the good's `code`; `weight`, the sum of the user's distinct scores for it;
-    `scores`, those scores if there are several; the good's `norm`, or 0 if it is not legal; its
-    `audience`; `used`; and `abandoned`. Codes are integers that order like the goods' ids and are much
-    cheaper to shuffle and compare. `goods` translates between the two.
-    """
-
-    frame: DataFrame
-    goods: Staged
-    sizes: BasketSizes
-    most_pages: int
-
-    def items(self) -> DataFrame:
-        """One row per user and good, with the item's fields as columns."""
-        return self.frame.selectExpr("uid", "inline(items)")
-
-    def of_users(self, rows: DataFrame) -> "Baskets":
-        """Only the baskets of users who occur as `uid` in `rows`."""
-        return replace(self, frame=attach(self.frame, rows.select("uid").distinct(), "uid", "left_semi"))
-
-    def named(self, frame: DataFrame, *columns: str) -> DataFrame:
-        """`frame` with the codes in these columns replaced by the goods' ids."""
-        names = frame.columns
-        for column in columns:
-            ids = self.goods.frame.selectExpr(f"code AS {column}", f"gid AS id_of_{column}")
-            frame = attach(frame, ids, column, most_bytes=self.goods.bytes, reread=False)
-        return frame.selectExpr(*(f"id_of_{name} AS {name}" if name in columns else name for name in names))
-
-
-def number_goods(tallies: Staged, params: Params, like: Staged | None = None) -> Staged:
-    """(gid, code, norm, audience) for every good. `like` is such a table whose codes are to be used."""
-    goods = goods_norms(with_standing(tallies, params)).selectExpr(
-        "gid", f"IF(visits >= {params.min_visits}, norm, 0D) AS norm", "legal_rows AS audience"
-    )
-    if like:
-        goods = attach(goods, like.frame.select("gid", "code"), "gid", most_bytes=like.bytes)
-    else:
-        goods = goods.orderBy("gid").selectExpr("*", "monotonically_increasing_id() AS code")
-    return stage(goods, largest_audience="max(audience)")
-
-
-def build_baskets(
-    tallies: Staged, params: Params, history_decimals: int | None = None, goods: Staged | None = None
-) -> Baskets:
-    """Gather tallied interactions into baskets, with the given `number_goods` or new ones.
-
-    `history_decimals` is the precision at which computed scores are compared for the history.
-    """
-    spark = tallies.frame.sparkSession
-    goods = goods or number_goods(tallies, params)
-    tasks = task_count(spark, piece_count(spark, tallies.rows, 4 * Limit.TASK_ROWS.of(spark)))
-    home = "pmod(hash(code), pages) AS home"
-    # Every page is shown all the user's positive rows, which are few, to find the same history in each.
-    shown = (
-        attach(with_standing(tallies, params).where("legal"), goods, "gid")
-        .selectExpr("uid", "pages", "code AS gid", "norm", "audience", "score", "copies", home)
-        .selectExpr("*", "explode(IF(score > 0, sequence(0, pages - 1), array(home))) AS page")
-        .repartition(tasks, "uid", "page")
-    )
-    rows = _with_history(shown, "uid, page", params, history_decimals).where("page = home")
-    if tallies.measures.get("one_score"):
-        items = rows.selectExpr("*", "score AS weight", "CAST(array() AS array<double>) AS scores")
-    else:
-        items = rows.groupBy("uid", "page", "pages", "gid", "norm", "audience").agg(
-            F.expr("sum(score) AS weight"),
-            F.expr("IF(count(*) > 1, collect_list(score), array()) AS scores"),
-            F.expr("max(used) AS used"),
-            F.expr("max(abandoned) AS abandoned"),
-        )
-    item = "struct(gid AS code, weight, scores, norm, audience, used, abandoned)"
-    staged = stage(
-        items.groupBy("uid", "page", "pages").agg(F.expr(f"collect_list({item}) AS items")),
-        entries="sum(size(items))",
-        cells="sum(bigint(size(items)) * size(items) * pages)",
-        longest="max(size(items) * pages)",
-        most_pages="max(pages)",
-    )
-    seen = staged.measures
-    sizes = BasketSizes(seen["entries"], seen["cells"], seen["longest"], goods.measures["largest_audience"])
-    return Baskets(staged.frame, goods, sizes, seen["most_pages"])
-
-
 def inverted_index(tallies: Staged, params: Params, page_size: int) -> DataFrame:
     """Each good's legal rows in the order of user and score, as (gid, page, uids, scores)."""
     require_at_least(1, page_size=page_size)

@@ -13,29 +13,31 @@ from pyspark.sql import functions as F
 from shelfrank.functions import vectors
 from shelfrank.functions.scalars import reaches
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators.baskets import Baskets
 from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.co_occurrence import co_occurrence
-from shelfrank.operators.interactions import Baskets
+from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import flatten_lists
-from shelfrank.operators.staging import Staged
+from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import COSINE_DECIMALS, Params, require_at_least
 
 # Similarities that differ by no more than this have not changed.
 _SAME_SIMILARITY = "1e-9"
 
-_HAS_NORM = "x.norm > 0"
-_ADDS_TO_DOTS = "x.norm > 0 AND (x.weight != 0 OR size(x.scores) > 0)"
+_IGNORED = "(x.weight = 0 AND size(x.scores) = 0)"
+_ADDS_TO_DOTS = f"x.norm > 0 AND NOT {_IGNORED}"
 
 
-def _pairing_rows(baskets: Baskets, takes_part: str) -> DataFrame:
+def _pairing_rows(baskets: Baskets, takes_part: str = _ADDS_TO_DOTS) -> DataFrame:
     """The items that take part, as `co_occurrence` reads them. Two pages of one user meet in a row of their own."""
     pages = baskets.frame.selectExpr("uid", "page", "pages", f"filter(items, x -> {takes_part}) AS items")
     rows = pages.selectExpr("uid", "items", "items.weight AS takes", "items.weight AS gives")
     if baskets.most_pages > 1:
-        met = pages.where("pages > 1").selectExpr("*", "explode(array_remove(sequence(0, pages - 1), page)) AS met")
+        other_pages = "explode(array_remove(sequence(0, pages - 1), page)) AS met"
+        met = pages.where("pages > 1 AND size(items) > 0").selectExpr("*", other_pages)
         takers = met.selectExpr("uid", "page AS taking", "met AS giving", "items AS a")
         givers = met.selectExpr("uid", "met AS taking", "page AS giving", "items AS b")
-        across = takers.join(givers, ["uid", "taking", "giving"]).selectExpr(
+        across = takers.join(givers.hint("merge"), ["uid", "taking", "giving"]).selectExpr(
             "uid",
             "concat(a, b)",
             "concat(a.weight, array_repeat(double(NULL), size(b)))",
@@ -56,7 +58,7 @@ def _pairing_rows(baskets: Baskets, takes_part: str) -> DataFrame:
 def closest_goods(baskets: Baskets, params: Params, ranked: bool = True) -> DataFrame:
     """Lists of each good's closest other goods, scored by their cosine."""
     rule = Rule(params.neighbours, params.min_cosine, COSINE_DECIMALS, ranked)
-    return co_occurrence(_pairing_rows(baskets, _ADDS_TO_DOTS), baskets.sizes, rule)
+    return co_occurrence(_pairing_rows(baskets), baskets.sizes, rule)
 
 
 def narrowed(closest: DataFrame, params: Params) -> DataFrame:
@@ -96,13 +98,34 @@ def _half(baskets: Baskets, rows: DataFrame, min_cosine: float) -> DataFrame:
 
 def linked_codes(baskets: Baskets, min_cosine: float) -> DataFrame:
     """The codes of every pair of goods that reaches `min_cosine`."""
-    return as_pairs(_half(baskets, _pairing_rows(baskets, _ADDS_TO_DOTS), min_cosine))
+    return as_pairs(_half(baskets, _pairing_rows(baskets), min_cosine))
+
+
+def _with_ignoring_users(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    """Add to the `users` of the pairs those with long baskets who have both goods but ignored one."""
+    items = baskets.frame.where("pages > 1").selectExpr("uid", "explode(items) AS x")
+    first, second = (items.selectExpr("uid", f"x.code AS gid_{side}", f"{_IGNORED} AS ignored_{side}") for side in "ab")
+    pairs = stage(pairs).frame
+    further = (
+        attach(pairs.select("gid_a", "gid_b"), first, "gid_a")
+        .join(second.hint("merge"), ["uid", "gid_b"])
+        .where("ignored_a OR ignored_b")
+        .groupBy("gid_a", "gid_b")
+        .count()
+    )
+    counted = pairs.join(further.hint("merge"), ["gid_a", "gid_b"], "left")
+    return counted.withColumn("users", F.expr("users + coalesce(count, 0)")).drop("count")
 
 
 def related_pairs(baskets: Baskets, min_cosine: float) -> DataFrame:
-    """Every pair of goods that reaches `min_cosine`: (gid_a, gid_b, users, dot, cosine)."""
-    half = _half(baskets, _pairing_rows(baskets, _HAS_NORM), min_cosine)
-    return baskets.named(as_pairs(half, users="counts", dot="totals", cosine="scores"), "gid_a", "gid_b")
+    """Every pair of goods that reaches `min_cosine`: (gid_a, gid_b, users, dot, cosine).
+
+    An ignored good adds to `users` but to no dot. In long baskets such goods are therefore not paired
+    off, only looked up afterwards for the pairs that were found.
+    """
+    half = _half(baskets, _pairing_rows(baskets, f"x.norm > 0 AND (pages = 1 OR NOT {_IGNORED})"), min_cosine)
+    pairs = as_pairs(half, users="counts", dot="totals", cosine="scores")
+    return baskets.named(_with_ignoring_users(pairs, baskets) if baskets.most_pages > 1 else pairs, "gid_a", "gid_b")
 
 
 def estimated_pairs(baskets: Baskets, min_cosine: float, sample_users: int) -> DataFrame:
@@ -115,7 +138,7 @@ def estimated_pairs(baskets: Baskets, min_cosine: float, sample_users: int) -> D
     share = f"least(1D, {sample_users} / audience)"
     drawn = f"pmod(xxhash64(uid, id), {1 << 40}) < {share} * {1 << 40}"
     takes = F.expr(f"zip_with(ids, audiences, (id, audience) -> IF({drawn}, 1 / {share}, NULL))")
-    half = _half(baskets, _pairing_rows(baskets, _HAS_NORM).withColumn("takes", takes), min_cosine)
+    half = _half(baskets, _pairing_rows(baskets).withColumn("takes", takes), min_cosine)
     return baskets.named(as_pairs(half, cosine="scores"), "gid_a", "gid_b")
 
 

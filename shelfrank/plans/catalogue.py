@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions import vectors
 from shelfrank.functions.scalars import is_finite
 from shelfrank.operators import titles
+from shelfrank.operators.approximate_matching import similar_goods
 from shelfrank.operators.clustering import cluster_vectors
-from shelfrank.operators.content import similar_goods
 from shelfrank.operators.keywords import keyword_matches
 from shelfrank.operators.nearest import TiledIndex
 from shelfrank.operators.ranking import flatten_lists, match_rows

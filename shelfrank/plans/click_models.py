@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import collaborative, similarity
+from shelfrank.operators.baskets import build_baskets
 from shelfrank.operators.clicks import faded, of_legal_users, stage_timed, with_sessions
-from shelfrank.operators.interactions import add_up_repeats, build_baskets, tally
+from shelfrank.operators.interactions import add_up_repeats, tally
 from shelfrank.operators.ranking import gather_lists
 from shelfrank.operators.serving import to_entries
 from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params

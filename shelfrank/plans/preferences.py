@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import collaborative, graph, interactions, similarity
-from shelfrank.operators.interactions import Baskets, build_baskets, number_goods, tally
-from shelfrank.operators.staging import Staged
+from shelfrank.operators.baskets import build_baskets
+from shelfrank.operators.interactions import tally
 from shelfrank.params import DEFAULTS, Params, require_positive
 from shelfrank.plans.steps import preference_baskets, preference_tallies
 from shelfrank.session import concurrently
@@ -118,17 +118,11 @@ def cf_model_refresh(
     prefs = read_table(spark, source, "user_prefs")
     (latest_day,) = prefs.selectExpr("date(max(event_time))").first()
     earlier = prefs.where(F.coalesce(F.expr("date(event_time)") < F.lit(latest_day), F.lit(True)))
-
-    def model_of(tallies: Staged, goods: Staged) -> tuple[Baskets, DataFrame]:
-        baskets = build_baskets(tallies, params, goods=goods)
-        return baskets, similarity.neighbour_lists(baskets, params).frame
-
-    old_tallies, new_tallies = concurrently(spark, lambda: tally(earlier), lambda: tally(prefs))
-    all_goods = number_goods(new_tallies, params)
-    (_, old), (baskets, new) = concurrently(
+    old_tallies, baskets = concurrently(spark, lambda: tally(earlier), lambda: build_baskets(tally(prefs), params))
+    old, new = concurrently(
         spark,
-        lambda: model_of(old_tallies, number_goods(old_tallies, params, like=all_goods)),
-        lambda: model_of(new_tallies, all_goods),
+        lambda: similarity.neighbour_lists(build_baskets(old_tallies, params, like=baskets), params).frame,
+        lambda: similarity.neighbour_lists(baskets, params).frame,
     )
     outputs = Outputs(spark, output)
     table = outputs.table("item_similarities")

@@ -6,14 +6,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import serving
+from shelfrank.operators.baskets import Baskets, build_baskets
 from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.clicks import accepted, checked_records, rejected
 from shelfrank.operators.collaborative import pick_goods
-from shelfrank.operators.content import TitleEncoder, TitleMatcher, WordVectors, best_matches, seeds_of
+from shelfrank.operators.content import TitleMatcher, best_matches, seeds_of
 from shelfrank.operators.evaluation import held_out_pairs
-from shelfrank.operators.interactions import Baskets, build_baskets, tally
+from shelfrank.operators.interactions import tally
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.title_vectors import TitleEncoder, WordVectors
 from shelfrank.operators.titles import Segmenter, dictionary_segmenter, distinct_titles, listed_titles, spread_titles
 from shelfrank.params import Params, WordModelParams
 from shelfrank.session import concurrently

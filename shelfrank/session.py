@@ -27,7 +27,10 @@ class Limit(Enum):
 
 
 def build_session(name: str = "shelfrank", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
+    """Start or join a session with the settings that suit these jobs, which `settings` can override.
+
+    Master, memory and `spark.checkpoint.dir` are left to `spark-submit`. The jobs run on any other session too.
+    """
     defaults = {
         "spark.ui.enabled": "false",
         # A run has many short stages, whose generated code would push each other out of the default cache.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scalars import MICROS_PER_MINUTE, epoch_micros, hour_start
-from shelfrank.operators.clicks import accepted, rejected, validate
+from shelfrank.operators.clicks import accepted, validate
 from shelfrank.operators.joins import attach
 from shelfrank.operators.serving import stored_goods
 from shelfrank.operators.staging import Staged, stage
@@ -19,24 +19,23 @@ from shelfrank.params import require_at_least
 from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream, read_table
-from shelfrank.streaming.records import checked_stream, record_stream
+from shelfrank.streaming.records import checked_stream, first_arrivals, record_stream
 from shelfrank.streaming.runner import BATCH_FILES, drain, drain_batches, summed_table, upserted_table
 
 
 def stream_click_ingest(
     spark: SparkSession, source: Source, *, output: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Append new clicks to `live_clicks` as raw records arrive, and faulty ones to `live_click_rejects`."""
-    outputs = Outputs(spark, output)
-    checked = validate(record_stream(spark, source, batch_files))
-    parts = {"live_clicks": accepted(checked), "live_click_rejects": rejected(checked)}
-
-    def append(name: str) -> None:
-        writer = parts[name].dropDuplicates(["store_key"]).writeStream.format("parquet")
-        drain(writer.option("path", f"{outputs.folder}/{name}"), outputs, name)
+    """Append validated clicks to `live_clicks` as raw records arrive, and quarantine the faulty ones.
 
-    concurrently(spark, *(partial(append, name) for name in parts))
-    return spark.read.schema(parts["live_clicks"].schema).parquet(f"{outputs.folder}/live_clicks")
+    The table's two folders, `status=accepted` and `status=quarantined`, are committed together. Rows of
+    the second have the raw value and the reason.
+    """
+    outputs = Outputs(spark, output)
+    folder, status = f"{outputs.folder}/live_clicks", "nvl2(reason, 'quarantined', 'accepted') AS status"
+    records = checked_stream(spark, source, batch_files).selectExpr("*", status)
+    drain(records.writeStream.format("parquet").partitionBy("status").option("path", folder), outputs, "live_clicks")
+    return accepted(spark.read.schema(records.schema).parquet(folder).where("status = 'accepted'"))
 
 
 def stream_goods_hourly_clicks(
@@ -49,9 +48,9 @@ def stream_goods_hourly_clicks(
     clicks = accepted(validate(record_stream(spark, source, batch_files).where("event_time IS NOT NULL")))
     # Each record stands for a click and for a visitor, and each of those counts the first time it is seen.
     both = "stack(2, true, store_key, false, uid) AS (is_click, name)"
+    sightings = clicks.selectExpr("gid", f"{hour_start('event_time')} AS hour_start", both)
     counts = (
-        clicks.selectExpr("gid", f"{hour_start('event_time')} AS hour_start", both)
-        .dropDuplicates()
+        first_arrivals(sightings, *sightings.columns)
         .groupBy("gid", "hour_start")
         .agg(F.expr("count_if(is_click) AS clicks"), F.expr("count_if(NOT is_click) AS users"))
     )

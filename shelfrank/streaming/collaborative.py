@@ -19,7 +19,7 @@ from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
 from shelfrank.streaming.records import checked_stream
-from shelfrank.streaming.runner import BATCH_FILES, drain_batches, summed_table, upserted_table
+from shelfrank.streaming.runner import BATCH_FILES, drain_batches, earlier_rows, summed_table, upserted_table
 
 
 def stream_user_history(
@@ -46,7 +46,7 @@ def stream_user_history(
         legal = is_legal("positive_rows", params)
         changed = (
             arrived.join(batch.frame.groupBy("uid").count(), "uid")
-            .join(table.read(number), "uid", "left")
+            .join(earlier_rows(table, number, batch, "uid"), "uid", "left")
             .selectExpr("uid", "coalesce(positive_rows, 0) + count AS positive_rows", f"{merged} AS strongest")
             .selectExpr(
                 "uid",
@@ -134,10 +134,10 @@ def stream_item_cosine(
         users = stage(
             batch.frame.groupBy("uid")
             .agg(F.expr("count(*) AS added"))
-            .join(user_clicks.read(number), "uid", "left")
+            .join(earlier_rows(user_clicks, number, batch, "uid"), "uid", "left")
             .selectExpr("uid", "added", "coalesce(clicks, 0) AS earlier", "coalesce(clicks, 0) + added AS total")
         )
-        changed = _changed_goods(batch.frame, users, user_goods.read(number), params)
+        changed = _changed_goods(batch.frame, users, earlier_rows(user_goods, number, batch, "uid"), params)
         counted = changed.frame.selectExpr("gid", "0L AS visits", "after - before AS clicks")
         goods = counted.union(batch.frame.selectExpr("gid", "1L", "0L")).groupBy("gid")
         writes = (

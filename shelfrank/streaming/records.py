@@ -1,11 +1,28 @@
-"""The key-value dump as a stream."""
+"""The key-value dump as a stream, and telling first arrivals from copies."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.clicks import click_records, validate
 from shelfrank.sources.tables import Source, read_stream
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each row the first time that its keys arrive, however long ago that was. Rows with equal keys are copies.
+
+    Spark's stateful de-duplication combines nothing before its shuffle, so a flood of copies of one row
+    would all go to one task. They are thinned out where they are read.
+    """
+    return stream.mapInArrow(_without_nearby_copies, stream.schema).dropDuplicates(list(keys))
+
+
 def record_stream(spark: SparkSession, source: Source, batch_files: int) -> DataFrame:
     """The raw click records as they arrive, copies included."""
     return click_records(read_stream(spark, source, "click_store", batch_files))
@@ -13,4 +30,4 @@ def record_stream(spark: SparkSession, source: Source, batch_files: int) -> Data
 
 def checked_stream(spark: SparkSession, source: Source, batch_files: int) -> DataFrame:
     """Each click record the first time that its key arrives, validated."""
-    return validate(record_stream(spark, source, batch_files).dropDuplicates(["store_key"]))
+    return validate(first_arrivals(record_stream(spark, source, batch_files), "store_key"))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.sources.published import Outputs, PublishedTable
 
-# Input files per micro-batch. This also bounds how many rows of one key a task can meet at a time.
+# Input files per micro-batch, so that a long backlog is worked off in steps that survive a stop.
 BATCH_FILES = 256
 
 
@@ -41,6 +42,11 @@ def drain_batches(
     drain(stream.writeStream.outputMode(mode).foreachBatch(handle), outputs, name)
 
 
+def earlier_rows(table: PublishedTable, number: int, batch: Staged, key: str) -> DataFrame:
+    """The table's rows from before batch `number` for the keys that the batch touches. The rest is only scanned."""
+    return attach(table.read(number), batch.frame.select(key).distinct(), key, "left_semi", batch.bytes)
+
+
 def upserted_table(outputs: Outputs, name: str, schema: str, *keys: str) -> PublishedTable:
     """A table in which a changed row replaces the earlier one with the same keys."""
 

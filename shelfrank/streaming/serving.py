@@ -6,7 +6,6 @@ from shelfrank.operators import serving
 from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.clicks import accepted, validate
 from shelfrank.operators.content import best_matches, seeds_of
-from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import match_rows, merge_lists, user_rows
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.operators.titles import listed_titles, spread_titles
@@ -15,7 +14,7 @@ from shelfrank.plans.steps import current_entries, load_matcher, read_titles, se
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
 from shelfrank.streaming.records import record_stream
-from shelfrank.streaming.runner import BATCH_FILES, drain_batches, upserted_table
+from shelfrank.streaming.runner import BATCH_FILES, drain_batches, earlier_rows, upserted_table
 
 
 def stream_store_upsert(
@@ -48,19 +47,18 @@ def stream_goods_matches(
     A further title counts beside a good's earlier ones, so its matches are merged with the stored list.
     """
     outputs = Outputs(spark, output)
-    table = upserted_table(outputs, "live_matches", "owner string, ids array<string>, scores array<double>", "owner")
+    table = upserted_table(outputs, "live_matches", "gid string, ids array<string>, scores array<double>", "gid")
     matcher = load_matcher(spark, source)
 
     def apply(batch: Staged, number: int) -> None:
         lists = matcher.match(spread_titles(batch.frame), params.list_size)
         if table.versions(number):
-            goods = batch.frame.selectExpr("gid AS owner").distinct()
-            earlier = attach(table.read(number), goods, "owner", "left_semi", batch.bytes)
+            earlier = earlier_rows(table, number, batch, "gid").withColumnRenamed("gid", "owner")
             lists = merge_lists(lists.unionByName(earlier), params.list_size)
-        table.append(lists, number)
+        table.append(lists.withColumnRenamed("owner", "gid"), number)
 
     drain_batches(listed_titles(read_stream(spark, source, "goods_info", batch_files)), outputs, "live_matches", apply)
-    return match_rows(table.read())
+    return match_rows(table.read().withColumnRenamed("gid", "owner"))
 
 
 def stream_content_recommendations(
@@ -84,9 +82,8 @@ def stream_content_recommendations(
         pairs = stage(accepted(validate(batch.frame.distinct())).select("uid", "gid").distinct())
         lists = best_matches(seeds_of(pairs, per_user=pairs.rows), matches, params.list_size)
         if store.versions(number):
-            users = pairs.frame.select("uid").distinct()
-            earlier = attach(store.read(number), users, "uid", "left_semi", pairs.bytes)
-            lists = merge_lists(lists.unionByName(serving.from_entries(earlier)), params.list_size)
+            earlier = serving.from_entries(earlier_rows(store, number, pairs, "uid"))
+            lists = merge_lists(lists.unionByName(earlier), params.list_size)
         store.append(serving.to_entries(lists), number)
 
     drain_batches(record_stream(spark, source, batch_files), outputs, "live_store", apply)

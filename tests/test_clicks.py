@@ -26,6 +26,8 @@ VALUES = [
     '{"\\u0075serkey":"a\\tb\\\\","gid":"\\ud83d\\ude00\\/"}',
     '{"prev":{"gid":"inner","gid":1},"userkey":"u","gid":"g","list":[1.5e3,"x"]}',
     '{"userkey":"first","userkey":"second","gid":"g"}',
+    '{"userkey":"u","gid":"text","gid":5}',
+    '{"userkey":1,"userkey":"u","gid":5"}',
     '{"userkey":"u","prev":{"gid":"inner"}}',
     '{"userKey":"u","gid":"g"}',
     '{"userkey":"","gid":""}',

@@ -9,8 +9,9 @@ import pytest
 
 from shelfrank import Params
 from shelfrank.operators import collaborative, similarity
+from shelfrank.operators.baskets import build_baskets
 from shelfrank.operators.evaluation import held_out_pairs, recall_precision, user_outcomes
-from shelfrank.operators.interactions import add_up_repeats, build_baskets, inverted_index, legal_rows, tally
+from shelfrank.operators.interactions import add_up_repeats, inverted_index, legal_rows, tally
 from tests.helpers import frame_of, rows_of
 
 
@@ -58,6 +59,13 @@ def test_repeats_count_in_norms_only_unless_added_up(spark):
         assert rows_of(pairs) == [("A", "B", 2, dot, cosine)]
 
 
+def test_users_who_ignored_a_good_count_for_its_pairs_however_long_their_basket(spark):
+    rows = interactions(spark, "u1:A,B u2:A,B0 long:A0,B0,C,D0,E0,F0,G0,H0,I0 u3:C,D")
+    baskets = build_baskets(tally(rows), Params(max_prefs=2))
+    assert baskets.most_pages == 3
+    assert rows_of(similarity.related_pairs(baskets, 0.1)) == [("A", "B", 3, 1, 0.707107), ("C", "D", 2, 1, 0.707107)]
+
+
 def test_rows_of_illegal_users_count_as_visits(spark):
     rows = interactions(spark, "crawler:A,B,C,D u1:A,E,A-1 grump:E0,F0")
     kept = legal_rows(rows, Params(max_prefs=3, min_visits=3))

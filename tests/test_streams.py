@@ -4,6 +4,7 @@ import pytest
 
 from shelfrank import Params
 from shelfrank.jobs import JOBS
+from shelfrank.streaming.clicks import stream_click_ingest
 from shelfrank.streaming.collaborative import stream_item_cosine
 from tests.helpers import add_file, assert_same, click, expected_for, rows_of, stopping_before_publishing, write_tables
 from tests.shop import odd_tables
@@ -49,6 +50,13 @@ def test_batches_stops_and_replays_change_nothing(spark, tmp_path, name):
     assert_same(run(), expected_for(folder)[name])
 
 
+def test_faulty_records_are_quarantined_with_their_raw_value(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", **odd_tables())
+    stream_click_ingest(spark, folder, output=tmp_path)
+    quarantined = spark.read.parquet(f"{tmp_path}/live_clicks").where("status = 'quarantined'")
+    assert_same(quarantined.select("store_key", "reason", "store_value"), expected_for(folder)["click_rejects"])
+
+
 def test_users_enter_and_leave_the_similarities_as_they_cross_the_limits(spark, tmp_path):
     folder = write_tables(tmp_path / "in", click_store=[click(1, "u", "a"), click(2, "u", "b")])
 

@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 
 from shelfrank.operators import titles
-from shelfrank.operators.approximate import approximate_nearest
+from shelfrank.operators.approximate_matching import similar_goods
 from shelfrank.operators.blending import stage_lists
-from shelfrank.operators.content import WordVectors, best_matches, seeds_of, similar_goods
+from shelfrank.operators.content import best_matches, seeds_of
+from shelfrank.operators.inverted_file import approximate_nearest
 from shelfrank.operators.nearest import index_of
 from shelfrank.operators.ranking import user_rows
 from shelfrank.operators.staging import stage
+from shelfrank.operators.title_vectors import WordVectors
 from tests.helpers import frame_of, rows_of
 
 VECTOR_ROWS = "id string, vector array<double>"
