@@ -29,6 +29,9 @@ from shelfrank.functions.sparse import Rule, pair_block
 from shelfrank.operators.ranking import kept_lists, lists_schema
 from shelfrank.session import Limit, piece_count, task_count
 
+# In a task's memory, an item of a basket weighs as much as this many list entries.
+_ENTRIES_PER_ITEM = 3
+
 
 @dataclass(frozen=True)
 class BasketSizes:
@@ -65,7 +68,10 @@ def co_occurrence(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool
 
 def _in_blocks(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool) -> DataFrame:
     spark = baskets.sparkSession
-    blocks = piece_count(spark, sizes.cells, Limit.BLOCK_CELLS.of(spark))
+    room = Limit.BLOCK_CELLS.of(spark)
+    if sizes.items * _ENTRIES_PER_ITEM > room:
+        room = math.ceil(room / _ENTRIES_PER_ITEM)
+    blocks = piece_count(spark, sizes.cells, room)
     id_type = baskets.schema["ids"].dataType.elementType
     schema = lists_schema(id_type, id_type, **({"totals": DoubleType(), "counts": LongType()} if half else {}))
     arrow_schema = to_arrow_schema(schema)

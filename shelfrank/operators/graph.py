@@ -18,7 +18,8 @@ from shelfrank.session import Limit, piece_count
 # Sweeps after which what is still being peeled is taken to be long, thin chains.
 _PLAIN_SWEEPS = 4
 _MOST_SLACK = 100
-_STEPS_PER_STAGING = 10
+# More steps in one plan cost more in planning than they save in checkpoints.
+_STEPS_PER_STAGING = 4
 
 
 def _follow_chains(pairs: DataFrame, audiences: Staged, min_goods: int, min_users: int) -> DataFrame:

@@ -5,6 +5,7 @@ get. *Candidates* are rows of (id, vector). Owners and ids may have several vect
 their best pair. Scores never leave the task that computes them; only each owner's best `k` do.
 """
 
+import json
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -30,6 +31,20 @@ _FULL_TILES_PER_TASK = 4
 _FEWEST_QUERIES_PER_TILE = 256
 
 
+def _grids(sizes: Mapping[int, tuple[int, int]], side: int, cores: int) -> tuple[list[dict], int, int]:
+    """Each cell's grid of tiles, the number of all tiles, and the number of tasks that they are worth."""
+    per_core = math.ceil(sum(asking for asking, _ in sizes.values()) / cores)
+    tile_queries = min(side, max(_FEWEST_QUERIES_PER_TILE, per_core))
+    grids, tiles, load = [], 0, 0
+    for cell in range(max(sizes) + 1):
+        asking, offered = sizes.get(cell, (0, 0))
+        height, width = max(1, math.ceil(asking / tile_queries)), max(1, math.ceil(offered / side))
+        grids.append({"first": tiles, "height": height, "width": width})
+        tiles += height * width
+        load += asking * width + offered * height
+    return grids, tiles, min(tiles, max(cores, load // (2 * side * _FULL_TILES_PER_TASK)))
+
+
 def search_tiles(
     queries: DataFrame, candidates: DataFrame, sizes: Mapping[int, tuple[int, int]], k: int, unit: bool
 ) -> DataFrame:
@@ -41,27 +56,17 @@ def search_tiles(
     """
     require_at_least(1, k=k)
     spark = queries.sparkSession
-    side, cores = Limit.TILE_ROWS.of(spark), core_count(spark)
-    per_core = math.ceil(sum(asking for asking, _ in sizes.values()) / cores)
-    tile_queries = min(side, max(_FEWEST_QUERIES_PER_TILE, per_core))
-    grids, tiles, load = [], 0, 0
-    for cell, (asking, offered) in sizes.items():
-        height, width = max(1, math.ceil(asking / tile_queries)), max(1, math.ceil(offered / side))
-        grids.append({"cell": cell, "first": tiles, "height": height, "width": width})
-        tiles += height * width
-        load += asking * width + offered * height
-    layout = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(grids)))
-    tasks = task_count(spark, min(tiles, max(cores, load // (2 * side * _FULL_TILES_PER_TASK))))
+    grids, tiles, tasks = _grids(sizes, Limit.TILE_ROWS.of(spark), core_count(spark))
+    grid = f"from_json('{json.dumps(grids)}', 'array<struct<first: int, height: int, width: int>>')[cell] AS grid"
 
-    def tiled(frame: DataFrame, own: str, across: str, tile: str, name: str) -> GroupedData:
+    def tiled(frame: DataFrame, row: str, column: str, name: str) -> GroupedData:
         # Fresh aliases keep the two sides apart when they stem from the same table.
-        columns = [f"{column} AS {column}" for column in frame.drop("cell").columns]
+        content = [f"{field} AS {field}" for field in frame.drop("cell").columns]
         return (
-            frame.selectExpr("*", "hash(monotonically_increasing_id()) AS lot")
-            .join(layout, "cell")
-            .selectExpr("*", f"pmod(lot, {own}) AS own", f"explode(sequence(0, {across} - 1)) AS across")
-            .selectExpr(*columns, f"int(first + {tile}) AS {name}")
-            .repartitionById(tasks, name)
+            frame.selectExpr("*", grid, "hash(monotonically_increasing_id()) AS lot")
+            .selectExpr("*", f"{row} AS y", f"{column} AS x")
+            .selectExpr(*content, f"grid.first + y * grid.width + x AS {name}")
+            .repartitionById(task_count(spark, tasks), name)
             .groupBy(name)
         )
 
@@ -79,8 +84,8 @@ def search_tiles(
         return pa.table([*found, part], names=schema.names).combine_chunks().cast(arrow_schema)
 
     lists = (
-        tiled(queries, "height", "width", "own * width + across", "part")
-        .cogroup(tiled(candidates, "width", "height", "across * width + own", "tile"))
+        tiled(queries, "pmod(lot, grid.height)", "explode(sequence(0, grid.width - 1))", "part")
+        .cogroup(tiled(candidates, "explode(sequence(0, grid.height - 1))", "pmod(lot, grid.width)", "tile"))
         .applyInArrow(search, schema)
     )
     return merge_parts(lists, tiles, k)

@@ -35,6 +35,8 @@ def build_session(name: str = "shelfrank", settings: dict[str, str] | None = Non
         "spark.ui.enabled": "false",
         # A run has many short stages, whose generated code would push each other out of the default cache.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python call site of every column costs more than building the column.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Rows here cost much more work than their bytes suggest, so small shuffles should stay parallel.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Lets Spark remove the checkpoints of intermediate results once nothing uses them any more.
