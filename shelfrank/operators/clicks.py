@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import json_text
 from shelfrank.functions.scalars import MICROS_PER_DAY, MICROS_PER_MINUTE, double, epoch_micros
 from shelfrank.operators.joins import attach
+from shelfrank.operators.ranking import with_total_before
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import Params, require_at_least, require_positive
 from shelfrank.session import Limit
@@ -64,23 +65,27 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").selectExpr("store_key", "reason", "store_value")
 
 
-def first_clicks(clicks: DataFrame, cap: int, about_rows: int) -> DataFrame:
+def first_clicks(clicks: DataFrame, cap: int, rows: int) -> DataFrame:
     """The `cap` clicks with the smallest keys, for a repeatable trial run. A cap of 0 keeps all.
 
-    A sorted limit gathers up to `cap` rows from every partition. If there are many more clicks than
-    that (`about_rows`), a sample first finds a key slightly beyond the last one needed.
+    If there are many more clicks than that (`rows`), a sample first finds a key slightly beyond the last
+    one needed, so that only the clicks up to it have to be sorted.
     """
     require_at_least(0, click_cap=cap)
-    if cap == 0 or about_rows <= cap:
+    if cap == 0 or rows <= cap:
         return clicks
-    if about_rows > max(4 * cap, Limit.TASK_ROWS.of(clicks.sparkSession)):
+    task_rows = Limit.TASK_ROWS.of(clicks.sparkSession)
+    if rows > max(4 * cap, task_rows):
         every = max(1, cap // _CAP_SAMPLE)
         sample = clicks.where(f"pmod(xxhash64(store_key), {every}) = 0").select("store_key")
         lowest = sample.orderBy("store_key").limit(cap // every * 5 // 4 + 1)
         near = stage(clicks.where(F.col("store_key") <= F.lit(lowest.agg(F.max("store_key")).first()[0])))
         if near.rows >= cap:
             clicks = near.frame
-    return clicks.orderBy("store_key").limit(cap)
+    if cap <= task_rows:
+        return clicks.orderBy("store_key").limit(cap)
+    numbered = with_total_before(clicks.selectExpr("*", "1 AS one"), "one", ["store_key"], "one")
+    return numbered.where(f"total_before < {cap}").select(*clicks.columns)
 
 
 def stage_timed(clicks: DataFrame, *columns: str) -> Staged:

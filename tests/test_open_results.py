@@ -66,7 +66,7 @@ def closeness_of_neighbours(model: pd.DataFrame, sentences) -> float:
     return (vectors[left] * vectors[right]).sum(axis=1).mean() - overall
 
 
-@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 500_000], ids=["copied", "sharded"])
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 5_000], ids=["copied", "sharded"])
 def test_word_model_brings_neighbouring_words_together(shop, broadcast_bytes, record_property):
     with limits(shop.spark, {Limit.BROADCAST_BYTES: broadcast_bytes}):
         gain = closeness_of_neighbours(shop.run("word_model_train"), shop["title_words"].words)
@@ -195,8 +195,11 @@ def test_themes_are_tight_and_settled(shop, record_property):
     assert settled >= 0.95 and left <= 0.5
 
 
-def test_factors_find_unseen_goods_far_better_than_chance(shop, record_property):
-    clicked, rows = shop["legal_clicks"][["uid", "gid"]].drop_duplicates(), shop.run("latent_factor_recommendations")
+@pytest.mark.parametrize("sizes", [{}, {Limit.TASK_ROWS: 100, Limit.TILE_ROWS: 500}], ids=["whole", "split"])
+def test_factors_find_unseen_goods_far_better_than_chance(shop, sizes, record_property):
+    with limits(shop.spark, sizes):
+        rows = shop.run("latent_factor_recommendations")
+    clicked = shop["legal_clicks"][["uid", "gid"]].drop_duplicates()
     candidates = clicked.gid.nunique() - clicked.groupby("uid").size()
     assert rows.groupby("uid").size().equals(candidates.clip(upper=10))
     assert rows.merge(clicked).empty and rows.gid.isin(clicked.gid).all()
