@@ -21,6 +21,7 @@ from shelfrank.operators.ranking import flatten_lists, user_rows
 from shelfrank.operators.similarity import closest_goods, neighbour_lists
 from shelfrank.operators.staging import Staged
 from shelfrank.params import COSINE_DECIMALS, SCORE_DECIMALS, Params, require_at_least
+from shelfrank.session import concurrently
 
 _SOURCE_WEIGHT = "IF(abandoned, NULL, weight) AS weight"
 _PICKING = (_SOURCE_WEIGHT, "IF(abandoned, NULL, 1D) AS bonus", "IF(used, code, NULL) AS barred")
@@ -30,6 +31,10 @@ def _basket_terms(baskets: Baskets, items: DataFrame, *columns: str) -> Terms:
     return Terms(items.selectExpr("uid AS owner", "code AS via", *columns), baskets.sizes.items, baskets.sizes.longest)
 
 
+def _picking_rule(params: Params) -> Rule:
+    return Rule(limit=params.picks, decimals=SCORE_DECIMALS)
+
+
 def score_users(baskets: Baskets, neighbours: Staged, params: Params) -> DataFrame:
     """Each user's picks. Users without a source have none."""
     lists = blend(_basket_terms(baskets, baskets.items(), *_PICKING), neighbours, _picking_rule(params))
@@ -51,22 +56,39 @@ def explain_picks(baskets: Baskets, neighbours: Staged, params: Params) -> DataF
     return baskets.named(rows, "gid", "top_source")
 
 
-def _picking_rule(params: Params) -> Rule:
-    return Rule(limit=params.picks, decimals=SCORE_DECIMALS)
-
-
 def pick_goods(tallies: Staged, params: Params, history_decimals: int | None = None) -> DataFrame:
     """Item-based collaborative filtering from tallied interactions to picks."""
     baskets = build_baskets(tallies, params, history_decimals)
     return score_users(baskets, neighbour_lists(baskets, params), params)
 
 
-def answer_requests(requests: DataFrame, baskets: Baskets, neighbours: Staged, params: Params) -> DataFrame:
+def pick_goods_for(users: DataFrame, tallies: Staged, params: Params) -> DataFrame:
+    """Like `pick_goods`, learning from everybody but scoring only those who occur as `uid` in `users`."""
+    baskets = build_baskets(tallies, params)
+    asked, neighbours = concurrently(
+        users.sparkSession, lambda: baskets.of_users(users), lambda: neighbour_lists(baskets, params)
+    )
+    return score_users(asked, neighbours, params)
+
+
+def answer_requests(requests: DataFrame, picks: DataFrame) -> DataFrame:
     """Add rank, gid and score of the picks for each request's `uid`; one row of rank 0 if there are none."""
-    picks = score_users(baskets.of_users(requests), neighbours, params)
     return attach(requests, picks, "uid", "left").fillna({"rank": 0})
 
 
+def _with_linked(baskets: Baskets, neighbours: Staged) -> DataFrame:
+    """The items of the baskets, with `linked` saying whether the good has neighbours."""
+    linked = neighbours.frame.selectExpr("owner AS code", "true AS linked")
+    return attach(baskets.items(), linked, "code", "left", baskets.goods.bytes).fillna({"linked": False})
+
+
+def goods_of_unserved(baskets: Baskets, params: Params) -> DataFrame:
+    """(uid, gid) for all goods of the legal users who have no source and so get no picks."""
+    items = _with_linked(baskets, neighbour_lists(baskets, replace(params, neighbours=1)))
+    unserved = items.groupBy("uid").agg(F.expr("max(linked AND NOT abandoned) AS served")).where("NOT served")
+    return baskets.named(baskets.of_users(unserved).items().selectExpr("uid", "code AS gid"), "gid")
+
+
 def best_sellers(click_tallies: Staged, count: int) -> Column:
     """The `count` goods with the most distinct users, ties to the smaller id, as a constant array."""
     audiences = click_tallies.frame.groupBy("gid").count()
@@ -124,9 +146,7 @@ def spread_interest(baskets: Baskets, params: Params, hops: int, fan_out: int) -
         reachable = fan_out * (reach.measures["longest"] + 1)
         reach = stage_lists(blend(first_step, reach, Rule(limit=reachable, ranked=False)))
 
-    linked = steps.frame.selectExpr("owner AS code", "true AS linked")
-    items = attach(baskets.items(), linked, "code", "left", steps.bytes)
-    items = items.selectExpr("uid", "code", "linked AND (used OR abandoned) AS starts")
+    items = _with_linked(baskets, steps).selectExpr("uid", "code", "linked AND (used OR abandoned) AS starts")
     counted = attach(items, items.where("starts").groupBy("uid").count(), "uid")
     terms = _basket_terms(baskets, counted, "IF(starts, 1D / count, NULL) AS weight", "code AS barred")
     return baskets.named(user_rows(blend(terms, reach, Rule(limit=params.picks, decimals=COSINE_DECIMALS))), "gid")

@@ -11,14 +11,14 @@ from shelfrank.operators.interactions import add_up_repeats, tally
 from shelfrank.operators.ranking import gather_lists
 from shelfrank.operators.serving import to_entries
 from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params
-from shelfrank.plans.steps import click_picks, click_tallies, read_clicks, read_requests
+from shelfrank.plans.steps import click_tallies, read_clicks, read_requests
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source
 
 
 def click_cf_recommendations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Pick goods for each user by item-based collaborative filtering: the first half of the main run."""
-    return click_picks(spark, source, params)
+    return collaborative.pick_goods(click_tallies(spark, source), params)
 
 
 def related_goods_export(
@@ -35,9 +35,8 @@ def related_goods_export(
 def cf_predict_users(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
     """Answer all logged `predict` calls. A user whom the model does not know gets one row of rank 0."""
     requests = read_requests(spark, source, "predict", "uid")
-    baskets = build_baskets(click_tallies(spark, source), params)
-    answers = collaborative.answer_requests(requests, baskets, similarity.neighbour_lists(baskets, params), params)
-    return answers.select("request_id", "rank", "uid", "gid", "score")
+    picks = collaborative.pick_goods_for(requests, click_tallies(spark, source), params)
+    return collaborative.answer_requests(requests, picks).select("request_id", "rank", "uid", "gid", "score")
 
 
 def cf_popular_fallback(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:

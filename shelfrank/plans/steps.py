@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from shelfrank.operators import serving
 from shelfrank.operators.baskets import Baskets, build_baskets
 from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.clicks import accepted, checked_records, rejected
-from shelfrank.operators.collaborative import pick_goods
+from shelfrank.operators.collaborative import pick_goods, pick_goods_for
 from shelfrank.operators.content import TitleMatcher, best_matches, seeds_of
 from shelfrank.operators.evaluation import held_out_pairs
 from shelfrank.operators.interactions import tally
@@ -57,11 +58,6 @@ def click_tallies(spark: SparkSession, source: Source) -> Staged:
     return tally(read_clicks(spark, source))
 
 
-def click_picks(spark: SparkSession, source: Source, params: Params) -> DataFrame:
-    """Each user's collaborative picks from the clicks."""
-    return pick_goods(click_tallies(spark, source), params)
-
-
 def preference_tallies(spark: SparkSession, source: Source) -> Staged:
     """The weighted interactions, tallied."""
     return tally(read_table(spark, source, "user_prefs"))
@@ -92,10 +88,10 @@ def load_matcher(spark: SparkSession, source: Source) -> TitleMatcher:
     return TitleMatcher(load_encoder(spark, source), read_titles(spark, source, "goods_channel"))
 
 
-def clicked_titles(spark: SparkSession, source: Source, tallies: Staged) -> DataFrame:
-    """The distinct titles of the clicked goods, the only ones that can become seeds."""
+def clicked_titles(spark: SparkSession, source: Source, clicked: Staged) -> DataFrame:
+    """The distinct titles of the goods in `clicked`, the only ones that can become seeds."""
     titles = listed_titles(read_table(spark, source, "goods_info"))
-    return spread_titles(attach(titles, tallies.frame.select("gid").distinct(), "gid", "left_semi", tallies.bytes))
+    return spread_titles(attach(titles, clicked.frame.select("gid").distinct(), "gid", "left_semi", clicked.bytes))
 
 
 @dataclass(frozen=True)
@@ -108,14 +104,14 @@ class ContentBasis:
     params: Params
 
     @classmethod
-    def build(cls, spark: SparkSession, source: Source, params: Params) -> "ContentBasis":
-        """Work on clicks and on titles side by side."""
+    def build(cls, spark: SparkSession, source: Source, params: Params, users: DataFrame | None = None) -> Self:
+        """Work on clicks and on titles side by side. With `users`, only those who occur there get picks."""
         tallies, matcher = concurrently(
             spark, lambda: click_tallies(spark, source), lambda: load_matcher(spark, source)
         )
         picks, matches = concurrently(
             spark,
-            lambda: stage(pick_goods(tallies, params)),
+            lambda: stage(pick_goods(tallies, params) if users is None else pick_goods_for(users, tallies, params)),
             lambda: stage_lists(matcher.match(clicked_titles(spark, source, tallies), params.list_size)),
         )
         return cls(tallies, picks, matches, params)

@@ -61,14 +61,13 @@ class Inputs:
 Source = str | Inputs
 
 
-def _origin(source: Source, name: str) -> tuple[TableSource, bool]:
-    """Where the table lies, and whether the caller named that place in particular."""
-    inputs = source if isinstance(source, Inputs) else Inputs(str(source))
+def _origin(source: Source, name: str) -> TableSource:
+    inputs = source if isinstance(source, Inputs) else Inputs(source)
     if name in inputs.tables:
-        return inputs.tables[name], True
+        return inputs.tables[name]
     if not inputs.folder:
         raise ValueError(f"no location is given for the table {name}")
-    return TableSource(f"{inputs.folder.rstrip('/')}/{name}.parquet"), False
+    return TableSource(f"{str(inputs.folder).rstrip('/')}/{name}.parquet")
 
 
 def word2vec_table(model: Word2VecModel) -> DataFrame:
@@ -99,23 +98,23 @@ def _conformed(frame: DataFrame, name: str, origin: TableSource) -> DataFrame:
 def read_table(spark: SparkSession, source: Source, name: str, checked: bool = False) -> DataFrame:
     """Read an input table with its stated schema.
 
-    A table with a `TableSource` of its own is first checked for its columns; `checked` asks for the
-    same in the input folder.
+    A bare folder is trusted to have that schema, unless `checked` is set. Tables of `Inputs`, which the
+    command line uses, are always checked for their columns first and cast to the stated types.
     """
-    origin, named = _origin(source, name)
-    if named or checked:
+    origin = _origin(source, name)
+    if checked or isinstance(source, Inputs):
         return _conformed(_load(spark, origin), name, origin)
     return spark.read.schema(SCHEMAS[name]).parquet(origin.path)
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, batch_files: int) -> DataFrame:
     """Read the files of an input table as they arrive, at most `batch_files` of them per micro-batch."""
-    origin, named = _origin(source, name)
+    origin = _origin(source, name)
     path = origin.path
     if is_file(spark, path):
         # File streams take a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.format(origin.format).options(**origin.options, maxFilesPerTrigger=batch_files)
-    if named and origin.columns:
+    if origin.columns:
         return _conformed(reader.schema(_load(spark, origin).schema).load(path), name, origin)
     return reader.schema(SCHEMAS[name]).load(path)

@@ -2,10 +2,10 @@
 
 import pytest
 
-from shelfrank import Params
+from shelfrank import Inputs, Params, TableSource
 from shelfrank.jobs import JOBS
 from shelfrank.streaming.clicks import stream_click_ingest
-from shelfrank.streaming.collaborative import stream_item_cosine
+from shelfrank.streaming.collaborative import stream_item_cosine, stream_user_history
 from tests.helpers import add_file, assert_same, click, expected_for, rows_of, stopping_before_publishing, write_tables
 from tests.shop import odd_tables
 
@@ -57,6 +57,12 @@ def test_faulty_records_are_quarantined_with_their_raw_value(spark, tmp_path):
     assert_same(quarantined.select("store_key", "reason", "store_value"), expected_for(folder)["click_rejects"])
 
 
+def test_a_stream_reads_other_formats_and_column_names(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("customer,gid,score,event_time\nu,b,2,\nu,a,1.5,\nu,c,0,\n")
+    ratings = TableSource(str(tmp_path / "ratings.csv"), "csv", {"header": "true"}, {"uid": "customer"})
+    assert rows_of(stream_user_history(spark, Inputs(tables={"user_prefs": ratings}))) == [("u", 2, True, ["a", "b"])]
+
+
 def test_users_enter_and_leave_the_similarities_as_they_cross_the_limits(spark, tmp_path):
     folder = write_tables(tmp_path / "in", click_store=[click(1, "u", "a"), click(2, "u", "b")])
 

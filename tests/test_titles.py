@@ -25,6 +25,11 @@ def title_rows(spark, *texts):
     return frame_of(spark, [(f"{number:03d}", text) for number, text in enumerate(texts)], "gid string, title string")
 
 
+def test_titles_are_spread_over_all_cores_although_they_are_few_bytes(spark):
+    spread = titles.spread_titles(title_rows(spark, *["茶"] * 200))
+    assert len(set(spread.selectExpr("spark_partition_id()").collect())) == spark.sparkContext.defaultParallelism
+
+
 def test_dictionary_cut(spark, either_plan):
     dictionary = word_list(spark, "茶杯", "茶杯垫", "杯垫", " 红茶 ", "", "红茶", "usb线")
     segmenter = titles.dictionary_segmenter(dictionary, word_list(spark, "的", " THE ", ""))
