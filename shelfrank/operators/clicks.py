@@ -38,6 +38,7 @@ def validate(records: DataFrame) -> DataFrame:
     A good value is one well-formed JSON object whose `userkey` and `gid` are non-empty strings or
     integers. The raw value is kept only for faulty records. This works on streams as well.
     """
+    # For a usual record this gives `uid"gid`. Only the others are handed to the parser.
     plain = json_text.plain_fields("store_value", "userkey", "gid")
     is_plain = """plain != store_value AND NOT startswith(plain, '"') AND NOT endswith(plain, '"')"""
     quickly = """array(struct(substring_index(plain, '"', 1) AS uid, substring_index(plain, '"', -1) AS gid,

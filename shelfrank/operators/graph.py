@@ -13,10 +13,11 @@ from shelfrank.functions.scalars import double
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import Staged, stage, stage_as_table
 from shelfrank.params import require_at_least
-from shelfrank.session import Limit, piece_count
+from shelfrank.session import Limit, piece_count, task_count
 
 # Sweeps after which what is still being peeled is taken to be long, thin chains.
 _PLAIN_SWEEPS = 4
+# Pairs whose user or good is further than this above its minimum are not counted as fragile.
 _MOST_SLACK = 100
 # More steps in one plan cost more in planning than they save in checkpoints.
 _STEPS_PER_STAGING = 4
@@ -105,7 +106,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     until the rest is small enough for one task.
     """
     edges, levels = stage(links.toDF("a", "b")), []
-    while edges.rows > Limit.TASK_ROWS.of(links.sparkSession):
+    while not levels or edges.rows > Limit.TASK_ROWS.of(links.sparkSession):
         level = len(levels)
         lower = f"IF(xxhash64(a, {level}) < xxhash64(b, {level}), a, b) AS lower"
         ends = edges.frame.selectExpr("explode(array(a, b)) AS node", lower)
@@ -125,7 +126,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def walk_weights(neighbours: DataFrame, steps: int, damping: float) -> DataFrame:
-    """PageRank over ranked lists, as (owner, weight), after exactly `steps` steps from an even start."""
+    """PageRank over neighbour lists, as (owner, weight), after exactly `steps` steps from an even start."""
     require_at_least(1, steps=steps)
     if not 0 <= damping <= 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
@@ -134,14 +135,14 @@ def walk_weights(neighbours: DataFrame, steps: int, damping: float) -> DataFrame
     staged = stage(neighbours.selectExpr("owner", "ids", f"{shares} AS shares"), links="sum(size(ids))")
     even = 1 / max(1, staged.rows)
     # The links are partitioned once and stay put; only the weights are shuffled in each step.
-    tasks = piece_count(spark, staged.measures["links"], Limit.BLOCK_CELLS.of(spark))
+    tasks = task_count(spark, piece_count(spark, staged.measures["links"], Limit.BLOCK_CELLS.of(spark)))
     links = staged.frame.repartition(tasks, "owner").persist()
     try:
         weights = links.selectExpr("owner", f"{double(even)} AS weight")
         for step in range(1, steps + 1):
             # Every good also sends itself nothing, so that one on nobody's list keeps its row.
             weights = (
-                links.join(weights.hint("shuffle_hash"), "owner")
+                links.join(weights.repartition(tasks, "owner").hint("shuffle_hash"), "owner")
                 .selectExpr("weight", "shares", "posexplode(array_append(ids, owner)) AS (position, receiver)")
                 .groupBy(F.expr("receiver AS owner"))
                 .agg(F.expr("coalesce(sum(weight * get(shares, position)), 0D) AS received"))

@@ -27,6 +27,8 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            # Room for the test that keeps losing shuffle output.
+            "spark.stage.maxConsecutiveAttempts": "40",
             # A zone with an odd offset and a clock change in March, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
