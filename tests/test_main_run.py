@@ -1,10 +1,12 @@
 """The main run and the command line: restarts, reports and settings."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from shelfrank import Inputs, TableSource, cli
+from shelfrank.config import load_config
 from shelfrank.jobs import JOBS
 from shelfrank.plans import main_run
 from shelfrank.plans.content import content_recommendations
@@ -75,6 +77,16 @@ def test_the_command_line_refuses_bad_settings(options):
     assert stop.value.code == 2
 
 
+def test_the_example_configuration_takes_its_password_from_the_environment(monkeypatch):
+    example = Path(__file__).parents[1] / "config.example.toml"
+    monkeypatch.delenv("CATALOGUE_PASSWORD", raising=False)
+    with pytest.raises(ValueError, match="CATALOGUE_PASSWORD"):
+        load_config(example)
+    # The password is made up.
+    monkeypatch.setenv("CATALOGUE_PASSWORD", "letmein")
+    assert Inputs(tables=load_config(example).tables).tables["goods_info"].options["password"] == "letmein"
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in JOBS:
