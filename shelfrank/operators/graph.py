@@ -79,44 +79,29 @@ def dense_core(pairs: DataFrame, min_goods: int, min_users: int) -> DataFrame:
     return pairs.drop("goods")
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, root) for a bounded number of links (a, b)."""
-    parents, kind = {}, None
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        kind = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch({"node": pa.array(nodes, kind), "root": pa.array(map(root, nodes), kind)})
-
-
 def connected_groups(links: DataFrame) -> DataFrame:
     """(node, group_id, group_size) for links (a, b). A group is named after its smallest node.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the
     lowest hash. That shrinks the graph by a constant factor, however long its chains, and is repeated
-    until the rest is small enough for one task.
+    until no edge is left. Each hash serves two levels in a row, which is what a star needs to collapse.
     """
+    spark = links.sparkSession
     edges, levels = stage(links.toDF("a", "b")), []
-    while not levels or edges.rows > Limit.TASK_ROWS.of(links.sparkSession):
-        level = len(levels)
-        lower = f"IF(xxhash64(a, {level}) < xxhash64(b, {level}), a, b) AS lower"
+    while edges.rows or not levels:
+        seed = len(levels) // 2
+        tasks = piece_count(spark, edges.rows, Limit.TASK_ROWS.of(spark))
+        lower = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS lower"
         ends = edges.frame.selectExpr("explode(array(a, b)) AS node", lower)
-        merges = stage(ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64(lower, {level})) AS parent")))
+        parents = ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64(lower, {seed})) AS parent"))
+        merges = stage(parents.coalesce(tasks))
         half = attach(edges.frame.toDF("node", "b"), merges, "node").selectExpr("parent AS a", "b AS node")
         merged = attach(half, merges, "node").where("a != parent")
-        edges = stage_as_table(merged.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b").distinct())
+        remaining = merged.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b").distinct()
+        edges = stage_as_table(remaining.coalesce(tasks))
         levels.append(merges)
 
-    roots = edges.frame.coalesce(1).mapInArrow(_union_find, edges.frame.toDF("node", "root").schema)
+    roots = levels.pop().frame.toDF("node", "root")
     for merges in reversed(levels):
         found = attach(merges.frame, roots.toDF("parent", "root"), "parent", "left", merges.bytes)
         roots = found.selectExpr("node", "coalesce(root, parent) AS root")

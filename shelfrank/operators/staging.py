@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from shelfrank.session import Limit, core_count
 from shelfrank.sources.files import ScratchFolder, enable_checkpoints
@@ -29,7 +29,7 @@ class Staged:
 def _bytes(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL: about how many bytes `value` takes in a Spark row."""
     match kind:
-        case StringType():
+        case StringType() | BinaryType():
             return f"(16L + coalesce(octet_length({value}), 0))"
         case ArrayType(elementType=NumericType()):
             return f"(24L + 8L * coalesce(array_size({value}), 0))"

@@ -66,3 +66,10 @@ def create_file(spark: SparkSession, file: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def rename_file(spark: SparkSession, file: str, target: str) -> None:
+    """Give a file another name. An existing target is an error."""
+    (system, path), (_, new_path) = _locate(spark, file), _locate(spark, target)
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise OSError(f"cannot rename {file} to {target}")
