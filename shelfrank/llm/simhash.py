@@ -32,6 +32,7 @@ _BITS_PER_SPLIT = 8
 # Balls of radius 4 would have 679,121 variants each.
 _MOST_DISTANCE = 6
 _SHINGLES_AT_ONCE = 1 << 16
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
@@ -122,6 +123,20 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _maybe_repeated(values: np.ndarray) -> np.ndarray:
+    """The positions of all values that occur more than once, and of very few others.
+
+    A hash and the position share one integer, since sorting integers is many times faster than sorting indices.
+    """
+    low_bits = np.uint64((1 << len(values).bit_length()) - 1)
+    keys = values * _MIX
+    keys &= ~low_bits
+    keys |= np.arange(len(values), dtype=np.uint32)
+    keys.sort()
+    twins = np.flatnonzero((keys[1:] ^ keys[:-1]) <= low_bits)
+    return (keys[np.union1d(twins, twins + 1)] & low_bits).astype(np.int64)
+
+
 def _collisions(prints: np.ndarray, spare: np.ndarray, masks: list[np.ndarray], open_bits: int) -> np.ndarray:
     """Distinct pairs of positions in `prints` that share a variant.
 
@@ -132,11 +147,9 @@ def _collisions(prints: np.ndarray, spare: np.ndarray, masks: list[np.ndarray],
     groups = [(np.flatnonzero(spare == flips).astype(np.int32), ball) for flips, ball in enumerate(masks)]
     variants = np.concatenate([(tails[rows, None] ^ ball).ravel() for rows, ball in groups])
     holders = np.concatenate([np.repeat(rows, len(ball)) for rows, ball in groups])
-    order = np.argsort(variants)
-    variants = variants[order]
-    repeated = np.concatenate([[False], variants[1:] == variants[:-1], [False]])
-    shared = repeated[1:] | repeated[:-1]
-    variants, holders = variants[shared], holders[order[shared]].astype(np.int64)
+    suspects = _maybe_repeated(variants)
+    suspects = suspects[np.argsort(variants[suspects])]
+    variants, holders = variants[suspects], holders[suspects].astype(np.int64)
     starts = run_starts(variants)
     reach = np.bitwise_count(variants ^ tails[holders]).astype(np.int64) - spare[holders]
     centres = np.minimum.reduceat(reach * len(prints) + holders, starts) % len(prints)
@@ -155,7 +168,7 @@ def _roots(pairs: np.ndarray, count: int) -> np.ndarray:
     return roots
 
 
-def _links(fingerprints: Staged, max_distance: int) -> DataFrame:
+def spanning_links(fingerprints: Staged, max_distance: int) -> DataFrame:
     """Links (a, b) that connect the same distinct fingerprints as all pairs within `max_distance` do."""
     spark, radius = fingerprints.frame.sparkSession, math.ceil(max_distance / 2)
     task_variants = Limit.BLOCK_CELLS.of(spark)
@@ -189,7 +202,7 @@ def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -
     keyed = documents.select(document_key().alias("key"), "text")
     rows = stage(add_fingerprints(keyed, shingle_words).drop("text")).frame
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
-    linked = connected_groups(_links(distinct, max_distance)).selectExpr("node AS fingerprint", "group_id")
+    linked = connected_groups(spanning_links(distinct, max_distance)).selectExpr("node AS fingerprint", "group_id")
     grouped = stage(
         attach(distinct.frame, linked, "fingerprint", "left")
         .where("group_id IS NOT NULL OR copies > 1")
