@@ -23,8 +23,9 @@ SPANS_TYPE = "array<struct<kind: string, start: int, stop: int, by_pattern: bool
 _EXAMPLE_CHARS = 96
 _SPANS_PER_ROW = 4
 _MADE_UP_EXAMPLES = 8000
-# No kind can be written in fewer characters.
+# No kind can be written in fewer characters, or without a digit or an at sign, plain or spelled out in brackets.
 _SHORTEST_SPAN = 7
+_TELLTALE = re.compile(r"[0-9@]|[(\[]at", re.IGNORECASE)
 
 
 def _examples(text: str, spans: list[Span]) -> list[tuple[str, bytes]]:
@@ -64,7 +65,7 @@ def _with_made_up_value(excerpt: str, tags: bytes, draw: random.Random) -> tuple
 
 
 def fit_tagger(
-    documents: DataFrame, spans: str | None = None, sample_rows: int = 4000, hidden: int = 10, steps: int = 600
+    documents: DataFrame, spans: str | None = None, sample_rows: int = 4000, hidden: int = 8, steps: int = 500
 ) -> tagger.Weights:
     """Train the tagger on `text` and its labelled `spans`, a column of structs with kind, start and stop.
 
@@ -97,7 +98,9 @@ def _reconciled(text: str, tagged: Iterable[tuple[int, int, int]]) -> list[tuple
         free = np.ones(len(text), dtype=bool)
         for _, start, stop, _ in spans:
             free[start:stop] = False
-        spans += [(KINDS[tag - 1], a, b, False) for tag, a, b in tagged if free[a:b].sum() >= _SHORTEST_SPAN]
+        for tag, start, stop in tagged:
+            if free[start:stop].sum() >= _SHORTEST_SPAN and _TELLTALE.search(text, start, stop):
+                spans.append((KINDS[tag - 1], start, stop, False))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:]))
 
 
@@ -120,7 +123,11 @@ def find_pii(documents: DataFrame, weights: tagger.Weights) -> DataFrame:
 
     `by_pattern` tells the strict matches from the tagger's additions. A null or empty text has no spans.
     """
-    return annotate(documents, valid_text(), f"pii {SPANS_TYPE}", lambda: lambda texts: [_spans(weights, texts.to_pylist())])
+
+    def kernel(texts: pa.Array) -> list:
+        return [_spans(weights, texts.to_pylist())]
+
+    return annotate(documents, valid_text(), f"pii {SPANS_TYPE}", lambda: kernel)
 
 
 def mask_pii(documents: DataFrame, weights: tagger.Weights) -> DataFrame:
@@ -134,5 +141,6 @@ def mask_pii(documents: DataFrame, weights: tagger.Weights) -> DataFrame:
         found = zip(texts, _spans(weights, texts), strict=True)
         return [[_masked(text, spans) if spans else None for text, spans in found]]
 
-    masked = annotate(documents.select(F.struct("*").alias("row"), "text"), valid_text(), "masked string", lambda: kernel)
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    masked = annotate(rows, valid_text(), "masked string", lambda: kernel)
     return masked.select(F.col("row").withField("text", F.coalesce("masked", "row.text")).alias("row")).select("row.*")

@@ -19,13 +19,16 @@ _PATTERNS = {
 _NEEDS_ONE_OF = {"email": "@", "ip": string.digits, "card": string.digits, "phone": "+"}
 
 # Ways to write each kind, and under None harmless things that look alike. In them, `#` stands for a digit,
-# `n` for a number up to 255, `w` for a word and `h` for hexadecimal digits.
+# `n` for a number up to 255, `w` for a word, `h` for hexadecimal digits and `p` for a punctuation mark.
 _FORMATS = {
     "email": ["w@w.w", "w.w@w.w", "w.##@w#.w.w", "w_w#@w-w.w", "w+w@w.w.w", "w[at]w.w", "w.w(at)w.w", "w @ w.w"],
     "ip": ["n.n.n.n", "n.n.n.n", "n[.]n[.]n[.]n"],
     "card": ["#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
     "phone": ["+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####"],
-    None: ["#.#", "#.#.", "n", "####", "####-##-##", "##:##", "#.#.n", "n,###", "n%", "n.##", '"hhhhh"', "hh", "w.w", "w-w", "(w)", "@w", "w#"],
+    None: [
+        *["#.#", "#.#.", "n", "####", "########", "####-##-##", "##:##", "#.#.n", "n,###", "n%", "n.##"],
+        *['"hhhhh"', "hh", "w=hh", "wph", "w.w", "w.w.w", "w-w", "wpw", "pwp", "(w)", "@w", "w#"],
+    ],
 }
 
 
@@ -70,6 +73,8 @@ def made_up_value(draw: random.Random) -> tuple[str | None, str]:
                 return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 10)))
             case "h":
                 return draw.randbytes(4).hex()
+            case "p":
+                return draw.choice(string.punctuation.replace("@", ""))
         return sign
 
     kind = draw.choice([*KINDS, None, None, None])

@@ -20,9 +20,9 @@ _OTHER = len(_CLASSES) + 1
 _EMBEDDING = 6
 
 # A window tags `_CORE` characters, and reads `_MARGIN` more on either side, which other windows tag.
-_CORE, _MARGIN = 256, 32
+_CORE, _MARGIN = 384, 32
 _WINDOWS_AT_ONCE = 768
-_BATCH, _STEP_SIZE, _TRANSITION_DECAY = 64, 0.03, 0.1
+_BATCH, _STEP_SIZE = 64, 0.03
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -45,37 +45,32 @@ def initial_weights(tags: int, hidden: int, draw: np.random.Generator) -> Weight
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _run_lstm(weights: Weights, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The inputs of all steps for `windows` (time, batch). Those of step t + 1 hold the outputs of step t."""
-    gates = weights["gates"]
+def _emissions(weights: Weights, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """The score of each tag, (time, tag, batch), for `windows` (time, batch). `trace` gets what each step computed."""
+    gates, output = weights["gates"], weights["output"]
     hidden, (steps, batch) = gates.shape[1] // 4, windows.shape
-    inputs = np.empty((steps + 1, 2, gates.shape[2], batch), dtype=gates.dtype)
-    symbols = np.ascontiguousarray(windows, dtype=np.intp)
-    for row, values in enumerate(weights["embedding"]):
-        embedded = values.take(symbols)
-        inputs[:-1, 0, row], inputs[:-1, 1, row] = embedded, embedded[::-1]
-    inputs[:, :, _EMBEDDING], inputs[0, :, -hidden:] = 1, 0
-    cell = np.zeros((2, hidden, batch), dtype=gates.dtype)
+    inputs, cell = np.zeros((2, gates.shape[2], batch), gates.dtype), np.zeros((2, hidden, batch), gates.dtype)
+    inputs[:, _EMBEDDING] = 1
+    scores, symbols = np.zeros((steps, output.shape[1], batch), gates.dtype), np.ascontiguousarray(windows)
     for step in range(steps):
-        opened = gates @ inputs[step]
+        for direction, place in enumerate((step, -1 - step)):
+            weights["embedding"].take(symbols[place], axis=1, out=inputs[direction, :_EMBEDDING], mode="clip")
+        opened, read = gates @ inputs, None if trace is None else inputs.copy()
         np.tanh(opened, out=opened)
         # A shifted tanh is a sigmoid, so one call serves all four parts.
-        opened[:, : 3 * hidden] *= 0.5
-        opened[:, : 3 * hidden] += 0.5
+        sigmoids = opened[:, : 3 * hidden]
+        sigmoids *= 0.5
+        sigmoids += 0.5
         admit, keep, show, candidate = opened.reshape(2, 4, hidden, batch).swapaxes(0, 1)
         before, cell = cell, keep * cell
         cell += admit * candidate
         squashed = np.tanh(cell)
-        np.multiply(show, squashed, out=inputs[step + 1, :, -hidden:])
+        np.multiply(show, squashed, out=inputs[:, -hidden:])
+        forwards, backwards = output @ inputs[:, _EMBEDDING:]
+        scores[step] += forwards
+        scores[-1 - step] += backwards
         if trace is not None:
-            trace.append((admit, keep, show, candidate, before, squashed))
-    return inputs
-
-
-def _emissions(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    """The score of each tag at each character: (time, tag, batch)."""
-    scores = weights["output"][0] @ inputs[1:, 0, _EMBEDDING:]
-    scores += weights["output"][1] @ inputs[:0:-1, 1, _EMBEDDING:]
+            trace.append((read, inputs[:, _EMBEDDING:].copy(), admit, keep, show, candidate, before, squashed))
     return scores
 
 
@@ -100,13 +95,12 @@ def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) ->
 
 def loss_and_gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The CRF loss of `windows` and their `tags`, both (time, batch), propagated back through time."""
-    trace, gates = [], weights["gates"]
-    inputs, hidden = _run_lstm(weights, windows, trace), gates.shape[1] // 4
-    loss, by_score, by_transition = _crf_loss(_emissions(weights, inputs), weights["transitions"], tags)
+    trace, gates, hidden = [], weights["gates"], weights["gates"].shape[1] // 4
+    loss, by_score, by_transition = _crf_loss(_emissions(weights, windows, trace), weights["transitions"], tags)
     by_score = np.stack([by_score, by_score[::-1]], axis=1).astype(gates.dtype)
     by_output = weights["output"][:, :, 1:].swapaxes(1, 2) @ by_score
 
-    admit, keep, show, candidate, before, squashed = map(np.array, zip(*trace, strict=True))
+    read, written, admit, keep, show, candidate, before, squashed = map(np.array, zip(*trace, strict=True))
     slopes = [candidate * 2 * admit * (1 - admit), before * 2 * keep * (1 - keep), squashed * 2 * show * (1 - show)]
     by_gate = np.stack([*slopes, admit * (1 - candidate**2)], axis=2)
     into_cell, recurrent = show * (1 - squashed**2), gates[:, :, -hidden:].swapaxes(1, 2)
@@ -122,8 +116,8 @@ def loss_and_gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray)
     by_embedded = (by_input[:, 0] + by_input[::-1, 1]).swapaxes(0, 1)
     return loss, {
         "embedding": np.array([np.bincount(windows.ravel(), row.ravel(), _OTHER + 1) for row in by_embedded]),
-        "gates": (by_gate @ inputs[:-1].swapaxes(2, 3)).sum(axis=0),
-        "output": (by_score @ inputs[1:, :, _EMBEDDING:].swapaxes(2, 3)).sum(axis=0),
+        "gates": (by_gate @ read.swapaxes(2, 3)).sum(axis=0),
+        "output": (by_score @ written.swapaxes(2, 3)).sum(axis=0),
         "transitions": by_transition,
     }
 
@@ -143,11 +137,10 @@ def train(windows: np.ndarray, tags: np.ndarray, tag_count: int, hidden: int, st
             squares[name] += 0.01 * ((values / length) ** 2 - squares[name])
             spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
             weights[name] -= rate * means[name] / (1 - 0.9**step) / spread
-        weights["transitions"] *= 1 - rate * _TRANSITION_DECAY
     return weights
 
 
-def _viterbi(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def viterbi(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The best tags for stretches of `scores` (character, tag), each between two characters of tag 0."""
     order = np.argsort(-lengths)
     starts, lengths = starts[order], lengths[order]
@@ -166,50 +159,46 @@ def _viterbi(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, le
     return tags
 
 
-def _most_gain(transitions: np.ndarray) -> np.ndarray:
-    """Per tag, the most that its transitions can beat those of tag 0 by, whatever the neighbours are."""
-    return (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
-
-
-def window_scores(weights: Weights, line: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """(character, tag, window) for the cores that begin at `starts` of a padded `line` of symbols."""
-    windows = np.lib.stride_tricks.sliding_window_view(line, _CORE + 2 * _MARGIN)[starts - _MARGIN]
-    return _emissions(weights, _run_lstm(weights, windows.T))[_MARGIN:-_MARGIN]
-
-
-def _undecided(weights: Weights, line: np.ndarray, cores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in `line` at which another tag than 0 could lie on the best path, and their scores."""
-    gains = _most_gain(weights["transitions"])[1:, None]
-    places, kept = [np.empty(0, dtype=np.int64)], [np.empty((0, len(gains) + 1), dtype=np.float32)]
-    for first in range(0, len(cores), _WINDOWS_AT_ONCE):
-        starts = cores[first : first + _WINDOWS_AT_ONCE]
-        scores = window_scores(weights, line, starts)
-        windows, steps = np.nonzero(((scores[:, 1:] + gains).max(axis=1) >= scores[:, 0]).T)
-        in_text = line[starts[windows] + steps] > 0
-        places.append((starts[windows] + steps)[in_text])
-        kept.append(scores[steps[in_text], :, windows[in_text]])
+def _has_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each window of `scores` (character, tag, window), whether its best path leaves tag 0."""
+    best, outside, moves = scores[0], scores[0, 0], transitions[:, :, None]
+    for step in scores[1:]:
+        best, outside = (best[:, None] + moves).max(axis=0) + step, outside + transitions[0, 0] + step[0]
+    return best.max(axis=0) > outside
+
+
+def _contested(weights: Weights, line: np.ndarray, cores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the `cores` of those windows of a padded `line` that decode to a span, and their scores."""
+    windows = np.lib.stride_tricks.sliding_window_view(line, _CORE + 2 * _MARGIN)
+    places, kept = [], []
+    for starts in np.array_split(cores, 1 + len(cores) // _WINDOWS_AT_ONCE):
+        scores = _emissions(weights, windows[starts - _MARGIN].T)
+        found = np.flatnonzero(_has_span(scores, weights["transitions"]))
+        rows, steps = np.nonzero(windows[starts[found] - _MARGIN, _MARGIN:-_MARGIN])
+        places.append(starts[found[rows]] + steps)
+        kept.append(scores[_MARGIN + steps, :, found[rows]])
     return np.concatenate(places), np.concatenate(kept)
 
 
 def tag_spans(weights: Weights, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """Per text, the (tag, start, stop) of each run of characters with one tag other than 0.
 
-    Every character is scored by the window that has it in its core, and one best path is found through the
-    scores of the whole text, so a span may cross any number of windows. Where tag 0 leads by more than transitions
-    can make up for, that path is known to pass through it; the search only has to fill the stretches in between.
+    Each window is first decoded on its own. Where windows find anything, their findings are reconciled: every
+    character takes the scores of the window that has it in its core, and one best path is found through all
+    adjoining cores. A span may thus cross any number of windows. No text affects another.
     """
     lengths = np.array([len(text) for text in texts], dtype=np.int64)
     counts = -(-lengths // _CORE)
     begins = offsets(counts * _CORE + _MARGIN) + _MARGIN
-    line, symbols = np.zeros(begins[-1], dtype=np.uint8), symbols_of("".join(texts))
+    line, symbols = np.zeros(begins[-1] + _CORE + _MARGIN, dtype=np.uint8), symbols_of("".join(texts))
     for begin, (start, stop) in zip(begins, pairwise(offsets(lengths)), strict=False):
         line[begin : begin + stop - start] = symbols[start:stop]
     cores = begins[row_numbers(counts)] + _CORE * ranges(np.zeros_like(counts), counts)
 
-    places, scores = _undecided(weights, line, cores)
+    places, scores = _contested(weights, line, cores)
     starts = run_starts(places - np.arange(len(places)))
     tags = np.zeros(len(line), dtype=np.uint8)
-    tags[places] = _viterbi(scores, weights["transitions"], starts, np.diff(starts, append=len(places)))
+    tags[places] = viterbi(scores, weights["transitions"], starts, np.diff(starts, append=len(places)))
     spans = [[] for _ in texts]
     for start, stop in pairwise(run_starts(tags).tolist()):
         if tags[start]:
