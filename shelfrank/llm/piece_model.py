@@ -11,8 +11,11 @@ whole word gives (Berglund and van der Merwe, 2023).
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
@@ -20,11 +23,13 @@ import sentencepiece
 MARK = "▁"
 
 # Field numbers and values of the SentencePiece model format.
-_PIECES, _TRAINER_SPEC, _TYPE = 1, 2, 3
+_PIECES, _TRAINER_SPEC, _TYPE, _BYTE_FALLBACK = 1, 2, 3, 35
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10
 
+_MOST_REMEMBERED_PAIRS = 500_000
+
 
 def _varint(data: Iterator[int], first: int) -> int:
     return first if first < 0x80 else first & 0x7F | _varint(data, next(data)) << 7
@@ -49,17 +54,38 @@ def model_type(model_file: bytes) -> int:
             raise ValueError("models with user-defined or unused pieces are not supported")
     if any(re.search(f"[^{MARK}]{MARK}", processor.id_to_piece(n)) for n in range(len(processor))):
         raise ValueError("models with pieces that span words are not supported")
-    if settings.setdefault(_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE):
-        raise ValueError("only unigram and BPE models are supported")
+    if settings.setdefault(_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE) or not settings.get(_BYTE_FALLBACK):
+        raise ValueError("only unigram and BPE models with byte fallback are supported")
     return settings[_TYPE]
 
 
+class _Memo(dict):
+    """A dictionary that computes what it lacks."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
+class _Piece(NamedTuple):
+    """A piece, or a character that the vocabulary lacks. `follows` tells which pieces BPE can leave before it."""
+
+    text: str
+    length: int
+    ids_backwards: tuple[int, ...]
+    score: float
+    follows: _Memo
+
+
 class PieceModel:
     """The library reads the vocabulary and normalises text; cutting words into pieces happens here."""
 
     def __init__(self, model_file: bytes, kind: int):
         self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-        self._ids, self._scores, self._byte_ids, self.surfaces = {}, {}, {}, []
+        self._kind, self._scores, self._byte_ids, self.surfaces = kind, {}, {}, []
         for number, piece in enumerate(processor.id_to_piece(list(range(len(processor))))):
             if processor.is_byte(number):
                 self._byte_ids[int(piece[1:-1], 16)] = number
@@ -67,18 +93,42 @@ class PieceModel:
             elif processor.is_control(number) or processor.is_unknown(number):
                 self.surfaces.append(processor.decode([number]).encode())
             else:
-                self._ids[piece], self._scores[piece] = number, processor.get_score(number)
+                self._scores[piece] = processor.get_score(number)
                 self.surfaces.append(piece.replace(MARK, " ").encode())
-        self._beginnings = {piece[:length] for piece in self._ids for length in range(2, len(piece) + 1)}
+        self._beginnings = {piece[:length] for piece in self._scores for length in range(2, len(piece) + 1)}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._best_ending = self._merged_ending if kind == _BPE else self._likeliest_ending
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._pieces, self._endings, self._pairs_tried = _Memo(self._piece), _Memo(self._ending), 0
+        self.parts_pieces = self._parting_pairs()
+
+    def _parting_pairs(self) -> np.ndarray:
+        """For each pair of bytes, whether every path has a border between them because no piece holds both."""
+        parting = np.ones((256, 256), dtype=bool)
+        parting[:, 0x80:0xC0] = False
+        spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in self._scores), dtype=np.uint8)
+        parting[spelled[:-1], spelled[1:]] = False
+        return parting
+
+    def _piece(self, text: str) -> _Piece:
+        if text in self._scores:
+            ids = (self.processor.piece_to_id(text),)
+        else:
+            ids = tuple(self._byte_ids[byte] for byte in reversed(text.encode()))
+        follows = _Memo(lambda before: self._stay_apart(before, text))
+        return _Piece(text, len(text), ids, self._scores.get(text, self._unknown_score), follows)
+
+    def _ending(self, text: str) -> tuple[_Memo, list[_Piece], _Piece]:
+        """After `text`: the ending for each next character, the longer pieces that end here, and the last character."""
+        if len(text) > 1 and text not in self._beginnings:
+            return self._endings[text[1:]]
+        longer = [self._pieces[text[start:]] for start in range(len(text) - 1) if text[start:] in self._scores]
+        return _Memo(lambda character: self._endings[text + character]), longer, self._pieces[text[-1:]]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best pair first, ends in just these two."""
         parts, scores = list(left + right), self._scores
         merits = [scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
         border = len(left) - 1
+        self._pairs_tried += 1
         while merits and (best := max(merits)) > -math.inf:
             if (at := merits.index(best)) == border:
                 return False
@@ -91,54 +141,35 @@ class PieceModel:
                 merits[at] = scores.get(parts[at] + parts[at + 1], -math.inf)
         return parts[-1] == right
 
-    def _merged_ending(self, path: list[tuple], endings: list[str]) -> tuple[str, float]:
-        for piece in endings[:-1]:
-            if piece in self._ids:
-                pair = path[-len(piece)][0], piece
-                if (apart := self._apart.get(pair)) is None:
-                    apart = self._apart[pair] = self._stay_apart(*pair)
-                if apart:
-                    return piece, 0.0
-        return endings[-1], 0.0
-
-    def _likeliest_ending(self, path: list[tuple], endings: list[str]) -> tuple[str, float]:
-        # Sums are single precision, as in the models' own encoder, so that near ties fall the same way.
-        scored = [
-            (piece, np.float32(path[-len(piece)][1]) + self._scores.get(piece, self._unknown_score))
-            for piece in endings
-            if piece in self._scores or len(piece) == 1
-        ]
-        return max(scored, key=lambda ending: ending[1])
-
-    def _backtrack(self, path: list[tuple]) -> list[int]:
-        ids, depth = [], len(path) - 1
-        while depth:
-            piece = path[depth][0]
-            depth -= len(piece)
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            elif ids[-1:] != [self.processor.unk_id()]:
-                ids.append(self.processor.unk_id())
-        return ids[::-1]
-
-    def encode_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
-        """The piece ids of each marked word. Any order is right, and sorted order shares the most work."""
-        # Per character of the current word: the best path's last piece and score, and the endings that may grow.
-        path, before = [("", 0.0, [])], ""
-        beginnings, best_ending = self._beginnings, self._best_ending
-        self._apart.clear()
-        for word in words:
-            shared = 0
+    def encode_sorted(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has. Any order is right; sorted order shares most."""
+        if self._pairs_tried > _MOST_REMEMBERED_PAIRS:
+            self._pieces, self._endings, self._pairs_tried = _Memo(self._piece), _Memo(self._ending), 0
+        # The forward state at each depth of the current branch: its ending, and its best path's last piece and score.
+        deepest = 1 + max(map(len, words), default=0)
+        endings, lasts, scores = [self._endings[""]] * deepest, [self._pieces[""]] * deepest, [0.0] * deepest
+        ids, ends, before, merging = array("i"), array("q", [0]), "", self._kind == _BPE
+        for word in reversed(words):
+            depth = 0
             for old, new in zip(before, word, strict=False):
                 if old != new:
                     break
-                shared += 1
-            del path[shared + 1 :]
-            for character in word[shared:]:
-                endings = [grown for ending in path[-1][2] if (grown := ending + character) in beginnings]
-                endings.append(character)
-                path.append((*best_ending(path, endings), endings))
-            yield self._backtrack(path)
+                depth += 1
+            for character in word[depth:]:
+                depth += 1
+                _, longer, last = endings[depth] = endings[depth - 1][0][character]
+                if merging:
+                    for piece in longer:
+                        if piece.follows[lasts[depth - piece.length].text]:
+                            last = piece
+                            break
+                else:
+                    totals = [(scores[depth - piece.length] + piece.score, piece) for piece in (*longer, last)]
+                    scores[depth], last = max(totals, key=itemgetter(0))
+                lasts[depth] = last
+            while depth:
+                ids.extend(lasts[depth].ids_backwards)
+                depth -= lasts[depth].length
+            ends.append(len(ids))
             before = word
+        return np.asarray(ids)[::-1], np.diff(ends)[::-1]

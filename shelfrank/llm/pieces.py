@@ -4,7 +4,6 @@ Each task cuts a batch of texts into marked words, encodes each distinct word on
 the ids back over the texts. Nothing is shuffled, so a frequent word costs no more than a rare one.
 """
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -30,12 +29,16 @@ def _model_loader(frame: DataFrame, model_path: str | None) -> Callable[[], Piec
 
 
 def _marked_words(model: PieceModel, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all normalised texts, each with the marks before it, and where each text's words begin."""
+    """The words of all normalised texts, each with the marks before it, and where each text's words begin.
+
+    Words are also cut where no piece could bridge, as before punctuation, which leaves far fewer distinct ones.
+    """
     marked = [model.processor.normalize(text).encode() for text in texts.fill_null("").to_pylist()]
     borders = offsets(np.array([len(text) for text in marked]))
     data, mark = np.frombuffer(b"".join(marked), dtype=np.uint8), MARK.encode()
     marks = np.flatnonzero((data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2]))
     begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:-1] = model.parts_pieces[data[:-1], data[1:]]
     begins[marks] = True
     begins[marks + len(mark)] = False
     begins[borders] = True
@@ -44,15 +47,13 @@ def _marked_words(model: PieceModel, texts: pa.Array) -> tuple[pa.Array, np.ndar
     return words, np.searchsorted(starts, borders)
 
 
-def _encode(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    """The piece ids of some texts, whose words share one trie."""
     words, first_words = _marked_words(model, texts)
     coded = words.dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
-    ids, lengths = array("i"), array("i")
-    for word_ids in model.encode_sorted(coded.dictionary.take(order).to_pylist()):
-        ids.extend(word_ids)
-        lengths.append(len(word_ids))
-    per_word = list_column(np.asarray(ids), np.asarray(lengths)).take(np.argsort(order)).take(coded.indices)
+    per_sorted_word = list_column(*model.encode_sorted(coded.dictionary.take(order).to_pylist()))
+    per_word = per_sorted_word.take(np.argsort(order)).take(coded.indices)
     return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values, mask=texts.is_null())
 
 
@@ -79,7 +80,7 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None, verify: b
         model = load()
 
         def kernel(texts: pa.Array) -> list:
-            ids = _encode(model, texts)
+            ids = encode_batch(model, texts)
             if not verify:
                 return [ids]
             return [ids, [a == b for a, b in zip(_decode(model, ids), texts.to_pylist(), strict=True)]]
