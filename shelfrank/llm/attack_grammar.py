@@ -103,10 +103,15 @@ def _targets(named: bool, symbol: int) -> Arc:
     return named or symbol == TARGET, symbol, ()
 
 
-def attack_machine() -> Transducer:
-    """The composition of the five transducers."""
+def transducers() -> list[Transducer]:
+    """The five parts of the grammar, in the order in which they apply."""
     parts = [(None, _insults), (0, _threats), (0, _negations), ((False, False), _reported_speech), (False, _targets)]
-    return reduce(Transducer.compose, (Transducer.tabulate(*part) for part in parts))
+    return [Transducer.tabulate(*part) for part in parts]
+
+
+def attack_machine() -> Transducer:
+    """The whole grammar as one transducer."""
+    return reduce(Transducer.compose, transducers())
 
 
 class Grammar:

@@ -82,7 +82,7 @@ def _candidates(texts: DataFrame, shingles: DataFrame, prefixes: Staged) -> Data
     """(key, start, stop, words) for each stretch of a document that holds a prefix at the right place."""
 
     def placed(matches: DataFrame) -> DataFrame:
-        bounds = matches.withColumns({"start": F.expr("position - offset"), "stop": F.expr("position - offset + length")})
+        bounds = matches.selectExpr("*", "position - offset AS start", "position - offset + length AS stop")
         return bounds.where("start >= 0 AND stop <= n_words")
 
     shingles = shingles.withColumn("n_words", F.size("words"))

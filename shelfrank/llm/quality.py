@@ -164,8 +164,8 @@ def ablate(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
 
     An empty ledger gives no rows.
     """
-    each_rule = (F.struct(F.lit(r.name).alias("rule"), F.lit(1 << r.bit).cast("long").alias("bit")) for r in policy.rules)
-    cases = _patterns(ledger).select("*", F.inline(F.array(*each_rule)))
+    bits = F.create_map(*(F.lit(part) for rule in policy.rules for part in (rule.name, 1 << rule.bit)))
+    cases = _patterns(ledger).select("*", F.explode(bits).alias("rule", "bit"))
     regained = policy.keeps(F.expr("failures & ~bit")) & ~policy.keeps(F.col("failures"))
     return cases.groupBy("rule").agg(
         F.expr("sum(IF(failures & bit != 0, documents, 0)) AS failing"),
@@ -177,4 +177,4 @@ def ablate(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """(kept_before, kept_after, documents, words): what changing from one policy to another would move."""
     verdicts = old.keeps(F.col("failures")).alias("kept_before"), new.keeps(F.col("failures")).alias("kept_after")
-    return _patterns(ledger).groupBy(*verdicts).agg(F.sum("documents").alias("documents"), F.sum("words").alias("words"))
+    return _patterns(ledger).groupBy(*verdicts).agg(*(F.sum(total).alias(total) for total in ("documents", "words")))

@@ -21,7 +21,8 @@ EDITS_TYPE = "array<struct<start: int, stop: int, replacement: string>>"
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>, checksum: bigint>"
 
 
-def _counter(ranks_file: bytes) -> TokenCounter:
+def token_counter(ranks_file: bytes) -> TokenCounter:
+    """Counts the tokens of a whole text. The strings of special tokens are ordinary text."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
     encode = tiktoken.Encoding("corpus", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     return lambda text: len(encode(text))
@@ -69,7 +70,7 @@ def count_tokens(
 
     def start_task() -> Kernel:
         vocabulary = xxhash.xxh3_64_intdigest(ranks_file.value)
-        each = partial(_count_row, count=_counter(ranks_file.value), leaf_chars=leaf_chars, vocabulary=vocabulary)
+        each = partial(_count_row, count=token_counter(ranks_file.value), leaf_chars=leaf_chars, vocabulary=vocabulary)
 
         def kernel(rows: pa.StructArray) -> zip:
             return zip(*map(each, rows.to_pylist()), strict=True)

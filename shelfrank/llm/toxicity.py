@@ -26,7 +26,8 @@ CLAUSES_TYPE = "array<struct<start: int, stop: int, reading: array<string>, weig
 # Weights before any label is seen: of the grammar's contexts, and of common insults in its four languages.
 CONTEXT_WEIGHTS = {THREAT: 0.9, UNTARGETED: 0.5, NEGATED: 0.1, REPORTED: 0.25}
 COMMON_INSULTS = dict.fromkeys(
-    "idiot* moron* imbecil* stupid loser scum jerk bastard dummkopf trottel imbécile crétin connard estúpido".split(), 0.9
+    "idiot* moron* imbecil* stupid loser scum jerk bastard dummkopf trottel imbécile crétin connard estúpido".split(),
+    0.9,
 )
 
 _STEM_LENGTHS = range(3, 9)
@@ -70,7 +71,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _candidate_terms(sample: DataFrame, clean_cost: float) -> pa.Table:
     """(term, against, rows, uses) of the words and stems that toxic texts use most in excess of clean ones."""
-    words = sample.select("row", "toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
+    words = sample.selectExpr("row", "toxic", r"explode(regexp_extract_all(lower(text), r'\p{L}+', 0)) AS word")
     stems = (f"IF(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in _STEM_LENGTHS)
     counted = words.repartition("row").groupBy("row", "toxic", "word").count()
     terms = counted.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term").where("length(term) <= 40")
@@ -82,7 +83,8 @@ def _candidate_terms(sample: DataFrame, clean_cost: float) -> pa.Table:
     )
     promising = per_term.where(F.col("support") - F.col("against") >= _LEAST_EVIDENCE)
     # Among equals a whole word comes first, then the longer stem.
-    ranked = promising.orderBy(F.expr("round(against - support, 6)"), F.col("term").endswith("*"), -F.length("term"), "term")
+    order = ["round(against - support, 6)", "endswith(term, '*')", "-length(term)", "term"]
+    ranked = promising.orderBy(*map(F.expr, order))
     return ranked.limit(_MOST_CANDIDATES).selectExpr("term", "against", "texts.row AS rows", "texts.uses").toArrow()
 
 
@@ -138,7 +140,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 300
     """
     usable = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("boolean")).distinct()
     drawn = stage(bounded_sample(usable, sample_rows, ["doc_id"], strata="toxic"), toxic="count_if(toxic)")
-    texts = attach(documents.select("doc_id", "text"), drawn, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    labelled = attach(documents.select("doc_id", "text"), drawn, "doc_id")
+    texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     distinct = texts.select(F.xxhash64("text", "toxic").alias("row"), "text", "toxic").distinct()
     sample = stage(distinct.repartition(piece_count(documents.sparkSession, drawn.rows, 1000))).frame
     toxic = drawn.measures["toxic"]

@@ -28,8 +28,8 @@ _RESULTS = ("host", "path", "rule", "verdict")
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """(host, path, verdict) from pairs such as ("block", "example.com/ads/")."""
     rows = [(host, slash + path, verdict) for verdict, text in rules for host, slash, path in [text.partition("/")]]
-    columns = {name: pa.array([row[n] for row in rows], pa.string()) for n, name in enumerate(("host", "path", "verdict"))}
-    return spark.createDataFrame(pa.table(columns))
+    columns = [pa.array([row[n] for row in rows], pa.string()) for n in range(3)]
+    return spark.createDataFrame(pa.table(columns, ["host", "path", "verdict"]))
 
 
 def _lower(host: Column) -> Column:

@@ -65,7 +65,8 @@ def _capture(page: dict, content: str, payload: bytes, original: dict | None, da
     """The request, the response or revisit, and the metadata of one page."""
     uri, main_id = _uri(page), _record_id("main", page, content)
     common = {"WARC-Date": date, "WARC-Target-URI": uri}
-    fields = common | {"WARC-Payload-Digest": f"sha1:{_digest(payload)}", "Content-Type": "application/http;msgtype=response"}
+    fields = common | {"Content-Type": "application/http;msgtype=response"}
+    fields["WARC-Payload-Digest"] = f"sha1:{_digest(payload)}"
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if original in (None, page):
         main = _record("response", main_id, fields, head.encode() + payload)
@@ -109,7 +110,7 @@ def write_archives(
         "binary(coalesce(html, '')) AS payload",
     ).withColumn("content", F.sha2("payload", 256))
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = copies.agg(F.min("page").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    originals = copies.agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +198,9 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
                     records, held = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    paragraphs = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return paragraphs.selectExpr("_metadata.file_name", "binary(value) AS value").mapInArrow(parse, RECORD_SCHEMA)
+    files = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    paragraphs = files.text(path, lineSep=_BLANK_LINE.decode())
+    return paragraphs.selectExpr("_metadata.file_path", "binary(value) AS value").mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _companions(records: DataFrame) -> DataFrame:
