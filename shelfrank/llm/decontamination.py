@@ -93,7 +93,8 @@ def _candidates(texts: DataFrame, shingles: DataFrame, prefixes: Staged) -> Data
         found = placed(attach(shingles.drop("words"), prefixes, "shingle"))
         spans = found.groupBy("key").agg(F.expr("collect_set(struct(start, stop)) AS spans"))
         stretches = _with_words(attach(texts, spans, "key")).selectExpr("key", "words", "inline(spans)")
-    return stretches.selectExpr("key", "start", "stop", "slice(words, start + 1, stop - start) AS words")
+    # The optimizer may look at the slice before the bounds, so it must hold for any start.
+    return stretches.selectExpr("key", "start", "stop", "slice(words, greatest(start, 0) + 1, stop - start) AS words")
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int) -> Staged:
