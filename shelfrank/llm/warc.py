@@ -13,16 +13,16 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.functions.arrays import slices
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import stage_as_table
 from shelfrank.sources.files import names_in, rename_file
@@ -35,7 +35,9 @@ RECORD_SCHEMA = (
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_GZIP_LEVEL, _GZIP_FORMAT = 3, 31
+# What zlib adds to the window bits to mean the gzip format, and how such files begin.
+_GZIP, _GZIP_MAGIC = 16, b"\x1f\x8b"
+_STRETCH_BYTES = 1 << 14
 _BATCH_BYTES, _RECORD_OVERHEAD = 8 << 20, 1000
 _IS_MAIN = "record_type IN ('response', 'revisit', 'resource')"
 
@@ -48,22 +50,26 @@ def _uri(page: dict) -> str:
     return quote(page["url"] or "about:blank", safe=_URI_PUNCTUATION)
 
 
-def _record_id(role: str, page: dict, content: str) -> str:
-    """An id that follows from what is recorded, so that a repeated task writes the same one."""
-    name = json.dumps([role, page["page_id"], page["url"], content])
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+def _record_ids(page: dict, content: str) -> list[str]:
+    """Ids for a capture's three records. They follow from its content, so a repeated task writes the same ones."""
+    bits = hashlib.sha384(repr((page["page_id"], page["url"], content)).encode()).digest()
+    return [f"<{uuid.UUID(bytes=bits[start : start + 16], version=4).urn}>" for start in (0, 16, 32)]
 
 
 def _record(kind: str, record_id: str, fields: dict[str, str], block: bytes) -> bytes:
     """One record as a gzip member of its own, so that other tools can seek to it."""
     fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, **fields, "Content-Length": len(block)}
-    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
-    return zlib.compress(b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE]), _GZIP_LEVEL, _GZIP_FORMAT)
+    head = "\r\n".join(["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items()]])
+    record = b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
+    # Setting up a full-sized window would cost a short record more than packing it.
+    window_bits = min(len(record).bit_length() + 1, zlib.MAX_WBITS)
+    packer = zlib.compressobj(zlib.Z_BEST_SPEED, zlib.DEFLATED, _GZIP + window_bits, window_bits - 7)
+    return packer.compress(record) + packer.flush()
 
 
 def _capture(page: dict, content: str, payload: bytes, original: dict | None, date: str) -> bytes:
     """The request, the response or revisit, and the metadata of one page."""
-    uri, main_id = _uri(page), _record_id("main", page, content)
+    uri, (main_id, request_id, metadata_id) = _uri(page), _record_ids(page, content)
     common = {"WARC-Date": date, "WARC-Target-URI": uri}
     fields = common | {"Content-Type": "application/http;msgtype=response"}
     fields["WARC-Payload-Digest"] = f"sha1:{_digest(payload)}"
@@ -72,18 +78,19 @@ def _capture(page: dict, content: str, payload: bytes, original: dict | None, da
         main = _record("response", main_id, fields, head.encode() + payload)
     else:
         fields["WARC-Profile"] = _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id("main", original, content)
+        fields["WARC-Refers-To"] = _record_ids(original, content)[0]
         fields["WARC-Refers-To-Target-URI"] = _uri(original)
         main = _record("revisit", main_id, fields, head.encode())
 
-    def companion(kind: str, content_type: str, block: str) -> bytes:
+    def companion(kind: str, record_id: str, content_type: str, block: str) -> bytes:
         own = common | {"WARC-Concurrent-To": main_id, "Content-Type": content_type}
-        return _record(kind, _record_id(kind, page, content), own, block.encode())
+        return _record(kind, record_id, own, block.encode())
 
     host, _, path = uri.partition("#")[0].partition("://")[2].partition("/")
-    request = companion("request", "application/http;msgtype=request", f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n")
-    metadata = companion("metadata", "application/json", json.dumps({"page_id": page["page_id"], "url": page["url"]}))
-    return request + main + metadata
+    asked = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n"
+    noted = json.dumps({"page_id": page["page_id"], "url": page["url"]})
+    request = companion("request", request_id, "application/http;msgtype=request", asked)
+    return request + main + companion("metadata", metadata_id, "application/json", noted)
 
 
 def _without_last_zero(members: bytes) -> bytes:
@@ -91,11 +98,15 @@ def _without_last_zero(members: bytes) -> bytes:
 
     That byte is zero for a member below 16 MB. A larger one is followed by an empty member.
     """
-    return (members if members[-1] == 0 else members + zlib.compress(b"", wbits=_GZIP_FORMAT))[:-1]
+    return (members if members[-1] == 0 else members + zlib.compress(b"", wbits=_GZIP + zlib.MAX_WBITS))[:-1]
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    archive_megabytes: int = 128,
 ) -> None:
     """Write one capture per row of (page_id, url, html) as `*.warc.gz` files into the new `folder`.
 
@@ -103,6 +114,7 @@ def write_archives(
     `min_revisit_bytes`, that with the smallest id (null last, then by url) is a response and the others
     revisit it. A repeated row is the same capture written again. The metadata record holds the exact id and url
     as JSON, since the target URI is percent-encoded, and `about:blank` for a missing url. Other columns are ignored.
+    A file holds up to about `archive_megabytes` before packing.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr(
@@ -114,41 +126,54 @@ def write_archives(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            captures = [_without_last_zero(_capture(**row, date=date)) for row in batch.to_pylist()]
-            yield pa.record_batch({"value": pa.array(captures, pa.binary())})
+            for start, stop in slices(pc.binary_length(batch["payload"]).to_numpy() + _RECORD_OVERHEAD, 1 << 20):
+                captures = b"".join(_capture(**row, date=date) for row in batch[start:stop].to_pylist())
+                yield pa.record_batch({"value": pa.array([_without_last_zero(captures)], pa.binary())})
 
     rendered = attach(rows, originals, "content", "left").mapInArrow(render, "value binary")
-    rendered.selectExpr("string(value)").write.text(folder, lineSep="\0")
+    rendered.selectExpr("string(value)").write.option("maxRecordsPerFile", archive_megabytes).text(folder, lineSep="\0")
     for name in names_in(pages.sparkSession, folder):
         if name.endswith(".txt"):
             rename_file(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def _framed(paragraphs: Iterable[bytes], file: str) -> Iterator[tuple[dict[str, list[str]], bytes]]:
-    """(header fields, block) of each record of one file, which arrives cut at its blank lines.
+def _unpacked(content: memoryview) -> Iterator[bytes]:
+    """A file's bytes in short stretches, with its gzip members, if it has any, unpacked."""
+    unpacker = zlib.decompressobj(_GZIP + zlib.MAX_WBITS) if content[:2] == _GZIP_MAGIC else None
+    for start in range(0, len(content), _STRETCH_BYTES):
+        stretch = content[start : start + _STRETCH_BYTES]
+        if not unpacker:
+            yield stretch
+        while unpacker and stretch:
+            yield unpacker.decompress(stretch)
+            stretch = unpacker.unused_data
+            if unpacker.eof:
+                unpacker = zlib.decompressobj(_GZIP + zlib.MAX_WBITS)
+
+
+def _framed(stretches: Iterable[bytes], file: str) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+    """(header fields, block) of each record of one file.
 
     Blocks are delimited by their stated length alone, so they may hold anything, even other records.
     """
     pending, fields = bytearray(), None
-    for paragraph in paragraphs:
-        pending += paragraph + _BLANK_LINE
-        while True:
-            if fields is None:
-                head, _, pending = pending.lstrip(b"\r\n").partition(_BLANK_LINE)
-                if not head:
-                    break
-                fields = _header_fields(head, file)
-            length = int(fields["content-length"][0])
-            if len(pending) < length + len(_BLANK_LINE):
+    for stretch in stretches:
+        pending += stretch
+        while fields or (head_bytes := pending.find(_BLANK_LINE)) >= 0:
+            fields = fields or _header_fields(pending[:head_bytes], file)
+            start = head_bytes + len(_BLANK_LINE)
+            stop = start + int(fields["content-length"][0])
+            if len(pending) < stop + len(_BLANK_LINE):
                 break
-            yield fields, bytes(pending[:length])
-            pending, fields = pending[length:], None
-    if fields is not None:
+            yield fields, bytes(pending[start:stop])
+            del pending[: stop + len(_BLANK_LINE)]
+            fields = None
+    if pending.strip():
         raise ValueError(f"{file} ends inside a record")
 
 
 def _header_fields(head: bytearray, file: str) -> dict[str, list[str]]:
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace").lstrip()).split("\r\n")
     fields = {}
     for line in lines:
         name, _, value = line.partition(":")
@@ -180,27 +205,26 @@ def _parsed(fields: dict[str, list[str]], block: bytes, with_payload: bool) -> d
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
-    """The records of the `*.warc.gz` files under `path`, as RECORD_SCHEMA. Files are streamed, one per task at most.
+    """The records of the `*.warc.gz` and `*.warc` files under `path`, as RECORD_SCHEMA.
 
+    A task holds a file as it is stored, which Spark limits to 2 GB, and unpacks it record by record.
     Length and base32 SHA-1 are taken from the payload as read; a revisit has the digest that it states.
     Without `with_payloads`, only requests and metadata keep theirs. A damaged file fails the job with its name.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         records, held = [], 0
-        for file, own in groupby(rows, itemgetter(0)):
-            for fields, block in _framed(map(itemgetter(1), own), file):
+        for file, content in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            for fields, block in _framed(_unpacked(memoryview(content.as_buffer()).cast("B")), file.as_py()):
                 records.append(_parsed(fields, block, with_payloads))
                 if (held := held + _RECORD_OVERHEAD + len(block)) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, schema)
                     records, held = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    files = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    paragraphs = files.text(path, lineSep=_BLANK_LINE.decode())
-    return paragraphs.selectExpr("_metadata.file_path", "binary(value) AS value").mapInArrow(parse, RECORD_SCHEMA)
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    return files.select("path", "content").mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _companions(records: DataFrame) -> DataFrame:
