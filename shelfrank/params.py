@@ -62,6 +62,7 @@ class WordModelParams:
     passes: int = _setting(1, "passes over the sentences")
     step: float = _setting(0.025, "starting learning rate")
     max_sentence: int = _setting(1000, "longer sentences are split after this many words")
+    shard_words: int = _setting(100_000, "words that one task trains on before all tasks' results are averaged")
     seed: int = _setting(7, "seed of the random start and of sampling")
 
     def __post_init__(self):
@@ -71,6 +72,7 @@ class WordModelParams:
             window=self.window,
             passes=self.passes,
             max_sentence=self.max_sentence,
+            shard_words=self.shard_words,
         )
         require_positive(step=self.step)
 
