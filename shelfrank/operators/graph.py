@@ -1,8 +1,7 @@
 """Iterative jobs on the graphs of users and goods. Iterations are staged, which also cuts their lineage."""
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate, count
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,46 +16,45 @@ from shelfrank.session import Limit, piece_count, task_count
 
 # Sweeps after which what is still being peeled is taken to be long, thin chains.
 _PLAIN_SWEEPS = 4
-# Pairs whose user or good is further than this above its minimum are not counted as fragile.
-_MOST_SLACK = 100
 # More steps in one plan cost more in planning than they save in checkpoints.
 _STEPS_PER_STAGING = 4
 
 
-def _follow_chains(pairs: DataFrame, audiences: Staged, min_goods: int, min_users: int) -> DataFrame:
-    """Goods that are sure to fall, found by peeling a bounded number of the most fragile pairs to the end.
-
-    All other pairs are taken to stay, so this may miss goods, which the next sweep finds, but it never
-    names a wrong one. It spares a sweep over the whole graph for each link of a chain.
+def _peel(pairs: pa.Table) -> pa.Table:
+    """The goods that fall if only the given pairs can be lost."""
+    spare, partners = {}, defaultdict(list)
+    for row in pairs.to_pylist():
+        user, good = ("user", row["uid"]), ("good", row["gid"])
+        spare[user], spare[good] = row["user_slack"], row["good_slack"]
+        partners[user].append(good)
+        partners[good].append(user)
+    fallen = [node for node in spare if spare[node] < 0]
+    for node in fallen:
+        for partner in partners[node]:
+            spare[partner] -= 1
+            if spare[partner] == -1:
+                fallen.append(partner)
+    return pa.table({"gid": pa.array([name for kind, name in fallen if kind == "good"], pairs["gid"].type)})
+
+
+def _follow_chains(pairs: DataFrame, audiences: Staged, min_goods: int, min_users: int, most_slack: int) -> DataFrame:
+    """Goods that are sure to fall, found by peeling the fragile pairs to the end, in many bounded parts at once.
+
+    A part takes all other pairs to stay, so it may miss goods, which the next sweep finds, but it never names
+    a wrong one. Connected pairs share a part as far as they fit, which spares a sweep for each link of a chain.
     """
+    spark = pairs.sparkSession
+    room = Limit.TASK_ROWS.of(spark)
     slack = [f"goods - {min_goods} AS user_slack", f"users - {min_users} AS good_slack"]
-    fragility = "IF(good_slack < 0, -1, greatest(user_slack, good_slack)) AS fragility"
-    rated = attach(pairs, audiences, "gid").selectExpr("uid", "gid", *slack, fragility)
-    levels = sorted(rated.where(f"fragility <= {_MOST_SLACK}").groupBy("fragility").count().collect())
-    room = Limit.TASK_ROWS.of(pairs.sparkSession)
-    totals = accumulate(rows for _, rows in levels)
-    taken = [level for (level, _), total in zip(levels, totals, strict=True) if total <= room]
-    if not taken:
-        return pairs.select("gid").limit(0)
-
-    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        spare, partners = {}, defaultdict(list)
-        for row in table.to_pylist():
-            user, good = ("user", row["uid"]), ("good", row["gid"])
-            spare[user], spare[good] = row["user_slack"], row["good_slack"]
-            partners[user].append(good)
-            partners[good].append(user)
-        fallen = [node for node in spare if spare[node] < 0]
-        for node in fallen:
-            for partner in partners[node]:
-                spare[partner] -= 1
-                if spare[partner] == -1:
-                    fallen.append(partner)
-        goods = [name for kind, name in fallen if kind == "good"]
-        yield pa.record_batch({"gid": pa.array(goods, table["gid"].type)})
-
-    return rated.where(f"fragility <= {taken[-1]}").repartition(1).mapInArrow(peel, pairs.select("gid").schema)
+    rated = attach(pairs, audiences, "gid").selectExpr("uid", "gid", "xxhash64('user', uid) AS node", *slack)
+    fragile = stage(rated.where(f"good_slack < 0 OR greatest(user_slack, good_slack) <= {most_slack}"))
+    chains = connected_groups(fragile.frame.selectExpr("node", "xxhash64('good', gid)"))
+    parts = piece_count(spark, fragile.rows, room)
+    pieces = f"ceil(group_size * {min_goods + most_slack} / {room})"
+    part = f"pmod(hash(group_id, pmod(hash(node, {most_slack}), {pieces})), {parts}) AS part"
+    placed = attach(fragile.frame, chains, "node").selectExpr("*", part)
+    dealt = placed.repartitionById(task_count(spark, parts), "part").groupBy("part")
+    return dealt.applyInArrow(_peel, pairs.select("gid").schema.toNullable())
 
 
 def dense_core(pairs: DataFrame, min_goods: int, min_users: int) -> DataFrame:
@@ -74,7 +72,9 @@ def dense_core(pairs: DataFrame, min_goods: int, min_users: int) -> DataFrame:
             break
         weak = audiences.frame.where(is_weak).select("gid")
         if sweep > _PLAIN_SWEEPS:
-            weak = weak.union(_follow_chains(pairs, audiences, min_goods, min_users)).distinct()
+            # The longer the peeling lasts, the thicker the chains that are followed.
+            doomed = _follow_chains(pairs, audiences, min_goods, min_users, most_slack=sweep - _PLAIN_SWEEPS)
+            weak = weak.union(doomed).distinct()
         pairs = attach(pairs, weak, "gid", "left_anti", audiences.bytes)
     return pairs.drop("goods")
 
