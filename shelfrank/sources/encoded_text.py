@@ -4,26 +4,43 @@ Spark's text format passes the bytes of a string through untouched, so lines are
 writing and just after reading.
 """
 
-import pyarrow as pa
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LENIENT_CODING = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
 
-def write_lines(lines: DataFrame, path: str, encoding: str) -> None:
-    """Write the column `line` to a new folder. Characters that the encoding lacks become question marks."""
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([text.encode(encoding, "replace") for text in texts.to_pylist()], pa.binary())
+@contextmanager
+def _any_charset(spark: SparkSession) -> Iterator[None]:
+    """Let `encode` and `decode` take any Java charset and replace what it lacks.
 
-    lines.select(encode("line").cast("string")).write.text(path, lineSep="\n")
+    Expressions keep the settings under which they were built, so those are put back before anything runs.
+    """
+    before = {key: spark.conf.get(key, None) for key in _LENIENT_CODING}
+    try:
+        for key in before:
+            spark.conf.set(key, "true")
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Read files whose lines end in a line feed, as the column `line`."""
+def write_lines(lines: DataFrame, path: str, encoding: str) -> None:
+    """Write the column `line` to a new folder. Characters that the encoding lacks become question marks."""
+    with _any_charset(lines.sparkSession):
+        encoded = lines.select(F.encode("line", encoding).cast("string"))
+    encoded.write.text(path, lineSep="\n")
 
-    @F.arrow_udf("string")
-    def decode(raw: pa.Array) -> pa.Array:
-        return pa.array([line.decode(encoding, "replace") for line in raw.to_pylist()], pa.string())
 
-    return spark.read.text(path, lineSep="\n").select(decode(F.expr("binary(value)")).alias("line"))
+def read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Read files whose lines end in a line feed, as the column `line`."""
+    raw = spark.read.text(path, lineSep="\n")
+    with _any_charset(spark):
+        return raw.select(F.decode(F.expr("binary(value)"), encoding).alias("line"))
