@@ -6,6 +6,7 @@ Everything goes through Hadoop's file system layer, so paths may be local, HDFS
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,14 +17,20 @@ def _locate(spark: SparkSession, path: str):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: `spark.checkpoint.dir`, which a cluster must set."""
+    """The folder that all executors can reach: `spark.checkpoint.dir`, which a cluster must set.
+
+    A local session without that setting gets a temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+    made = Path(tempfile.mkdtemp(prefix="shelfrank-")).as_uri()
+    context.setCheckpointDir(made)
+    system, path = _locate(spark, made)
+    system.deleteOnExit(path)
     return context.getCheckpointDir()
 
 
@@ -52,6 +59,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def is_file(spark: SparkSession, file: str) -> bool:
     """Whether the path names an existing file."""
     system, path = _locate(spark, file)

@@ -15,28 +15,29 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.files import ScratchFolder, create_file, is_file, names_in
+from shelfrank.sources.files import ScratchFolder, bytes_in, create_file, is_file, names_in
 
 _MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(\d+)-(whole|changes)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"v(\d+)-(whole|changes)(\d*)-[0-9a-f]+")
 
-# Change sets that may pile up before they are folded into a whole version.
+# Change sets that may pile up before they are folded together.
 MAX_CHANGE_SETS = 8
 
 
 class Version(NamedTuple):
-    """One finished write: the whole table, or changes on top of the versions before it."""
+    """One finished write. It stands for the `span` versions up to its own; a whole table stands for all."""
 
     number: int
-    whole: bool
+    span: int
     path: str
 
 
 class PublishedTable:
     """A table under `location`, for one writer at a time.
 
-    `merge` turns the rows of a whole version and of the later change sets, each with its `version`
-    number, into the table's content. Without it, changes are simply further rows.
+    `merge` turns the rows of several versions, each with its `version` number, into one set of rows. Without
+    it, changes are simply further rows. `part` is SQL for an integer by which change sets are divided into
+    folders, so that a reader who needs a few keys or days can skip the rest.
     """
 
     def __init__(
@@ -45,38 +46,40 @@ class PublishedTable:
         location: str,
         schema: StructType | str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        part: str | None = None,
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.part = part
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_VERSION_NAME.fullmatch, names_in(self.spark, self.location)))
-        return sorted(Version(int(n[1]), n[2] == "whole", f"{self.location}/{n[0]}") for n in names)
+        return sorted(
+            Version(int(n[1]), int(n[1]) + 1 if n[2] == "whole" else int(n[3] or 1), f"{self.location}/{n[0]}")
+            for n in names
+        )
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The versions that make up the table, oldest first; with `before`, as it stood earlier."""
         found = []
         for version in reversed(self._attempts()):
-            if before is not None and version.number >= before:
-                continue
-            if is_file(self.spark, f"{version.path}/{_MARKER}"):
+            if (before is None or version.number < before) and is_file(self.spark, f"{version.path}/{_MARKER}"):
                 found.append(version)
-                if version.whole:
-                    break
+                before = version.number - version.span + 1
         return found[::-1]
 
     def superseded(self) -> list[str]:
-        """Folders that are older than the current whole version, and that no job will read again."""
+        """Folders that later versions stand for, and that no job will read again."""
         current = self.versions()
-        return [old.path for old in self._attempts() if old < current[0]] if current else []
+        return [old.path for old in self._attempts() if old < current[-1] and old not in current] if current else []
 
-    def publish(self, write: Callable[[str], None], whole: bool = True, number: int | None = None) -> str:
+    def publish(self, write: Callable[[str], None], kind: str = "whole", number: int | None = None) -> str:
         """Have `write` fill a new folder, make that the latest version, and return its path."""
         if number is None:
             number = max((version.number for version in self._attempts()), default=-1) + 1
-        path = f"{self.location}/v{number:08d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.location}/v{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         write(path)
         create_file(self.spark, f"{path}/{_MARKER}")
         return path
@@ -96,28 +99,43 @@ class PublishedTable:
         if current and number is not None and number <= current[-1].number:
             return
         if len(current) > MAX_CHANGE_SETS:
-            self.publish(self._content(current).write.parquet, number=current[-1].number)
-        self.publish(changes.write.parquet, whole=False, number=number)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's content; with `before`, without that version and later ones."""
-        return self._content(self.versions(before))
-
-    def _content(self, versions: list[Version]) -> DataFrame:
+            self._fold(current)
+        self.publish(self._writer(changes), "changes", number)
+
+    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table's content; with `before`, without that version and later ones; with `parts`, only those."""
+        return self._content(self.versions(before), parts)
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        if not self.part:
+            return rows.write.parquet
+        return rows.selectExpr("*", f"{self.part} AS part").hint("rebalance", "part").write.partitionBy("part").parquet
+
+    def _fold(self, current: list[Version]) -> None:
+        """Merge the latest versions into one. An older one joins only once the later ones have reached its size."""
+        sizes = [bytes_in(self.spark, version.path) for version in current]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        span = current[-1].number - current[first].number + current[first].span
+        self.publish(self._writer(self._content(current[first:])), f"changes{span}", current[-1].number)
+
+    def _content(self, versions: list[Version], parts: Sequence[int] | None = None) -> DataFrame:
         if not versions:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing has been published at {self.location}")
             return self.spark.createDataFrame([], self._schema).limit(0)
         if len(versions) == 1:
-            return self._scan(versions[0].path)
-        parts = [self._scan(v.path).selectExpr("*", f"{v.number} AS version") for v in versions]
-        rows = reduce(DataFrame.unionByName, parts)
+            return self._scan(versions[0].path, parts)
+        numbered = [self._scan(v.path, parts).selectExpr("*", f"{v.number} AS version") for v in versions]
+        rows = reduce(DataFrame.unionByName, numbered)
         return (self._merge(rows) if self._merge else rows).drop("version")
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str, parts: Sequence[int] | None = None) -> DataFrame:
         if self._schema is None:
             return self.spark.read.parquet(path)
-        return self.spark.read.schema(self._schema).parquet(path).selectExpr(*self._schema.names)
+        rows = self.spark.read.schema(self._schema).parquet(path)
+        if parts is not None and "part" in rows.columns:
+            rows = rows.where(rows.part.isin(*parts))
+        return rows.selectExpr(*self._schema.names)
 
 
 class Outputs:
@@ -127,9 +145,9 @@ class Outputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else ScratchFolder(spark, "output").path
 
-    def table(self, name: str, schema: str | None = None, merge=None) -> PublishedTable:
+    def table(self, name: str, schema: str | None = None, merge=None, part: str | None = None) -> PublishedTable:
         """The published table of that name."""
-        return PublishedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return PublishedTable(self.spark, f"{self.folder}/{name}", schema, merge, part)
 
     def superseded(self) -> list[str]:
         """The superseded versions of all tables in the folder."""

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scalars import MICROS_PER_MINUTE, epoch_micros, hour_start
+from shelfrank.functions.scalars import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros, floor_div, hour_start
 from shelfrank.operators.clicks import accepted, validate
 from shelfrank.operators.joins import attach
 from shelfrank.operators.serving import stored_goods
@@ -20,7 +20,7 @@ from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream, read_table
 from shelfrank.streaming.records import checked_stream, first_arrivals, record_stream
-from shelfrank.streaming.runner import BATCH_FILES, drain, drain_batches, summed_table, upserted_table
+from shelfrank.streaming.runner import BATCH_FILES, drain, drain_batches, summed_table, touched_rows, upserted_table
 
 
 def stream_click_ingest(
@@ -58,6 +58,12 @@ def stream_goods_hourly_clicks(
     return table.read()
 
 
+def _days_between(events: DataFrame, first: int, last: int) -> DataFrame:
+    """A time as `micros` on every day from `first` to `last` microseconds after each event."""
+    days = ", ".join(floor_div(f"micros + {shift}L", MICROS_PER_DAY) for shift in (first, last))
+    return events.selectExpr(f"explode(sequence({days})) AS day").selectExpr(f"day * {MICROS_PER_DAY} AS micros")
+
+
 def stream_request_clicks(
     spark: SparkSession,
     source: Source,
@@ -75,24 +81,25 @@ def stream_request_clicks(
     outputs = Outputs(spark, output)
     amounts, span = ["clicks", "listed_clicks"], span_minutes * MICROS_PER_MINUTE
     counted = partial(sums_after, amounts=amounts, span_seconds=span_minutes * 60)
-    past_requests = outputs.table("seen_requests", "request_id bigint, uid string, micros bigint")
-    past_clicks = outputs.table("seen_clicks", "uid string, micros bigint, clicks bigint, listed_clicks bigint")
+    by_day = partial(outputs.table, part=f"int({floor_div('micros', MICROS_PER_DAY)})")
+    past_requests = by_day("seen_requests", "request_id bigint, uid string, micros bigint")
+    past_clicks = by_day("seen_clicks", "uid string, micros bigint, clicks bigint, listed_clicks bigint")
     schema = "request_id bigint, uid string, clicks bigint, listed_clicks bigint"
     outcomes = summed_table(outputs, "request_outcomes", schema, "request_id", "uid", keep_zeros=True)
     stored = stored_goods(read_table(spark, source, "recommend_store"))
     listed = stage(stored.selectExpr("uid", "gid", "true AS listed").distinct())
 
     def apply(batch: Staged, number: int) -> None:
-        first, last = batch.frame.selectExpr("min(micros)", "max(micros)").first()
-        nearby = f"micros BETWEEN {first - span} AND {last + span}"
         requests = batch.frame.where("request_id IS NOT NULL").select("request_id", "uid", "micros")
         clicks = attach(batch.frame.where("request_id IS NULL"), listed, ["uid", "gid"], "left").selectExpr(
             "uid", "micros", "1L AS clicks", "IF(listed, 1L, 0L) AS listed_clicks"
         )
         changes = requests.selectExpr("*", "0L AS clicks", "0L AS listed_clicks")
-        changes = changes.union(counted(requests.union(past_requests.read(number).where(nearby)), clicks))
+        open_requests = touched_rows(past_requests, number, _days_between(clicks, -span, 0))
+        changes = changes.union(counted(requests.union(open_requests), clicks))
         if past_clicks.versions(number):
-            changes = changes.union(counted(requests, past_clicks.read(number).where(nearby)))
+            following = touched_rows(past_clicks, number, _days_between(requests, 0, span))
+            changes = changes.union(counted(requests, following))
         totals = changes.groupBy("request_id", "uid").agg(*(F.sum(amount).alias(amount) for amount in amounts))
         writes = ((outcomes, totals), (past_requests, requests), (past_clicks, clicks))
         concurrently(spark, *(partial(table.append, rows, number) for table, rows in writes))

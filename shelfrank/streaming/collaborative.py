@@ -19,7 +19,14 @@ from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
 from shelfrank.streaming.records import checked_stream
-from shelfrank.streaming.runner import BATCH_FILES, drain_batches, earlier_rows, summed_table, upserted_table
+from shelfrank.streaming.runner import (
+    BATCH_FILES,
+    drain_batches,
+    earlier_rows,
+    key_bucket,
+    summed_table,
+    upserted_table,
+)
 
 
 def stream_user_history(
@@ -37,7 +44,7 @@ def stream_user_history(
     outputs = Outputs(spark, output)
     schema = """uid string, positive_rows bigint, legal boolean, used array<string>,
                 strongest array<struct<weakness: double, gid: string>>"""
-    table = upserted_table(outputs, "user_histories", schema, "uid")
+    table = upserted_table(outputs, "user_histories", schema, "uid", part=key_bucket("uid"))
 
     def apply(batch: Staged, number: int) -> None:
         strongest = top_k(batch.frame, ["uid"], "score DESC, gid", params.history).groupBy("uid")
@@ -125,8 +132,9 @@ def stream_item_cosine(
     reading, since one click on a good changes the cosine of all its pairs.
     """
     outputs = Outputs(spark, output)
-    user_clicks = summed_table(outputs, "user_clicks", "uid string, clicks bigint", "uid")
-    user_goods = summed_table(outputs, "user_goods", "uid string, gid string, clicks bigint", "uid", "gid")
+    by_user = partial(summed_table, outputs, part=key_bucket("uid"))
+    user_clicks = by_user("user_clicks", "uid string, clicks bigint", "uid")
+    user_goods = by_user("user_goods", "uid string, gid string, clicks bigint", "uid", "gid")
     goods_clicks = summed_table(outputs, "goods_clicks", "gid string, visits bigint, clicks bigint", "gid")
     pair_users = summed_table(outputs, "pair_users", "gid_a string, gid_b string, users bigint", "gid_a", "gid_b")
 

@@ -30,4 +30,4 @@ def record_stream(spark: SparkSession, source: Source, batch_files: int) -> Data
 
 def checked_stream(spark: SparkSession, source: Source, batch_files: int) -> DataFrame:
     """Each click record the first time that its key arrives, validated."""
-    return validate(first_arrivals(record_stream(spark, source, batch_files), "store_key"))
+    return first_arrivals(validate(record_stream(spark, source, batch_files)), "store_key")

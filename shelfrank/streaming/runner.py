@@ -17,6 +17,8 @@ from shelfrank.sources.published import Outputs, PublishedTable
 
 # Input files per micro-batch, so that a long backlog is worked off in steps that survive a stop.
 BATCH_FILES = 256
+# Folders per version of a table that is looked up by key. Stored tables depend on this number.
+KEY_BUCKETS = 32
 
 
 def drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
@@ -42,22 +44,37 @@ def drain_batches(
     drain(stream.writeStream.outputMode(mode).foreachBatch(handle), outputs, name)
 
 
+def key_bucket(key: str) -> str:
+    """SQL: the `part` for a table in which batches look up their `key`."""
+    return f"pmod(hash({key}), {KEY_BUCKETS})"
+
+
+def touched_rows(table: PublishedTable, number: int, rows: DataFrame) -> DataFrame:
+    """The table as it stood before batch `number`, reading only the parts that `rows` would fall into."""
+    if not table.versions(number):
+        return table.read(number)
+    return table.read(number, [part for (part,) in rows.selectExpr(table.part).distinct().collect()])
+
+
 def earlier_rows(table: PublishedTable, number: int, batch: Staged, key: str) -> DataFrame:
-    """The table's rows from before batch `number` for the keys that the batch touches. The rest is only scanned."""
-    return attach(table.read(number), batch.frame.select(key).distinct(), key, "left_semi", batch.bytes)
+    """The table's rows from before batch `number` for the keys that the batch touches."""
+    keys = batch.frame.select(key).distinct()
+    return attach(touched_rows(table, number, batch.frame), keys, key, "left_semi", batch.bytes)
 
 
-def upserted_table(outputs: Outputs, name: str, schema: str, *keys: str) -> PublishedTable:
+def upserted_table(outputs: Outputs, name: str, schema: str, *keys: str, part: str | None = None) -> PublishedTable:
     """A table in which a changed row replaces the earlier one with the same keys."""
 
     def latest(rows: DataFrame) -> DataFrame:
         values = ", ".join(rows.drop("version", *keys).columns)
         return rows.groupBy(*keys).agg(F.expr(f"max_by(struct({values}), version) AS row")).select(*keys, "row.*")
 
-    return outputs.table(name, schema, latest)
+    return outputs.table(name, schema, latest, part)
 
 
-def summed_table(outputs: Outputs, name: str, schema: str, *keys: str, keep_zeros: bool = False) -> PublishedTable:
+def summed_table(
+    outputs: Outputs, name: str, schema: str, *keys: str, part: str | None = None, keep_zeros: bool = False
+) -> PublishedTable:
     """A table of counts, in which a changed row is added to the earlier one with the same keys."""
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -65,4 +82,4 @@ def summed_table(outputs: Outputs, name: str, schema: str, *keys: str, keep_zero
         totals = rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in counts))
         return totals if keep_zeros else totals.where(" OR ".join(f"{column} != 0" for column in counts))
 
-    return outputs.table(name, schema, summed)
+    return outputs.table(name, schema, summed, part)

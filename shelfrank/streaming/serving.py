@@ -14,7 +14,7 @@ from shelfrank.plans.steps import current_entries, load_matcher, read_titles, se
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
 from shelfrank.streaming.records import record_stream
-from shelfrank.streaming.runner import BATCH_FILES, drain_batches, earlier_rows, upserted_table
+from shelfrank.streaming.runner import BATCH_FILES, drain_batches, earlier_rows, key_bucket, upserted_table
 
 
 def stream_store_upsert(
@@ -47,7 +47,8 @@ def stream_goods_matches(
     A further title counts beside a good's earlier ones, so its matches are merged with the stored list.
     """
     outputs = Outputs(spark, output)
-    table = upserted_table(outputs, "live_matches", "gid string, ids array<string>, scores array<double>", "gid")
+    schema = "gid string, ids array<string>, scores array<double>"
+    table = upserted_table(outputs, "live_matches", schema, "gid", part=key_bucket("gid"))
     matcher = load_matcher(spark, source)
 
     def apply(batch: Staged, number: int) -> None:
@@ -75,16 +76,17 @@ def stream_content_recommendations(
     click that arrives twice changes nothing.
     """
     outputs = Outputs(spark, output)
-    store = upserted_table(outputs, "live_store", "uid string, recommendations string", "uid")
+    store = upserted_table(outputs, "live_store", "uid string, recommendations string", "uid", part=key_bucket("uid"))
     matches = stage_lists(load_matcher(spark, source).match(read_titles(spark, source), params.list_size))
 
     def apply(batch: Staged, number: int) -> None:
-        pairs = stage(accepted(validate(batch.frame.distinct())).select("uid", "gid").distinct())
+        pairs = stage(batch.frame.distinct())
         lists = best_matches(seeds_of(pairs, per_user=pairs.rows), matches, params.list_size)
         if store.versions(number):
             earlier = serving.from_entries(earlier_rows(store, number, pairs, "uid"))
             lists = merge_lists(lists.unionByName(earlier), params.list_size)
         store.append(serving.to_entries(lists), number)
 
-    drain_batches(record_stream(spark, source, batch_files), outputs, "live_store", apply)
+    clicks = accepted(validate(record_stream(spark, source, batch_files))).select("uid", "gid")
+    drain_batches(clicks, outputs, "live_store", apply)
     return user_rows(serving.from_entries(store.read()))
