@@ -1,6 +1,7 @@
 """Cutting titles, which mix Han text without spaces with Latin brands, sizes and model codes."""
 
 import math
+from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 
 # The CJK Unified Ideographs block.
@@ -70,6 +71,20 @@ def cut_longest(run: str, entries, lengths: dict[str, list[int]]) -> list[str]:
     return words
 
 
+def loose_stretches(run: str, entries, lengths: dict[str, list[int]], stop_words) -> list[str]:
+    """The stretches of a Han run that no entry covers and no stop word breaks.
+
+    Each comes with the character before and after it, or a space at the run's edge.
+    """
+    stretches, start, padded = [], 0, f" {run} "
+    for loose, words in groupby(cut_longest(run, entries, lengths), lambda w: w not in entries and w not in stop_words):
+        stop = start + sum(map(len, words))
+        if loose:
+            stretches.append(padded[start : stop + 2])
+        start = stop
+    return stretches
+
+
 def cut_likeliest(run: str, shares: dict, followers: dict, lengths: dict[str, list[int]]) -> list[str]:
     """Cut a Han run into its most probable words under a bigram model (Viterbi).
 

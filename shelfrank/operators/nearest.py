@@ -24,9 +24,6 @@ from shelfrank.operators.staging import Staged, fetch_if_small, stage
 from shelfrank.params import require_at_least
 from shelfrank.session import Limit, core_count, task_count
 
-# What a vector with its id is taken to need before it has been seen.
-VECTOR_ROW_BYTES = 1024
-
 _FULL_TILES_PER_TASK = 4
 _FEWEST_QUERIES_PER_TILE = 256
 
@@ -91,6 +88,39 @@ def search_tiles(
     return merge_parts(lists, tiles, k)
 
 
+def score_named(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Lists of one entry for rows of (owner, vector, id): the best cosine between the owner's and the id's vectors.
+
+    Each id meets those who ask for it in tiles of their own, so either side may have any number of vectors.
+    """
+    side = Limit.TILE_ROWS.of(queries.sparkSession)
+    asking = stage(queries.distinct()).frame
+    both = asking.selectExpr("id", "1 AS asks").union(candidates.selectExpr("id", "0"))
+    sizes = (f"int(ceil(sum(asks) / {side})) AS height", f"int(ceil(sum(1 - asks) / {side})) AS width")
+    grids = stage(both.groupBy("id").agg(*map(F.expr, sizes)).where("height > 0 AND width > 0"))
+    rows = attach(asking, grids, "id").selectExpr(
+        "owner",
+        "vector",
+        "id AS asked",
+        "pmod(hash(owner, vector), height) AS y",
+        "explode(sequence(0, width - 1)) AS x",
+    )
+    columns = attach(candidates, grids, "id").distinct().selectExpr(
+        "id AS id", "vector AS vector", "explode(sequence(0, height - 1)) AS y", "pmod(hash(vector), width) AS x"
+    )
+    schema = lists_schema(queries.schema["owner"].dataType, candidates.schema["id"].dataType)
+    arrow_schema = to_arrow_schema(schema)
+
+    def score(owners: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(owners) or not len(offered):
+            return arrow_schema.empty_table()
+        found = Candidates(offered, unit=True).nearest(owners.sort_by("owner").to_batches(), 1)
+        return pa.Table.from_batches(found).combine_chunks().cast(arrow_schema)
+
+    tiles = rows.groupBy("asked", "y", "x").cogroup(columns.groupBy("id", "y", "x")).applyInArrow(score, schema)
+    return tiles.groupBy("owner", "ids").agg(F.expr("array(max(scores[0])) AS scores"))
+
+
 @dataclass(frozen=True)
 class TiledIndex:
     """Candidates of any number, which meet the queries through a shuffle."""
@@ -159,7 +189,8 @@ class BroadcastIndex:
 
 def index_of(candidates: DataFrame) -> BroadcastIndex | TiledIndex:
     """An index by cosine for candidates that are usually few: broadcast if they pass the size check."""
-    small = fetch_if_small(candidates, VECTOR_ROW_BYTES)
+    staged = stage(candidates)
+    small = fetch_if_small(staged)
     if small is None:
-        return TiledIndex(stage(candidates))
+        return TiledIndex(staged)
     return BroadcastIndex(candidates.sparkSession.sparkContext.broadcast(small), candidates.schema["id"].dataType)

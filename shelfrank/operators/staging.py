@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from shelfrank.session import Limit, core_count
+from shelfrank.session import Limit, piece_count, task_count
 from shelfrank.sources.files import ScratchFolder, enable_checkpoints
 
+_SPREAD_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -75,20 +77,16 @@ def stage_as_table(frame: DataFrame, **measures: str) -> Staged:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows evenly over all cores, ahead of work that costs far more than their bytes suggest.
+    """Spread rows evenly over small partitions, ahead of work that costs far more than their bytes suggest.
 
-    The keys are hashed first. Spark would drop a shuffle by the very keys of the one before it, and
-    then merge that one's partitions by their size.
+    Their number follows the optimizer's estimate of the frame's size. The keys are hashed first. Spark would drop
+    a shuffle by the very keys of the one before it, and then merge that one's partitions by their size.
     """
-    return frame.repartition(core_count(frame.sparkSession), F.xxhash64(*keys))
-
+    spark = frame.sparkSession
+    estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return frame.repartition(task_count(spark, piece_count(spark, estimate, _SPREAD_BYTES)), F.xxhash64(*keys))
 
-def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
-    """All of `frame` if it is small enough to broadcast, else None.
 
-    No more rows are fetched than the limit allows at `row_bytes` each, and their real size is checked.
-    """
-    allowed = Limit.BROADCAST_BYTES.of(frame.sparkSession)
-    most = allowed // row_bytes
-    table = frame.limit(most + 1).toArrow()
-    return table if not len(table) or (len(table) <= most and table.nbytes <= allowed) else None
+def fetch_if_small(staged: Staged) -> pa.Table | None:
+    """All rows if their measured size is small enough to broadcast, else None."""
+    return staged.frame.toArrow() if staged.bytes <= Limit.BROADCAST_BYTES.of(staged.frame.sparkSession) else None

@@ -14,23 +14,17 @@ from shelfrank.operators.staging import fetch_if_small, stage
 from shelfrank.operators.titles import Segmenter
 from shelfrank.params import TRAINING_DEFAULTS
 
-_MODEL_ROW_BYTES = 512
-
 
 class WordVectors:
     """A word model given as rows of (word, vector): broadcast if it passes the size check, else joined."""
 
     def __init__(self, table: DataFrame):
-        table = table.selectExpr("word", "vector")
-        small = fetch_if_small(table, _MODEL_ROW_BYTES)
-        if small is None:
-            self._shared, self._staged = None, stage(table, dimensions="max(size(vector))")
-            self.dimensions = self._staged.measures["dimensions"]
-        else:
-            self.dimensions = len(small["vector"][0]) if len(small) else TRAINING_DEFAULTS.dimensions
+        self._staged = stage(table.select("word", "vector"), dimensions="max(size(vector))")
+        self.dimensions = self._staged.measures["dimensions"] or TRAINING_DEFAULTS.dimensions
+        self._shared = None
+        if (small := fetch_if_small(self._staged)) is not None:
             matrix = flat_values(small["vector"]).reshape(len(small), self.dimensions)
             self._shared = table.sparkSession.sparkContext.broadcast((small["word"].combine_chunks(), matrix))
-            self._staged = None
 
     def embed(self, sentences: DataFrame) -> DataFrame:
         """Replace `words` by `word_count`, `known_count` and `vector`.

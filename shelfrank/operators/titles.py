@@ -13,8 +13,6 @@ from shelfrank.operators.joins import attach, look_up_each
 from shelfrank.operators.staging import fetch_if_small, spread, stage
 from shelfrank.params import require_at_least
 
-_WORD_ROW_BYTES = 64
-
 
 def listed_titles(catalogue: DataFrame, *columns: str) -> DataFrame:
     """Catalogue rows that have an id, as the given columns and (gid, title). A null title counts as empty."""
@@ -23,7 +21,7 @@ def listed_titles(catalogue: DataFrame, *columns: str) -> DataFrame:
 
 
 def spread_titles(titles: DataFrame) -> DataFrame:
-    """Each (gid, title) once, spread over all cores for cutting."""
+    """Each (gid, title) once, spread out for cutting."""
     return spread(titles.distinct(), "gid", "title")
 
 
@@ -56,10 +54,10 @@ class Segmenter:
 
     def __init__(self, table: DataFrame, prepare: Callable[[list[dict]], tuple], cut_run: Callable):
         self._prepare, self._cut_run = prepare, cut_run
-        small = fetch_if_small(table, _WORD_ROW_BYTES)
+        self._staged = stage(table, longest="max(length(text))")
+        small = fetch_if_small(self._staged)
         context = table.sparkSession.sparkContext
         self._shared = None if small is None else context.broadcast(prepare(small.to_pylist()))
-        self._staged = stage(table.distinct(), longest="max(length(text))") if small is None else None
 
     def cut(self, titles: DataFrame) -> DataFrame:
         """Add `words`: the words of `title` in order, without stop words."""
@@ -86,7 +84,7 @@ class Segmenter:
             return titles.withColumn("words", cut_titles(runs))
         fragments = words.fragments("title", self._staged.measures["longest"])
         own_rows = f"collect_list(struct({', '.join(self._staged.frame.columns)})) AS own_rows"
-        matched = look_up_each(titles, fragments, self._staged, "text", own_rows)
+        matched = look_up_each(titles, fragments, stage(self._staged.frame.distinct()), "text", own_rows)
         return matched.withColumn("words", cut_with_own_rows(runs, F.expr("nvl(own_rows, array())"))).drop("own_rows")
 
 
@@ -112,6 +110,17 @@ def dictionary_segmenter(dictionary: DataFrame, stop_words: DataFrame) -> Segmen
     return Segmenter(table, _prepare_dictionary, cut_longest)
 
 
+def gap_segmenter(dictionary: DataFrame, stop_words: DataFrame) -> Segmenter:
+    """Gives as `words` what `dictionary_segmenter` leaves in single characters, in the form of `loose_stretches`."""
+
+    def prepare(rows: list[dict]) -> tuple:
+        stops, entries, lengths = _prepare_dictionary(rows)
+        return set(), entries, lengths, stops
+
+    table = _word_list(dictionary, "word").union(_word_list(stop_words, "stop"))
+    return Segmenter(table, prepare, words.loose_stretches)
+
+
 def _language_model(cut_runs: DataFrame, entries: DataFrame) -> DataFrame:
     """Probabilities of words, and of words after another word, counted from rows of `words`.
 
@@ -152,11 +161,11 @@ def statistical_segmenter(titles: DataFrame, dictionary: DataFrame, stop_words:
 
 def with_bigrams(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add `tokens`: overlapping pairs of Han characters and whole other words, without stop words."""
-    stops = _word_list(stop_words, "stop").drop("kind")
+    stops = stage(_word_list(stop_words, "stop").drop("kind").distinct())
     cut = titles.selectExpr("*", f"{words.bigrams('title')} AS found")
-    small = fetch_if_small(stops, _WORD_ROW_BYTES)
+    small = fetch_if_small(stops)
     if small is None:
-        matched = look_up_each(cut, "found", stage(stops.distinct()), "text", "collect_set(text) AS stops")
+        matched = look_up_each(cut, "found", stops, "text", "collect_set(text) AS stops")
         kept = "filter(found, token -> array_contains(stops, token) IS NOT TRUE)"
         return matched.selectExpr(*titles.columns, f"{kept} AS tokens")
     remover = StopWordsRemover(inputCol="found", outputCol="tokens", caseSensitive=True)
