@@ -23,6 +23,7 @@ from shelfrank.functions.arrays import (
     slices,
     ticks,
 )
+from shelfrank.functions.products import distinct_product_sums, spans_of
 
 # Owners are worked off in slices of about this many cells, which stay in the processor's cache.
 _SLICE_CELLS = 1 << 15
@@ -170,32 +171,35 @@ def best_entries(ids: pa.Array, scores: pa.Array, rule: Rule) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["ids", "scores"])
 
 
-def _distinct_product_sums(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For pairs of (start, count) spans of `values`: the sum of the distinct products of one from each."""
-    sizes = left[:, 1] * right[:, 1]
-    pair = row_numbers(sizes)
-    i, j = np.divmod(ranges(np.zeros_like(sizes), sizes), right[pair, 1])
-    products = values[left[pair, 0] + i] * values[right[pair, 0] + j]
-    products = products[np.lexsort((products, pair))]
-    products[1:][(products[1:] == products[:-1]) & (pair[1:] == pair[:-1])] = 0
-    return np.bincount(pair, products, len(sizes))
+def _with_omitted(column: pa.ChunkedArray, values: np.ndarray, lengths: np.ndarray, default: int) -> np.ndarray:
+    """The `values` of an array column, with `lengths` times the default put in for each row that was left empty."""
+    filled = np.full((lengths.sum(), *values.shape[1:]), default, dtype=values.dtype)
+    filled[np.repeat(list_lengths(column) > 0, lengths)] = values
+    return filled
 
 
 class _Items:
     """The items of one block's baskets as flat arrays, and as `takers` those that are at home here, in id order."""
 
-    def __init__(self, baskets: pa.Table):
+    def __init__(self, baskets: pa.Table, norms: pa.Table | None):
         self.ids, (self.codes,) = ordered_codes(pc.list_flatten(baskets["ids"]))
-        self.takes, self.gives = flat_values(baskets["takes"]), flat_values(baskets["gives"])
-        self.norms = np.empty(len(self.ids))
-        self.norms[self.codes] = flat_values(baskets["norms"])
+        lengths = list_lengths(baskets["ids"])
+        self.gives = _with_omitted(baskets["gives"], flat_values(baskets["gives"]), lengths, 1)
+        if norms is None:
+            self.norms = np.empty(len(self.ids))
+            self.norms[self.codes] = _with_omitted(baskets["norms"], flat_values(baskets["norms"]), lengths, 1)
+        else:
+            self.norms = norms["norm"].take(pc.index_in(self.ids, norms["id"].combine_chunks())).to_numpy()
         self.places_by_norm = self.norms.argsort(kind="stable").argsort()[self.codes]
         several = pc.list_flatten(baskets["several"])
-        self.scores, self.score_counts = flat_values(several), list_lengths(several)
-        self.score_spans = np.column_stack([offsets(self.score_counts)[:-1], self.score_counts])
-
-        basket = row_numbers(list_lengths(baskets["ids"]))
-        at_home = np.flatnonzero(flat_values(baskets["homes"]) == baskets["block"][0].as_py())
+        self.scores = flat_values(several)
+        self.score_spans = _with_omitted(baskets["several"], spans_of(several), lengths, 0)
+        self.has_several = self.score_spans[:, 1] > 0
+
+        basket = row_numbers(lengths)
+        at_home = offsets(lengths)[row_numbers(list_lengths(baskets["takers"]))] + flat_values(baskets["takers"])
+        self.takes = np.zeros(len(basket))
+        self.takes[at_home] = flat_values(baskets["takes"])
         self.takers = at_home[self.codes[at_home].argsort(kind="stable")]
         self.givers = np.flatnonzero(~np.isnan(self.gives))
         sizes = np.bincount(basket[self.givers], minlength=len(baskets))
@@ -209,20 +213,17 @@ class _Items:
         left, right = left[wanted], right[wanted]
         amounts = self.takes[left] * self.gives[right]
 
-        products = self.score_counts[left].astype(np.int64) * self.score_counts[right]
-        both_several = np.flatnonzero(products)
-        for start, stop in slices(products[both_several], _SLICE_CELLS):
-            at = both_several[start:stop]
-            amounts[at] = _distinct_product_sums(self.scores, self.score_spans[left[at]], self.score_spans[right[at]])
+        both = np.flatnonzero(self.has_several[left] & self.has_several[right])
+        amounts[both] = distinct_product_sums(self.scores, self.score_spans[left[both]], self.score_spans[right[both]])
 
         cells = self.codes[left].astype(np.int64) * len(self.ids) + self.codes[right]
         order = cells.argsort(kind="stable")
         return cells[order], amounts[order]
 
 
-def pair_block(baskets: pa.Table, half: bool, rule: Rule, schema: pa.Schema) -> pa.Table:
+def pair_block(baskets: pa.Table, norms: pa.Table | None, half: bool, rule: Rule, schema: pa.Schema) -> pa.Table:
     """Add up, for each id whose home is this block, the baskets that hold it."""
-    block, found = _Items(baskets), []
+    block, found = _Items(baskets, norms), []
     for some in _owner_slices(block.codes[block.takers], block.lengths):
         cells, amounts = block.given(some, half)
         firsts = run_starts(cells)

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.co_occurrence import BasketSizes
 from shelfrank.operators.interactions import goods_norms, with_history, with_standing
 from shelfrank.operators.joins import attach
-from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.staging import Staged, fetch_if_small, stage
 from shelfrank.params import Params
 from shelfrank.session import Limit, piece_count, task_count
 
@@ -32,6 +33,10 @@ class Baskets:
         """One row per user and good, with the item's fields as columns."""
         return self.frame.selectExpr("uid", "inline(items)")
 
+    def small_norms(self) -> pa.Table | None:
+        """(id, norm) for the codes of all goods, if they are few enough to broadcast."""
+        return fetch_if_small(replace(self.goods, frame=self.goods.frame.selectExpr("code AS id", "norm")))
+
     def of_users(self, rows: DataFrame) -> "Baskets":
         """Only the baskets of users who occur as `uid` in `rows`."""
         return replace(self, frame=attach(self.frame, rows.select("uid").distinct(), "uid", "left_semi"))

@@ -10,21 +10,25 @@ The input has one row per basket, of bounded length, with these parallel arrays:
 
 A cell's score is its total over the root of the product of the two norms.
 
-Pairs are not shuffled. Every id has a home block, a basket is sent once to each home of its ids, and the
-task there adds up the baskets of each id and emits only the cells that are kept. An id with too many
-baskets for one block, such as a best-seller, has no home. Its cells are summed by an aggregation, which
-starts where the baskets lie and ends spread by cell.
+Every id has a home block, a basket is sent once to each home of its ids, and the task there adds up the
+baskets of each id and emits only the cells that are kept. With many blocks that is one copy of a basket per
+id, so copies are kept slim: for clicks they hold little more than the ids. An id whose own baskets are too
+much for one block, such as a best-seller, has no home. Its cells are summed by an aggregation, which starts
+where the baskets lie and ends spread by cell.
 """
 
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType
 
-from shelfrank.functions import vectors
+from shelfrank.functions.arrays import list_column, list_lengths
+from shelfrank.functions.products import product_sums_by_row
 from shelfrank.functions.sparse import Rule, pair_block
 from shelfrank.operators.ranking import kept_lists, lists_schema
 from shelfrank.session import Limit, piece_count, task_count
@@ -50,23 +54,71 @@ class BasketSizes:
         return max(cells // self.longest, cells**2 // self.cells)
 
 
-def co_occurrence(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool = False) -> DataFrame:
+def homeless_ids(baskets: DataFrame, sizes: BasketSizes) -> pa.Array:
+    """The ids whose own baskets hold more entries than a block. There are fewer of them than there are blocks."""
+    room = Limit.BLOCK_CELLS.of(baskets.sparkSession)
+    safe = sizes.audience_within(room)
+    if sizes.largest_audience <= safe:
+        return pa.array([])
+    items = baskets.selectExpr("size(ids) AS length", "inline(arrays_zip(ids, audiences, takes))")
+    loads = items.where(f"audiences > {safe} AND takes IS NOT NULL").groupBy("ids").agg(F.expr("sum(length) AS load"))
+    return loads.where(f"load > {room}").toArrow()["ids"].combine_chunks()
+
+
+def co_occurrence(
+    baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool = False, norms: pa.Table | None = None
+) -> DataFrame:
     """Lists (owner, ids, scores) of the cells of two different ids that `rule` keeps.
 
     With `half`, each pair comes once, at the id with the smaller (norm, id), and there are the further
     arrays `totals` and `counts` (of shared baskets). Without a limit, an owner may have several rows.
+    If all `norms` are given as a small table of (id, norm), they are broadcast and not sent with the baskets.
     """
-    most = sizes.audience_within(Limit.BLOCK_CELLS.of(baskets.sparkSession))
-    if sizes.largest_audience <= most:
-        return _in_blocks(baskets, sizes, rule, half)
+    homeless = homeless_ids(baskets, sizes)
+    if not len(homeless):
+        return _in_blocks(baskets, sizes, rule, half, norms)
+
+    @F.arrow_udf("array<boolean>")
+    def lack_home(ids: pa.Array) -> pa.Array:
+        return list_column(pc.is_in(ids.flatten(), homeless), list_lengths(ids))
 
     def only(takers: str) -> DataFrame:
-        return baskets.withColumn("takes", F.expr(f"zip_with(takes, audiences, (t, n) -> IF({takers}, t, NULL))"))
+        takes = F.expr(f"zip_with(takes, marks, (taken, homeless) -> IF({takers}, taken, NULL))")
+        return baskets.withColumn("marks", lack_home("ids")).withColumn("takes", takes)
+
+    housed = _in_blocks(only("NOT homeless"), sizes, rule, half, norms)
+    return housed.unionByName(_by_cell(only("homeless"), rule, half))
+
+
+def basket_copies(baskets: DataFrame, blocks: int, with_norms: bool) -> DataFrame:
+    """Each basket once per `block` that is home to some of its ids, with their positions as `takers`.
 
-    return _in_blocks(only(f"n <= {most}"), sizes, rule, half).unionByName(_by_cell(only(f"n > {most}"), rule, half))
+    An array is left empty where it says nothing: numbers that are all 1, and `several` unless two ids have some.
+    """
+
+    def unless_ones(name: str) -> str:
+        return f"IF(forall({name}, x -> x <=> 1), array(), {name}) AS {name}"
+
+    homes = f"zip_with(ids, takes, (id, taken) -> nvl2(taken, pmod(hash(id), {blocks}), -1)) AS homes"
+    placed = baskets.where("size(ids) > 1").selectExpr("*", homes, "sequence(0, size(ids) - 1) AS places")
+    shared = placed.selectExpr("*", "sort_array(arrays_zip(homes, places, takes)) AS by_home").selectExpr(
+        "ids",
+        unless_ones("gives"),
+        unless_ones("norms") if with_norms else "CAST(array() AS array<double>) AS norms",
+        "IF(size(filter(several, scores -> size(scores) > 0)) > 1, several, array()) AS several",
+        "by_home.homes",
+        "by_home.places",
+        "by_home.takes",
+        "reverse(by_home.homes) AS homes_backwards",
+    )
+    first = "int(array_position(homes, block))"
+    count = f"size(homes) + 2 - {first} - int(array_position(homes_backwards, block))"
+    own = [f"slice(places, {first}, {count}) AS takers", f"slice(takes, {first}, {count}) AS takes"]
+    copies = shared.selectExpr("*", "explode(array_except(homes, array(-1))) AS block")
+    return copies.selectExpr("block", "ids", "gives", "norms", "several", *own)
 
 
-def _in_blocks(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool) -> DataFrame:
+def _in_blocks(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool, norms: pa.Table | None) -> DataFrame:
     spark = baskets.sparkSession
     room = Limit.BLOCK_CELLS.of(spark)
     if sizes.items * _ENTRIES_PER_ITEM > room:
@@ -74,26 +126,35 @@ def _in_blocks(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool) -
     blocks = piece_count(spark, sizes.cells, room)
     id_type = baskets.schema["ids"].dataType.elementType
     schema = lists_schema(id_type, id_type, **({"totals": DoubleType(), "counts": LongType()} if half else {}))
-    arrow_schema = to_arrow_schema(schema)
-    homes = f"zip_with(ids, takes, (id, taken) -> nvl2(taken, pmod(hash(id), {blocks}), -1)) AS homes"
+    arrow_schema, shared = to_arrow_schema(schema), spark.sparkContext.broadcast(norms)
     return (
-        baskets.selectExpr("ids", "norms", "takes", "gives", "several", homes)
-        .selectExpr("*", "explode(array_except(homes, array(-1))) AS block")
+        basket_copies(baskets, blocks, with_norms=norms is None)
         .repartitionById(task_count(spark, blocks), "block")
         .groupBy("block")
-        .applyInArrow(lambda block: pair_block(block, half, rule, arrow_schema), schema)
+        .applyInArrow(lambda block: pair_block(block, shared.value, half, rule, arrow_schema), schema)
     )
 
 
 def _by_cell(baskets: DataFrame, rule: Rule, half: bool) -> DataFrame:
-    products = "array_distinct(flatten(transform(a.several, x -> transform(b.several, y -> x * y))))"
-    amount = f"IF(size(a.several) = 0 OR size(b.several) = 0, a.takes * b.gives, {vectors.total(products)})"
+    def pairs(items: str) -> DataFrame:
+        return (
+            baskets.selectExpr(f"{items} AS items")
+            .selectExpr("items", "explode(filter(items, item -> item.takes IS NOT NULL)) AS a")
+            .selectExpr("a", "explode_outer(items) AS b")
+            .where(f"b.gives IS NOT NULL AND {'(a.norms, a.ids) < (b.norms, b.ids)' if half else 'a.ids != b.ids'}")
+        )
+
+    @F.arrow_udf("double")
+    def product_sums(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(product_sums_by_row(left, right))
+
+    zipped = "arrays_zip(ids, norms, takes, gives, several)"
+    cell = [F.expr(column) for column in ("a.ids AS owner", "b.ids AS id", "sqrt(a.norms * b.norms) AS scale")]
+    plain = pairs(zipped).where("size(a.several) = 0 OR size(b.several) = 0")
+    both_several = pairs(f"filter({zipped}, item -> size(item.several) > 0)")
     cells = (
-        baskets.selectExpr("arrays_zip(ids, norms, takes, gives, several) AS items")
-        .selectExpr("items", "explode(filter(items, item -> item.takes IS NOT NULL)) AS a")
-        .selectExpr("a", "explode(items) AS b")
-        .where(f"b.gives IS NOT NULL AND {'(a.norms, a.ids) < (b.norms, b.ids)' if half else 'a.ids != b.ids'}")
-        .selectExpr("a.ids AS owner", "b.ids AS id", "sqrt(a.norms * b.norms) AS scale", f"{amount} AS amount")
+        plain.select(*cell, F.expr("a.takes * b.gives AS amount"))
+        .union(both_several.select(*cell, product_sums("a.several", "b.several")))
         .groupBy("owner", "id", "scale")
         .agg(F.expr("sum(amount) AS total"), F.expr("count(*) AS count"))
         .selectExpr("*", "try_divide(total, scale) AS score")

@@ -58,7 +58,7 @@ def _pairing_rows(baskets: Baskets, takes_part: str = _ADDS_TO_DOTS) -> DataFram
 def closest_goods(baskets: Baskets, params: Params, ranked: bool = True) -> DataFrame:
     """Lists of each good's closest other goods, scored by their cosine."""
     rule = Rule(params.neighbours, params.min_cosine, COSINE_DECIMALS, ranked)
-    return co_occurrence(_pairing_rows(baskets), baskets.sizes, rule)
+    return co_occurrence(_pairing_rows(baskets), baskets.sizes, rule, norms=baskets.small_norms())
 
 
 def narrowed(closest: DataFrame, params: Params) -> DataFrame:
@@ -93,7 +93,8 @@ def as_pairs(half: DataFrame, **arrays: str) -> DataFrame:
 
 
 def _half(baskets: Baskets, rows: DataFrame, min_cosine: float) -> DataFrame:
-    return co_occurrence(rows, baskets.sizes, Rule(floor=min_cosine, decimals=COSINE_DECIMALS), half=True)
+    rule = Rule(floor=min_cosine, decimals=COSINE_DECIMALS)
+    return co_occurrence(rows, baskets.sizes, rule, half=True, norms=baskets.small_norms())
 
 
 def linked_codes(baskets: Baskets, min_cosine: float) -> DataFrame:
