@@ -9,10 +9,11 @@ just as it reads `"true"`, and it ignores whatever follows the first value. Both
   mark does not come out in second place, the text was not exactly one value.
 """
 
-TAG = "s"
+TAG, NUMBER_TAG = "s", "d"
 
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _INTEGER_VALUE = r"(:\s*+)(-?(?:0|[1-9]\d*+))(?=\s*[,}])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}\]])"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'broken')"
@@ -43,9 +44,15 @@ def tagged(text: str, integers: bool = False) -> str:
     return f"""regexp_replace({text}, r'{strings}', '"{TAG}$1"')"""
 
 
+def with_number_texts(text: str) -> str:
+    """Tagged `text` with each number as a string under a tag of its own, so that the parser keeps its digits."""
+    passed_over = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+'
+    return rf"""regexp_replace({text}, r'(?s)\G({passed_over})({_NUMBER})', '$1"{NUMBER_TAG}$2"')"""
+
+
 def untagged(text: str) -> str:
-    """Tagged JSON text as ordinary JSON again."""
-    return f"""regexp_replace({text}, r'(?s)"{TAG}?{_STRING_BODY}"', '"$1"')"""
+    """JSON text with tagged strings and numbers as ordinary JSON again."""
+    return f"""regexp_replace({text}, r'(?s)("){TAG}{_STRING_BODY}"|"{NUMBER_TAG}([^"]*+)"', '$1$2$1$3')"""
 
 
 def _fields(names: tuple[str, ...]) -> str:
@@ -92,5 +99,6 @@ def string_field(fields: str, name: str) -> str:
 
 
 def number_field(fields: str, name: str) -> str:
-    """The field's value if it is a number, else null."""
-    return f"try_cast({fields}.{TAG}{name} AS DOUBLE)"
+    """The field's value if it is a number, else null. The text must have passed through `with_number_texts`."""
+    value = f"{fields}.{TAG}{name}"
+    return f"IF(startswith({value}, '{NUMBER_TAG}'), double(substr({value}, 2)), NULL)"

@@ -1,6 +1,17 @@
 """All jobs, by the name under which the command line runs them."""
 
-from shelfrank.plans import catalogue, click_models, clicks, content, learning, main_run, preferences, quality, serving
+from shelfrank.plans import (
+    catalogue,
+    click_models,
+    clicks,
+    content,
+    learning,
+    main_run,
+    preferences,
+    quality,
+    saved_models,
+    serving,
+)
 from shelfrank.streaming import clicks as live_clicks
 from shelfrank.streaming import collaborative as live_collaborative
 from shelfrank.streaming import serving as live_serving
@@ -9,6 +20,7 @@ _MODULES = (
     main_run,
     clicks,
     click_models,
+    saved_models,
     preferences,
     catalogue,
     content,

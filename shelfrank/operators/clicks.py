@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import json_text
-from shelfrank.functions.scalars import MICROS_PER_DAY, MICROS_PER_MINUTE, double, epoch_micros
+from shelfrank.functions.scalars import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, double, epoch_micros
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import with_total_before
 from shelfrank.operators.staging import Staged, stage
@@ -13,6 +13,9 @@ from shelfrank.session import Limit
 
 CLICK_PREFIX = "click:"
 
+# SQL aggregate: the latest `event_time` in seconds since 1970.
+LATEST_SECOND = f"{epoch_micros('max(event_time)')} DIV {MICROS_PER_SECOND}"
+
 # Sampled keys that are expected below the cap's last key.
 _CAP_SAMPLE = 1000
 
@@ -36,7 +39,8 @@ def validate(records: DataFrame) -> DataFrame:
     """Add `uid`, `gid` and `reason`, which is null for a good record and else names its first fault.
 
     A good value is one well-formed JSON object whose `userkey` and `gid` are non-empty strings or
-    integers. The raw value is kept only for faulty records. This works on streams as well.
+    integers. The raw value is kept only for faulty records. This works on streams as well. The parser
+    gives up on a value that is nested about 1,000 levels deep, which therefore counts as `not_object`.
     """
     # For a usual record this gives `uid"gid`. Only the others are handed to the parser.
     plain = json_text.plain_fields("store_value", "userkey", "gid")
@@ -52,8 +56,11 @@ def validate(records: DataFrame) -> DataFrame:
 
 
 def checked_records(dump: DataFrame) -> DataFrame:
-    """Each click key of a dump once, validated. Records with the same key are copies of each other."""
-    return validate(click_records(dump).distinct())
+    """Each click key of a dump once, validated. Records with the same key are copies of each other.
+
+    Values are parsed where they are read, so only the faulty ones are shuffled.
+    """
+    return validate(click_records(dump)).distinct()
 
 
 def accepted(checked: DataFrame) -> DataFrame:

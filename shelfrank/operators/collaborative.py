@@ -15,11 +15,11 @@ from shelfrank.functions import vectors
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators.baskets import Baskets, build_baskets
 from shelfrank.operators.blending import Terms, blend, stage_lists
-from shelfrank.operators.interactions import tally, with_standing
+from shelfrank.operators.interactions import history_split, tally, with_standing
 from shelfrank.operators.joins import attach
-from shelfrank.operators.ranking import flatten_lists, user_rows
+from shelfrank.operators.ranking import flatten_lists, gather_lists, user_rows
 from shelfrank.operators.similarity import closest_goods, neighbour_lists
-from shelfrank.operators.staging import Staged
+from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import COSINE_DECIMALS, SCORE_DECIMALS, Params, require_at_least
 from shelfrank.session import concurrently
 
@@ -71,6 +71,14 @@ def pick_goods_for(users: DataFrame, tallies: Staged, params: Params) -> DataFra
     return score_users(asked, neighbours, params)
 
 
+def pick_from_neighbours(click_tallies: Staged, neighbours: DataFrame, params: Params) -> DataFrame:
+    """Picks for the legal users of tallied clicks from a saved item model of (gid, rank, other, similarity)."""
+    lists = gather_lists(neighbours.selectExpr("gid AS owner", "rank", "other AS id", "similarity AS score"))
+    items = stage(history_split(click_tallies, params).selectExpr("*", "gid AS code", "1D AS weight"))
+    terms = Terms(items.frame.selectExpr("uid AS owner", "gid AS via", *_PICKING), items.rows, params.max_prefs)
+    return user_rows(blend(terms, stage_lists(lists), _picking_rule(params)))
+
+
 def answer_requests(requests: DataFrame, picks: DataFrame) -> DataFrame:
     """Add rank, gid and score of the picks for each request's `uid`; one row of rank 0 if there are none."""
     return attach(requests, picks, "uid", "left").fillna({"rank": 0})

@@ -1,17 +1,20 @@
 """Matching goods by their titles, and turning users' seed goods into lists of channel goods."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import vectors
+from shelfrank.functions.scalars import double
 from shelfrank.functions.sparse import Rule
-from shelfrank.operators.blending import Terms, blend
+from shelfrank.operators.blending import Terms, blend, stage_lists
 from shelfrank.operators.joins import attach
-from shelfrank.operators.nearest import index_of
+from shelfrank.operators.nearest import BroadcastIndex, TiledIndex, index_of
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.operators.title_vectors import TitleEncoder
-from shelfrank.params import COSINE_DECIMALS
-from shelfrank.session import core_count
+from shelfrank.params import COSINE_DECIMALS, Params
+from shelfrank.session import Limit, piece_count, task_count
 
 
 class TitleMatcher:
@@ -26,29 +29,51 @@ class TitleMatcher:
         return self.channel.nearest(self.encoder.queries(titles), k)
 
 
+def matches_for_weighing(channel: BroadcastIndex | TiledIndex, goods: Staged, k: int, least_weight: float) -> Staged:
+    """Lists for staged (owner, vector) that hold each good's `k` best matches under any weight from `least_weight`.
+
+    A small weight brings cosines so close that they tie and go by id. A list is therefore lengthened until its
+    end lies clearly below its place `k`. A good without a direction scores exactly 0 everywhere, and needs no more.
+    """
+    slack = 10.0**-COSINE_DECIMALS * (1 + 1 / least_weight)
+    queries, length, settled = goods.frame, k + 1, []
+    while True:
+        lists = stage(channel.nearest(queries, length))
+        open_ended = lists.frame.where(f"get(scores, {length - 1}) >= get(scores, {k - 1}) - {double(slack)}")
+        directed = queries.where(vectors.is_nonzero("vector")).select("owner")
+        tied = stage(attach(directed, open_ended.select("owner"), "owner", "left_semi", lists.bytes).distinct())
+        if not tied.rows:
+            return stage_lists(reduce(DataFrame.unionByName, settled, lists.frame))
+        settled.append(attach(lists.frame, tied, "owner", "left_anti"))
+        queries, length = attach(queries, tied, "owner", "left_semi"), 4 * length
+
+
 def seeds_of(pairs: Staged, per_user: int) -> Terms:
     """Staged distinct (uid, gid), such as picks, as seeds of equal weight. A user has at most `per_user`."""
     return Terms(pairs.frame.selectExpr("uid AS owner", "gid AS via", "1D AS weight"), pairs.rows, per_user)
 
 
-def weighted_seeds(picks: Staged, matches: Staged, per_user: int) -> Terms:
-    """The picks that have matches, weighted by their score over the largest such score of the user."""
-    titled = attach(picks.frame, matches.frame.selectExpr("owner AS gid"), "gid", "left_semi", matches.bytes)
-    weight = "score / max(score) OVER (PARTITION BY uid) AS weight"
-    seeds = stage(titled.selectExpr("uid AS owner", "gid AS via", weight))
-    return Terms(seeds.frame, seeds.rows, per_user)
-
-
 def best_matches(seeds: Terms, matches: Staged, k: int, explained: bool = False) -> DataFrame:
     """Ranked lists of each user's `k` best channel goods over all their seeds.
 
-    The `k` best matches of each seed are enough: any other good is beaten by those, which the user gets
-    as well. So a title is compared with the channel once, and not once for every user who has it.
+    The `k` best matches of each seed at its weight are enough: any other good is beaten by those, which the user
+    gets as well. So a title is compared with the channel once, and not once for every user who has it.
     """
     return blend(seeds, matches, Rule(limit=k, decimals=COSINE_DECIMALS), "max", explained)
 
 
+def weighted_matches(picks: Staged, goods: Staged, channel: BroadcastIndex | TiledIndex, params: Params) -> DataFrame:
+    """Explained `best_matches` of the picks that are among `goods`, weighted by their share of the user's best."""
+    titled = attach(picks.frame, goods.frame.selectExpr("owner AS gid").distinct(), "gid", "left_semi", goods.bytes)
+    weight = "score / max(score) OVER (PARTITION BY uid) AS weight"
+    seeds = stage(titled.selectExpr("uid AS owner", "gid AS via", weight), least="min(weight)")
+    matches = matches_for_weighing(channel, goods, params.list_size, seeds.measures["least"] or 1)
+    return best_matches(Terms(seeds.frame, seeds.rows, params.picks), matches, params.list_size, explained=True)
+
+
 def taste_vectors(seeds: Terms, word_sums: Staged, dimensions: int) -> DataFrame:
     """(owner, vector) pointing like the mean of all words in the titles of the user's seeds."""
-    pooled = attach(seeds.frame, word_sums, "via").repartition(core_count(seeds.frame.sparkSession), "owner")
+    spark = seeds.frame.sparkSession
+    tasks = task_count(spark, piece_count(spark, seeds.total, Limit.TASK_ROWS.of(spark)))
+    pooled = attach(seeds.frame, word_sums, "via").repartition(tasks, "owner")
     return pooled.groupBy("owner").agg(F.expr(f"{vectors.summed('sums', dimensions)} AS vector"))

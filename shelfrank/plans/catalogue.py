@@ -10,8 +10,10 @@ from shelfrank.functions.scalars import is_finite
 from shelfrank.operators import titles
 from shelfrank.operators.approximate_matching import similar_goods
 from shelfrank.operators.clustering import cluster_vectors
+from shelfrank.operators.inverted_file import TRIAL_QUERIES
 from shelfrank.operators.keywords import keyword_matches
 from shelfrank.operators.nearest import TiledIndex
+from shelfrank.operators.new_words import find_new_words
 from shelfrank.operators.ranking import flatten_lists, match_rows
 from shelfrank.operators.staging import stage
 from shelfrank.params import DEFAULTS, Params
@@ -69,6 +71,27 @@ def title_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def dictionary_new_words(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    shortest: int = 2,
+    longest: int = 4,
+    min_variety: int = 3,
+    min_cohesion: float = 0.1,
+) -> DataFrame:
+    """Find title words that fall apart into characters, and publish the dictionary with them added.
+
+    Other jobs take the result as their table `word_dictionary`, in the format "published".
+    """
+    dictionary = read_table(spark, source, "word_dictionary")
+    gaps = titles.gap_segmenter(dictionary, read_table(spark, source, "stop_words"))
+    found = stage(find_new_words(read_titles(spark, source), gaps, shortest, longest, min_variety, min_cohesion)).frame
+    Outputs(spark, output).table("word_dictionary").replace(dictionary.union(found.select("word")))
+    return found
+
+
 def title_vectors(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Publish a vector for every title: the mean of its words' vectors in the saved model."""
     encoded = load_encoder(spark, source).encode(read_titles(spark, source))
@@ -91,10 +114,12 @@ def title_keyword_matches(spark: SparkSession, source: Source, *, params: Params
     return match_rows(keyword_matches(load_segmenter(spark, source).cut(both), params.list_size))
 
 
-def similar_goods_approx(spark: SparkSession, source: Source, *, count: int = 10, recall: float = 0.95) -> DataFrame:
+def similar_goods_approx(
+    spark: SparkSession, source: Source, *, count: int = 10, recall: float = 0.95, trial_queries: int = TRIAL_QUERIES
+) -> DataFrame:
     """Find goods with similar titles across the whole catalogue, without comparing all pairs."""
     goods = load_encoder(spark, source).queries(read_titles(spark, source)).where(vectors.is_nonzero("vector"))
-    return flatten_lists(similar_goods(stage(goods), count, recall), "gid", other="ids", score="scores")
+    return flatten_lists(similar_goods(stage(goods), count, recall, trial_queries), "gid", other="ids", score="scores")
 
 
 def title_clusters(spark: SparkSession, source: Source, *, output: str | None = None, themes: int = 50) -> DataFrame:

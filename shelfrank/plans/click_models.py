@@ -11,7 +11,7 @@ from shelfrank.operators.interactions import add_up_repeats, tally
 from shelfrank.operators.ranking import gather_lists
 from shelfrank.operators.serving import to_entries
 from shelfrank.params import COSINE_DECIMALS, DEFAULTS, Params
-from shelfrank.plans.steps import click_tallies, read_clicks, read_requests
+from shelfrank.plans.steps import click_tallies, picks_of, read_clicks, read_requests
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source
 
@@ -32,10 +32,13 @@ def related_goods_export(
     return Outputs(spark, output).table("related_goods").replace(to_entries(lists).toDF("gid", "related"))
 
 
-def cf_predict_users(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
-    """Answer all logged `predict` calls. A user whom the model does not know gets one row of rank 0."""
+def cf_predict_users(spark: SparkSession, source: Source, *, params: Params = DEFAULTS, model: str = "") -> DataFrame:
+    """Answer all logged `predict` calls. A user whom the model does not know gets one row of rank 0.
+
+    `model` names the output folder of a job that saved one. Without it, the model is built from the clicks.
+    """
     requests = read_requests(spark, source, "predict", "uid")
-    picks = collaborative.pick_goods_for(requests, click_tallies(spark, source), params)
+    picks = picks_of(spark, source, requests, params, model)
     return collaborative.answer_requests(requests, picks).select("request_id", "rank", "uid", "gid", "score")
 
 

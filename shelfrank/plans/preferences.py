@@ -7,7 +7,7 @@ from shelfrank.operators import collaborative, graph, interactions, similarity
 from shelfrank.operators.baskets import build_baskets
 from shelfrank.operators.interactions import tally
 from shelfrank.params import DEFAULTS, Params, require_positive
-from shelfrank.plans.steps import preference_baskets, preference_tallies
+from shelfrank.plans.steps import preference_baskets, preference_tallies, publish_model
 from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_table
@@ -69,15 +69,7 @@ def cf_user_recommendations(
     spark: SparkSession, source: Source, *, output: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Run all of collaborative filtering, publish the neighbours and the users' picks, and return the picks."""
-    outputs = Outputs(spark, output)
-    baskets = preference_baskets(spark, source, params)
-    neighbours = similarity.neighbour_lists(baskets, params, ranked=True)
-    picks, _ = concurrently(
-        spark,
-        lambda: outputs.table("user_picks").replace(collaborative.score_users(baskets, neighbours, params)),
-        lambda: outputs.table("item_neighbours").replace(similarity.neighbour_rows(baskets, neighbours.frame)),
-    )
-    return picks
+    return publish_model(Outputs(spark, output), preference_baskets(spark, source, params), params)
 
 
 def cf_unseen_recommendations(spark: SparkSession, source: Source, *, params: Params = DEFAULTS) -> DataFrame:
@@ -113,7 +105,8 @@ def cf_model_refresh(
     """Bring the item model of the day before up to date with the latest day, and report what changed.
 
     One day's rows shift the norms of most goods and so nearly every similarity. The new model is
-    therefore computed in full, and only its differences are merged into the stored table.
+    therefore computed in full, and only its differences are merged into the stored table. The old model
+    has a table of its own, so readers of `item_similarities` never fall back to it while the job is repeated.
     """
     prefs = read_table(spark, source, "user_prefs")
     (latest_day,) = prefs.selectExpr("date(max(event_time))").first()
@@ -125,14 +118,13 @@ def cf_model_refresh(
         lambda: similarity.neighbour_lists(baskets, params).frame,
     )
     outputs = Outputs(spark, output)
-    table = outputs.table("item_similarities")
     differences = baskets.named(similarity.model_changes(old, new), "gid", "other")
     stored, changes = concurrently(
         spark,
-        lambda: table.replace(similarity.neighbour_rows(baskets, old).drop("rank")),
+        lambda: outputs.table("old_item_similarities").replace(similarity.neighbour_rows(baskets, old).drop("rank")),
         lambda: outputs.table("item_similarity_changes").replace(differences),
     )
-    table.replace(similarity.apply_changes(stored, changes))
+    outputs.table("item_similarities").replace(similarity.apply_changes(stored, changes))
     return changes
 
 

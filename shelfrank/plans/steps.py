@@ -10,11 +10,12 @@ from shelfrank.operators import serving
 from shelfrank.operators.baskets import Baskets, build_baskets
 from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.clicks import accepted, checked_records, rejected
-from shelfrank.operators.collaborative import pick_goods, pick_goods_for
+from shelfrank.operators.collaborative import pick_goods, pick_goods_for, score_users
 from shelfrank.operators.content import TitleMatcher, best_matches, seeds_of
 from shelfrank.operators.evaluation import held_out_pairs
 from shelfrank.operators.interactions import tally
 from shelfrank.operators.joins import attach
+from shelfrank.operators.similarity import neighbour_lists, neighbour_rows
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.operators.title_vectors import TitleEncoder, WordVectors
 from shelfrank.operators.titles import Segmenter, dictionary_segmenter, distinct_titles, listed_titles, spread_titles
@@ -143,6 +144,41 @@ def current_entries(store: PublishedTable, source: Source) -> DataFrame:
     return read_table(store.spark, source, "recommend_store").selectExpr("*", "bigint(NULL) AS run_id")
 
 
+def publish_entries(outputs: Outputs, source: Source, entries: DataFrame, run_id: int, latest_second: int) -> DataFrame:
+    """Upsert one run's (uid, recommendations) into the serving store, and return the store as read back.
+
+    Under its `run_id`, the run yields to newer runs and is safe from older ones. With 0 it counts as the newest so
+    far: its id is the second of its latest click, or the store's largest id if that is larger.
+    """
+    store = serving_store(outputs)
+    current = current_entries(store, source)
+    if not run_id:
+        newest = current.selectExpr("max(run_id)").first()[0] if store.versions() else None
+        run_id = max(latest_second, newest or 0)
+    return store.replace(serving.upsert(current, entries.selectExpr("*", f"{run_id}L AS run_id"), rerun=True))
+
+
+def saved_picks(spark: SparkSession, model: str) -> DataFrame:
+    """The users' picks of the model that a job has published under the folder `model`."""
+    return Outputs(spark, model).table("user_picks").read()
+
+
+def picks_of(spark: SparkSession, source: Source, users: DataFrame, params: Params, model: str) -> DataFrame:
+    """The picks of at least those who occur as `uid` in `users`: from the saved `model`, or else from the clicks."""
+    return saved_picks(spark, model) if model else pick_goods_for(users, click_tallies(spark, source), params)
+
+
+def publish_model(outputs: Outputs, baskets: Baskets, params: Params) -> DataFrame:
+    """Publish both halves of the collaborative model, `item_neighbours` and `user_picks`, and return the latter."""
+    neighbours = neighbour_lists(baskets, params, ranked=True)
+    picks, _ = concurrently(
+        outputs.spark,
+        lambda: outputs.table("user_picks").replace(score_users(baskets, neighbours, params)),
+        lambda: outputs.table("item_neighbours").replace(neighbour_rows(baskets, neighbours.frame)),
+    )
+    return picks
+
+
 def save_vectors(table: PublishedTable, trained: DataFrame, settings: WordModelParams) -> DataFrame:
     """Publish trained vectors with `_settings.json` beside them, and return them as loaded again."""
 

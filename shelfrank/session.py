@@ -13,7 +13,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 class Limit(Enum):
-    """A size limit and the Spark setting that overrides it. Limits choose plans; they drop no data."""
+    """A size limit and the Spark setting that overrides it. Limits lay work out; none picks a method or drops data."""
 
     BROADCAST_BYTES = ("spark.shelfrank.broadcastBytes", 64 << 20)
     TASK_ROWS = ("spark.shelfrank.taskRows", 250_000)
