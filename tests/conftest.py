@@ -4,18 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfrank import build_session
-from shelfrank.session import Limit
-from tests.helpers import limits
-
-
-def pytest_addoption(parser):
-    parser.addoption("--slow", action="store_true", help="also run the tests that are marked slow")
-
-
-def pytest_collection_modifyitems(config, items):
-    if not config.getoption("--slow", default=False):
-        config.hook.pytest_deselected(items=[item for item in items if "slow" in item.keywords])
-        items[:] = [item for item in items if "slow" not in item.keywords]
+from tests.helpers import TINY_LIMITS, limits
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +13,7 @@ def spark():
         "shelfrank-tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Room for the test that keeps losing shuffle output.
@@ -40,12 +29,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(params=["small", "large"])
 def either_plan(request, spark):
     """Runs a test twice: as it is, and with limits so low that a few rows take the plans for large data."""
-    tiny = {Limit.BROADCAST_BYTES: 0, Limit.TASK_ROWS: 8, Limit.BLOCK_CELLS: 64, Limit.TILE_ROWS: 8}
-    with limits(spark, tiny if request.param == "large" else {}):
+    with limits(spark, TINY_LIMITS if request.param == "large" else {}):
         yield request.param

@@ -3,6 +3,7 @@
 import io
 import json
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -13,14 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.jobs import JOBS
+from shelfrank.session import Limit
 from shelfrank.sources import published
 from shelfrank.sources.tables import SCHEMAS
 from shelfrank.sql_definitions import relations
 
+# So low that a few rows take the plans for large data.
+TINY_LIMITS = {Limit.BROADCAST_BYTES: 0, Limit.TASK_ROWS: 8, Limit.BLOCK_CELLS: 64, Limit.TILE_ROWS: 8}
+
 
 @contextmanager
 def limits(spark, values: dict):
@@ -100,6 +107,36 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_plans():
+    """Gather the plans of all frames that are staged, written or fetched during the block."""
+    plans = []
+
+    def recording(method, frame_behind):
+        def record(self, *arguments, **options):
+            plans.append(frame_behind(self)._jdf.queryExecution().executedPlan().toString())
+            return method(self, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(ClassicFrame, name, recording(getattr(ClassicFrame, name), lambda frame: frame))
+        for name in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield plans
+
+
+def run_side_by_side(spark, folder: str, names, fetch, settings: dict | None = None) -> dict[str, Future]:
+    """Run the named jobs and `fetch` their results. On small tables they mostly wait, so several run at once."""
+
+    def run(name: str):
+        return fetch(JOBS[name](spark, folder, **(settings or {}).get(name, {})))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def rows_of(frame: DataFrame, decimals: int = 6) -> list[tuple]:
     """The rows in sorted order, with numbers rounded."""
     rows = [tuple(round(v, decimals) if isinstance(v, float) else v for v in row) for row in frame.collect()]
@@ -133,9 +170,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same(frame: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns and rows in any order, with numbers equal but for the last digits."""
-    actual = frame.toArrow()
+    actual = frame.toArrow() if isinstance(frame, DataFrame) else frame
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     actual, expected = _in_order(actual), _in_order(expected)

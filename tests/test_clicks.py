@@ -12,7 +12,7 @@ from shelfrank.operators.clicks import validate
 from shelfrank.plans import clicks
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import read_table
-from tests.helpers import click, mutated, rows_of, strict_json, write_tables
+from tests.helpers import click, mutated, recorded_plans, rows_of, strict_json, write_tables
 
 # A time that the test session's own zone skips when it moves its clocks.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
@@ -116,3 +116,17 @@ def test_the_cap_keeps_exactly_the_smallest_valid_keys(spark, tmp_path, either_p
     folder = write_tables(tmp_path, click_store=[*records, *records[:50], ("click:", "broken")])
     kept = [row[0] for row in rows_of(clicks.click_scan_capped(spark, folder, click_cap=cap))]
     assert kept == sorted(record[0] for record in records)[: cap or None]
+
+
+def test_values_are_parsed_before_the_shuffle_and_exported_without_python(spark, dump):
+    with recorded_plans() as plans:
+        clicks.click_export_text(spark, dump).toArrow()
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "regexp_replace" in before_shuffle and "regexp_replace" not in after_shuffle
+    assert "Python" not in "".join(plans) and spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
+
+
+def test_the_parser_follows_nesting_only_so_far(spark, tmp_path):
+    values = [(depth, '{"userkey":"u","gid":"g","x":' + "[" * depth + "]" * depth + "}") for depth in (900, 1100)]
+    folder = write_tables(tmp_path, click_store=[(f"click:{depth}", value) for depth, value in values])
+    assert [row[:2] for row in rows_of(clicks.click_rejects(spark, folder))] == [("click:1100", "not_object")]

@@ -1,45 +1,70 @@
-"""Every job whose result is fixed must equal its naive SQL definition."""
+"""Every job whose result is fixed must equal its naive SQL definition, and no job may plan unbounded work."""
+
+import re
+from dataclasses import dataclass
 
 import pytest
 
 from shelfrank.jobs import JOBS
+from shelfrank.operators.staging import stage
+from shelfrank.sources.published import Outputs
 from shelfrank.sql_definitions import has_definition
-from tests.helpers import assert_same, expected_for, plan_of, write_tables
+from tests.helpers import TINY_LIMITS, assert_same, expected_for, limits, recorded_plans, run_side_by_side, write_tables
 from tests.shop import odd_tables
 
 DEFINED = [name for name in JOBS if has_definition(name)]
-UNBOUNDED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNBOUNDED = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def odd_shop(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+@dataclass
+class Runs:
+    """The results of several jobs on one folder, and the plans of all that they staged, published or returned."""
+
+    folder: str
+    results: dict
+    plans: list[str]
+
+    @classmethod
+    def of(cls, spark, folder: str, names) -> "Runs":
+        with recorded_plans() as plans:
+            return cls(folder, run_side_by_side(spark, folder, names, lambda result: result.toArrow()), plans)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "large"])
+def runs(request, spark, sample_tables, tmp_path_factory):
+    """On the sample tables, on odd rows, and on odd rows with the plans for large data."""
+    is_sample = request.param == "sample"
+    folder = sample_tables if is_sample else write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    with limits(spark, TINY_LIMITS if request.param == "large" else {}):
+        return Runs.of(spark, folder, DEFINED)
 
 
 @pytest.fixture(scope="module")
-def empty_shop(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_runs(spark, tmp_path_factory):
+    return Runs.of(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    result = JOBS[name](spark, sample_tables)
-    assert_same(result, expected_for(sample_tables)[name])
-    plan = plan_of(result)
-    assert not [operator for operator in UNBOUNDED_OPERATORS if operator in plan]
+def test_results_equal_their_definitions(runs, name):
+    assert_same(runs.results[name].result(), expected_for(runs.folder)[name])
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_shop, either_plan, name):
-    assert_same(JOBS[name](spark, odd_shop), expected_for(odd_shop)[name])
+def test_no_plan_has_a_cross_join_or_python_by_the_row(runs):
+    assert len(runs.plans) > len(DEFINED) and not [plan for plan in runs.plans if UNBOUNDED.search(plan)]
+
+
+def test_a_planted_cross_join_is_seen_behind_staging_and_publishing(spark):
+    crossed = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    with recorded_plans() as plans:
+        stage(crossed)
+        Outputs(spark, None).table("planted").replace(crossed)
+    assert len(plans) == 2 and all(map(UNBOUNDED.search, plans))
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    result = JOBS[name](spark, empty_shop)
+def test_on_empty_tables(empty_runs, name):
+    result = empty_runs.results[name].result()
     if has_definition(name):
-        assert_same(result, expected_for(empty_shop)[name])
+        assert_same(result, expected_for(empty_runs.folder)[name])
     else:
-        assert result.collect() == []
+        assert len(result) == 0

@@ -41,6 +41,16 @@ def test_a_restart_after_a_stop_ends_with_the_same_store(spark, shop, tmp_path):
     assert {"read_clicks", "collaborative_filtering", "title_matching", "publish"} <= set(report["seconds"])
 
 
+@pytest.mark.parametrize("run_id", [0, 4])
+def test_results_of_older_runs_leave_the_fresh_lists_intact(spark, shop, tmp_path, run_id):
+    result = main_run.recommend_goods_job(spark, shop, output=tmp_path, run_id=run_id)
+    served = {row.uid for row in result.where("rank = 1").collect()}
+    fresh = [row[:2] for row in rows_of(serving_store(Outputs(spark, tmp_path)).read()) if row[0] in served]
+    after = rows_of(JOBS["recommend_store_upsert"](spark, shop, output=tmp_path))
+    assert [row[:2] for row in after if row[0] in served] == fresh
+    assert served & {uid for uid, _, _ in odd_tables()["recommend_batches"]}
+
+
 def test_a_restart_after_training_uses_the_saved_model(spark, shop, tmp_path):
     with stopping_before_publishing("recommend_store"):
         main_run.recommend_with_trained_model(spark, shop, output=tmp_path)

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfrank import WordModelParams
 from shelfrank.jobs import JOBS
 from shelfrank.session import Limit
 from tests.helpers import Expected, expected_for, limits, write_tables
@@ -32,7 +33,7 @@ class Shop:
         return self.expected[name].to_pandas()
 
 
-@pytest.fixture(scope="module", params=["sample", pytest.param("odd", marks=pytest.mark.slow)])
+@pytest.fixture(scope="module", params=["sample", "odd"])
 def shop(request, spark, sample_tables, tmp_path_factory):
     is_sample = request.param == "sample"
     folder = sample_tables if is_sample else write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -66,18 +67,15 @@ def closeness_of_neighbours(model: pd.DataFrame, sentences) -> float:
     return (vectors[left] * vectors[right]).sum(axis=1).mean() - overall
 
 
-@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 5_000], ids=["copied", "sharded"])
-def test_word_model_brings_neighbouring_words_together(shop, broadcast_bytes, record_property):
-    with limits(shop.spark, {Limit.BROADCAST_BYTES: broadcast_bytes}):
-        gain = closeness_of_neighbours(shop.run("word_model_train"), shop["title_words"].words)
-    record_property("gain", gain)
+@pytest.mark.parametrize("training", [WordModelParams(), WordModelParams(shard_words=1000)], ids=["one", "shards"])
+def test_word_model_brings_neighbouring_words_together(shop, training):
+    gain = closeness_of_neighbours(shop.run("word_model_train", training=training), shop["title_words"].words)
     assert gain >= 0.05 or not shop.is_sample
 
 
-def test_goods_vectors_bring_successive_clicks_together(shop, record_property):
+def test_goods_vectors_bring_successive_clicks_together(shop):
     clicks = shop["legal_clicks"].dropna(subset="event_time").sort_values(["event_time", "store_key"])
     gain = closeness_of_neighbours(shop.run("click_sequence_embeddings"), clicks.groupby("uid").gid.agg(list))
-    record_property("gain", gain)
     assert gain >= 0.05 or not shop.is_sample
 
 
@@ -149,7 +147,7 @@ def test_sampled_cosines_are_close(shop, sample_users):
     assert ((found.cosine - found.cosine_true).abs() <= np.maximum(0.05, 0.2 * found.cosine_true)).mean() >= 0.95
 
 
-def test_approximate_lists_have_true_scores_and_mostly_the_best_goods(shop, record_property):
+def test_approximate_lists_have_true_scores_and_mostly_the_best_goods(shop):
     exact, rows = shop["content_recommendations"], shop.run("content_recommendations_approx")
     shop.expected.db.register("chosen", rows)
     truth = shop.expected.db.sql("""
@@ -161,11 +159,10 @@ def test_approximate_lists_have_true_scores_and_mostly_the_best_goods(shop, reco
     assert len(truth) == len(rows) and np.allclose(truth.score, truth.true_score, rtol=0, atol=1e-9)
     assert_ranked(rows, "uid", "gid", rows.score.round(9))
     good = (rows.score >= rows.uid.map(exact.groupby("uid").score.min()) - 1e-6).mean()
-    record_property("good", good)
     assert good >= 0.9
 
 
-def test_similar_goods_have_true_scores_and_are_mostly_the_best(shop, record_property):
+def test_similar_goods_have_true_scores_and_are_mostly_the_best(shop):
     titles = shop["title_vectors"].loc[lambda rows: rows.vector.map(np.any)].sort_values("gid")
     goods, firsts = np.unique(titles.gid, return_index=True)
     cosines = unit(titles.vector) @ unit(titles.vector).T
@@ -177,11 +174,10 @@ def test_similar_goods_have_true_scores_and_are_mostly_the_best(shop, record_pro
     assert np.allclose(rows.score, cosines[own, other], rtol=0, atol=1e-9)
     assert_ranked(rows, "gid", "other", rows.score.round(9))
     good = (rows.score >= np.partition(cosines, -10, axis=1)[own, -10] - 1e-6).mean()
-    record_property("good", good)
     assert good >= 0.8
 
 
-def test_themes_are_tight_and_settled(shop, record_property):
+def test_themes_are_tight_and_settled(shop):
     titles = shop["title_vectors"].loc[lambda rows: rows.vector.map(np.any)]
     rows = shop.run("title_clusters").merge(titles, on=["gid", "title"], how="outer", validate="1:1")
     points = unit(rows.vector)
@@ -191,14 +187,13 @@ def test_themes_are_tight_and_settled(shop, record_property):
     assert np.allclose(rows.distance, distances[np.arange(len(rows)), centres.index.get_indexer(rows.theme)])
     settled = (rows.distance <= distances.min(axis=1) + 1e-9).mean()
     left = rows.distance.sum() / ((points - points.mean(axis=0)) ** 2).sum()
-    record_property("settled and left", (settled, left))
     assert settled >= 0.95 and left <= 0.5
 
 
-@pytest.mark.parametrize("sizes", [{}, {Limit.TASK_ROWS: 100, Limit.TILE_ROWS: 500}], ids=["whole", "split"])
-def test_factors_find_unseen_goods_far_better_than_chance(shop, sizes, record_property):
+@pytest.mark.parametrize("sizes", [{}, {Limit.TASK_ROWS: 100, Limit.TILE_ROWS: 500}], ids=["exact", "large"])
+def test_factors_find_unseen_goods_far_better_than_chance(shop, sizes):
     with limits(shop.spark, sizes):
-        rows = shop.run("latent_factor_recommendations")
+        rows = shop.run("latent_factor_recommendations", recall=0.9 if sizes else 1.0)
     clicked = shop["legal_clicks"][["uid", "gid"]].drop_duplicates()
     candidates = clicked.gid.nunique() - clicked.groupby("uid").size()
     assert rows.groupby("uid").size().equals(candidates.clip(upper=10))
@@ -211,22 +206,20 @@ def test_factors_find_unseen_goods_far_better_than_chance(shop, sizes, record_pr
     findable = tests[tests.gid.isin(clicked.gid) & ~tests.gid.isin(popular)]
     by_chance = (10 / findable.uid.map(candidates)).sum()
     hits = rows.hit[~rows.gid.isin(popular)].sum()
-    record_property("hits and by chance", (hits, by_chance))
     assert hits >= 5 * by_chance or not shop.is_sample
 
 
-def test_predicted_scores_beat_the_mean(shop, record_property):
+def test_predicted_scores_beat_the_mean(shop):
     prefs = shop["usable_prefs"].dropna(subset="event_time")
     is_later = prefs.event_time > prefs.event_time.max() - pd.Timedelta(days=7)
     rows = shop.run("pref_score_prediction").set_index(["uid", "gid"]).sort_index()
     pd.testing.assert_series_equal(rows.actual, prefs[is_later].groupby(["uid", "gid"]).score.mean(), check_names=False)
     assert np.isfinite(rows.predicted).all()
     ratio = np.linalg.norm(rows.actual - rows.predicted) / np.linalg.norm(rows.actual - prefs.score[~is_later].mean())
-    record_property("ratio", ratio)
     assert ratio <= 0.85 or not shop.is_sample
 
 
-def test_learnt_chances_sort_hits_better_than_scores_do(shop, record_property):
+def test_learnt_chances_sort_hits_better_than_scores_do(shop):
     rows = shop.run("learned_reranker")
     picks = rows.merge(shop["click_cf_recommendations"], on=["uid", "gid"], how="outer", validate="1:1")
     assert np.allclose(picks.cf_score, picks.score) and rows.chance.between(0, 1).all()
@@ -237,5 +230,4 @@ def test_learnt_chances_sort_hits_better_than_scores_do(shop, record_property):
         return (values.rank()[rows.hit].mean() - (rows.hit.sum() + 1) / 2) / (~rows.hit).sum()
 
     learnt, plain = area_under_curve(rows.chance), area_under_curve(rows.cf_score)
-    record_property("areas", (learnt, plain))
     assert (learnt >= 0.65 and learnt > plain) or not shop.is_sample

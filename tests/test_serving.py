@@ -7,7 +7,7 @@ from shelfrank.operators import serving
 from shelfrank.plans.serving import recommend_store_flatten, recommend_store_prune, recommend_store_upsert
 from shelfrank.plans.steps import serving_store
 from shelfrank.sources.published import Outputs
-from tests.helpers import mutated, rows_of, strict_json, write_tables
+from tests.helpers import mutated, plan_of, rows_of, strict_json, write_tables
 
 TEXTS = [
     '[{"gid":"a","score":0.5},{"gid":"b","score":1}]',
@@ -70,3 +70,12 @@ def test_pruning_rewrites_only_arrays_and_is_stable(spark, tmp_path, either_plan
         result = recommend_store_prune(spark, folder, output=tmp_path)
         assert rows_of(result) == [("mixed", 1, 'a"', 0.5), ("mixed", 2, 'a"', None)]
         assert {uid: text for uid, text, _ in serving_store(Outputs(spark, tmp_path)).read().collect()} == expected
+
+
+def test_pruning_keeps_numbers_digit_for_digit(spark, tmp_path):
+    text = '[{"gid":"a","score":1e999},{"gid":"a","score":0.10000000000000000001,"seen":[-0,12E+3]}]'
+    folder = write_tables(tmp_path / "in", recommend_store=[("u", text)], goods_channel=[("a", "t")])
+    pruned = recommend_store_prune(spark, folder, output=tmp_path)
+    assert rows_of(pruned) == [("u", 1, "a", float("inf")), ("u", 2, "a", 0.1)]
+    assert serving_store(Outputs(spark, tmp_path)).read().first().recommendations == text
+    assert "Exchange" not in plan_of(recommend_store_flatten(spark, folder))

@@ -41,11 +41,11 @@ def test_salting_spreads_identical_rows(spark, facts, dimension):
 def test_only_measured_small_tables_are_broadcast_or_fetched(spark, dimension):
     rows = spark.range(10).toDF("key")
     assert "BroadcastHashJoin" in plan_of(attach(rows, dimension, "key"))
-    assert len(fetch_if_small(dimension, 16)) == 1000
+    assert len(fetch_if_small(stage(dimension))) == 1000
     with limits(spark, {Limit.BROADCAST_BYTES: 15_000}):
         assert "Broadcast" not in plan_of(attach(rows, dimension, "key"))
-        assert fetch_if_small(dimension, 16) is None
-        assert fetch_if_small(dimension, 1) is None
+        assert fetch_if_small(stage(dimension)) is None
+        assert fetch_if_small(stage(spark.range(1).selectExpr("repeat('wide', 9999)"))) is None
 
 
 @pytest.mark.parametrize("staging", [stage, stage_as_table])

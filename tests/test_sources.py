@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.ml.feature import Word2Vec
 
 from shelfrank import Inputs, TableSource
+from shelfrank.operators.staging import stage
 from shelfrank.plans.clicks import click_keys
 from shelfrank.sources.files import shared_folder
 from shelfrank.sources.published import MAX_CHANGE_SETS, Outputs, PublishedTable
 from shelfrank.sources.tables import read_table, word2vec_table
-from shelfrank.streaming.runner import summed_table, upserted_table
+from shelfrank.streaming.runner import earlier_rows, key_bucket, summed_table, upserted_table
 from tests.helpers import frame_of, plan_of, rows_of, write_tables
 
 
@@ -85,6 +86,23 @@ def test_change_sets_are_applied_once_and_folded_in_time(spark, tmp_path):
     assert len(sums.versions()) <= MAX_CHANGE_SETS and outputs.superseded()
 
 
+def test_a_small_batch_reads_only_its_bucket_and_never_rewrites_a_large_table(spark, tmp_path):
+    table = upserted_table(Outputs(spark, tmp_path), "state", "key bigint, value string", "key", part=key_bucket("key"))
+    table.append(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"), 0)
+    (large,) = table.versions()
+    for number in range(1, MAX_CHANGE_SETS + 3):
+        table.append(frame_of(spark, [(7, str(number))], "key bigint, value string"), number)
+    assert table.versions()[0] == large and len(table.versions()) < MAX_CHANGE_SETS
+
+    # All other buckets are deliberately corrupted, so reading any of them would fail.
+    (own,) = Path(table.versions()[-1].path).glob("part=*")
+    for file in Path(large.path).glob("part=*/*.parquet"):
+        if file.parent.name != own.name:
+            file.write_text("corrupted")
+    batch = stage(frame_of(spark, [(7,)], "key bigint"))
+    assert rows_of(earlier_rows(table, 99, batch, "key")) == [(7, str(MAX_CHANGE_SETS + 2))]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

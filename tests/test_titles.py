@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelfrank import Inputs, TableSource
 from shelfrank.operators import titles
 from shelfrank.operators.approximate_matching import similar_goods
 from shelfrank.operators.blending import stage_lists
@@ -12,7 +13,8 @@ from shelfrank.operators.nearest import index_of
 from shelfrank.operators.ranking import user_rows
 from shelfrank.operators.staging import stage
 from shelfrank.operators.title_vectors import WordVectors
-from tests.helpers import frame_of, rows_of
+from shelfrank.plans import catalogue
+from tests.helpers import frame_of, rows_of, write_tables
 
 VECTOR_ROWS = "id string, vector array<double>"
 
@@ -133,3 +135,12 @@ def test_similar_goods_have_true_scores_beside_a_good_with_many_titles_and_a_muc
     assert len(found) == 3 * len(set(ids))
     assert all(owner != other and score == truth[owner, other] for owner, _, other, score in found)
     assert [other for owner, _, other, _ in found if owner == "151"] == ["150", "152", "153"]
+
+
+def test_a_new_word_is_found_and_then_cut_whole(spark, tmp_path):
+    goods = [("a", "红茶甲乙绿茶"), ("a", "甲乙杯子"), ("b", "杯子甲乙2"), ("b", "杯子甲乙2"), ("c", "甲的乙丙")]
+    lists = {"word_dictionary": [("红茶",), ("绿茶",), ("杯子",), ("乙丙",)], "stop_words": [("的",)]}
+    folder = write_tables(tmp_path / "in", goods_info=goods, **lists)
+    assert rows_of(catalogue.dictionary_new_words(spark, folder, output=tmp_path)) == [("甲乙", 3, 2, 3, 0.866025)]
+    extended = Inputs(folder, {"word_dictionary": TableSource(f"{tmp_path}/word_dictionary", "published")})
+    assert catalogue.title_words(spark, extended).where("gid = 'b'").first().words == ["杯子", "甲乙", "2"]
