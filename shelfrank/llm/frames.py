@@ -88,7 +88,8 @@ def annotate(
         kernel = start_task()
         for batch in batches:
             for start, stop in slices(_sizes(batch), batch_bytes):
-                columns = zip(kernel(batch[start:stop]), fields, strict=True)
+                # A copy and not a view, since some Arrow functions misread strings that start at an offset.
+                columns = zip(kernel(batch.take(np.arange(start, stop))), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(c, field.type) for c, field in columns], fields=fields)
 
     return with_fields(frame, compute(value))

@@ -25,10 +25,9 @@ CLAUSES_TYPE = "array<struct<start: int, stop: int, reading: array<string>, weig
 
 # Weights before any label is seen: of the grammar's contexts, and of common insults in its four languages.
 CONTEXT_WEIGHTS = {THREAT: 0.9, UNTARGETED: 0.5, NEGATED: 0.1, REPORTED: 0.25}
-COMMON_INSULTS = dict.fromkeys(
-    "idiot* moron* imbecil* stupid loser scum jerk bastard dummkopf trottel imbécile crétin connard estúpido".split(),
-    0.9,
-)
+_PLAIN_INSULTS = "idiot* moron* imbecil* stupid loser scum jerk bastard dummkopf trottel imbécile crétin estúpido"
+_ALSO_HARMLESS = "clown creep disgusting dumb fool freak garbage pathetic pig trash ugly useless worthless"
+COMMON_INSULTS = dict.fromkeys(_PLAIN_INSULTS.split(), 0.9) | dict.fromkeys(_ALSO_HARMLESS.split(), 0.7)
 
 _STEM_LENGTHS = range(3, 9)
 _MOST_CANDIDATES = 5000
