@@ -96,29 +96,41 @@ def _covered(starts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def windows(spell: Callable[[Column], Column]) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-        return F.transform(starts, lambda start: spell(F.slice(words, start, _REPEAT_WINDOW)))
+    firsts = F.slice(words, 1, F.size(words) - _REPEAT_WINDOW + 1)
+    # Windows that differ in a hash of half their words are distinct, which spares most texts the sort.
+    sketches = F.transform(firsts, lambda first, n: F.xxhash64(first, words[n + 2], words[n + 5], words[n + 7]))
+    all_distinct = F.size(F.array_distinct(sketches)) == F.size(words) - _REPEAT_WINDOW + 1
+    windows = F.transform(firsts, lambda _, n: F.concat_ws(" ", F.slice(words, n + 1, _REPEAT_WINDOW)))
+    covered = _let(_repeated_starts(windows), _covered)
+    return F.when(F.size(words) <= _REPEAT_WINDOW, 0).when(all_distinct, 0).otherwise(covered)
+
+
+def _parts(text: Column) -> Column:
+    """What several measurements share. Kinds of characters are counted among the few that are not a-z or space."""
+    unspaced = reduce(lambda rest, space: F.replace(rest, F.lit(space)), "\t\n\v\f\r ", text)
+    return F.struct(
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
+        F.length(unspaced).alias("word_chars"),
+    )
 
-    # Distinct hashes prove distinct windows, which spares most texts the sort.
-    all_distinct = F.size(F.array_distinct(windows(F.xxhash64))) == F.size(words) - _REPEAT_WINDOW + 1
-    repeated = _repeated_starts(windows(lambda window: F.array_join(window, " ")))
-    return F.when(F.size(words) <= _REPEAT_WINDOW, 0).when(all_distinct, 0).otherwise(_let(repeated, _covered))
 
+def _measurements(parts: Column) -> Column:
+    words, lines, unusual = parts.words, parts.lines, parts.unusual
 
-def _measurements(text: Column, words: Column, lines: Column) -> Column:
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "word_chars": parts.word_chars,
+        "n_symbols": F.regexp_count(unusual, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
-        "n_letters": F.length(text) - F.regexp_count(text, F.lit(r"[^\p{L}\p{M}]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_letters": parts.word_chars - F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
+        "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
         "n_bullet_lines": lines_like(r"^\s*[-*•]\s"),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"(\.\.\.|…)\s*$"))),
     }
@@ -139,10 +151,7 @@ def build_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):
         raise ValueError(f"each rule needs a bit of its own from 0 to 62, got {bits}")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    measurements = _let(all_words, lambda words: _let(all_lines, lambda lines: _measurements(text, words, lines)))
+    measurements = _let(_parts(F.coalesce(F.col("text"), F.lit(""))), _measurements)
     failed = (F.expr(f"IF({rule.fails_if}, {1 << rule.bit}L, 0L)") for rule in rules)
     return with_fields(documents, measurements).withColumn(
         "failures", reduce(lambda mask, bit: mask.bitwiseOR(bit), failed, F.lit(0).cast("long"))
