@@ -24,8 +24,15 @@ _BATCH_BYTES = 6 << 20
 
 def _model_loader(frame: DataFrame, model_path: str | None) -> Callable[[], PieceModel]:
     model_file = tokenizer_file(model_path, DEFAULT_MODEL)
-    shared = frame.sparkSession.sparkContext.broadcast((model_file, model_type(model_file)))
-    return lambda: PieceModel(*shared.value)
+    shared = frame.sparkSession.sparkContext.broadcast({"source": (model_file, model_type(model_file))})
+
+    def load() -> PieceModel:
+        # A worker keeps a broadcast between tasks, and with it all that the model has worked out about its pieces.
+        if "model" not in shared.value:
+            shared.value["model"] = PieceModel(*shared.value["source"])
+        return shared.value["model"]
+
+    return load
 
 
 def _marked_words(model: PieceModel, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
