@@ -30,7 +30,7 @@ class Rule:
 RULES = (
     Rule(0, "too_short", "n_words < 20"),
     Rule(1, "repeated_passages", "100 * n_repeat_words > 30 * n_words"),
-    Rule(2, "many_symbols", "2 * n_symbols > n_words"),
+    Rule(2, "many_symbols", "10 * n_symbols > n_words"),
     Rule(3, "repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
     Rule(4, "shouting", "100 * n_capitals > 60 * n_letters"),
     Rule(5, "few_letters", "2 * n_letters < word_chars"),

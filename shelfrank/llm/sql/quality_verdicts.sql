@@ -17,7 +17,7 @@ WITH cut AS (
         length(regexp_replace(body, '[^\p{L}\p{M}]', '', 'g')) AS letters,
         (n_words < 20)::BIGINT
             + 2 * (100 * n_repeat_words > 30 * n_words)::INT
-            + 4 * (2 * n_symbols > n_words)::INT
+            + 4 * (10 * n_symbols > n_words)::INT
             + 8 * (100 * n_dup_lines > 30 * len(lines))::INT
             + 16 * (100 * length(regexp_replace(body, '\P{Lu}', '', 'g')) > 60 * letters)::INT
             + 32 * (2 * letters < word_chars)::INT
