@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from shelfrank.session import Limit, piece_count, task_count
+from shelfrank.session import Limit, core_count, piece_count, task_count
 from shelfrank.sources.files import ScratchFolder, enable_checkpoints
 
 _SPREAD_BYTES = 4 << 20
@@ -79,12 +79,14 @@ def stage_as_table(frame: DataFrame, **measures: str) -> Staged:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread rows evenly over small partitions, ahead of work that costs far more than their bytes suggest.
 
-    Their number follows the optimizer's estimate of the frame's size. The keys are hashed first. Spark would drop
-    a shuffle by the very keys of the one before it, and then merge that one's partitions by their size.
+    Their number follows the optimizer's estimate of the frame's size, with at least one per core. The keys are
+    hashed first. Spark would drop a shuffle by the very keys of the one before it, and then merge that one's
+    partitions by their size.
     """
     spark = frame.sparkSession
     estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(task_count(spark, piece_count(spark, estimate, _SPREAD_BYTES)), F.xxhash64(*keys))
+    pieces = max(core_count(spark), piece_count(spark, estimate, _SPREAD_BYTES))
+    return frame.repartition(task_count(spark, pieces), F.xxhash64(*keys))
 
 
 def fetch_if_small(staged: Staged) -> pa.Table | None:

@@ -30,15 +30,20 @@ TINY_LIMITS = {Limit.BROADCAST_BYTES: 0, Limit.TASK_ROWS: 8, Limit.BLOCK_CELLS:
 
 
 @contextmanager
-def limits(spark, values: dict):
-    """Override size limits for the duration of the block."""
-    for limit, value in values.items():
-        spark.conf.set(limit.value[0], str(value))
+def configured(spark, settings: dict):
+    """Override Spark settings for the duration of the block."""
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for limit in values:
-            spark.conf.unset(limit.value[0])
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def limits(spark, values: dict):
+    """Override size limits for the duration of the block."""
+    return configured(spark, {limit.value[0]: value for limit, value in values.items()})
 
 
 @contextmanager
@@ -133,7 +138,7 @@ def run_side_by_side(spark, folder: str, names, fetch, settings: dict | None = N
     def run(name: str):
         return fetch(JOBS[name](spark, folder, **(settings or {}).get(name, {})))
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 

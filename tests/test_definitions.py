@@ -9,11 +9,22 @@ from shelfrank.jobs import JOBS
 from shelfrank.operators.staging import stage
 from shelfrank.sources.published import Outputs
 from shelfrank.sql_definitions import has_definition
-from tests.helpers import TINY_LIMITS, assert_same, expected_for, limits, recorded_plans, run_side_by_side, write_tables
+from tests.helpers import (
+    TINY_LIMITS,
+    assert_same,
+    configured,
+    expected_for,
+    limits,
+    recorded_plans,
+    run_side_by_side,
+    write_tables,
+)
 from tests.shop import odd_tables
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 UNBOUNDED = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+# On a handful of rows, compiling a stage takes far longer than running it.
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false"}
 
 
 @dataclass
@@ -35,13 +46,15 @@ def runs(request, spark, sample_tables, tmp_path_factory):
     """On the sample tables, on odd rows, and on odd rows with the plans for large data."""
     is_sample = request.param == "sample"
     folder = sample_tables if is_sample else write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-    with limits(spark, TINY_LIMITS if request.param == "large" else {}):
+    sizes = TINY_LIMITS if request.param == "large" else {}
+    with limits(spark, sizes), configured(spark, INTERPRETED if sizes else {}):
         return Runs.of(spark, folder, DEFINED)
 
 
 @pytest.fixture(scope="module")
 def empty_runs(spark, tmp_path_factory):
-    return Runs.of(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
+    with configured(spark, INTERPRETED):
+        return Runs.of(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -1,5 +1,7 @@
 """Words and vectors of titles, and matching by them. All titles are made up."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -14,7 +16,7 @@ from shelfrank.operators.ranking import user_rows
 from shelfrank.operators.staging import stage
 from shelfrank.operators.title_vectors import WordVectors
 from shelfrank.plans import catalogue
-from tests.helpers import frame_of, rows_of, write_tables
+from tests.helpers import frame_of, plan_of, rows_of, write_tables
 
 VECTOR_ROWS = "id string, vector array<double>"
 
@@ -144,3 +146,9 @@ def test_a_new_word_is_found_and_then_cut_whole(spark, tmp_path):
     assert rows_of(catalogue.dictionary_new_words(spark, folder, output=tmp_path)) == [("甲乙", 3, 2, 3, 0.866025)]
     extended = Inputs(folder, {"word_dictionary": TableSource(f"{tmp_path}/word_dictionary", "published")})
     assert catalogue.title_words(spark, extended).where("gid = 'b'").first().words == ["杯子", "甲乙", "2"]
+
+
+def test_many_titles_get_more_partitions_than_there_are_cores(spark):
+    many = spark.range(10**7).selectExpr("string(id) AS goods_id", "'tea' AS title")
+    (partitions,) = re.findall(r"(\d+)\), REPARTITION", plan_of(titles.distinct_titles(many)))
+    assert int(partitions) > 10 * spark.sparkContext.defaultParallelism
