@@ -33,6 +33,7 @@ RECORD_SCHEMA = (
 )
 
 _BLANK_LINE = b"\r\n\r\n"
+_FIELD, _FOLDED_LINE = re.compile(r"\r\n([^:\r]+):([^\r]*)"), re.compile(r"\r\n[ \t]+")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 # What zlib adds to the window bits to mean the gzip format, and how such files begin.
@@ -151,7 +152,7 @@ def _unpacked(content: memoryview) -> Iterator[bytes]:
                 unpacker = zlib.decompressobj(_GZIP + zlib.MAX_WBITS)
 
 
-def _framed(stretches: Iterable[bytes], file: str) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+def _framed(stretches: Iterable[bytes], file: str) -> Iterator[tuple[dict, bytes]]:
     """(header fields, block) of each record of one file.
 
     Blocks are delimited by their stated length alone, so they may hold anything, even other records.
@@ -162,7 +163,7 @@ def _framed(stretches: Iterable[bytes], file: str) -> Iterator[tuple[dict[str, l
         while fields or (head_bytes := pending.find(_BLANK_LINE)) >= 0:
             fields = fields or _header_fields(pending[:head_bytes], file)
             start = head_bytes + len(_BLANK_LINE)
-            stop = start + int(fields["content-length"][0])
+            stop = start + int(fields["content-length"])
             if len(pending) < stop + len(_BLANK_LINE):
                 break
             yield fields, bytes(pending[start:stop])
@@ -172,35 +173,35 @@ def _framed(stretches: Iterable[bytes], file: str) -> Iterator[tuple[dict[str, l
         raise ValueError(f"{file} ends inside a record")
 
 
-def _header_fields(head: bytearray, file: str) -> dict[str, list[str]]:
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace").lstrip()).split("\r\n")
-    fields = {}
-    for line in lines:
-        name, _, value = line.partition(":")
-        fields.setdefault(name.strip().lower(), []).append(value.strip())
-    if not version.startswith("WARC/") or not fields.get("content-length", [""])[0].isdecimal():
-        raise ValueError(f"{file} has no valid WARC header at {version[:40]!r}")
+def _header_fields(head: bytearray, file: str) -> dict:
+    """The fields by their names in lower case. Only `warc-concurrent-to` may be repeated, and is a list."""
+    text = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).lstrip()
+    pairs = [(name.lower(), value.strip()) for name, value in _FIELD.findall(text)]
+    fields = dict(pairs)
+    fields["warc-concurrent-to"] = [value for name, value in pairs if name == "warc-concurrent-to"]
+    if not text.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
+        raise ValueError(f"{file} has no valid WARC header at {text[:40]!r}")
     return fields
 
 
-def _parsed(fields: dict[str, list[str]], block: bytes, with_payload: bool) -> dict:
-    first = {name: values[0] for name, values in fields.items()}
-    kind, http_head, payload = first.get("warc-type"), None, block
-    if first.get("content-type", "").lower().startswith("application/http"):
+def _parsed(fields: dict, block: bytes, with_payload: bool) -> dict:
+    kind, http_head, payload = fields.get("warc-type"), None, block
+    if fields.get("content-type", "").lower().startswith("application/http"):
         head, _, payload = block.partition(_BLANK_LINE)
         http_head = head.decode("latin-1")
-    stated_digest = first.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    has_content = kind in ("response", "resource")
+    stated_digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     return {
-        "record_id": first.get("warc-record-id"),
+        "record_id": fields.get("warc-record-id"),
         "record_type": kind,
-        "concurrent_to": fields.get("warc-concurrent-to", []),
-        "refers_to": first.get("warc-refers-to"),
-        "target_uri": first.get("warc-target-uri"),
-        "date": first.get("warc-date"),
+        "concurrent_to": fields["warc-concurrent-to"],
+        "refers_to": fields.get("warc-refers-to"),
+        "target_uri": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
         "http_head": http_head,
-        "payload": payload if with_payload or kind in ("request", "metadata") else None,
+        "payload": payload if with_payload or not has_content else None,
         "payload_bytes": None if kind == "revisit" else len(payload),
-        "payload_digest": stated_digest if kind == "revisit" else _digest(payload),
+        "payload_digest": _digest(payload) if has_content else stated_digest,
     }
 
 
@@ -208,8 +209,8 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     """The records of the `*.warc.gz` and `*.warc` files under `path`, as RECORD_SCHEMA.
 
     A task holds a file as it is stored, which Spark limits to 2 GB, and unpacks it record by record.
-    Length and base32 SHA-1 are taken from the payload as read; a revisit has the digest that it states.
-    Without `with_payloads`, only requests and metadata keep theirs. A damaged file fails the job with its name.
+    The base32 SHA-1 of a response or resource is taken from its payload as read; others have the one they state.
+    Without `with_payloads`, responses and resources lose theirs. A damaged file fails the job with its name.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
@@ -232,11 +233,13 @@ def _companions(records: DataFrame) -> DataFrame:
     link = "explode(array_distinct(array_append(concurrent_to, record_id))) AS link"
     mains = records.where(_IS_MAIN).selectExpr("record_id AS capture_id", link).distinct()
     others = records.where("record_type IN ('request', 'metadata')").selectExpr(
-        "record_type", "struct(record_id, date, http_head, payload) AS record", link
+        "struct(record_type, struct(record_id, date, http_head, payload) AS record) AS typed", link
     )
-    return attach(others, mains, "link").groupBy("capture_id").agg(
-        F.expr("array_sort(collect_set(IF(record_type = 'request', record, NULL))) AS requests"),
-        F.expr("array_sort(collect_set(IF(record_type = 'metadata', record, NULL))) AS metadata"),
+    gathered = attach(others, mains, "link").groupBy("capture_id").agg(F.expr("sort_array(collect_set(typed)) AS own"))
+    return gathered.selectExpr(
+        "capture_id",
+        "filter(own, typed -> typed.record_type = 'request').record AS requests",
+        "filter(own, typed -> typed.record_type = 'metadata').record AS metadata",
     )
 
 
