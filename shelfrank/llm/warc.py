@@ -39,6 +39,8 @@ _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 # What zlib adds to the window bits to mean the gzip format, and how such files begin.
 _GZIP, _GZIP_MAGIC = 16, b"\x1f\x8b"
 _STRETCH_BYTES = 1 << 14
+# Captures reach the writer in rows of about this size. Rows near a megabyte would each take a region of the JVM's heap.
+_ROW_BYTES = 1 << 16
 _BATCH_BYTES, _RECORD_OVERHEAD = 8 << 20, 1000
 _IS_MAIN = "record_type IN ('response', 'revisit', 'resource')"
 
@@ -127,12 +129,13 @@ def write_archives(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(pc.binary_length(batch["payload"]).to_numpy() + _RECORD_OVERHEAD, 1 << 20):
+            for start, stop in slices(pc.binary_length(batch["payload"]).to_numpy() + _RECORD_OVERHEAD, _ROW_BYTES):
                 captures = b"".join(_capture(**row, date=date) for row in batch[start:stop].to_pylist())
                 yield pa.record_batch({"value": pa.array([_without_last_zero(captures)], pa.binary())})
 
     rendered = attach(rows, originals, "content", "left").mapInArrow(render, "value binary")
-    rendered.selectExpr("string(value)").write.option("maxRecordsPerFile", archive_megabytes).text(folder, lineSep="\0")
+    rows_per_file = (archive_megabytes << 20) // _ROW_BYTES
+    rendered.selectExpr("string(value)").write.option("maxRecordsPerFile", rows_per_file).text(folder, lineSep="\0")
     for name in names_in(pages.sparkSession, folder):
         if name.endswith(".txt"):
             rename_file(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
