@@ -6,7 +6,6 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from shelfrank import Params, WordModelParams, session
 from shelfrank.functions.products import product_sums_by_row
