@@ -19,7 +19,7 @@ from shelfrank.llm.piece_model import MARK, PieceModel, model_type
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Larger batches share more words and prefixes; a task needs about twenty times this much memory.
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def _model_loader(frame: DataFrame, model_path: str | None) -> Callable[[], PieceModel]:
