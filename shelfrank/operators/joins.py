@@ -4,10 +4,12 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 shape here, rows joined with an aggregate of themselves, does not qualify, so hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.session import Limit
@@ -22,13 +24,27 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _repeatable_fields(schema: StructType, parent: str = "") -> Iterator[str]:
+    """SQL for the strings and integers of a row. A repeated task may sum floats or gather lists in another order."""
+    names = Counter(name.lower() for name in schema.names)
+    for field in schema:
+        path = "{}`{}`".format(parent, field.name.replace("`", "``"))
+        if names[field.name.lower()] > 1:
+            continue
+        if isinstance(field.dataType, StructType):
+            yield from _repeatable_fields(field.dataType, f"{path}.")
+        elif isinstance(field.dataType, StringType | IntegralType):
+            yield path
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str, task_rows: int
 ) -> DataFrame:
     """Shuffle join that spreads every key with over `task_rows` facts across tasks.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". The salt is the partition that a fact is read
-    from, which separates even identical rows and comes out the same when a task is repeated.
+    `how` is "inner", "left", "left_semi" or "left_anti". The salt adds a hash of the fact, which splits a key
+    that lies in one partition, to that partition's number, which separates even identical rows. Both come out
+    the same when a task is repeated.
     """
     keys = _keys(on)
     hot = stage(
@@ -49,7 +65,8 @@ def salted_join(
         is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
         return frame.join(F.broadcast(hot.frame), is_hot, "left").selectExpr(*frame.columns, salt)
 
-    spread = salted(facts, "pmod(spark_partition_id(), coalesce(_salts, 1)) AS _salt")
+    content = f"bigint(hash({', '.join(['_salts', *_repeatable_fields(facts.schema)])}))"
+    spread = salted(facts, f"IF(_salts IS NULL, 0, int(pmod({content} + spark_partition_id(), _salts))) AS _salt")
     copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -10,7 +10,7 @@ from shelfrank.operators.ranking import merge_parts, top_k, with_total_before
 from shelfrank.operators.staging import fetch_if_small, stage, stage_as_table
 from shelfrank.operators.time_windows import sums_after
 from shelfrank.session import Limit
-from tests.helpers import frame_of, limits, plan_of, rows_of
+from tests.helpers import configured, frame_of, limits, plan_of, rows_of
 
 
 @pytest.fixture
@@ -29,13 +29,19 @@ def test_salting_changes_no_result(facts, dimension, how):
     assert rows_of(salted_join(facts, dimension, "key", how, 100)) == rows_of(facts.join(dimension, "key", how))
 
 
-def test_salting_spreads_identical_rows(spark, facts, dimension):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+def fullest_task(facts, dimension) -> int:
+    with configured(facts.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = salted_join(facts, dimension, "key", "left", 100).selectExpr("key", "spark_partition_id()").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(Counter(placed).values()) < 600
+    return max(Counter(placed).values())
+
+
+def test_salting_spreads_identical_rows(facts, dimension):
+    assert fullest_task(facts, dimension) < 600
+
+
+def test_salting_spreads_a_key_that_lies_in_one_partition(spark, dimension):
+    row = "named_struct('odd.name', id, 'tags', map('a', 1), 'twice', 1, 'Twice', 2) AS row"
+    assert fullest_task(spark.range(0, 3000, 1, 1).selectExpr("0L AS key", row), dimension) < 1500
 
 
 def test_only_measured_small_tables_are_broadcast_or_fetched(spark, dimension):
