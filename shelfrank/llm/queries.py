@@ -7,7 +7,19 @@ pages (page_id, url, html).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import decontamination, language, pieces, pii, quality, simhash, toxicity, url_filter, warc
+from shelfrank.llm import (
+    collocations,
+    decontamination,
+    language,
+    packing,
+    pieces,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 from shelfrank.llm.frames import in_fold, read_corpus
 from shelfrank.llm.pii_patterns import KINDS
 from shelfrank.sources.files import ScratchFolder
@@ -120,3 +132,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the longest of URL_RULES that fits its address; one that none fits is allowed."""
     pages = read_corpus(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES)).drop("url")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and give the place of every piece and its ids' checksum."""
+    cut = packing.cut_pieces(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's 2,000 phrases of two or three words that hang together most firmly."""
+    return collocations.mine_collocations(read_corpus(spark, folder, "documents"))

@@ -1,6 +1,7 @@
 """The reports on the sample corpus: against their SQL where they have one, else by held-out accuracy or round trip."""
 
 import hashlib
+import zlib
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from shelfrank.llm.definitions import definitions
 from shelfrank.llm.frames import tokenizer_file
 from shelfrank.llm.pieces import DEFAULT_MODEL
 from tests.helpers import assert_same
+from tests.llm.test_packing import best_fit_decreasing, count_sound_sequences, plain_pieces
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
@@ -73,3 +75,11 @@ def test_components_equal_those_of_all_pairs(beside_documents):
 def test_the_web_policy_agrees_with_the_quality_labels(beside_documents):
     rows = beside_documents(queries.quality_verdicts).query("not base_failed").dropna(subset="quality")
     assert rows.kept[rows.quality == 1].mean() >= 0.97 and rows.kept[rows.quality == 0].mean() <= 0.2
+
+
+def test_all_documents_are_packed_as_tightly_as_by_plain_best_fit(spark, sample_tables, db):
+    rows = queries.packed_pieces(spark, sample_tables).collect()
+    texts = db.sql("SELECT doc_id, text FROM documents").fetchall()
+    pieces = [(doc_id, *place, zlib.crc32(ids)) for doc_id, text in texts for *place, ids in plain_pieces(text, 1024)]
+    assert sorted(row[:5] for row in rows) == sorted(pieces)
+    assert count_sound_sequences(rows, 1024) <= best_fit_decreasing([row.length for row in rows], 1024)
