@@ -17,6 +17,12 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> 31)
 
 
+def hashed_noise(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """For each 64-bit id, `width` numbers that lie evenly between -0.5 and 0.5 and depend on nothing else."""
+    lanes = mixed(np.arange(1, width + 1, dtype=np.uint64) + np.uint64(seed * width % 2**64))
+    return mixed(ids.view(np.uint64)[:, None] + lanes).view(np.int64) / 2.0**64
+
+
 def slot_of(hashed: str, slots: int) -> str:
     """SQL: the slot of a hash in a filter of that many."""
     return f"shiftrightunsigned({hashed}, {_SLOT_FIELD}) % {slots}"

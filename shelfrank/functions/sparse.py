@@ -1,6 +1,6 @@
 """Multiplies one block of a sparse product inside a task.
 
-`operators.blending` and `operators.co_occurrence` describe the columns. Within a block, owners and ids
+`operators.blending` describes the columns. Within a block, owners and ids
 are replaced by small codes in the same order, and a cell is numbered `owner * width + id`.
 """
 
@@ -23,7 +23,6 @@ from shelfrank.functions.arrays import (
     slices,
     ticks,
 )
-from shelfrank.functions.products import distinct_product_sums, spans_of
 
 # Owners are worked off in slices of about this many cells, which stay in the processor's cache.
 _SLICE_CELLS = 1 << 15
@@ -169,68 +168,3 @@ def best_entries(ids: pa.Array, scores: pa.Array, rule: Rule) -> pa.StructArray:
     sizes = np.bincount(rows[kept], minlength=len(ids))
     columns = [list_column(labels.take(codes[kept]), sizes), list_column(largest[kept], sizes)]
     return pa.StructArray.from_arrays(columns, ["ids", "scores"])
-
-
-def _with_omitted(column: pa.ChunkedArray, values: np.ndarray, lengths: np.ndarray, default: int) -> np.ndarray:
-    """The `values` of an array column, with `lengths` times the default put in for each row that was left empty."""
-    filled = np.full((lengths.sum(), *values.shape[1:]), default, dtype=values.dtype)
-    filled[np.repeat(list_lengths(column) > 0, lengths)] = values
-    return filled
-
-
-class _Items:
-    """The items of one block's baskets as flat arrays, and as `takers` those that are at home here, in id order."""
-
-    def __init__(self, baskets: pa.Table, norms: pa.Table | None):
-        self.ids, (self.codes,) = ordered_codes(pc.list_flatten(baskets["ids"]))
-        lengths = list_lengths(baskets["ids"])
-        self.gives = _with_omitted(baskets["gives"], flat_values(baskets["gives"]), lengths, 1)
-        if norms is None:
-            self.norms = np.empty(len(self.ids))
-            self.norms[self.codes] = _with_omitted(baskets["norms"], flat_values(baskets["norms"]), lengths, 1)
-        else:
-            self.norms = norms["norm"].take(pc.index_in(self.ids, norms["id"].combine_chunks())).to_numpy()
-        self.places_by_norm = self.norms.argsort(kind="stable").argsort()[self.codes]
-        several = pc.list_flatten(baskets["several"])
-        self.scores = flat_values(several)
-        self.score_spans = _with_omitted(baskets["several"], spans_of(several), lengths, 0)
-        self.has_several = self.score_spans[:, 1] > 0
-
-        basket = row_numbers(lengths)
-        at_home = offsets(lengths)[row_numbers(list_lengths(baskets["takers"]))] + flat_values(baskets["takers"])
-        self.takes = np.zeros(len(basket))
-        self.takes[at_home] = flat_values(baskets["takes"])
-        self.takers = at_home[self.codes[at_home].argsort(kind="stable")]
-        self.givers = np.flatnonzero(~np.isnan(self.gives))
-        sizes = np.bincount(basket[self.givers], minlength=len(baskets))
-        self.starts, self.lengths = offsets(sizes)[basket[self.takers]], sizes[basket[self.takers]]
-
-    def given(self, some: slice, half: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The (cells, amounts) that some takers get from their baskets, in the order of the cells."""
-        left = self.takers[some].repeat(self.lengths[some])
-        right = self.givers[ranges(self.starts[some], self.lengths[some])]
-        wanted = (np.less if half else np.not_equal)(self.places_by_norm[left], self.places_by_norm[right])
-        left, right = left[wanted], right[wanted]
-        amounts = self.takes[left] * self.gives[right]
-
-        both = np.flatnonzero(self.has_several[left] & self.has_several[right])
-        amounts[both] = distinct_product_sums(self.scores, self.score_spans[left[both]], self.score_spans[right[both]])
-
-        cells = self.codes[left].astype(np.int64) * len(self.ids) + self.codes[right]
-        order = cells.argsort(kind="stable")
-        return cells[order], amounts[order]
-
-
-def pair_block(baskets: pa.Table, norms: pa.Table | None, half: bool, rule: Rule, schema: pa.Schema) -> pa.Table:
-    """Add up, for each id whose home is this block, the baskets that hold it."""
-    block, found = _Items(baskets, norms), []
-    for some in _owner_slices(block.codes[block.takers], block.lengths):
-        cells, amounts = block.given(some, half)
-        firsts = run_starts(cells)
-        totals = np.add.reduceat(amounts, firsts)
-        owners, others = np.divmod(cells[firsts], len(block.ids))
-        scores = totals / np.sqrt(block.norms[owners] * block.norms[others])
-        kept = kept_cells(owners, scores, rule)
-        columns = {"owner": owners, "ids": others, "scores": scores, "totals": totals, "counts": _run_lengths(cells)}
-        found.append({name: columns[name][kept] for name in schema.names})
-    return _as_lists(found, {"owner": block.ids, "ids": block.ids}, schema)

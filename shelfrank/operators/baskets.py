@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.pairs import PROFILE
 from shelfrank.operators.co_occurrence import BasketSizes
 from shelfrank.operators.interactions import goods_norms, with_history, with_standing
 from shelfrank.operators.joins import attach
-from shelfrank.operators.staging import Staged, fetch_if_small, stage
+from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import Params
 from shelfrank.session import Limit, piece_count, task_count
 
@@ -18,24 +19,30 @@ from shelfrank.session import Limit, piece_count, task_count
 class Baskets:
     """Each legal user's goods as staged rows of (uid, page, pages, items); nearly all have a single page.
 
-    An item is a struct of: the good's `code`; `weight`, the sum of the user's distinct scores for it;
-    `scores`, those scores if there are several; the good's `norm`, or 0 if it is not legal; its
-    `audience`; `used`; and `abandoned`. Codes are integers that order like the goods' ids and are much
-    cheaper to shuffle and compare. `goods` translates between the two.
+    An item is a struct of: the good's `code`; `weight`, the sum of the user's distinct scores for it; `varied`,
+    whether there are several; `scores`, those several in a basket of one page; `used`; `abandoned`; and the
+    `carried` fields of the good's profile, among them its `audience` and its `norm`, which is 0 if it is not legal.
+    The scores in longer baskets stay rows of (uid, good, score), the `paged_scores`, if any can be varied.
+
+    Codes are integers that order like the goods' ids and are much cheaper to shuffle and compare. `goods`
+    translates between the two.
     """
 
     frame: DataFrame
     goods: Staged
     sizes: BasketSizes
     most_pages: int
+    carried: tuple[str, ...]
+    one_score: bool
+    paged_scores: DataFrame | None
 
     def items(self) -> DataFrame:
         """One row per user and good, with the item's fields as columns."""
         return self.frame.selectExpr("uid", "inline(items)")
 
-    def small_norms(self) -> pa.Table | None:
-        """(id, norm) for the codes of all goods, if they are few enough to broadcast."""
-        return fetch_if_small(replace(self.goods, frame=self.goods.frame.selectExpr("code AS id", "norm")))
+    def small_profiles(self) -> pa.Table | None:
+        """The profiles of all goods by their code as `id`, unless they are so many that the items carry them."""
+        return None if self.carried == PROFILE else self.goods.frame.selectExpr("code AS id", *PROFILE).toArrow()
 
     def of_users(self, rows: DataFrame) -> "Baskets":
         """Only the baskets of users who occur as `uid` in `rows`."""
@@ -43,30 +50,58 @@ class Baskets:
 
     def named(self, frame: DataFrame, *columns: str) -> DataFrame:
         """`frame` with the codes in these columns replaced by the goods' ids."""
-        names = frame.columns
-        for column in columns:
-            ids = self.goods.frame.selectExpr(f"code AS {column}", f"gid AS id_of_{column}")
-            frame = attach(frame, ids, column, most_bytes=self.goods.bytes, reread=False)
-        return frame.selectExpr(*(f"id_of_{name} AS {name}" if name in columns else name for name in names))
+        return with_ids(frame, self.goods, *columns)
+
+
+def with_ids(frame: DataFrame, goods: Staged, *columns: str) -> DataFrame:
+    """`frame` with the codes in these columns replaced by the `gid` that `goods` has for each `code`."""
+    names = frame.columns
+    for column in columns:
+        ids = goods.frame.selectExpr(f"code AS {column}", f"gid AS id_of_{column}")
+        frame = attach(frame, ids, column, most_bytes=goods.bytes, reread=False)
+    return frame.selectExpr(*(f"id_of_{name} AS {name}" if name in columns else name for name in names))
+
+
+def _profiles(standing: DataFrame, one_score: bool) -> DataFrame:
+    """`goods_norms` with the sizes that bound a good's dots, and the `pages` of its longest basket."""
+    size = "IF(legal, abs(score), 0)"
+    if one_score:
+        sizes = (f"sum({size}) AS bulk", f"max({size}) AS peak", f"sum({size} * {size}) AS mass")
+        return goods_norms(standing, *sizes, "max(pages) AS pages")
+    per_user = goods_norms(standing, f"sum({size}) AS size", by=("gid", "uid", "pages"))
+    sums = [f"sum({name}) AS {name}" for name in ("visits", "legal_rows", "norm")]
+    sizes = ("sum(size) AS bulk", "max(size) AS peak", "sum(size * size) AS mass", "max(pages) AS pages")
+    return per_user.groupBy("gid").agg(*map(F.expr, [*sums, *sizes]))
 
 
-def _number_goods(standing: DataFrame, params: Params, like: Baskets | None) -> Staged:
-    """(gid, norm, audience, code) for every good."""
+def _number_goods(profiles: DataFrame, params: Params, like: Baskets | None) -> Staged:
+    """(gid, code) and the profile of every good."""
     norm = f"IF(visits >= {params.min_visits}, norm, 0D) AS norm"
-    goods = goods_norms(standing).selectExpr("gid", norm, "legal_rows AS audience")
+    goods = profiles.selectExpr("gid", norm, "legal_rows AS audience", "bulk", "peak", "mass", "pages AS most_pages")
     if like:
         goods = attach(goods, like.goods.frame.select("gid", "code"), "gid", most_bytes=like.goods.bytes)
     else:
         goods = goods.orderBy("gid").selectExpr("*", "monotonically_increasing_id() AS code")
-    return stage(goods, largest_audience="max(audience)")
+    return stage(goods, most_pages="max(most_pages)")
 
 
-def _one_row_per_good(rows: DataFrame, one_score: bool) -> DataFrame:
+def _with_dislikes_summed(rows: DataFrame) -> DataFrame:
+    """One row for all of a long basket's scores up to 0 for a good, with their number as `kinds`.
+
+    Nothing limits those scores, so they are summed where they lie and never reach the task of their basket.
+    """
+    unlimited, others = "pages > 1 AND score <= 0", rows.drop("score", "copies", "kinds").columns
+    sums = rows.where(unlimited).groupBy(*others).agg(*(F.sum(name).alias(name) for name in ("score", "copies", "kinds")))
+    return rows.where(f"NOT ({unlimited})").unionByName(sums)
+
+
+def _one_row_per_good(rows: DataFrame, carried: tuple[str, ...], one_score: bool) -> DataFrame:
     if one_score:
-        return rows.selectExpr("*", "score AS weight", "CAST(array() AS array<double>) AS scores")
-    return rows.groupBy("uid", "page", "pages", "gid", "norm", "audience").agg(
+        return rows.selectExpr("*", "score AS weight", "false AS varied", "CAST(array() AS array<double>) AS scores")
+    return rows.groupBy("uid", "page", "pages", "gid", *carried).agg(
         F.expr("sum(score) AS weight"),
-        F.expr("IF(count(*) > 1, collect_list(score), array()) AS scores"),
+        F.expr("sum(kinds) > 1 AS varied"),
+        F.expr("IF(count(*) > 1 AND pages = 1, collect_list(score), array()) AS scores"),
         F.expr("max(used) AS used"),
         F.expr("max(abandoned) AS abandoned"),
     )
@@ -76,26 +111,32 @@ def build_baskets(
     tallies: Staged, params: Params, history_decimals: int | None = None, like: Baskets | None = None
 ) -> Baskets:
     """The baskets of the legal users. With `like`, which must know all the goods, they use its codes."""
-    spark, standing = tallies.frame.sparkSession, with_standing(tallies, params)
-    goods = _number_goods(standing, params, like)
+    spark, standing, one_score = tallies.frame.sparkSession, with_standing(tallies, params), tallies.measures["one_score"]
+    goods = _number_goods(_profiles(standing, one_score), params, like)
+    carried = PROFILE if goods.bytes > Limit.BROADCAST_BYTES.of(spark) else ("audience", "norm")
+    most_pages, paged_scores = goods.measures["most_pages"], None
+    coded = attach(standing.where("legal"), goods, "gid").selectExpr(
+        "uid", "pages", "code AS gid", *carried, "score", "copies", "1L AS kinds"
+    )
+    if most_pages > 1 and not one_score:
+        coded = stage(coded).frame
+        good = f"struct(gid AS code, {', '.join(carried)}) AS good"
+        paged_scores, coded = coded.where("pages > 1").selectExpr("uid", good, "score"), _with_dislikes_summed(coded)
+
     tasks = task_count(spark, piece_count(spark, tallies.rows, 4 * Limit.TASK_ROWS.of(spark)))
-    home = "pmod(hash(code), pages) AS home"
     # Every page is shown all the user's positive rows, which are few, to find the same history in each.
     shown = (
-        attach(standing.where("legal"), goods, "gid")
-        .selectExpr("uid", "pages", "code AS gid", "norm", "audience", "score", "copies", home)
+        coded.selectExpr("*", "pmod(hash(gid), pages) AS home")
         .selectExpr("*", "explode(IF(score > 0, sequence(0, pages - 1), array(home))) AS page")
         .repartition(tasks, "uid", "page")
     )
     rows = with_history(shown, "uid, page", params, history_decimals).where("page = home")
-    items = F.expr("collect_list(struct(gid AS code, weight, scores, norm, audience, used, abandoned)) AS items")
+    item = f"struct(gid AS code, weight, varied, scores, used, abandoned, {', '.join(carried)})"
+    pages = _one_row_per_good(rows, carried, one_score).groupBy("uid", "page", "pages")
     staged = stage(
-        _one_row_per_good(rows, tallies.measures["one_score"]).groupBy("uid", "page", "pages").agg(items),
-        entries="sum(size(items))",
+        pages.agg(F.expr(f"collect_list({item}) AS items")),
+        items="sum(size(items))",
         cells="sum(bigint(size(items)) * size(items) * pages)",
         longest="max(bigint(size(items)) * pages)",
-        most_pages="max(pages)",
     )
-    seen = staged.measures
-    sizes = BasketSizes(seen["entries"], seen["cells"], seen["longest"], goods.measures["largest_audience"])
-    return Baskets(staged.frame, goods, sizes, seen["most_pages"])
+    return Baskets(staged.frame, goods, BasketSizes(**staged.measures), most_pages, carried, one_score, paged_scores)

@@ -1,50 +1,57 @@
-"""The product of a sparse matrix with its transpose, cut to each row's best cells.
-
-The input has one row per basket, of bounded length, with these parallel arrays:
-
-* `ids`, and their `norms` and `audiences` (an upper bound on the baskets that hold the id);
-* `takes` and `gives`: a basket adds `takes[a] * gives[b]` to the cell (a, b). Null stands for nothing;
-* `several`: the id's scores if it has more than one, else empty. If both a and b do, the basket adds
-  the sum of the distinct products of their scores instead. (Nulls will not do here: Spark takes
-  quadratic time to turn a long run of null arrays into Arrow.)
-
-A cell's score is its total over the root of the product of the two norms.
-
-Every id has a home block, a basket is sent once to each home of its ids, and the task there adds up the
-baskets of each id and emits only the cells that are kept. With many blocks that is one copy of a basket per
-id, so copies are kept slim: for clicks they hold little more than the ids. An id whose own baskets are too
-much for one block, such as a best-seller, has no home. Its cells are summed by an aggregation, which starts
-where the baskets lie and ends spread by cell.
+"""An exact threshold join: the pairs of ids whose cosine over all baskets reaches a floor.
+
+The input has one row per basket, of bounded length, with parallel arrays of integer `ids` and of:
+
+* `takes` and `gives`: the basket adds `takes[a] * gives[b]` to the pair of a and b, where a is the one with the
+  smaller (audience, id) and *owns* the pair. Null stands for nothing;
+* `several` (optional): the id's scores if it has more than one, else empty. If both a and b do, the basket adds the
+  sum of the distinct products of their scores instead. (Nulls will not do here: Spark takes quadratic time to turn
+  a long run of null arrays into Arrow.)
+* `apart` (optional): two ids that both have this mark are not paired.
+
+An id's *size* in a basket is the sum of the absolute values of its scores. Its *profile* is its `audience` (an upper
+bound on its baskets), its `norm`, and the sum (`bulk`), largest (`peak`) and summed squares (`mass`) of its sizes.
+Profiles are broadcast if they are given as a table, and are otherwise further arrays of the baskets. The flag `whole`
+says that a row stands for all that one basket adds to all pairs of its ids.
+
+1. Tasks pair off the baskets where they lie, each pair once, and add up equal pairs.
+2. Before the shuffle they drop the pairs that cannot reach the floor. The *norm bound* is Hölder's inequality on the
+   profiles, which rules out a rare id with a best-seller. The *prefix bound* takes the task's own baskets as a prefix
+   of both vectors, whose product is known, and applies the norms only to the rest (Anastasiu and Karypis, 2014). Both
+   also bound every partial sum, so a pair that only some tasks drop still fails the floor.
+3. The remaining sums meet in their owner's block, where the floor is applied. A best-seller owns few pairs, and an
+   owner whose baskets could overfill a block has its pairs spread over all blocks.
+4. Only the survivors are mirrored, and shuffled a second time to be ranked.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, LongType
-
-from shelfrank.functions.arrays import list_column, list_lengths
-from shelfrank.functions.products import product_sums_by_row
-from shelfrank.functions.sparse import Rule, pair_block
-from shelfrank.operators.ranking import kept_lists, lists_schema
+
+from shelfrank.functions import pairs
+from shelfrank.functions.arrays import list_lengths, slices
+from shelfrank.functions.hashing import mixed
+from shelfrank.functions.sparse import Rule, kept_cells
 from shelfrank.session import Limit, piece_count, task_count
 
-# In a task's memory, an item of a basket weighs as much as this many list entries.
-_ENTRIES_PER_ITEM = 3
+# Baskets are paired off in batches whose lengths, squared, sum to about this.
+_BATCH_CELLS = 1 << 20
+# A block takes this many list entries' worth of memory for two cells of the full product, which make one pair.
+_ENTRIES_PER_CELL = 2
 
 
 @dataclass(frozen=True)
 class BasketSizes:
-    """Upper bounds on the baskets' lengths summed, their squares summed, one length and one audience."""
+    """Upper bounds on the baskets' lengths summed, their squares summed, and one length."""
 
     items: int
     cells: int
     longest: int
-    largest_audience: int
 
     def audience_within(self, cells: int) -> float:
         """An audience up to which an id's baskets are sure to hold at most `cells` entries together."""
@@ -54,109 +61,73 @@ class BasketSizes:
         return max(cells // self.longest, cells**2 // self.cells)
 
 
-def homeless_ids(baskets: DataFrame, sizes: BasketSizes) -> pa.Array:
-    """The ids whose own baskets hold more entries than a block. There are fewer of them than there are blocks."""
-    room = Limit.BLOCK_CELLS.of(baskets.sparkSession)
-    safe = sizes.audience_within(room)
-    if sizes.largest_audience <= safe:
-        return pa.array([])
-    items = baskets.selectExpr("size(ids) AS length", "inline(arrays_zip(ids, audiences, takes))")
-    loads = items.where(f"audiences > {safe} AND takes IS NOT NULL").groupBy("ids").agg(F.expr("sum(length) AS load"))
-    return loads.where(f"load > {room}").toArrow()["ids"].combine_chunks()
-
-
-def co_occurrence(
-    baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool = False, norms: pa.Table | None = None
-) -> DataFrame:
-    """Lists (owner, ids, scores) of the cells of two different ids that `rule` keeps.
-
-    With `half`, each pair comes once, at the id with the smaller (norm, id), and there are the further
-    arrays `totals` and `counts` (of shared baskets). Without a limit, an owner may have several rows.
-    If all `norms` are given as a small table of (id, norm), they are broadcast and not sent with the baskets.
-    """
-    homeless = homeless_ids(baskets, sizes)
-    if not len(homeless):
-        return _in_blocks(baskets, sizes, rule, half, norms)
-
-    @F.arrow_udf("array<boolean>")
-    def lack_home(ids: pa.Array) -> pa.Array:
-        return list_column(pc.is_in(ids.flatten(), homeless), list_lengths(ids))
-
-    def only(takers: str) -> DataFrame:
-        takes = F.expr(f"zip_with(takes, marks, (taken, homeless) -> IF({takers}, taken, NULL))")
-        return baskets.withColumn("marks", lack_home("ids")).withColumn("takes", takes)
-
-    housed = _in_blocks(only("NOT homeless"), sizes, rule, half, norms)
-    return housed.unionByName(_by_cell(only("homeless"), rule, half))
-
-
-def basket_copies(baskets: DataFrame, blocks: int, with_norms: bool) -> DataFrame:
-    """Each basket once per `block` that is home to some of its ids, with their positions as `takers`.
-
-    An array is left empty where it says nothing: numbers that are all 1, and `several` unless two ids have some.
-    """
-
-    def unless_ones(name: str) -> str:
-        return f"IF(forall({name}, x -> x <=> 1), array(), {name}) AS {name}"
-
-    homes = f"zip_with(ids, takes, (id, taken) -> nvl2(taken, pmod(hash(id), {blocks}), -1)) AS homes"
-    placed = baskets.where("size(ids) > 1").selectExpr("*", homes, "sequence(0, size(ids) - 1) AS places")
-    shared = placed.selectExpr("*", "sort_array(arrays_zip(homes, places, takes)) AS by_home").selectExpr(
-        "ids",
-        unless_ones("gives"),
-        unless_ones("norms") if with_norms else "CAST(array() AS array<double>) AS norms",
-        "IF(size(filter(several, scores -> size(scores) > 0)) > 1, several, array()) AS several",
-        "by_home.homes",
-        "by_home.places",
-        "by_home.takes",
-        "reverse(by_home.homes) AS homes_backwards",
-    )
-    first = "int(array_position(homes, block))"
-    count = f"size(homes) + 2 - {first} - int(array_position(homes_backwards, block))"
-    own = [f"slice(places, {first}, {count}) AS takers", f"slice(takes, {first}, {count}) AS takes"]
-    copies = shared.selectExpr("*", "explode(array_except(homes, array(-1))) AS block")
-    return copies.selectExpr("block", "ids", "gives", "norms", "several", *own)
-
-
-def _in_blocks(baskets: DataFrame, sizes: BasketSizes, rule: Rule, half: bool, norms: pa.Table | None) -> DataFrame:
-    spark = baskets.sparkSession
-    room = Limit.BLOCK_CELLS.of(spark)
-    if sizes.items * _ENTRIES_PER_ITEM > room:
-        room = math.ceil(room / _ENTRIES_PER_ITEM)
-    blocks = piece_count(spark, sizes.cells, room)
-    id_type = baskets.schema["ids"].dataType.elementType
-    schema = lists_schema(id_type, id_type, **({"totals": DoubleType(), "counts": LongType()} if half else {}))
-    arrow_schema, shared = to_arrow_schema(schema), spark.sparkContext.broadcast(norms)
-    return (
-        basket_copies(baskets, blocks, with_norms=norms is None)
-        .repartitionById(task_count(spark, blocks), "block")
-        .groupBy("block")
-        .applyInArrow(lambda block: pair_block(block, shared.value, half, rule, arrow_schema), schema)
-    )
-
-
-def _by_cell(baskets: DataFrame, rule: Rule, half: bool) -> DataFrame:
-    def pairs(items: str) -> DataFrame:
-        return (
-            baskets.selectExpr(f"{items} AS items")
-            .selectExpr("items", "explode(filter(items, item -> item.takes IS NOT NULL)) AS a")
-            .selectExpr("a", "explode_outer(items) AS b")
-            .where(f"b.gives IS NOT NULL AND {'(a.norms, a.ids) < (b.norms, b.ids)' if half else 'a.ids != b.ids'}")
-        )
-
-    @F.arrow_udf("double")
-    def product_sums(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(product_sums_by_row(left, right))
-
-    zipped = "arrays_zip(ids, norms, takes, gives, several)"
-    cell = [F.expr(column) for column in ("a.ids AS owner", "b.ids AS id", "sqrt(a.norms * b.norms) AS scale")]
-    plain = pairs(zipped).where("size(a.several) = 0 OR size(b.several) = 0")
-    both_several = pairs(f"filter({zipped}, item -> size(item.several) > 0)")
-    cells = (
-        plain.select(*cell, F.expr("a.takes * b.gives AS amount"))
-        .union(both_several.select(*cell, product_sums("a.several", "b.several")))
-        .groupBy("owner", "id", "scale")
-        .agg(F.expr("sum(amount) AS total"), F.expr("count(*) AS count"))
-        .selectExpr("*", "try_divide(total, scale) AS score")
-    )
-    return kept_lists(cells, rule, ["total", "count"] if half else [])
+class PairJoin:
+    """The join of `baskets` with themselves. `profiles` is a small table of `id` and the fields of a profile."""
+
+    def __init__(self, baskets: DataFrame, sizes: BasketSizes, profiles: pa.Table | None = None):
+        spark = baskets.sparkSession
+        room = math.ceil(Limit.BLOCK_CELLS.of(spark) / _ENTRIES_PER_CELL)
+        self._baskets, self._crowd = baskets.where("size(ids) > 1"), sizes.audience_within(room)
+        self.blocks = piece_count(spark, sizes.cells, room)
+        self._fields = ["owner", "other", "total", *(["owner_norm", "other_norm"] if profiles is None else [])]
+        if profiles is not None:
+            by_id = profiles.sort_by("id")
+            profiles = {name: by_id[name].to_numpy() for name in by_id.column_names}
+        self._profiles: Broadcast = spark.sparkContext.broadcast(profiles)
+
+    def partial_sums(self, floor: float | None, counted: bool = False) -> DataFrame:
+        """(block, parcel): all that crosses the first shuffle."""
+        profiles, blocks, crowd = self._profiles, self.blocks, self._crowd
+        fields = self._fields + ["count"] * counted
+
+        def pair_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                for start, stop in slices(list_lengths(rows["ids"]).astype(np.int64) ** 2, _BATCH_CELLS):
+                    batch = pairs.BasketBatch(rows[start:stop], profiles.value)
+                    sums = batch.sums()
+                    if floor is not None:
+                        sums = pairs.taken(sums, batch.may_reach(sums, floor))
+                    cells, spread = batch.named(sums, fields), batch.profiles["audience"][sums["owner"]] > crowd
+                    lots = mixed(cells["owner"].view(np.uint64))
+                    lots[spread] += mixed(cells["other"][spread].view(np.uint64))
+                    yield pairs.parcels(cells, lots % blocks)
+
+        return self._baskets.mapInArrow(pair_off, "block int, parcel binary")
+
+    def _by_block(self, parcels: DataFrame, work: Callable, schema: str) -> DataFrame:
+        tasks = task_count(parcels.sparkSession, self.blocks)
+        return parcels.repartitionById(tasks, "block").sortWithinPartitions("block").mapInArrow(work, schema)
+
+    def pairs(self, floor: float | None) -> DataFrame:
+        """(owner, other, count, total, score) once for each pair that reaches the floor; without one, for all.
+
+        `count` is the number of shared baskets. Without a floor, only audiences and norms are needed.
+        """
+        profiles, fields = self._profiles, [*self._fields, "count"]
+
+        def finish(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in pairs.condensed(rows, fields, pairs.summed):
+                cells["score"] = pairs.cosines(cells, profiles.value)
+                kept = pairs.taken(cells, kept_cells(cells["owner"], cells["score"], Rule(floor=floor)))
+                yield pa.record_batch(kept).select(["owner", "other", "count", "total", "score"])
+
+        schema = "owner bigint, other bigint, count bigint, total double, score double"
+        return self._by_block(self.partial_sums(floor, counted=True), finish, schema)
+
+    def closest(self, rule: Rule) -> DataFrame:
+        """Lists (owner, ids, scores) of the partners that `rule`, which must have a limit, keeps for each id."""
+        profiles, fields, blocks = self._profiles, self._fields, self.blocks
+
+        def mirror(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in pairs.condensed(rows, fields, pairs.summed):
+                scores = pairs.cosines(cells, profiles.value)
+                related = kept_cells(cells["owner"], scores, Rule(floor=rule.floor, decimals=rule.decimals))
+                both = pairs.mirrored(pairs.taken(cells, related), profiles.value, rule)
+                yield pairs.parcels(both, mixed(both["owner"].view(np.uint64)) % blocks)
+
+        def rank(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells in pairs.condensed(rows, fields, lambda met: pairs.best(met, profiles.value, rule)):
+                yield pairs.as_lists(cells, profiles.value)
+
+        mirrored = self._by_block(self.partial_sums(rule.floor), mirror, "block int, parcel binary")
+        return self._by_block(mirrored, rank, "owner bigint, ids array<bigint>, scores array<double>")

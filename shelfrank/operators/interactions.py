@@ -5,6 +5,8 @@ shared accounts and crawlers. A good is legal if it has enough rows of any kind.
 goods, and a legal user's zero and negative rows stay in.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,12 +80,13 @@ def with_standing(tallies: Staged, params: Params) -> DataFrame:
     )
 
 
-def goods_norms(standing: DataFrame) -> DataFrame:
-    """Per good: all its rows (`visits`), those of legal users, and the sum of the latter's squares."""
-    return standing.groupBy("gid").agg(
+def goods_norms(standing: DataFrame, *further: str, by: Sequence[str] = ("gid",)) -> DataFrame:
+    """Per good: all its rows (`visits`), those of legal users, the sum of the latter's squares, and `further` SQL."""
+    return standing.groupBy(*by).agg(
         F.expr("sum(copies) AS visits"),
         F.expr("sum(IF(legal, copies, 0)) AS legal_rows"),
         F.expr("sum(IF(legal, copies * score * score, 0D)) AS norm"),
+        *map(F.expr, further),
     )
 
 

@@ -15,23 +15,27 @@ from shelfrank.functions.scalars import reaches
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators.baskets import Baskets
 from shelfrank.operators.blending import stage_lists
-from shelfrank.operators.co_occurrence import co_occurrence
+from shelfrank.operators.co_occurrence import PairJoin
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import flatten_lists
+from shelfrank.operators.score_products import product_sums
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import COSINE_DECIMALS, Params, require_at_least
 
 # Similarities that differ by no more than this have not changed.
 _SAME_SIMILARITY = "1e-9"
 
-_IGNORED = "(x.weight = 0 AND size(x.scores) = 0)"
+_IGNORED = "(x.weight = 0 AND NOT x.varied)"
 _ADDS_TO_DOTS = f"x.norm > 0 AND NOT {_IGNORED}"
 
 
 def _pairing_rows(baskets: Baskets, takes_part: str = _ADDS_TO_DOTS) -> DataFrame:
-    """The items that take part, as `co_occurrence` reads them. Two pages of one user meet in a row of their own."""
+    """The items that take part, as `PairJoin` reads them.
+
+    Two pages of one user meet in a row of their own, and so do two goods with several scores in a long basket.
+    """
     pages = baskets.frame.selectExpr("uid", "page", "pages", f"filter(items, x -> {takes_part}) AS items")
-    rows = pages.selectExpr("uid", "items", "items.weight AS takes", "items.weight AS gives")
+    rows = pages.selectExpr("uid", "items", "items.weight AS takes", "items.weight AS gives", "pages = 1 AS whole")
     if baskets.most_pages > 1:
         other_pages = "explode(array_remove(sequence(0, pages - 1), page)) AS met"
         met = pages.where("pages > 1 AND size(items) > 0").selectExpr("*", other_pages)
@@ -42,23 +46,31 @@ def _pairing_rows(baskets: Baskets, takes_part: str = _ADDS_TO_DOTS) -> DataFram
             "concat(a, b)",
             "concat(a.weight, array_repeat(double(NULL), size(b)))",
             "concat(array_repeat(double(NULL), size(a)), b.weight)",
+            "false",
         )
         rows = rows.union(across)
-    return rows.selectExpr(
-        "uid",
-        "takes",
-        "gives",
-        "items.code AS ids",
-        "items.norm AS norms",
-        "items.audience AS audiences",
-        "items.scores AS several",
+    columns = ["uid", "takes", "gives", "whole", "items.code AS ids", *(f"items.{name}" for name in baskets.carried)]
+    if baskets.paged_scores is None:
+        return rows.selectExpr(*columns, *([] if baskets.one_score else ["items.scores AS several"]))
+    summed = product_sums(baskets.paged_scores.where("good.norm > 0")).selectExpr(
+        "uid", "array(a, b) AS items", "array(amount, amount) AS takes", "array(1D, 1D) AS gives", "false AS whole"
     )
+    listed = rows.selectExpr(*columns, "items.scores AS several", "transform(items, x -> x.varied AND NOT whole) AS apart")
+    return listed.union(summed.selectExpr(*columns, "array(array(), array())", "array(false, false)"))
+
+
+def _join(baskets: Baskets, rows: DataFrame) -> PairJoin:
+    return PairJoin(rows.drop("uid"), baskets.sizes, baskets.small_profiles())
+
+
+def goods_join(baskets: Baskets) -> PairJoin:
+    """The join that compares the goods of the baskets."""
+    return _join(baskets, _pairing_rows(baskets))
 
 
 def closest_goods(baskets: Baskets, params: Params, ranked: bool = True) -> DataFrame:
     """Lists of each good's closest other goods, scored by their cosine."""
-    rule = Rule(params.neighbours, params.min_cosine, COSINE_DECIMALS, ranked)
-    return co_occurrence(_pairing_rows(baskets), baskets.sizes, rule, norms=baskets.small_norms())
+    return goods_join(baskets).closest(Rule(params.neighbours, params.min_cosine, COSINE_DECIMALS, ranked))
 
 
 def narrowed(closest: DataFrame, params: Params) -> DataFrame:
@@ -86,20 +98,14 @@ def neighbour_rows(baskets: Baskets, neighbours: DataFrame, **arrays: str) -> Da
     return baskets.named(flatten_lists(neighbours, "gid", other="ids", **arrays, similarity="scores"), "gid", "other")
 
 
-def as_pairs(half: DataFrame, **arrays: str) -> DataFrame:
-    """Lists that hold each pair once, as rows with `gid_a` before `gid_b`."""
-    rows = flatten_lists(half, "gid", other="ids", **arrays)
-    return rows.selectExpr("least(gid, other) AS gid_a", "greatest(gid, other) AS gid_b", *arrays)
-
-
-def _half(baskets: Baskets, rows: DataFrame, min_cosine: float) -> DataFrame:
-    rule = Rule(floor=min_cosine, decimals=COSINE_DECIMALS)
-    return co_occurrence(rows, baskets.sizes, rule, half=True, norms=baskets.small_norms())
+def as_pairs(found: DataFrame, *columns: str) -> DataFrame:
+    """The pairs that a `PairJoin` found, with `gid_a` before `gid_b` and the given SQL columns."""
+    return found.selectExpr("least(owner, other) AS gid_a", "greatest(owner, other) AS gid_b", *columns)
 
 
 def linked_codes(baskets: Baskets, min_cosine: float) -> DataFrame:
     """The codes of every pair of goods that reaches `min_cosine`."""
-    return as_pairs(_half(baskets, _pairing_rows(baskets), min_cosine))
+    return as_pairs(goods_join(baskets).pairs(min_cosine))
 
 
 def _with_ignoring_users(pairs: DataFrame, baskets: Baskets) -> DataFrame:
@@ -124,8 +130,8 @@ def related_pairs(baskets: Baskets, min_cosine: float) -> DataFrame:
     An ignored good adds to `users` but to no dot. In long baskets such goods are therefore not paired
     off, only looked up afterwards for the pairs that were found.
     """
-    half = _half(baskets, _pairing_rows(baskets, f"x.norm > 0 AND (pages = 1 OR NOT {_IGNORED})"), min_cosine)
-    pairs = as_pairs(half, users="counts", dot="totals", cosine="scores")
+    join = _join(baskets, _pairing_rows(baskets, f"x.norm > 0 AND (pages = 1 OR NOT {_IGNORED})"))
+    pairs = as_pairs(join.pairs(min_cosine), "count AS users", "total AS dot", "score AS cosine")
     return baskets.named(_with_ignoring_users(pairs, baskets) if baskets.most_pages > 1 else pairs, "gid_a", "gid_b")
 
 
@@ -138,9 +144,9 @@ def estimated_pairs(baskets: Baskets, min_cosine: float, sample_users: int) -> D
     require_at_least(1, sample_users=sample_users)
     share = f"least(1D, {sample_users} / audience)"
     drawn = f"pmod(xxhash64(uid, id), {1 << 40}) < {share} * {1 << 40}"
-    takes = F.expr(f"zip_with(ids, audiences, (id, audience) -> IF({drawn}, 1 / {share}, NULL))")
-    half = _half(baskets, _pairing_rows(baskets).withColumn("takes", takes), min_cosine)
-    return baskets.named(as_pairs(half, cosine="scores"), "gid_a", "gid_b")
+    takes = F.expr(f"zip_with(ids, audience, (id, audience) -> IF({drawn}, 1 / {share}, NULL))")
+    join = _join(baskets, _pairing_rows(baskets).withColumns({"takes": takes, "whole": F.lit(False)}))
+    return baskets.named(as_pairs(join.pairs(min_cosine), "score AS cosine"), "gid_a", "gid_b")
 
 
 def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:

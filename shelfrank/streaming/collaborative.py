@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scalars import reaches
-from shelfrank.functions.sparse import Rule
+from shelfrank.operators.baskets import with_ids
 from shelfrank.operators.clicks import accepted
-from shelfrank.operators.co_occurrence import BasketSizes, co_occurrence
+from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
 from shelfrank.operators.interactions import is_legal, usable
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import top_k
@@ -97,25 +97,25 @@ def _pair_changes(changed: Staged) -> DataFrame:
     is (Ax - Bx) Ay + Bx (Ay - By). In that form, pairs of unchanged goods are never touched.
     """
     audiences = changed.frame.groupBy("gid").agg(F.expr("2 * count(*) AS audience"))
-    item = """struct(gid, audience, nullif(sign(before), 0) AS before, nullif(sign(after), 0) AS after,
+    goods = stage(audiences.selectExpr("*", "monotonically_increasing_id() AS code"))
+    item = """struct(code, audience, nullif(sign(before), 0) AS before, nullif(sign(after), 0) AS after,
                      nullif(sign(after) - sign(before), 0) AS change)"""
-    items = attach(changed.frame, audiences, "gid", most_bytes=changed.bytes).selectExpr("uid", f"{item} AS item")
     baskets = stage(
-        items.groupBy("uid").agg(F.expr("collect_list(item) AS basket")),
+        attach(changed.frame, goods, "gid").groupBy("uid").agg(F.expr(f"collect_list({item}) AS basket")),
         items="2 * sum(size(basket))",
         cells="2 * sum(bigint(size(basket)) * size(basket))",
         longest="max(size(basket))",
-        largest_audience="max(array_max(basket.audience))",
     )
     rows = baskets.frame.selectExpr(
-        "basket.gid AS ids",
-        "basket.audience AS audiences",
-        "array_repeat(1D, size(basket)) AS norms",
-        "array_repeat(CAST(array() AS array<double>), size(basket)) AS several",
+        "basket.code AS ids",
+        "basket.audience",
+        "array_repeat(1D, size(basket)) AS norm",
         "stack(2, basket.change, basket.after, basket.before, basket.change) AS (takes, gives)",
     )
-    pairs = as_pairs(co_occurrence(rows, BasketSizes(**baskets.measures), Rule(), half=True), users="totals")
-    return pairs.where("users != 0").selectExpr("gid_a", "gid_b", "bigint(users) AS users")
+    found = PairJoin(rows, BasketSizes(**baskets.measures)).pairs(floor=None).where("total != 0")
+    return with_ids(as_pairs(found, "bigint(total) AS users"), goods, "gid_a", "gid_b").selectExpr(
+        "least(gid_a, gid_b) AS gid_a", "greatest(gid_a, gid_b) AS gid_b", "users"
+    )
 
 
 def stream_item_cosine(
