@@ -65,15 +65,21 @@ def stage_as_table(frame: DataFrame, **measures: str) -> Staged:
     A checkpoint keeps the optimizer's size estimate, which such loops square in every iteration until
     planning grinds to a halt. A table starts again from its real size.
     """
+    return _measured(frame, stage_in_folders, measures)
+
+
+def stage_in_folders(frame: DataFrame, *keys: str) -> DataFrame:
+    """Store `frame` as Parquet files, with a folder for each value of `keys` so that a filter on them reads no other."""
     spark = frame.sparkSession
+    folder = ScratchFolder(spark, "staged")
+    (frame.hint("rebalance", *keys) if keys else frame).write.partitionBy(*keys).parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
-    def write(observed: DataFrame) -> DataFrame:
-        folder = ScratchFolder(spark, "staged")
-        observed.write.parquet(folder.path)
-        folder.remove_at_exit()
-        return spark.read.schema(frame.schema).parquet(folder.path)
 
-    return _measured(frame, write, measures)
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for a plain scan is that of its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -84,11 +90,17 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     partitions by their size.
     """
     spark = frame.sparkSession
-    estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    pieces = max(core_count(spark), piece_count(spark, estimate, _SPREAD_BYTES))
+    pieces = max(core_count(spark), piece_count(spark, estimated_bytes(frame), _SPREAD_BYTES))
     return frame.repartition(task_count(spark, pieces), F.xxhash64(*keys))
 
 
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """A scan whose files are too small to be split among the cores, dealt out by `key`. Larger ones stay as they are."""
+    spark = scan.sparkSession
+    is_small = _SPREAD_BYTES // 4 < estimated_bytes(scan) <= core_count(spark) * _SPREAD_BYTES
+    return scan.repartition(core_count(spark), key) if is_small else scan
+
+
 def fetch_if_small(staged: Staged) -> pa.Table | None:
     """All rows if their measured size is small enough to broadcast, else None."""
     return staged.frame.toArrow() if staged.bytes <= Limit.BROADCAST_BYTES.of(staged.frame.sparkSession) else None

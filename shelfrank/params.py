@@ -62,7 +62,8 @@ class WordModelParams:
     passes: int = _setting(1, "passes over the sentences")
     step: float = _setting(0.025, "starting learning rate")
     max_sentence: int = _setting(1000, "longer sentences are split after this many words")
-    shard_words: int = _setting(100_000, "words that one task trains on before all tasks' results are averaged")
+    blocks: int = _setting(4, "fewest blocks that the vocabulary is divided into, and so tasks that train at once")
+    shard_words: int = _setting(100_000, "most words that one task trains on before it passes its blocks on")
     seed: int = _setting(7, "seed of the random start and of sampling")
 
     def __post_init__(self):
@@ -72,6 +73,7 @@ class WordModelParams:
             window=self.window,
             passes=self.passes,
             max_sentence=self.max_sentence,
+            blocks=self.blocks,
             shard_words=self.shard_words,
         )
         require_positive(step=self.step)

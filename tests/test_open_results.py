@@ -67,7 +67,7 @@ def closeness_of_neighbours(model: pd.DataFrame, sentences) -> float:
     return (vectors[left] * vectors[right]).sum(axis=1).mean() - overall
 
 
-@pytest.mark.parametrize("training", [WordModelParams(), WordModelParams(shard_words=1000)], ids=["one", "shards"])
+@pytest.mark.parametrize("training", [WordModelParams(), WordModelParams(shard_words=200)], ids=["few", "many"])
 def test_word_model_brings_neighbouring_words_together(shop, training):
     gain = closeness_of_neighbours(shop.run("word_model_train", training=training), shop["title_words"].words)
     assert gain >= 0.05 or not shop.is_sample
@@ -174,7 +174,7 @@ def test_similar_goods_have_true_scores_and_are_mostly_the_best(shop):
     assert np.allclose(rows.score, cosines[own, other], rtol=0, atol=1e-9)
     assert_ranked(rows, "gid", "other", rows.score.round(9))
     good = (rows.score >= np.partition(cosines, -10, axis=1)[own, -10] - 1e-6).mean()
-    assert good >= 0.8
+    assert good >= 0.9
 
 
 def test_themes_are_tight_and_settled(shop):
