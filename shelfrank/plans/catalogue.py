@@ -10,9 +10,9 @@ from shelfrank.functions.scalars import is_finite
 from shelfrank.operators import titles
 from shelfrank.operators.approximate_matching import similar_goods
 from shelfrank.operators.clustering import cluster_vectors
+from shelfrank.operators.cones import pruned_nearest
 from shelfrank.operators.inverted_file import TRIAL_QUERIES
 from shelfrank.operators.keywords import keyword_matches
-from shelfrank.operators.nearest import TiledIndex
 from shelfrank.operators.new_words import find_new_words
 from shelfrank.operators.ranking import flatten_lists, match_rows
 from shelfrank.operators.staging import stage
@@ -135,5 +135,5 @@ def embedding_neighbours(spark: SparkSession, source: Source, *, count: int = 30
     sound = f"size(embedding) = {dimensions} AND forall(embedding, value -> {is_finite('value')})"
     items = stage(read_table(spark, source, "embeddings").where(sound).toDF("id", "vector"))
     queries = replace(items, frame=items.frame.selectExpr("id AS owner", "vector", "array(id) AS barred"))
-    lists = TiledIndex(items).nearest(queries, count)
+    lists = pruned_nearest(queries, items, count).lists
     return flatten_lists(lists, "vec_id", other="ids", cosine="scores")

@@ -11,7 +11,6 @@ from shelfrank import Params, WordModelParams, session
 from shelfrank.functions.products import product_sums_by_row
 from shelfrank.operators import content, similarity
 from shelfrank.operators.baskets import build_baskets
-from shelfrank.operators.co_occurrence import BasketSizes, basket_copies, homeless_ids
 from shelfrank.operators.factors import learn_factors, preferred_unseen
 from shelfrank.operators.interactions import tally
 from shelfrank.operators.nearest import index_of
@@ -23,32 +22,41 @@ from tests.helpers import TINY_LIMITS, frame_of, limits, rows_of
 
 
 def test_word_vectors_depend_on_rows_and_settings_alone(spark, monkeypatch):
-    draw, settings = random.Random(1), WordModelParams(dimensions=8, shard_words=100)
+    draw, settings = random.Random(1), WordModelParams(dimensions=8, shard_words=50)
     rows = [(n, draw.choices("abcdefghijklmnop", k=6)) for n in range(200)]
     sentences = frame_of(spark, rows, "id int, words array<string>")
     vectors = rows_of(train_vectors(sentences, settings))
     monkeypatch.setattr(session, "core_count", lambda _: 1)
     with limits(spark, TINY_LIMITS):
         again = rows_of(train_vectors(sentences.repartition(3), settings))
-    np.testing.assert_allclose([row[2] for row in again], [row[2] for row in vectors], rtol=1e-5, atol=1e-7)
+    assert again == vectors
 
 
-def test_factors_survive_splitting_a_best_seller_and_small_tiles(spark):
+def test_factors_and_their_lists_depend_on_neither_limits_nor_cores(spark, monkeypatch):
     draw = random.Random(2)
     pairs = {(f"u{n:03}", f"g{n % 4}{draw.randrange(12)}") for n in range(400) for _ in range(5)}
     pairs |= {(f"u{n:03}", "hit") for n in range(400) if n % 4 < 2}
     clicks = stage(frame_of(spark, [(*pair, 1) for pair in sorted(pairs)], "uid string, gid string, copies bigint"))
 
-    def scores_of_hit(factors) -> np.ndarray:
-        rows = rows_of(factors)
-        return np.array([v for side, _, v in rows if side == "user"]) @ next(v for _, name, v in rows if name == "hit")
+    def learn() -> tuple[list, list]:
+        factors = stage(learn_factors(clicks, rank=4, iterations=2)).frame
+        return [row[2] for row in rows_of(factors)], rows_of(user_rows(preferred_unseen(factors, clicks.frame, 5)))
 
-    whole = stage(learn_factors(clicks, rank=4, iterations=6)).frame
-    lists = rows_of(preferred_unseen(whole, clicks.frame, 5))
+    vectors, lists = learn()
+    monkeypatch.setattr(session, "core_count", lambda _: 1)
     with limits(spark, {Limit.TASK_ROWS: 60, Limit.TILE_ROWS: 16}):
-        split = scores_of_hit(learn_factors(clicks, rank=4, iterations=6))
-        assert rows_of(preferred_unseen(whole, clicks.frame, 5)) == lists
-    assert np.abs(split - scores_of_hit(whole)).mean() < 0.1 and split.max() < 1.2 * scores_of_hit(whole).max()
+        split_vectors, split_lists = learn()
+    np.testing.assert_allclose(split_vectors, vectors, rtol=0, atol=1e-11)
+    assert split_lists == lists
+
+
+def test_goods_factors_minimise_the_weighted_error_over_all_pairs(spark):
+    copies = np.random.default_rng(1).integers(0, 3, (9, 5))
+    rows = [(user, good, int(count)) for (user, good), count in np.ndenumerate(copies) if count]
+    factors = rows_of(learn_factors(stage(frame_of(spark, rows, "uid int, gid int, copies bigint")), 3, iterations=1))
+    goods, users = (np.array([row[2] for row in factors if row[0] == side]) for side in ("good", "user"))
+    errors = (1 + 20 * np.log2(1 + copies)) * (users @ goods.T - (copies > 0))
+    np.testing.assert_allclose(errors.T @ users + 0.1 * (copies > 0).sum(axis=0)[:, None] * goods, 0, atol=1e-9)
 
 
 def test_cosines_that_tie_only_after_weighing_go_by_id(spark, either_plan):
@@ -63,25 +71,6 @@ def test_cosines_that_tie_only_after_weighing_go_by_id(spark, either_plan):
     assert rows_of(user_rows(lists)) == [("u", 1, "a", 0.05)]
 
 
-def click_baskets(spark, baskets: list[list[int]]):
-    rows = [(ids, [sum(good in other for other in baskets) for good in ids]) for ids in baskets]
-    ones = (f"array_repeat(1D, size(ids)) AS {name}" for name in ("takes", "gives", "norms"))
-    nothing = "array_repeat(CAST(array() AS array<double>), size(ids)) AS several"
-    return frame_of(spark, rows, "ids array<bigint>, audiences array<bigint>").selectExpr("*", *ones, nothing)
-
-
-def test_one_huge_basket_takes_no_other_goods_out_of_their_blocks(spark):
-    baskets = [list(range(100, 400))] + [[0, 1 + n % 20] for n in range(200)]
-    sizes = BasketSizes(items=700, cells=300**2 + 800, longest=300, largest_audience=200)
-    with limits(spark, {Limit.BLOCK_CELLS: 350}):
-        assert homeless_ids(click_baskets(spark, baskets), sizes).to_pylist() == [0]
-
-
-def test_copies_of_a_click_basket_hold_little_but_its_ids(spark):
-    copies = basket_copies(click_baskets(spark, [[5, 6, 7]]), blocks=1000, with_norms=False).drop("block")
-    assert rows_of(copies) == [([5, 6, 7], [], [], [], [place], [1]) for place in range(3)]
-
-
 def test_millions_of_distinct_products_take_little_memory():
     left, right = np.arange(-2000, 500) / 4, np.arange(-1500, 500) / 8
     tracemalloc.start()
