@@ -7,7 +7,7 @@ from shelfrank.functions import json_text
 from shelfrank.functions.scalars import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, double, epoch_micros
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import with_total_before
-from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.staging import Staged, on_all_cores, stage
 from shelfrank.params import Params, require_at_least, require_positive
 from shelfrank.session import Limit
 
@@ -58,9 +58,10 @@ def validate(records: DataFrame) -> DataFrame:
 def checked_records(dump: DataFrame) -> DataFrame:
     """Each click key of a dump once, validated. Records with the same key are copies of each other.
 
-    Values are parsed where they are read, so only the faulty ones are shuffled.
+    Values are parsed where they are read, so only the faulty ones are shuffled, unless the dump is so small that a
+    single task would read it all.
     """
-    return validate(click_records(dump)).distinct()
+    return validate(on_all_cores(click_records(dump), "store_key")).distinct()
 
 
 def accepted(checked: DataFrame) -> DataFrame:
