@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from shelfrank.config import Config, load_config
 from shelfrank.jobs import JOBS
+from shelfrank.plans.steps import serving_store
 from shelfrank.session import build_session
+from shelfrank.sources.keyed import keyed_tables
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Inputs
 
@@ -47,6 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 _add_option(command, setting, default)
     commands.add_parser("superseded", parents=[common], help="List old table versions that can be expired.")
+    commands.add_parser("undo", parents=[common], help="Take the latest run back out of the serving store.")
+    compact = commands.add_parser("compact", parents=[common], help="Merge the stores' change sets into their bases.")
+    compact.add_argument("--keep-runs", type=int, default=30, help="runs that can still be undone (default: 30)")
     return parser
 
 
@@ -73,6 +78,19 @@ def _run(spark: SparkSession, job: Callable, inputs: Inputs, output: str, settin
         result.show(show)
 
 
+def _maintain(outputs: Outputs, options: argparse.Namespace) -> None:
+    match options.command:
+        case "superseded":
+            for folder in outputs.superseded():
+                print(folder)
+        case "undo":
+            run = serving_store(outputs).undo()
+            log.info("there is no run to undo" if run is None else f"run {run} is undone")
+        case "compact":
+            for table in keyed_tables(outputs):
+                table.compact(options.keep_runs)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. Bad settings are refused before Spark starts."""
     parser = build_parser()
@@ -94,5 +112,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if job:
         _run(spark, job, inputs, output, settings, options.show)
     else:
-        for folder in Outputs(spark, output).superseded():
-            print(folder)
+        _maintain(Outputs(spark, output), options)

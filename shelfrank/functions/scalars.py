@@ -1,4 +1,4 @@
-"""SQL expressions for numbers and zone-less times."""
+"""SQL expressions for numbers, texts and zone-less times."""
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -10,6 +10,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text(value: str) -> str:
+    """A string literal. A dollar sign is escaped too, or Spark would take `${…}` for one of its variables."""
+    return "'{}'".format(value.translate({ord(mark): f"\\u{ord(mark):04x}" for mark in "\\'$"}))
+
+
 def is_finite(number: str) -> str:
     """True for ordinary numbers; not true for null, NaN and the infinities."""
     return f"abs({number}) < double('inf')"

@@ -5,6 +5,7 @@ from shelfrank.plans import (
     click_models,
     clicks,
     content,
+    key_value,
     learning,
     main_run,
     preferences,
@@ -19,6 +20,7 @@ from shelfrank.streaming import serving as live_serving
 _MODULES = (
     main_run,
     clicks,
+    key_value,
     click_models,
     saved_models,
     preferences,

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from shelfrank.functions.scalars import text
+from shelfrank.operators.bloom import BloomFilter
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.session import Limit
 
@@ -96,6 +98,28 @@ def attach(
     return salted_join(facts if reread else stage(facts).frame, dimension, on, how, Limit.TASK_ROWS.of(spark))
 
 
+def key_filter(keys: Staged, on: str) -> str | None:
+    """SQL that lists the texts in the column `on` of `keys`, for a scan to skip data by; None if they are too many."""
+    spark = keys.frame.sparkSession
+    if keys.rows > Limit.LOOKUP_KEYS.of(spark) or keys.bytes > Limit.BROADCAST_BYTES.of(spark):
+        return None
+    listed = keys.frame.where(f"{on} IS NOT NULL").selectExpr(f"try_validate_utf8({on})", f"hex({on})").collect()
+    literals = [f"CAST(X'{digits}' AS STRING)" if key is None else text(key) for key, digits in listed]
+    return f"{on} IN ({', '.join(literals)})" if literals else "false"
+
+
+def with_keys(frame: DataFrame, keys: Staged, on: str) -> DataFrame:
+    """The rows whose text `on` is among the distinct `keys`, found without shuffling the others.
+
+    A few keys are pushed down to the scan. More are broadcast, and beyond that limit their Bloom filter is.
+    """
+    if few := key_filter(keys, on):
+        return frame.where(few)
+    if keys.bytes > Limit.BROADCAST_BYTES.of(frame.sparkSession):
+        frame, _ = BloomFilter.of(keys.frame, f"xxhash64({on})", keys.rows).divide(frame, f"xxhash64({on})")
+    return attach(frame, keys, on, "left_semi", reread=False).select(*frame.columns)
+
+
 def look_up_each(frame: DataFrame, keys: str, table: Staged, on: str, *aggregates: str) -> DataFrame:
     """Add to each row the SQL `aggregates` over the rows of `table` that its array `keys` names.
 

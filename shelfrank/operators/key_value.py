@@ -1,22 +1,57 @@
-"""Bulk calls on a dump of a key-value store. Keys match exactly, and rows with one key are copies."""
+"""Bulk calls on a key-value store. Keys match exactly, and in a dump, rows with one key are copies."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import attach
-from shelfrank.operators.staging import Staged
+from shelfrank.operators.bloom import BloomFilter
+from shelfrank.operators.joins import attach, with_keys
+from shelfrank.operators.staging import Staged, stage
+
+_HASHED_KEY = "xxhash64(store_key)"
+
+
+def distinct_keys(requests: DataFrame) -> Staged:
+    """The `store_key` of the requests, each once and without null."""
+    return stage(requests.select("store_key").dropna().distinct())
 
 
 def get_values(requests: DataFrame, dump: DataFrame) -> DataFrame:
     """Add the `store_value` of each request's `store_key`; null if the key is absent."""
-    wanted = attach(dump.select("store_key", "store_value"), requests.select("store_key").distinct(), "store_key")
+    wanted = with_keys(dump.select("store_key", "store_value"), distinct_keys(requests), "store_key")
     return attach(requests, wanted.distinct(), "store_key", "left").select(*requests.columns, "store_value")
 
 
 def held_keys(dump: DataFrame, keys: Staged) -> DataFrame:
     """Those of the distinct `keys` that the dump holds."""
-    return attach(dump.select("store_key"), keys, "store_key", "left_semi").distinct()
+    return with_keys(dump.select("store_key"), keys, "store_key").distinct()
 
 
 def without_keys(dump: DataFrame, keys: Staged) -> DataFrame:
-    """The dump with each of its keys once, but for the given ones."""
-    return attach(dump, keys, "store_key", "left_anti").distinct()
+    """The dump with each of its keys once, but for the given ones.
+
+    Repeated keys are found from the key column alone. A Bloom filter of them and of the given keys then clears nearly
+    all other rows where they are read, so their values never cross an exchange.
+    """
+    repeated = dump.groupBy("store_key").count().where("count > 1").drop("count")
+    doubtful = stage(repeated.unionByName(keys.frame))
+    suspects, cleared = BloomFilter.of(doubtful.frame, _HASHED_KEY, doubtful.rows).divide(dump, _HASHED_KEY)
+    return cleared.unionByName(attach(suspects, keys, "store_key", "left_anti", reread=False).distinct())
+
+
+def first_deletions(requests: DataFrame) -> Staged:
+    """For (request_id, request_kind, store_key): each key once, with the first request that deletes it as `gone_at`."""
+    gone_at = F.expr("min(IF(request_kind = 'del', request_id, NULL)) AS gone_at")
+    return stage(requests.where("store_key IS NOT NULL").groupBy("store_key").agg(gone_at))
+
+
+def answer_in_order(requests: DataFrame, asked: Staged) -> DataFrame:
+    """Add `found` and `store_value` to requests, as if they were served one by one in the order of their ids.
+
+    `asked` has (store_key, store_value, gone_at) for the keys that the store held at the start. No call brings a key
+    back, so a request finds its key unless it comes after the first deletion, and nothing needs to be sorted.
+    """
+    found = "held IS NOT NULL AND (gone_at IS NULL OR request_id <= gone_at)"
+    met = attach(requests, asked.frame.selectExpr("*", "true AS held"), "store_key", "left", asked.bytes)
+    return met.selectExpr(
+        *requests.columns, f"{found} AS found", f"IF({found} AND request_kind = 'get', store_value, NULL) AS store_value"
+    )

@@ -66,7 +66,7 @@ def store_get(spark: SparkSession, source: Source) -> DataFrame:
 def store_delete(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Publish the dump without the keys of the logged `del` calls; count keys asked for, removed and left."""
     dump = read_table(spark, source, "click_store")
-    keys = stage(read_requests(spark, source, "del", "store_key").select("store_key").dropna().distinct())
+    keys = key_value.distinct_keys(read_requests(spark, source, "del", "store_key"))
     remaining = Outputs(spark, output).table("click_store").replace(key_value.without_keys(dump, keys))
     fates = key_value.held_keys(dump, keys).selectExpr("true AS gone").union(remaining.selectExpr("false"))
     return fates.selectExpr(

@@ -88,6 +88,7 @@ def recommend_from_saved_model_job(
     )
     picks = stage(collaborative.pick_from_neighbours(tallies, neighbours, params))
     matches = stage_lists(matcher.match(steps.clicked_titles(spark, source, picks), params.list_size))
-    entries = stage(serving.to_entries(steps.ContentBasis(tallies, picks, matches, params).final_lists())).frame
-    written = steps.publish_entries(outputs, source, entries, run_id, second or 0)
-    return user_rows(serving.from_entries(written.join(entries, "uid", "left_semi")))
+    entries = stage(serving.to_entries(steps.ContentBasis(tallies, picks, matches, params).final_lists()))
+    store = steps.open_serving_store(outputs, source)
+    steps.publish_entries(store, entries, run_id, second or 0)
+    return user_rows(serving.from_entries(store.look_up(entries)))

@@ -7,23 +7,43 @@ of the input's `recommend_store`. The input itself is never written to.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import serving
-from shelfrank.plans.steps import current_entries, read_goods_ids, serving_store
+from shelfrank.operators.staging import stage
+from shelfrank.plans.steps import open_serving_store, read_goods_ids
+from shelfrank.session import concurrently
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_table
 
 
 def recommend_store_upsert(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Apply the pending results of several runs to the store, keeping users whom no run mentions."""
-    store = serving_store(Outputs(spark, output))
-    before = current_entries(store, source)
+    """Apply the pending results of several runs to the store in one step, keeping users whom no run mentions.
+
+    Returns the store, with the `outcome` of this step for each user.
+    """
+    store, entries = concurrently(
+        spark,
+        lambda: open_serving_store(Outputs(spark, output), source),
+        lambda: stage(serving.newest_entries(read_table(spark, source, "recommend_batches"))),
+    )
+    before = store.versions()[-1].number
+    store.upsert(entries)
+    outcome = f"IF(version > {before}, IF(previous IS NULL, 'inserted', 'replaced'), 'kept') AS outcome"
+    return store.read(details=True).selectExpr("uid", "recommendations", "run_id", outcome)
+
+
+def recommend_store_changes_job(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Publish the pending runs one by one, each writing only its own users, and return the store's history.
+
+    A run that has been published before changes nothing. The command `undo` takes the latest one back.
+    """
     batches = read_table(spark, source, "recommend_batches")
-    after = store.replace(serving.upsert(before, serving.newest_entries(batches)))
-    outcome = "CASE WHEN stored IS NULL THEN 'inserted' WHEN offered IS NULL THEN 'kept' ELSE 'replaced' END"
-    return (
-        after.join(before.selectExpr("uid", "true AS stored"), "uid", "left")
-        .join(batches.selectExpr("uid", "run_id", "true AS offered").distinct(), ["uid", "run_id"], "left")
-        .selectExpr(*after.columns, f"{outcome} AS outcome")
+    store, runs = concurrently(
+        spark,
+        lambda: open_serving_store(Outputs(spark, output), source),
+        lambda: sorted(run for (run,) in batches.select("run_id").distinct().collect()),
     )
+    for run in runs:
+        store.upsert(stage(batches.where(batches.run_id == run).distinct()))
+    return store.run_history()
 
 
 def recommend_store_flatten(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,6 +53,6 @@ def recommend_store_flatten(spark: SparkSession, source: Source) -> DataFrame:
 
 def recommend_store_prune(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Remove goods that left the channel from the stored lists, which would otherwise outlive them."""
-    store = serving_store(Outputs(spark, output))
-    pruned = serving.keep_goods(current_entries(store, source), read_goods_ids(spark, source, "goods_channel"))
-    return serving.stored_goods(store.replace(pruned))
+    store = open_serving_store(Outputs(spark, output), source)
+    store.replace(serving.keep_goods(store.read(), read_goods_ids(spark, source, "goods_channel")), store.stored_bytes())
+    return serving.stored_goods(store.read())

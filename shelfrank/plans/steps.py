@@ -1,12 +1,11 @@
 """Steps that several jobs begin or end with."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import serving
 from shelfrank.operators.baskets import Baskets, build_baskets
 from shelfrank.operators.blending import stage_lists
 from shelfrank.operators.clicks import accepted, checked_records, rejected
@@ -21,8 +20,9 @@ from shelfrank.operators.title_vectors import TitleEncoder, WordVectors
 from shelfrank.operators.titles import Segmenter, dictionary_segmenter, distinct_titles, listed_titles, spread_titles
 from shelfrank.params import Params, WordModelParams
 from shelfrank.session import concurrently
-from shelfrank.sources.files import create_file
+from shelfrank.sources.files import create_file, read_file
 from shelfrank.sources.published import Outputs, PublishedTable
+from shelfrank.sources.serving_store import ServingStore
 from shelfrank.sources.tables import Source, read_table
 
 VECTORS_SCHEMA = "word string, occurrences bigint, vector array<float>"
@@ -132,30 +132,27 @@ def word_model_table(outputs: Outputs) -> PublishedTable:
     return outputs.table("word_model", VECTORS_SCHEMA)
 
 
-def serving_store(outputs: Outputs) -> PublishedTable:
+def serving_store(outputs: Outputs) -> ServingStore:
     """The serving store of an output folder, which batch jobs and streams share."""
-    return outputs.table("recommend_store", serving.STORE_SCHEMA, serving.resolve_versions)
+    return ServingStore(outputs.spark, f"{outputs.folder}/recommend_store")
 
 
-def current_entries(store: PublishedTable, source: Source) -> DataFrame:
-    """The store's content, or the input's copy of the store while nothing has been published."""
-    if store.versions():
-        return store.read()
-    return read_table(store.spark, source, "recommend_store").selectExpr("*", "bigint(NULL) AS run_id")
+def open_serving_store(outputs: Outputs, source: Source) -> ServingStore:
+    """The serving store, begun as a copy of the input's if nothing has been published yet."""
+    store = serving_store(outputs)
+    if not store.versions():
+        store.replace(read_table(store.spark, source, "recommend_store").selectExpr("*", "bigint(NULL) AS run_id"))
+    return store
 
 
-def publish_entries(outputs: Outputs, source: Source, entries: DataFrame, run_id: int, latest_second: int) -> DataFrame:
-    """Upsert one run's (uid, recommendations) into the serving store, and return the store as read back.
+def publish_entries(store: ServingStore, entries: Staged, run_id: int, latest_second: int) -> None:
+    """Upsert one run's (uid, recommendations) into the serving store.
 
     Under its `run_id`, the run yields to newer runs and is safe from older ones. With 0 it counts as the newest so
     far: its id is the second of its latest click, or the store's largest id if that is larger.
     """
-    store = serving_store(outputs)
-    current = current_entries(store, source)
-    if not run_id:
-        newest = current.selectExpr("max(run_id)").first()[0] if store.versions() else None
-        run_id = max(latest_second, newest or 0)
-    return store.replace(serving.upsert(current, entries.selectExpr("*", f"{run_id}L AS run_id"), rerun=True))
+    run_id = run_id or max(latest_second, store.newest_run())
+    store.upsert(replace(entries, frame=entries.frame.selectExpr("*", f"{run_id}L AS run_id")), rerun=True)
 
 
 def saved_picks(spark: SparkSession, model: str) -> DataFrame:
@@ -179,6 +176,11 @@ def publish_model(outputs: Outputs, baskets: Baskets, params: Params) -> DataFra
     return picks
 
 
+def saved_settings(table: PublishedTable) -> WordModelParams:
+    """The settings that the table's vectors were trained with."""
+    return WordModelParams(**json.loads(read_file(table.spark, f"{table.versions()[-1].path}/_settings.json")))
+
+
 def save_vectors(table: PublishedTable, trained: DataFrame, settings: WordModelParams) -> DataFrame:
     """Publish trained vectors with `_settings.json` beside them, and return them as loaded again."""
 

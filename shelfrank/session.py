@@ -19,6 +19,9 @@ class Limit(Enum):
     TASK_ROWS = ("spark.shelfrank.taskRows", 250_000)
     BLOCK_CELLS = ("spark.shelfrank.blockCells", 1 << 24)
     TILE_ROWS = ("spark.shelfrank.tileRows", 16_384)
+    LOOKUP_KEYS = ("spark.shelfrank.lookupKeys", 1000)
+    BUCKET_BYTES = ("spark.shelfrank.bucketBytes", 128 << 20)
+    ROW_GROUP_BYTES = ("spark.shelfrank.rowGroupBytes", 4 << 20)
 
     def of(self, spark: SparkSession) -> int:
         """The value in force for this session."""

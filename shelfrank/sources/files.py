@@ -65,6 +65,12 @@ def bytes_in(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def exists(spark: SparkSession, file_or_folder: str) -> bool:
+    """Whether there is anything at the path."""
+    system, path = _locate(spark, file_or_folder)
+    return system.exists(path)
+
+
 def is_file(spark: SparkSession, file: str) -> bool:
     """Whether the path names an existing file."""
     system, path = _locate(spark, file)
@@ -81,8 +87,18 @@ def create_file(spark: SparkSession, file: str, text: str = "") -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, file: str) -> str:
+    """The text of a small file."""
+    system, path = _locate(spark, file)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def rename_file(spark: SparkSession, file: str, target: str) -> None:
-    """Give a file another name. An existing target is an error."""
+    """Give a file or folder another name. An existing target is an error."""
     (system, path), (_, new_path) = _locate(spark, file), _locate(spark, target)
     if system.exists(new_path) or not system.rename(path, new_path):
         raise OSError(f"cannot rename {file} to {target}")

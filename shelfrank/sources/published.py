@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.files import ScratchFolder, bytes_in, create_file, is_file, names_in
+from shelfrank.sources.files import ScratchFolder, bytes_in, create_file, is_file, names_in, read_file
 
-_MARKER = "_PUBLISHED"
+_MARKER, _NOTE = "_PUBLISHED", "_note.json"
 _VERSION_NAME = re.compile(r"v(\d+)-(whole|changes)(\d*)-[0-9a-f]+")
 
 # Change sets that may pile up before they are folded together.
@@ -32,6 +32,11 @@ class Version(NamedTuple):
     path: str
 
 
+def first_to_fold(sizes: list[int]) -> int:
+    """From which version on to merge, given their sizes. An older one joins once the later ones have reached its size."""
+    return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+
+
 class PublishedTable:
     """A table under `location`, for one writer at a time.
 
@@ -70,17 +75,38 @@ class PublishedTable:
                 before = version.number - version.span + 1
         return found[::-1]
 
+    def next_number(self) -> int:
+        """A number that no version has, finished or not."""
+        return max((version.number for version in self._attempts()), default=-1) + 1
+
+    def note(self, versions: list[Version] | None = None) -> dict:
+        """What was noted with the last of the `versions`, by default the current ones. It may be empty."""
+        notes = [f"{version.path}/{_NOTE}" for version in (versions or self.versions())[-1:]]
+        return json.loads(read_file(self.spark, *notes)) if notes and is_file(self.spark, *notes) else {}
+
     def superseded(self) -> list[str]:
-        """Folders that later versions stand for, and that no job will read again."""
+        """Folders that later versions stand for, and that no job will read again, not even as the note's `history`."""
         current = self.versions()
-        return [old.path for old in self._attempts() if old < current[-1] and old not in current] if current else []
+        kept = {f"{self.location}/{folder}" for folder in self.note(current).get("history", ())}
+        older = (old for old in self._attempts() if current and old < current[-1] and old not in current)
+        return [old.path for old in older if old.path not in kept]
 
-    def publish(self, write: Callable[[str], None], kind: str = "whole", number: int | None = None) -> str:
-        """Have `write` fill a new folder, make that the latest version, and return its path."""
-        if number is None:
-            number = max((version.number for version in self._attempts()), default=-1) + 1
-        path = f"{self.location}/v{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def publish(
+        self,
+        write: Callable[[str], None],
+        kind: str = "whole",
+        number: int | None = None,
+        note: Callable[[str], dict] | None = None,
+    ) -> str:
+        """Have `write` fill a new folder, make that the latest version, and return its path.
+
+        `note` is told the folder's name, and what it returns is published along with the files.
+        """
+        folder = f"v{self.next_number() if number is None else number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.location}/{folder}"
         write(path)
+        if note:
+            create_file(self.spark, f"{path}/{_NOTE}", json.dumps(note(folder), indent=2))
         create_file(self.spark, f"{path}/{_MARKER}")
         return path
 
@@ -112,9 +138,7 @@ class PublishedTable:
         return rows.selectExpr("*", f"{self.part} AS part").hint("rebalance", "part").write.partitionBy("part").parquet
 
     def _fold(self, current: list[Version]) -> None:
-        """Merge the latest versions into one. An older one joins only once the later ones have reached its size."""
-        sizes = [bytes_in(self.spark, version.path) for version in current]
-        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        first = first_to_fold([bytes_in(self.spark, version.path) for version in current])
         span = current[-1].number - current[first].number + current[first].span
         self.publish(self._writer(self._content(current[first:])), f"changes{span}", current[-1].number)
 

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.files import is_file
-from shelfrank.sources.published import PublishedTable
+from shelfrank.sources.jdbc import read_split
+from shelfrank.sources.keyed import read_published
+from shelfrank.sources.word2vec import read_word2vec
 
 SCHEMAS = {
     "click_store": "store_key string, store_value string, event_time timestamp_ntz",
@@ -38,12 +38,15 @@ class TableSource:
         "word2vec" (a model saved by Spark ML).
     options: handed to the Spark reader, for instance the URL, query and credentials of a database.
     columns: the source's name for each column that it calls differently.
+    split_by: for "jdbc", a text column by whose ranges the table is read over up to `connections` at once.
     """
 
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
+    connections: int = 8
 
 
 @dataclass(frozen=True)
@@ -70,19 +73,16 @@ def _origin(source: Source, name: str) -> TableSource:
     return TableSource(f"{str(inputs.folder).rstrip('/')}/{name}.parquet")
 
 
-def word2vec_table(model: Word2VecModel) -> DataFrame:
-    """The vectors of a Spark ML model as (word, vector)."""
-    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-
-
 def _load(spark: SparkSession, origin: TableSource) -> DataFrame:
     match origin.format:
         case "lines":
             return spark.read.text(origin.path).toDF("word")
         case "published":
-            return PublishedTable(spark, origin.path).read()
+            return read_published(spark, origin.path)
         case "word2vec":
-            return word2vec_table(Word2VecModel.load(origin.path))
+            return read_word2vec(spark, origin.path)
+        case "jdbc" if origin.split_by:
+            return read_split(spark, origin.options, origin.split_by, origin.connections)
     return spark.read.format(origin.format).options(**origin.options).load(origin.path)
 
 

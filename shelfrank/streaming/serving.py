@@ -10,7 +10,7 @@ from shelfrank.operators.ranking import match_rows, merge_lists, user_rows
 from shelfrank.operators.staging import Staged, stage
 from shelfrank.operators.titles import listed_titles, spread_titles
 from shelfrank.params import DEFAULTS, Params
-from shelfrank.plans.steps import current_entries, load_matcher, read_titles, serving_store
+from shelfrank.plans.steps import load_matcher, open_serving_store, read_titles
 from shelfrank.sources.published import Outputs
 from shelfrank.sources.tables import Source, read_stream
 from shelfrank.streaming.records import record_stream
@@ -22,13 +22,12 @@ def stream_store_upsert(
 ) -> DataFrame:
     """Publish runs' results to the serving store as they arrive. An older run never overwrites a newer one."""
     outputs = Outputs(spark, output)
-    store = serving_store(outputs)
-    if not store.versions():
-        store.replace(current_entries(store, source))
+    store = open_serving_store(outputs, source)
 
     def apply(batch: Staged, _number: int) -> None:
-        # The store resolves each user to their newest run, so a batch that is applied twice is harmless.
-        store.append(serving.newest_entries(batch.frame))
+        # An entry counts only if its run is newer than the stored one, so a batch that is applied twice is harmless.
+        store.upsert(stage(serving.newest_entries(batch.frame)), remember=False)
+        store.tidy()
 
     drain_batches(read_stream(spark, source, "recommend_batches", batch_files), outputs, "recommend_store", apply)
     return store.read()

@@ -3,6 +3,8 @@
 import io
 import json
 import random
+import uuid
+from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
@@ -26,7 +28,13 @@ from shelfrank.sources.tables import SCHEMAS
 from shelfrank.sql_definitions import relations
 
 # So low that a few rows take the plans for large data.
-TINY_LIMITS = {Limit.BROADCAST_BYTES: 0, Limit.TASK_ROWS: 8, Limit.BLOCK_CELLS: 64, Limit.TILE_ROWS: 8}
+TINY_LIMITS = {
+    Limit.BROADCAST_BYTES: 0,
+    Limit.TASK_ROWS: 8,
+    Limit.BLOCK_CELLS: 64,
+    Limit.TILE_ROWS: 8,
+    Limit.LOOKUP_KEYS: 0,
+}
 
 
 @contextmanager
@@ -132,6 +140,23 @@ def recorded_plans():
         yield plans
 
 
+@contextmanager
+def measured_work(spark):
+    """Count, once the block is done, what the Spark jobs that it started have read, shuffled and written."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        done = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(rows_read=done.inputRecords(), rows_written=done.outputRecords())
+        work.update(rows_shuffled=done.shuffleWriteRecords(), bytes_shuffled=done.shuffleWriteBytes())
+
+
 def run_side_by_side(spark, folder: str, names, fetch, settings: dict | None = None) -> dict[str, Future]:
     """Run the named jobs and `fetch` their results. On small tables they mostly wait, so several run at once."""
 

@@ -1,5 +1,7 @@
 """Reading inputs from other places and formats, and publishing tables safely."""
 
+from collections import Counter
+from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +13,10 @@ from shelfrank import Inputs, TableSource
 from shelfrank.operators.staging import stage
 from shelfrank.plans.clicks import click_keys
 from shelfrank.sources.files import shared_folder
+from shelfrank.sources.jdbc import split_predicates
 from shelfrank.sources.published import MAX_CHANGE_SETS, Outputs, PublishedTable
-from shelfrank.sources.tables import read_table, word2vec_table
+from shelfrank.sources.tables import read_table
+from shelfrank.sources.word2vec import word2vec_table
 from shelfrank.streaming.runner import earlier_rows, key_bucket, summed_table, upserted_table
 from tests.helpers import frame_of, plan_of, rows_of, write_tables
 
@@ -21,16 +25,49 @@ def read_from(spark, name: str, **origin):
     return read_table(spark, Inputs(tables={name: TableSource(**origin)}), name)
 
 
-def test_catalogue_from_a_database(spark, tmp_path):
-    # Derby ships with Spark and lives inside the test's own process here.
+@pytest.fixture
+def url(spark, tmp_path) -> str:
+    """A new database of Derby, which ships with Spark and lives inside the test's own process here.
+
+    It sorts like a dictionary, with "a" before "B", and so unlike Spark.
+    """
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:shop;create=true"
+    return f"jdbc:derby:memory:{tmp_path.name};create=true;territory=en_US;collation=TERRITORY_BASED"
+
+
+def add_products(spark, url: str, rows: list[tuple]) -> None:
+    """Spark cannot write a null to a VARCHAR of Derby, so those ids are set afterwards."""
+    products = frame_of(spark, [("none" if sku is None else sku, title) for sku, title in rows], "SKU string, TITLE string")
+    products.write.jdbc(url, "products", properties={"createTableColumnTypes": "SKU VARCHAR(20)"})
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        connection.createStatement().executeUpdate("UPDATE products SET sku = NULL WHERE sku = 'none'")
+
+
+def test_catalogue_from_a_database(spark, url):
     frame_of(spark, [(7, "红茶", 1.5)], "SKU int, TITLE string, PRICE double").write.jdbc(url, "products")
     options = {"url": url, "query": "SELECT sku, title FROM products"}
     goods = read_from(spark, "goods_info", format="jdbc", options=options, columns={"goods_id": "sku"})
     assert goods.columns == ["goods_id", "title"] and rows_of(goods) == [("7", "红茶")]
 
 
+@pytest.mark.parametrize("relation", [{"dbtable": "products"}, {"query": "SELECT sku, title FROM products"}])
+def test_text_ids_divide_a_database_table_evenly_among_tasks(spark, url, relation):
+    rows = [(f"{'aBéZ0'[n % 5]}{n}", "tea") for n in range(2000)] + [(sku, "odd") for sku in (None, "", "o'x", "a5", "\\")]
+    add_products(spark, url, rows)
+    origin = {"format": "jdbc", "options": {"url": url, **relation}, "columns": {"goods_id": "sku"}}
+    goods = read_from(spark, "goods_info", **origin, split_by="sku", connections=5)
+    sizes = Counter(goods.selectExpr("spark_partition_id()").collect()).values()
+    assert Counter(rows_of(goods)) == Counter(rows) and len(sizes) == 5 and max(sizes) < 1.2 * len(rows) / 5
+
+
+@pytest.mark.parametrize("ids", [[], [None, "same", "same"]])
+def test_a_database_table_without_borders_is_read_whole(spark, url, ids):
+    add_products(spark, url, [(sku, "tea") for sku in ids])
+    assert split_predicates(spark, {"url": url, "dbtable": "products"}, "sku", 4) == ["1 = 1"]
+    with pytest.raises(ValueError, match="not the name of a column"):
+        split_predicates(spark, {"url": url, "dbtable": "products"}, "sku; --", 4)
+
+
 def test_options_stay_out_of_logs():
     # The password is made up.
     assert "letmein" not in repr(Inputs(tables={"goods_info": TableSource(options={"password": "letmein"})}))
