@@ -5,6 +5,7 @@ allows it, texts are cut at borders that no token can cross and each distinct st
 """
 
 import json
+import re
 import string
 import struct
 from dataclasses import dataclass
@@ -22,13 +23,16 @@ from shelfrank.llm.frames import annotate, tokenizer_file, valid_text
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-# The byte-level pre-tokenizer always parts one of these from an ASCII letter or digit before it.
+# The byte-level pre-tokenizer always cuts before one of these that follows an ASCII letter or digit, and before
+# a space that precedes one. It never cuts a word of Latin letters, and spells unprintable bytes from U+0100 on.
 _WORD_ENDS = " \n.,;:!?"
-_REMEMBERED_STRETCHES, _REMEMBERED_BYTES = 1 << 19, 32
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+_UNPRINTABLE = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
+_REMEMBERED_STRETCHES, _REMEMBERED_BYTES = 1 << 20, 32
 
 
-def _byte_set(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+def _among(data: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(chr(byte) in characters for byte in range(256))), dtype=bool)
 
 
 def _stops_at_word_ends(description: dict) -> bool:
@@ -43,10 +47,10 @@ def _stops_at_word_ends(description: dict) -> bool:
 
 @dataclass(frozen=True)
 class Encoder:
-    """Encodes batches of texts. It cuts them before `word_ends`, and keeps a bounded number of stretches `known`."""
+    """Encodes batches of texts. It cuts them if `by_word`, and keeps a bounded number of stretches `known`."""
 
     tokenizer: Tokenizer
-    word_ends: str
+    by_word: bool
     known: dict[bytes, bytes]
 
     @classmethod
@@ -55,20 +59,27 @@ class Encoder:
         tokenizer = Tokenizer.from_str(description)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer, _WORD_ENDS if _stops_at_word_ends(json.loads(description)) else "", {})
+        return cls(tokenizer, _stops_at_word_ends(json.loads(description)), {})
 
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The stretches of all texts, and how many belong to each text."""
-        data = np.frombuffer(b"".join(texts.to_pylist()), dtype=np.uint8)
+        data = b"".join(texts.to_pylist())
         borders, begins = offsets(pc.binary_length(texts).to_numpy()), np.zeros(len(data) + 1, dtype=bool)
-        begins[1:-1] = _byte_set(string.ascii_letters + string.digits)[data[:-1]] & _byte_set(self.word_ends)[data[1:]]
+        if self.by_word:
+            in_word = _among(data, string.ascii_letters + string.digits)
+            begins[1:-1] = in_word[:-1] & _among(data, _WORD_ENDS)[1:]
+            begins[:-2] |= _among(data, " ")[:-1] & in_word[1:]
         begins[borders] = True
         cuts = np.flatnonzero(begins)
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
         return stretches, np.diff(cuts.searchsorted(borders))
 
     def _encode(self, stretch: bytes) -> bytes:
-        ids = self.tokenizer.encode(stretch.decode(), add_special_tokens=False).ids
+        if self.by_word and _ONE_WORD.fullmatch(stretch.decode()):
+            spelled = stretch.decode("latin-1").translate(_UNPRINTABLE)
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(stretch.decode(), add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(stretch) <= _REMEMBERED_BYTES:
             self.known[stretch] = packed
@@ -79,7 +90,8 @@ class Encoder:
             self.known.clear()
         stretches, counts = self._stretches(texts)
         coded, recall = stretches.dictionary_encode(), self.known.get
-        ids = pa.array([recall(stretch) or self._encode(stretch) for stretch in coded.dictionary.to_pylist()], "binary")
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([recall(stretch) or self._encode(stretch) for stretch in distinct], pa.binary())
         return [pc.binary_join(list_column(ids.take(coded.indices), counts), b"")]
 
 
