@@ -39,7 +39,7 @@ _BYTES_AT_ONCE = 2 << 20
 
 def _window_hashes(words: pa.DictionaryArray, width: int) -> np.ndarray:
     """The hash of the `width` words from each word on. Windows that run over the end are padded."""
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     hashes = np.pad(distinct[words.indices.to_numpy()], (0, width))
     windows = hashes[: len(words)]
     for shift in range(1, width):
