@@ -2,6 +2,7 @@
 
 Both levels are linear support vector machines over hashed character n-grams. Families are told apart one
 against the rest. Their members differ in fewer n-grams, so every two of them get a machine of their own.
+Machines only compare the learnt languages with each other, so a text is also measured against the winner alone.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import offsets
+from shelfrank.functions.arrays import offsets, slices
 from shelfrank.llm.frames import Kernel, annotate, bounded_sample, code_points, valid_text
 from shelfrank.params import require_at_least
 
@@ -40,17 +41,24 @@ _MIX = np.uint32(0x9E3779B1)
 # Machines learn from snippets of this many characters, so that they can also judge a few words.
 _SNIPPET = 24
 _STEPS, _BATCH, _STEP_SIZE, _PENALTY = 600, 256, 0.05, 1e-4
+# A language is familiar with a trigram that has at least this share of all its trigrams.
+_FAMILIAR_SHARE, _TRIGRAMS = 2e-5, 2
 # Bounds the broadcast model to 256 MB.
 _MOST_MACHINES = 1024
+_BATCH_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages of each family, one machine per family, and per family one machine per pair of members."""
+    """The languages of each family, one machine per family, and per family one machine per pair of members.
+
+    `familiar` has, for each language and bucket, what such a trigram adds to the fit of a text.
+    """
 
     members: list[list[str]]
     family_machines: np.ndarray
     pair_machines: list[np.ndarray]
+    familiar: dict[str, np.ndarray]
 
 
 def _alphabet() -> np.ndarray:
@@ -79,7 +87,8 @@ def _grams(letters: np.ndarray) -> np.ndarray:
 
 def _snippets(texts: pa.Array, alphabet: np.ndarray) -> np.ndarray:
     """One row of buckets per snippet."""
-    grams = _grams(_letters(texts, alphabet)[0]).T
+    parts = (texts.take(np.arange(*span)) for span in slices(pc.binary_length(texts).to_numpy(), _BATCH_BYTES))
+    grams = np.concatenate([_grams(_letters(part, alphabet)[0]).T for part in parts])
     grams = grams[grams.any(axis=1)]
     return np.pad(grams, ((0, _SNIPPET - len(grams) % _SNIPPET), (0, 0))).reshape(-1, _SNIPPET * _ORDERS)
 
@@ -108,23 +117,27 @@ def _fit_machines(contests: list[tuple[list[str], list[str]]], snippets: dict[st
     return np.array(machines, dtype=np.float32).reshape(len(contests), 1 << _BUCKET_BITS)
 
 
-def fit_languages(
-    labelled: DataFrame,
-    sample_rows: int = 500,
-    excerpt_chars: int = 1500,
-    families: Mapping[str, str] = FAMILIES,
-) -> LanguageModel:
+def _familiar_trigrams(snippets: np.ndarray) -> np.ndarray:
+    """0 for a rare bucket, and for the others as much as makes new texts of the language average 1.
+
+    The sample stands in for new texts with each trigram left out of its own count, so a small one is lenient.
+    """
+    counts = np.bincount(snippets[:, _TRIGRAMS::_ORDERS].ravel(), minlength=1 << _BUCKET_BITS)
+    counts[0] = 0
+    least = max(1, _FAMILIAR_SHARE * counts.sum())
+    expected = counts[counts - 1 >= least].sum() / max(1, counts.sum())
+    return ((counts >= least) / expected if expected else np.arange(len(counts)) > 0).astype(np.float32)
+
+
+def fit_languages(labelled: DataFrame, sample_rows: int = 500, families: Mapping[str, str] = FAMILIES) -> LanguageModel:
     """Learn from rows (text, lang). Those with a null label or without a letter are ignored.
 
-    The sample is bounded: about `sample_rows` rows per language, and of each an excerpt of at most
-    `excerpt_chars` characters from a random place. `families` lists each family's labels, space-separated.
+    The sample is bounded by `sample_rows`: about so many whole texts per language. `families` lists each family's
+    labels, space-separated.
     """
-    require_at_least(1, excerpt_chars=excerpt_chars)
-    room = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring(valid_text(), (F.pmod(F.hash("text"), room) + 1), F.lit(excerpt_chars))
     identity = [name for name in ("doc_id", "text") if name in labelled.columns]
     drawn = bounded_sample(labelled.select(*identity, "lang"), sample_rows, identity, strata="lang")
-    sample = drawn.select(F.col("lang").cast("string"), excerpt.alias("text")).toArrow()
+    sample = drawn.select(F.col("lang").cast("string"), valid_text().alias("text")).toArrow()
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL")).sort_by("text")
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
@@ -138,7 +151,10 @@ def fit_languages(
     if len(against_rest) + sum(map(len, duels)) > _MOST_MACHINES:
         raise ValueError(f"these languages need over {_MOST_MACHINES} machines; divide the largest families")
     return LanguageModel(
-        members, _fit_machines(against_rest, snippets), [_fit_machines(pairs, snippets) for pairs in duels]
+        members,
+        _fit_machines(against_rest, snippets),
+        [_fit_machines(pairs, snippets) for pairs in duels],
+        {language: _familiar_trigrams(own) for language, own in snippets.items()},
     )
 
 
@@ -173,7 +189,11 @@ def _best_member(margins: np.ndarray, members: int) -> tuple[np.ndarray, np.ndar
     return winners, worst[np.arange(len(winners)), winners]
 
 
-def _predict(texts: pa.Array, model: LanguageModel, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(trigrams: np.ndarray, familiar: np.ndarray | None) -> float:
+    return 0.0 if familiar is None else min(1.0, float(familiar[trigrams].sum()) / max(1, np.count_nonzero(trigrams)))
+
+
+def _predict(texts: pa.Array, model: LanguageModel, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
     languages, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
     letters, lengths = _letters(texts, alphabet)
     has_letter = np.logical_or.reduceat(letters != _SPACE, offsets(lengths)[:-1])
@@ -185,13 +205,16 @@ def _predict(texts: pa.Array, model: LanguageModel, alphabet: np.ndarray) -> tup
             winners, member_scores = _best_member(margins, len(members))
             languages[own] = np.array(members, dtype=object)[winners]
             scores[own] = family_scores[own] * member_scores
-    return languages, scores
+    trigrams = np.split(grams[_TRIGRAMS], offsets(lengths)[1:-1])
+    return languages, scores, list(map(_fit, trigrams, map(model.familiar.get, languages)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its `score` from 0 to 1, judged from the whole `text` and nothing else.
+    """Add `lang_pred`, its `score` and the text's `fit`, judged from the whole `text` and nothing else.
 
-    A text that is null or has no letter is "und" with score 0, and so is every text if the model has learnt
+    Both run from 0 to 1. The score tells how clearly the language beats the other learnt ones. The fit is the share
+    of the text's trigrams that are familiar in it, relative to its own texts, and is low for an unknown language.
+    A text that is null or has no letter is "und" with 0 for both, and so is every text if the model has learnt
     no language. An exact tie goes to the label that sorts first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
@@ -200,15 +223,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         own, alphabet = LanguageModel(**shared.value), _alphabet()
         return lambda texts: _predict(texts, own, alphabet)
 
-    return annotate(documents, valid_text(), "lang_pred string, score double", start_task, 1 << 18)
+    return annotate(documents, valid_text(), "lang_pred string, score double, fit double", start_task, _BATCH_BYTES)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, whose language is determined with at least `min_score`.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_fit: float = 0.55
+) -> DataFrame:
+    """The documents, unchanged, whose language is determined with at least `min_score` and `min_fit`.
 
     A model without languages can judge nothing, so then only texts without a letter go.
     """
     if not model.members:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(documents.select(F.struct("*").alias("row"), "text"), model)
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    is_sure = (F.col("score") >= min_score) & (F.col("fit") >= min_fit)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & is_sure).select("row.*")

@@ -33,20 +33,32 @@ def test_the_whole_text_decides(spark, model):
     assert identify_languages(documents(spark, [(1, mostly_french)]), model).first().lang_pred == "fr"
 
 
+def test_unknown_languages_and_junk_are_not_kept(spark, model):
+    unknown = [
+        "Wczoraj wieczorem poszliśmy do kina, a potem długo rozmawialiśmy o filmie.",
+        "Eilen illalla menimme elokuviin ja sen jälkeen keskustelimme pitkään.",
+        "Вчера вечером мы пошли в кино, а потом долго говорили о фильме.",
+        "asdkjh qweoiu zxcmnb lkjasd poiqwe",
+    ]
+    known = [prose("kept", 8, lang) for lang in COMMON_WORDS]
+    kept = keep_identified(documents(spark, list(enumerate(unknown + known))), model)
+    assert [text for _, text in rows_of(kept)] == known
+
+
 def test_odd_rows(spark, model):
     rows = [*ODD_ROWS, (907, "12 34 !?")]
     found = identify_languages(with_clashes(documents(spark, rows), "SCORE", "lang_pred"), model).collect()
     assert [tuple(row[:3]) for row in found] == [(*row, "extra") for row in rows]
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in COMMON_WORDS and row.score > 0) if has_letter else row[3:] == ("und", 0)
+        assert (row.lang_pred in COMMON_WORDS and row.score > 0) if has_letter else row[3:] == ("und", 0, 0)
 
 
 def test_with_one_language_or_none(spark):
     texts = documents(spark, [(1, "word"), (2, "42")])
     single, empty = (fit_languages(frame_of(spark, rows, LABELLED)) for rows in ([("a", "zz")], []))
-    assert rows_of(identify_languages(texts, single)) == [(1, "word", "zz", 1), (2, "42", "und", 0)]
-    assert rows_of(identify_languages(texts, empty)) == [(1, "word", "und", 0), (2, "42", "und", 0)]
+    assert rows_of(identify_languages(texts, single)) == [(1, "word", "zz", 1, 1), (2, "42", "und", 0, 0)]
+    assert rows_of(identify_languages(texts, empty)) == [(1, "word", "und", 0, 0), (2, "42", "und", 0, 0)]
     assert rows_of(keep_identified(texts, empty)) == [(1, "word")]
     assert identify_languages(documents(spark, []), single).collect() == []
 
