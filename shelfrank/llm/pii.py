@@ -6,7 +6,8 @@ adds what they miss, such as a mistyped card number, a phone without country cod
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +21,22 @@ from shelfrank.params import require_at_least
 
 SPANS_TYPE = "array<struct<kind: string, start: int, stop: int, by_pattern: boolean>>"
 
+# The network learns from windows of this many characters, which are drawn anew for every step.
 _EXAMPLE_CHARS = 96
-_SPANS_PER_ROW = 4
-_MADE_UP_EXAMPLES = 8000
-# No kind can be written in fewer characters, or without a digit or an at sign, plain or spelled out in brackets.
-_SHORTEST_SPAN = 7
-_TELLTALE = re.compile(r"[0-9@]|[(\[]at", re.IGNORECASE)
 
 
-def _examples(text: str, spans: list[Span]) -> list[tuple[str, bytes]]:
-    """(excerpt, tags) from one random place of a text and around a few of its spans."""
-    draw, tags = random.Random(text), np.zeros(len(text), dtype=np.uint8)
+def _labelled(row: dict) -> tuple[str, bytes, list[Span]]:
+    """A sampled row's text, the tag of each of its characters, and its spans."""
+    text = row["text"]
+    if "spans" in row:
+        given = [(span["kind"], span["start"], span["stop"]) for span in row["spans"] or [] if span]
+        spans = [span for span in given if span[0] in KINDS and None not in span]
+    else:
+        spans = list(pattern_spans(text, checksums=False))
+    tags = np.zeros(len(text), dtype=np.uint8)
     for kind, start, stop in spans:
         tags[start:stop] = 1 + KINDS.index(kind)
-    chosen = draw.sample(spans, min(len(spans), _SPANS_PER_ROW))
-    starts = [draw.randint(0, max(len(text) - _EXAMPLE_CHARS, 0))]
-    starts += [max(start - draw.randint(0, max(_EXAMPLE_CHARS - (stop - start), 0)), 0) for _, start, stop in chosen]
-    return [(text[start : start + _EXAMPLE_CHARS], tags[start : start + _EXAMPLE_CHARS].tobytes()) for start in starts]
-
-
-def _labelled_examples(rows: pa.StructArray) -> list:
-    examples = []
-    for row in rows.to_pylist():
-        text = row["text"] or ""
-        if "spans" in row:
-            given = [(span["kind"], span["start"], span["stop"]) for span in row["spans"] or [] if span]
-            spans = [span for span in given if span[0] in KINDS and None not in span]
-        else:
-            spans = list(pattern_spans(text, checksums=False))
-        examples.append(_examples(text, spans))
-    return [examples]
+    return text, tags.tobytes(), spans
 
 
 def _with_made_up_value(excerpt: str, tags: bytes, draw: random.Random) -> tuple[str, bytes]:
@@ -64,31 +51,49 @@ def _with_made_up_value(excerpt: str, tags: bytes, draw: random.Random) -> tuple
     return (excerpt[:at] + before + value + after + excerpt[at:])[kept], (tags[:at] + own + tags[at:])[kept]
 
 
+def _examples(sample: list[tuple[str, bytes, list[Span]]], draw: random.Random) -> Iterator[tuple[str, bytes]]:
+    """Endless (window, tags) from whole texts: around any span, at any place, and there with made-up values put in."""
+    marked = [(text, tags, start, stop) for text, tags, spans in sample for _, start, stop in spans]
+
+    def anywhere() -> tuple[str, bytes]:
+        text, tags, _ = draw.choice(sample)
+        start = draw.randint(0, max(len(text) - _EXAMPLE_CHARS, 0))
+        return text[start : start + _EXAMPLE_CHARS], tags[start : start + _EXAMPLE_CHARS]
+
+    while True:
+        if marked:
+            text, tags, start, stop = draw.choice(marked)
+            start = max(draw.randint(*sorted((stop - _EXAMPLE_CHARS, start))), 0)
+            yield text[start : start + _EXAMPLE_CHARS], tags[start : start + _EXAMPLE_CHARS]
+        yield anywhere()
+        yield _with_made_up_value(*anywhere(), draw)
+        yield from (_with_made_up_value(*_with_made_up_value(*anywhere(), draw), draw) for _ in range(3))
+
+
+def train_tagger(rows: list[dict], hidden: int, steps: int) -> tagger.Weights:
+    """Fit the network to rows with a `text` and perhaps its `spans`."""
+    sample, draw = sorted(map(_labelled, rows or [{"text": __doc__}])), random.Random(0)
+    windows, tags = np.zeros((2, steps * tagger.BATCH, _EXAMPLE_CHARS), dtype=np.uint8)
+    for row, (excerpt, own) in enumerate(islice(_examples(sample, draw), len(windows))):
+        at = slice(start := draw.randint(0, _EXAMPLE_CHARS - len(excerpt)), start + len(excerpt))
+        windows[row, at], tags[row, at] = tagger.symbols_of(excerpt), np.frombuffer(own, np.uint8)
+    return tagger.train(windows, tags, 1 + len(KINDS), hidden, steps)
+
+
 def fit_tagger(
-    documents: DataFrame, spans: str | None = None, sample_rows: int = 4000, hidden: int = 8, steps: int = 500
+    documents: DataFrame, spans: str | None = None, sample_rows: int = 4000, hidden: int = 8, steps: int = 800
 ) -> tagger.Weights:
     """Train the tagger on `text` and its labelled `spans`, a column of structs with kind, start and stop.
 
-    Without that column, the patterns label the texts, leaving checksums aside. The sample is bounded: at most
-    `sample_rows` rows, and five excerpts of 96 characters from each. Made-up values in many formats are put into
-    copies of the excerpts, so even a corpus that is empty or free of personal data gives a working tagger.
+    Without that column, the patterns label the texts, leaving checksums aside. The sample is at most `sample_rows`
+    whole texts. Made-up values and harmless look-alikes in many formats are put into some of the windows, so even
+    a corpus that is empty or free of personal data gives a working tagger.
     """
     require_at_least(1, hidden=hidden, steps=steps)
     identity = [name for name in ("doc_id", "text") if name in documents.columns]
-    labelled = F.struct(valid_text().alias("text"), *([F.col(spans).alias("spans")] if spans else []))
-    sample = bounded_sample(documents, sample_rows, identity).select(labelled.alias("row"))
-    schema = "examples array<struct<excerpt: string, tags: binary>>"
-    cut = annotate(sample, F.col("row"), schema, lambda: _labelled_examples).select(F.inline("examples"))
-    examples = sorted((excerpt, bytes(tags)) for excerpt, tags in cut.collect() if excerpt)
-
-    draw = random.Random(0)
-    settings = draw.choices(examples or [(__doc__[:_EXAMPLE_CHARS], bytes(_EXAMPLE_CHARS))], k=_MADE_UP_EXAMPLES)
-    examples += [_with_made_up_value(*setting, draw) for setting in settings]
-    windows, tags = np.zeros((2, len(examples), _EXAMPLE_CHARS), dtype=np.uint8)
-    for row, (excerpt, own) in enumerate(examples):
-        at = slice(start := draw.randint(0, _EXAMPLE_CHARS - len(excerpt)), start + len(excerpt))
-        windows[row, at], tags[row, at] = tagger.symbols_of(excerpt), list(own)
-    return tagger.train(windows, tags, 1 + len(KINDS), hidden, steps)
+    drawn = bounded_sample(documents, sample_rows, identity).where("text != ''")
+    sample = drawn.select(valid_text().alias("text"), *([F.col(spans).alias("spans")] if spans else []))
+    return train_tagger(sample.toArrow().to_pylist(), hidden, steps)
 
 
 def _reconciled(text: str, tagged: Iterable[tuple[int, int, int]]) -> list[tuple[str, int, int, bool]]:
@@ -99,7 +104,7 @@ def _reconciled(text: str, tagged: Iterable[tuple[int, int, int]]) -> list[tuple
         for _, start, stop, _ in spans:
             free[start:stop] = False
         for tag, start, stop in tagged:
-            if free[start:stop].sum() >= _SHORTEST_SPAN and _TELLTALE.search(text, start, stop):
+            if free[start:stop].any():
                 spans.append((KINDS[tag - 1], start, stop, False))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:]))
 

@@ -27,6 +27,8 @@ _FORMATS = {
     "phone": ["+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####"],
     None: [
         *["#.#", "#.#.", "n", "####", "########", "####-##-##", "##:##", "#.#.n", "n,###", "n%", "n.##"],
+        *["####-####", "####-####", "n-n", "#.##############", "n.######", "###-#-##-######-#", "###-#-###-#####-#"],
+        *["####-##-## ##:##:##", "####-##-##T##:##:##Z", "##.##.####", "##/##/####", "#" * 10, "n,###,###", "(####)"],
         *['"hhhhh"', "hh", "w=hh", "wph", "w.w", "w.w.w", "w-w", "wpw", "pwp", "(w)", "@w", "w#"],
     ],
 }

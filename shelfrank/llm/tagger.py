@@ -17,20 +17,18 @@ Weights = dict[str, np.ndarray]
 # Characters are read by their class, and each punctuation mark is a class of its own. Symbol 0 pads.
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\t\n\r\v\f", *string.punctuation]
 _OTHER = len(_CLASSES) + 1
+_SYMBOLS = np.uint8([next((n for n, own in enumerate(_CLASSES, 1) if chr(code) in own), _OTHER) for code in range(129)])
 _EMBEDDING = 6
 
 # A window tags `_CORE` characters, and reads `_MARGIN` more on either side, which other windows tag.
 _CORE, _MARGIN = 384, 32
 _WINDOWS_AT_ONCE = 768
-_BATCH, _STEP_SIZE = 64, 0.03
+BATCH, _STEP_SIZE = 64, 0.03
 
 
 def symbols_of(text: str) -> np.ndarray:
     """The input symbol of each character."""
-    table = np.full(129, _OTHER, dtype=np.uint8)
-    for symbol, characters in enumerate(_CLASSES, 1):
-        table[code_points(characters)] = symbol
-    return table.take(code_points(text), mode="clip")
+    return _SYMBOLS.take(code_points(text), mode="clip")
 
 
 def initial_weights(tags: int, hidden: int, draw: np.random.Generator) -> Weights:
@@ -128,9 +126,9 @@ def train(windows: np.ndarray, tags: np.ndarray, tag_count: int, hidden: int, st
     weights = initial_weights(tag_count, hidden, draw)
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        chosen = draw.integers(len(windows), size=_BATCH)
+        chosen = draw.integers(len(windows), size=BATCH)
         _, gradients = loss_and_gradients(weights, windows[chosen].T, tags[chosen].T)
-        length = max(np.sqrt(sum((values**2).sum() for values in gradients.values())), _BATCH)
+        length = max(np.sqrt(sum((values**2).sum() for values in gradients.values())), BATCH)
         rate = _STEP_SIZE * min(1, 2 * (1 - step / (steps + 1)))
         for name, values in gradients.items():
             means[name] += 0.1 * (values / length - means[name])

@@ -1,5 +1,6 @@
 """Finding personal data. All addresses and numbers are made up."""
 
+import random
 import re
 from itertools import product
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from shelfrank.llm import tagger
 from shelfrank.llm.pii import find_pii, fit_tagger, mask_pii
-from shelfrank.llm.pii_patterns import pattern_spans
+from shelfrank.llm.pii_patterns import made_up_value, pattern_spans
 from tests.helpers import frame_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 
@@ -93,21 +94,39 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, weight
     assert spans_in(spark, weights, [*texts, harmless]) == [*([span] for span in expected), []]
 
 
+def test_year_ranges_decimals_book_numbers_and_times_stay_unmasked(spark, weights):
+    harmless = ["1990-2000 and 2001-2010", "3.14159265358979", "ISBN 978-3-16-148410-0", "2024-03-01 12:30:45"]
+    assert spans_in(spark, weights, [f"The range {value} held." for value in harmless]) == [[]] * len(harmless)
+
+
+def test_reconciling_contested_windows_equals_reconciling_all(weights, monkeypatch):
+    draw = random.Random(1)
+    planted = [f"{prose(n, draw.randrange(150))} {made_up_value(draw)[1]}" for n in range(240)]
+    parts = [planted[start::80] for start in range(80)]
+    found = tagger.tag_spans(weights, texts := list(map(" ".join, parts)))
+    monkeypatch.setattr(tagger, "_has_span", lambda scores, _: np.ones(scores.shape[2], dtype=bool))
+    assert tagger.tag_spans(weights, texts) == found and sum(map(len, found)) > 100
+
+
 def test_a_span_is_found_wherever_windows_meet(spark, weights):
     texts = [f"{prose(1, 400)[-length:]} 4111 1111 1111 1112 and {prose(2, 20)}" for length in range(330, 800)]
     assert spans_in(spark, weights, texts) == [[("card", "4111 1111 1111 1112", False)]] * len(texts)
 
 
-def test_labelled_spans_teach_a_new_format(spark):
+def test_labelled_spans_teach_new_formats(spark):
     def row(number: int) -> tuple:
-        before = prose(number, 10) + " "
-        text = f"{before}0{number + 100}/{number + 54321} {prose(-number, 9)}"
-        return text, [("phone", len(before), len(before) + 10)]
+        name = prose(number, 1)
+        formats = [f"0{number + 100}/{number + 54321}", f"x{number + 1000}", f"{name}{{at}}{name[1:]}{{dot}}org"]
+        before, value = prose(number, 10) + " ", formats[number % 3]
+        span = "email" if "{" in value else "phone", len(before), len(before) + len(value)
+        return f"{before}{value} {prose(-number, 9)}", [span]
 
     schema = "text string, marked array<struct<kind: string, start: int, stop: int>>"
     labelled = frame_of(spark, [*map(row, range(400)), (None, None), ("a", [None, ("name", 0, 1)])], schema)
     taught = fit_tagger(labelled, spans="marked")
-    assert spans_in(spark, taught, ["people with 0999/12345 should"]) == [[("phone", "0999/12345", False)]]
+    expected = [("phone", "0999/12345"), ("phone", "x4821"), ("email", "samuel{at}example{dot}org")]
+    found = spans_in(spark, taught, [f"people with {value} should" for _, value in expected])
+    assert found == [[(*span, False)] for span in expected]
 
 
 def test_masks_and_odd_rows(spark, weights):
