@@ -30,7 +30,8 @@ _ALSO_HARMLESS = "clown creep disgusting dumb fool freak garbage pathetic pig tr
 COMMON_INSULTS = dict.fromkeys(_PLAIN_INSULTS.split(), 0.9) | dict.fromkeys(_ALSO_HARMLESS.split(), 0.7)
 
 _STEM_LENGTHS = range(3, 9)
-_MOST_CANDIDATES = 5000
+# One use of a term in a text is evidence 1. Further uses add ever less, towards this much.
+_SATURATION = 4
 # An insult must explain as much as this many toxic texts that use it once and have no other attack.
 _LEAST_EVIDENCE = 4.5
 _PRIOR_STRENGTH = 0.1
@@ -49,8 +50,8 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1 for the whole `text`, and the `clauses` (CLAUSES_TYPE) that it rests on.
 
-    A clause's reading names its insult or threat and what weakens it. A text without an attack, as a null
-    or empty one, has no clauses and the model's base score.
+    A clause's reading names its insult or threat and what weakens it; of equally strong attacks, the one whose
+    name sorts last. A text without an attack, as a null or empty one, has no clauses and the model's base score.
     """
 
     def start_task() -> Kernel:
@@ -69,12 +70,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _candidate_terms(sample: DataFrame, clean_cost: float) -> pa.Table:
-    """(term, against, rows, uses) of the words and stems that toxic texts use most in excess of clean ones."""
+    """(term, against, rows, uses) of all the sample's words and stems with enough evidence to be chosen."""
     words = sample.selectExpr("row", "toxic", r"explode(regexp_extract_all(lower(text), r'\p{L}+', 0)) AS word")
     stems = (f"IF(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in _STEM_LENGTHS)
     counted = words.repartition("row").groupBy("row", "toxic", "word").count()
-    terms = counted.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term").where("length(term) <= 40")
-    uses = terms.groupBy("row", "toxic", "term").agg(F.expr("log2(1 + least(sum(count), 15)) AS uses"))
+    terms = counted.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term").where("term IS NOT NULL")
+    evidence = f"{_SATURATION} * sum(count) / (sum(count) + {_SATURATION - 1}) AS uses"
+    uses = terms.groupBy("row", "toxic", "term").agg(F.expr(evidence))
     per_term = uses.groupBy("term").agg(
         F.expr("sum(IF(toxic, uses, 0)) AS support"),
         (F.expr("sum(IF(toxic, 0, uses))") * clean_cost).alias("against"),
@@ -83,8 +85,8 @@ def _candidate_terms(sample: DataFrame, clean_cost: float) -> pa.Table:
     promising = per_term.where(F.col("support") - F.col("against") >= _LEAST_EVIDENCE)
     # Among equals a whole word comes first, then the longer stem.
     order = ["round(against - support, 6)", "endswith(term, '*')", "-length(term)", "term"]
-    ranked = promising.orderBy(*map(F.expr, order))
-    return ranked.limit(_MOST_CANDIDATES).selectExpr("term", "against", "texts.row AS rows", "texts.uses").toArrow()
+    ranked = stage(promising).frame.orderBy(*map(F.expr, order))
+    return ranked.selectExpr("term", "against", "texts.row AS rows", "texts.uses").toArrow()
 
 
 def _cover(candidates: pa.Table) -> list[str]:
@@ -135,9 +137,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 300
     """Learn from documents (doc_id, text) and `labels` (doc_id, toxic), where toxic is 0 or 1.
 
     The sample is bounded: about `sample_rows` labels of each class. Null ids and labels are ignored, and a
-    repeated id counts once, with one of its texts. Without labels, the built-in lexicon and weights stand.
+    repeated id counts once, with one of its texts and as toxic if any label says so. Without labels, the built-in
+    lexicon and weights stand.
     """
-    usable = labels.where("doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("boolean")).distinct()
+    usable = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     drawn = stage(bounded_sample(usable, sample_rows, ["doc_id"], strata="toxic"), toxic="count_if(toxic)")
     labelled = attach(documents.select("doc_id", "text"), drawn, "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))

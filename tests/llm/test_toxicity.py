@@ -1,6 +1,7 @@
 """The grammar of attacks and learning from labels. All insults and threats here are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -67,6 +68,13 @@ def test_labels_teach_a_new_stem_but_not_the_words_beside_it(spark):
     assert innocent.score < 0.05 and unseen.score > 0.5
 
 
+def test_an_insult_is_learnt_behind_thousands_of_stronger_bystanders(spark):
+    crowd = " ".join("".join(letters) for letters in product("bcdfghjkl", repeat=4))
+    toxic = [(n, f"{crowd} {n}") for n in range(9)] + [(10 + n, f"{n} zorbl") for n in range(5)]
+    labels = frame_of(spark, [(doc_id, 1) for doc_id, _ in toxic] + [(10, 0)], LABELS)
+    assert "zorbl" in fit_toxicity(documents(spark, toxic), labels).insults
+
+
 def test_odd_rows_and_no_labels(spark):
     odd = with_clashes(documents(spark, ODD_ROWS), "score", "clauses", "toxic")
     assert fit_toxicity(odd, frame_of(spark, [], LABELS)) == BUILT_IN
