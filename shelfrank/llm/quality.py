@@ -116,6 +116,10 @@ def _parts(text: Column) -> Column:
     )
 
 
+def _trails_off(line: Column) -> Column:
+    return _let(F.rtrim(line, F.lit(" \t\v\f\r")), lambda trimmed: trimmed.endswith("...") | trimmed.endswith("…"))
+
+
 def _measurements(parts: Column) -> Column:
     words, lines, unusual = parts.words, parts.lines, parts.unusual
 
@@ -132,7 +136,7 @@ def _measurements(parts: Column) -> Column:
         "n_letters": parts.word_chars - F.regexp_count(unusual, F.lit(r"[^\p{L}\p{M}]")),
         "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
         "n_bullet_lines": lines_like(r"^\s*[-*•]\s"),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"(\.\.\.|…)\s*$"))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
