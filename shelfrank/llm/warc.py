@@ -141,18 +141,19 @@ def write_archives(
             rename_file(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def _unpacked(content: memoryview) -> Iterator[bytes]:
+def _unpacked(content: memoryview, file: str) -> Iterator[bytes]:
     """A file's bytes in short stretches, with its gzip members, if it has any, unpacked."""
-    unpacker = zlib.decompressobj(_GZIP + zlib.MAX_WBITS) if content[:2] == _GZIP_MAGIC else None
+    is_packed, member = content[:2] == _GZIP_MAGIC, None
     for start in range(0, len(content), _STRETCH_BYTES):
         stretch = content[start : start + _STRETCH_BYTES]
-        if not unpacker:
+        if not is_packed:
             yield stretch
-        while unpacker and stretch:
-            yield unpacker.decompress(stretch)
-            stretch = unpacker.unused_data
-            if unpacker.eof:
-                unpacker = zlib.decompressobj(_GZIP + zlib.MAX_WBITS)
+        while is_packed and stretch:
+            member = member or zlib.decompressobj(_GZIP + zlib.MAX_WBITS)
+            yield member.decompress(stretch)
+            stretch, member = member.unused_data, None if member.eof else member
+    if member:
+        raise ValueError(f"{file} ends inside a record")
 
 
 def _framed(stretches: Iterable[bytes], file: str) -> Iterator[tuple[dict, bytes]]:
@@ -220,7 +221,8 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, held = [], 0
         for file, content in (row for batch in batches for row in zip(*batch.columns, strict=True)):
-            for fields, block in _framed(_unpacked(memoryview(content.as_buffer()).cast("B")), file.as_py()):
+            stretches = _unpacked(memoryview(content.as_buffer()).cast("B"), file.as_py())
+            for fields, block in _framed(stretches, file.as_py()):
                 records.append(_parsed(fields, block, with_payloads))
                 if (held := held + _RECORD_OVERHEAD + len(block)) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, schema)

@@ -8,6 +8,7 @@ import zlib
 
 import pytest
 
+from shelfrank.llm import warc
 from shelfrank.llm.warc import assemble_captures, read_records, write_archives
 from tests.helpers import frame_of
 from tests.llm.corpus import with_clashes
@@ -74,6 +75,13 @@ def test_a_cut_off_file_is_named(spark, tmp_path):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_every_cut_inside_a_gzip_member_is_an_error():
+    first, second = (gzip.compress(record("response", name, b"x" * 100)) for name in "ab")
+    for length in set(range(1, len(first + second))) - {len(first)}:
+        with pytest.raises(ValueError, match="ends inside a record"):
+            list(warc._framed(warc._unpacked(memoryview(first + second)[:length], "cut"), "cut"))
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(frame_of(spark, [], PAGES), str(tmp_path / "out"))
     assert assemble_captures(read_records(spark, str(tmp_path / "out"))).collect() == []
