@@ -105,11 +105,13 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int) -> Stag
     texts = documents.select(document_key().alias("key"), "text")
     shingles = _document_shingles(texts, **windows.measures)
     candidates = _candidates(texts, shingles, _prefixes(windows, shingles))
-    occurrences = attach(candidates, windows, "words", reread=False)
-    found = occurrences.groupBy("key").agg(
-        F.expr("collect_set(struct(start, stop)) AS spans"), F.expr("array_sort(collect_set(item_id)) AS item_ids")
-    )
-    return stage(found.selectExpr("key", f"{_COVERED} AS n_hit", "item_ids"))
+    passages = windows.frame.select("words").distinct()
+    occurrences = attach(candidates, passages, "words", "left_semi", windows.bytes, reread=False)
+    gathered = ("collect_set(struct(start, stop)) AS spans", "collect_set(words) AS passages")
+    found = occurrences.groupBy("key").agg(*map(F.expr, gathered)).selectExpr("key", f"{_COVERED} AS n_hit", "passages")
+    # A window meets the items that have it once per document, however often it occurs there.
+    sources = attach(found.selectExpr("key", "n_hit", "explode(passages) AS words"), windows, "words", reread=False)
+    return stage(sources.groupBy("key", "n_hit").agg(F.expr("array_sort(collect_set(item_id)) AS item_ids")))
 
 
 def _word_count(text: str) -> Column:
