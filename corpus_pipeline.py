@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. Its result is
 written to the shared folder and read again, so a lost executor never repeats an earlier stage. All stages but
-the last return the columns that they were given, whatever those are, and an empty table stays empty.
+the last return the columns that they were given, whatever those are. Every stage reads texts whole, however
+long they are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by masks such as `[EMAIL]`, and set `n_chars` to the new length. Every row stays."""
+    """Replace personal data by masks such as `[EMAIL]`, and set `n_chars`, if it is there, to the new length.
+
+    Every row stays, also a repeated one, and a null text stays null.
+    """
     masked = pii.mask_pii(docs, pii.fit_tagger(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
