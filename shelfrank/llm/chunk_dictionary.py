@@ -32,7 +32,8 @@ from shelfrank.params import require_at_least
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 # Lowers A-Z, and leaves the space as the only border of words and the line feed as the only border of pieces.
 _FOLDED = bytes.maketrans(
-    f"{string.ascii_uppercase}\t{_PIECE_ENDS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(_PIECE_ENDS)
+    f"{string.ascii_uppercase}\t{_PIECE_ENDS}".encode(),
+    f"{string.ascii_lowercase} ".encode() + b"\n" * len(_PIECE_ENDS),
 )
 _BYTES_AT_ONCE = 2 << 20
 

@@ -102,7 +102,8 @@ def _match(runs: Staged, capacity: int, opened: int) -> DataFrame:
         return pa.Table.from_pylist([dict(zip(schema.names, run, strict=False)) for run in found], schema)
 
     cases = " ".join(f"WHEN size >= {border} THEN {number}" for number, border in enumerate(borders))
-    ranged = runs.frame.where(f"kind != 'placed' AND size >= {borders[-1]}").selectExpr("*", f"CASE {cases} END AS range")
+    in_play = runs.frame.where(f"kind != 'placed' AND size >= {borders[-1]}")
+    ranged = in_play.selectExpr("*", f"CASE {cases} END AS range")
     return ranged.repartitionById(len(borders), "range").groupBy("range").applyInArrow(sweep, _RUNS)
 
 
@@ -133,17 +134,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, order: Sequence[str
         raise ValueError(f"{given.measures['unfit']} pieces have no length from 1 to {capacity}")
 
     in_order = given.frame.orderBy(F.desc("length"), "ties")
-    lined_up = stage(in_order.selectExpr("row", "length", "spark_partition_id() AS part", "monotonically_increasing_id() AS id"))
+    places = ("spark_partition_id() AS part", "monotonically_increasing_id() AS id")
+    lined_up = stage(in_order.selectExpr("row", "length", *places))
     # The rows are sorted, so there is only one stretch per length, and one more per partition.
     stretches = lined_up.frame.groupBy("length", "part").agg(F.expr("min(id) AS id"), F.expr("count(*) AS count"))
     shift = "sum(count) OVER (PARTITION BY length ORDER BY part) - count - id AS shift"
     shifts = stage(stretches.selectExpr("length", "part", "count", shift))
-    ranked = attach(lined_up.frame, shifts, ["length", "part"]).selectExpr("row", "length AS size", "id + shift AS rank")
+    shifted = attach(lined_up.frame, shifts, ["length", "part"])
+    ranked = shifted.selectExpr("row", "length AS size", "id + shift AS rank")
     runs = _placements(shifts.frame.groupBy("length").agg(F.expr("sum(count) AS count")), capacity)
     return (
         attach(ranked, runs, "size")
         .where("rank >= first AND rank < first + count")
-        .selectExpr("row", "sequence + (rank - first) DIV each AS number", "offset + (rank - first) % each * size AS at")
+        .selectExpr("*", "rank - first AS place")
+        .selectExpr("row", "sequence + place DIV each AS number", "offset + place % each * size AS at")
         .selectExpr("row.*", "number AS sequence_id", "at AS offset")
     )
 

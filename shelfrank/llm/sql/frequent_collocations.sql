@@ -21,7 +21,8 @@ WITH pieces AS (
     SELECT lang, uses, unnest([words[1] || ' ' || words[2], words[2] || ' ' || words[3]]) AS phrase
     FROM candidates WHERE size = 3
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, sum(uses)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
 WHERE NOT EXISTS (FROM hosts WHERE hosts.lang = scored.lang AND hosts.phrase = scored.phrase AND 100 * uses >= 50 * a)
 QUALIFY rank <= 2000

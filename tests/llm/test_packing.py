@@ -83,7 +83,8 @@ def test_odd_documents_come_back_from_their_sequences(spark, either_plan):
     packed = packing.pack_pieces(cut, 64)
     pieces = packed.collect()
     expected = [(doc_id, *piece) for doc_id, text in rows for piece in plain_pieces(text, 64)]
-    assert sorted([(p.doc_id, p.piece, p.start, p.length, p.ids) for p in pieces], key=repr) == sorted(expected, key=repr)
+    found = [(piece.doc_id, piece.piece, piece.start, piece.length, piece.ids) for piece in pieces]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert {(p.row, p.size, p["odd.name"]) for p in pieces} == {("extra",) * 3}
 
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}

@@ -1,9 +1,13 @@
 """The pipeline on a corpus with one planted case per stage. All texts and addresses are made up."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from shelfrank.llm.pieces import decode_pieces
 from tests.helpers import frame_of
-from tests.llm.corpus import CORPUS, prose, with_clashes
+from tests.llm.corpus import CORPUS, ODD_ROWS, prose, with_clashes
 
 LEAK = prose("leak", 30)
 CLASHES = ("score", "lang_pred", "key", "row", "fingerprint", "n_hit", "masked", "piece_ids")
@@ -30,5 +34,23 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert {row[name] for row in rows for name in CLASHES[:-1]} == {"extra"}
 
 
+# The ids of the odd rows that each stage drops.
+DROPPED = {
+    "language_id": [900, 901, 902, None],
+    "simhash_near_dedup": [901, 902, None, 905],
+    "benchmark_decontamination": [],
+    "pii": [],
+    "sentencepiece": [],
+}
+
+
+@pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, apply_stage):
+    odd = frame_of(spark, ODD_ROWS, CORPUS).drop("n_chars")
+    kept = apply_stage(spark, odd, write_corpus(spark, tmp_path, [])).select("doc_id", "text").collect()
+    assert not Counter(map(tuple, kept)) - Counter(ODD_ROWS)
+    assert Counter(row[0] for row in ODD_ROWS) - Counter(row.doc_id for row in kept) == Counter(DROPPED[name])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
