@@ -91,7 +91,8 @@ def _with_dislikes_summed(rows: DataFrame) -> DataFrame:
     Nothing limits those scores, so they are summed where they lie and never reach the task of their basket.
     """
     unlimited, others = "pages > 1 AND score <= 0", rows.drop("score", "copies", "kinds").columns
-    sums = rows.where(unlimited).groupBy(*others).agg(*(F.sum(name).alias(name) for name in ("score", "copies", "kinds")))
+    amounts = (F.sum(name).alias(name) for name in ("score", "copies", "kinds"))
+    sums = rows.where(unlimited).groupBy(*others).agg(*amounts)
     return rows.where(f"NOT ({unlimited})").unionByName(sums)
 
 
@@ -111,7 +112,8 @@ def build_baskets(
     tallies: Staged, params: Params, history_decimals: int | None = None, like: Baskets | None = None
 ) -> Baskets:
     """The baskets of the legal users. With `like`, which must know all the goods, they use its codes."""
-    spark, standing, one_score = tallies.frame.sparkSession, with_standing(tallies, params), tallies.measures["one_score"]
+    spark, one_score = tallies.frame.sparkSession, tallies.measures["one_score"]
+    standing = with_standing(tallies, params)
     goods = _number_goods(_profiles(standing, one_score), params, like)
     carried = PROFILE if goods.bytes > Limit.BROADCAST_BYTES.of(spark) else ("audience", "norm")
     most_pages, paged_scores = goods.measures["most_pages"], None

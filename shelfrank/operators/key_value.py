@@ -53,5 +53,7 @@ def answer_in_order(requests: DataFrame, asked: Staged) -> DataFrame:
     found = "held IS NOT NULL AND (gone_at IS NULL OR request_id <= gone_at)"
     met = attach(requests, asked.frame.selectExpr("*", "true AS held"), "store_key", "left", asked.bytes)
     return met.selectExpr(
-        *requests.columns, f"{found} AS found", f"IF({found} AND request_kind = 'get', store_value, NULL) AS store_value"
+        *requests.columns,
+        f"{found} AS found",
+        f"IF({found} AND request_kind = 'get', store_value, NULL) AS store_value",
     )

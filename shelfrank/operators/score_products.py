@@ -38,7 +38,8 @@ def page_pairs(scores: DataFrame) -> tuple[DataFrame, int]:
     pages = stage(by_page.agg(F.expr("collect_list(score) AS scores"))).frame
     first, second = (pages.toDF("uid", side, *(f"{name}_{side}" for name in pages.columns[2:])) for side in "ab")
     met = salted_join(first, second, "uid", "inner", _PAGES_PER_TASK).where("a < b")
-    ranges = f"greatest(ceil(double(count_a) * count_b / {room}), least(pages_a * pages_b, {core_count(spark) + 1}))"
+    busy = f"least(pages_a * pages_b, {max(2, core_count(spark))})"
+    ranges = f"greatest(ceil(double(count_a) * count_b / {room}), {busy})"
     tiles = met.repartition(tasks, "uid", "a", "b", "page_a", "page_b")
     return tiles.selectExpr("uid", "a", "b", "scores_a AS left", "scores_b AS right", f"{ranges} AS ranges"), tasks
 
@@ -56,7 +57,8 @@ def dealt_products(tiles: DataFrame) -> DataFrame:
             dealt = list_column(products[order], np.diff(firsts, append=len(order)))
             yield rows.append_column("range", pa.array(ranges[order[firsts]])).append_column("products", dealt)
 
-    return tiles.mapInArrow(deal, tiles.selectExpr("uid", "a", "b", "0L AS range", "left AS products").schema.toNullable())
+    schema = tiles.selectExpr("uid", "a", "b", "0L AS range", "left AS products").schema
+    return tiles.mapInArrow(deal, schema.toNullable())
 
 
 def product_sums(scores: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def product_sums(scores: DataFrame) -> DataFrame:
         return pa.array(product_sums_by_row(left, right))
 
     def within_range(rows: pa.Table) -> pa.Table:
-        return rows.select(["uid", "a", "b"])[:1].append_column("amount", [[np.unique(flat_values(rows["products"])).sum()]])
+        amount = np.unique(flat_values(rows["products"])).sum()
+        return rows.select(["uid", "a", "b"])[:1].append_column("amount", [[amount]])
 
     few = tiles.where("ranges = 1").select("uid", "a", "b", within_tile("left", "right").alias("amount"))
     dealt = dealt_products(tiles.where("ranges > 1")).repartition(tasks, "uid", "a", "b", "range")

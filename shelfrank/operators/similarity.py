@@ -55,7 +55,8 @@ def _pairing_rows(baskets: Baskets, takes_part: str = _ADDS_TO_DOTS) -> DataFram
     summed = product_sums(baskets.paged_scores.where("good.norm > 0")).selectExpr(
         "uid", "array(a, b) AS items", "array(amount, amount) AS takes", "array(1D, 1D) AS gives", "false AS whole"
     )
-    listed = rows.selectExpr(*columns, "items.scores AS several", "transform(items, x -> x.varied AND NOT whole) AS apart")
+    apart = "transform(items, x -> x.varied AND NOT whole) AS apart"
+    listed = rows.selectExpr(*columns, "items.scores AS several", apart)
     return listed.union(summed.selectExpr(*columns, "array(array(), array())", "array(false, false)"))
 
 

@@ -69,7 +69,7 @@ def stage_as_table(frame: DataFrame, **measures: str) -> Staged:
 
 
 def stage_in_folders(frame: DataFrame, *keys: str) -> DataFrame:
-    """Store `frame` as Parquet files, with a folder for each value of `keys` so that a filter on them reads no other."""
+    """Store `frame` as Parquet files, with a folder per value of `keys` so that a filter on them reads no other."""
     spark = frame.sparkSession
     folder = ScratchFolder(spark, "staged")
     (frame.hint("rebalance", *keys) if keys else frame).write.partitionBy(*keys).parquet(folder.path)
@@ -95,7 +95,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """A scan whose files are too small to be split among the cores, dealt out by `key`. Larger ones stay as they are."""
+    """A scan whose files are too small to be split among the cores, dealt out by `key`. Any other stays as it is."""
     spark = scan.sparkSession
     is_small = _SPREAD_BYTES // 4 < estimated_bytes(scan) <= core_count(spark) * _SPREAD_BYTES
     return scan.repartition(core_count(spark), key) if is_small else scan

@@ -22,7 +22,8 @@ _DAY = "year(event_time) * 10000 + month(event_time) * 100 + day(event_time)"
 
 
 def _open_store(outputs: Outputs, source: Source, location: str) -> KeyedTable:
-    store = KeyedTable(outputs.spark, location or f"{outputs.folder}/key_value_store", SCHEMAS["click_store"], "store_key")
+    location = location or f"{outputs.folder}/key_value_store"
+    store = KeyedTable(outputs.spark, location, SCHEMAS["click_store"], "store_key")
     if not store.versions():
         dump = read_table(outputs.spark, source, "click_store")
         store.replace(key_value.without_keys(dump, stage(dump.select("store_key").limit(0))), estimated_bytes(dump))

@@ -54,5 +54,6 @@ def recommend_store_flatten(spark: SparkSession, source: Source) -> DataFrame:
 def recommend_store_prune(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Remove goods that left the channel from the stored lists, which would otherwise outlive them."""
     store = open_serving_store(Outputs(spark, output), source)
-    store.replace(serving.keep_goods(store.read(), read_goods_ids(spark, source, "goods_channel")), store.stored_bytes())
+    pruned = serving.keep_goods(store.read(), read_goods_ids(spark, source, "goods_channel"))
+    store.replace(pruned, store.stored_bytes())
     return serving.stored_goods(store.read())

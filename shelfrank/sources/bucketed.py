@@ -43,7 +43,8 @@ def indexed_writer(rows: DataFrame, key: str) -> DataFrameWriter:
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
     """Write one indexed file per bucket into a new folder."""
     with _borrowed_name(rows.sparkSession) as name:
-        indexed_writer(rows.repartition(buckets, key), key).bucketBy(buckets, key).sortBy(key).saveAsTable(name, path=folder)
+        writer = indexed_writer(rows.repartition(buckets, key), key)
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, path=folder)
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int) -> DataFrame:

@@ -41,7 +41,8 @@ def split_predicates(spark: SparkSession, options: Mapping[str, str], column: st
         return spark.read.format("jdbc").options(**connection, query=f"SELECT {selected} FROM {relation}").load()
 
     ids = ask(column).toDF("id").where(F.col("id").rlike(_PLAIN_ID))
-    tried = sorted({row.id for row in ids.orderBy(F.xxhash64("id", F.monotonically_increasing_id())).take(_TRIED_BORDERS)})
+    drawn = ids.orderBy(F.xxhash64("id", F.monotonically_increasing_id())).take(_TRIED_BORDERS)
+    tried = sorted({row.id for row in drawn})
     below = (f"COUNT(CASE WHEN {column} < '{border}' THEN 1 END) AS below_{n}" for n, border in enumerate(tried))
     total, *places = map(int, ask(", ".join(["COUNT(*) AS total_rows", *below])).first())
     border_at = dict(zip(places, tried, strict=True))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.operators.joins import attach, key_filter, with_keys
-from shelfrank.operators.staging import Staged, estimated_bytes, stage
+from shelfrank.operators.staging import Staged, estimated_bytes, stage, stage_in_folders
 from shelfrank.params import require_at_least
 from shelfrank.session import Limit, piece_count, task_count
 from shelfrank.sources.bucketed import indexed_writer, read_bucketed, write_bucketed
@@ -21,6 +21,8 @@ from shelfrank.sources.files import bytes_in, names_in
 from shelfrank.sources.published import MAX_CHANGE_SETS, Outputs, PublishedTable, Version, first_to_fold
 
 _MOST_BUCKETS = 100_000
+# Spark estimates exabytes for a source whose size it cannot see, such as a database.
+_UNKNOWN_BYTES = 1 << 56
 # Bare keys are much lighter than the rows that `Limit.TASK_ROWS` has in mind.
 _KEYS_PER_TASK_ROW = 16
 
@@ -35,7 +37,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, location: str, schema: str, key: str, details: str = ""):
         self.spark, self.key = spark, key
         self._files, self._schema = PublishedTable(spark, location), StructType.fromDDL(schema)
-        self._change_schema = StructType.fromDDL(", ".join(filter(None, [schema, details, "removed boolean, version int"])))
+        columns = filter(None, [schema, details, "removed boolean, version int"])
+        self._change_schema = StructType.fromDDL(", ".join(columns))
 
     def versions(self) -> list[Version]:
         """The base and the change sets after it; none before the first `replace`."""
@@ -52,6 +55,9 @@ class KeyedTable:
     def replace(self, rows: DataFrame, expected_bytes: int | None = None, **noted: object) -> None:
         """Make `rows` the new base, with buckets for `expected_bytes` of files, or else for Spark's estimate."""
         size = estimated_bytes(rows) if expected_bytes is None else expected_bytes
+        if size > _UNKNOWN_BYTES:
+            rows = stage_in_folders(rows)
+            size = estimated_bytes(rows)
         buckets = min(max(2, piece_count(self.spark, size, Limit.BUCKET_BYTES.of(self.spark))), _MOST_BUCKETS)
         note = self.note() | {"key": self.key, "schema": self._schema.toDDL(), "buckets": buckets, "changed": 0} | noted
         own = rows.select(self._schema.names)
@@ -109,7 +115,8 @@ class KeyedTable:
         require_at_least(0, keep_labels=keep_labels or 0)
         history = self.note().get("history", {})
         kept = list(dict.fromkeys(reversed(history.values())))[:keep_labels]
-        self.replace(self.read(), self.stored_bytes(), history={f: label for f, label in history.items() if label in kept})
+        remembered = {folder: label for folder, label in history.items() if label in kept}
+        self.replace(self.read(), self.stored_bytes(), history=remembered)
 
     def tidy(self) -> None:
         """Fold change sets together once there are many. The base is rewritten only when they have reached its size."""
@@ -149,7 +156,8 @@ class KeyedTable:
         keys, room = keys.select(self.key), _KEYS_PER_TASK_ROW * Limit.TASK_ROWS.of(self.spark)
         if count > room * note["buckets"]:
             tasks = task_count(self.spark, piece_count(self.spark, count, room))
-            return base.repartition(tasks, self.key).join(keys.repartition(tasks, self.key).hint("merge"), self.key, how)
+            keys = keys.repartition(tasks, self.key).hint("merge")
+            return base.repartition(tasks, self.key).join(keys, self.key, how)
         return base.join(keys.repartition(note["buckets"], self.key).hint("shuffle_hash"), self.key, how)
 
 

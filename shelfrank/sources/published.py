@@ -33,7 +33,7 @@ class Version(NamedTuple):
 
 
 def first_to_fold(sizes: list[int]) -> int:
-    """From which version on to merge, given their sizes. An older one joins once the later ones have reached its size."""
+    """From which of versions with these sizes on to merge. An older one joins once the later ones are as large."""
     return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
 
 

@@ -76,7 +76,9 @@ def test_small_changes_are_folded_without_the_base_and_removed_keys_stay_gone(sp
     assert len(table.versions()) == 1 and rows_of(table.look_up(keys)) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {Limit.LOOKUP_KEYS: 0}, {Limit.BROADCAST_BYTES: 64}], ids=["list", "join", "bloom"])
+@pytest.mark.parametrize(
+    "sizes", [{}, {Limit.LOOKUP_KEYS: 0}, {Limit.BROADCAST_BYTES: 64}], ids=["list", "join", "bloom"]
+)
 def test_keys_match_exactly_by_any_plan(spark, sizes):
     wanted = ["it's", "back\\slash", "\\u0041", "${env:HOME}", "*", "", " a", "line\nbreak", "😀", "\0"]
     rows = frame_of(spark, [(key,) for key in [*wanted, "A", "a", "its", None]], "store_key string")

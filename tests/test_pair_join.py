@@ -28,14 +28,15 @@ def baskets_of(spark, rows: list[tuple]):
 def plain_dots(baskets: list[dict]) -> Counter:
     dots = Counter()
     for basket in baskets:
-        dots.update({(a, b): sum({x * y for x in basket[a] for y in basket[b]}) for a, b in combinations(sorted(basket), 2)})
+        for a, b in combinations(sorted(basket), 2):
+            dots[a, b] += sum({x * y for x in basket[a] for y in basket[b]})
     return dots
 
 
 def profiles_of(baskets: list[dict]) -> dict:
     sizes = np.array([[sum(map(abs, basket.get(good, ()))) for basket in baskets] for good in range(6)], dtype=float)
     norms = np.array([sum(x * x for basket in baskets for x in basket.get(good, ())) for good in range(6)])
-    columns = (np.arange(6), (sizes > 0).sum(axis=1), norms, sizes.sum(axis=1), sizes.max(axis=1), (sizes**2).sum(axis=1))
+    columns = (np.arange(6), (sizes > 0).sum(1), norms, sizes.sum(1), sizes.max(1), (sizes**2).sum(1))
     return dict(zip(("id", *pairs.PROFILE), columns, strict=True))
 
 
@@ -46,7 +47,8 @@ def test_bounds_keep_every_part_of_a_related_pair_and_let_no_remainder_pass(bask
     for start in range(0, len(baskets), per_task):
         own = baskets[start : start + per_task]
         weights = [list(map(sum, basket.values())) for basket in own]
-        several = pa.array([[list(s) * (len(s) > 1) for s in b.values()] for b in own], pa.list_(pa.list_(pa.float64())))
+        listed = [[list(scores) if len(scores) > 1 else [] for scores in basket.values()] for basket in own]
+        several = pa.array(listed, pa.list_(pa.list_(pa.float64())))
         rows = {"ids": list(map(list, own)), "takes": weights, "gives": weights, "several": several}
         batch = pairs.BasketBatch(pa.record_batch(rows | {"whole": [True] * len(own)}), profiles)
         kept = batch.named(pairs.taken(sums := batch.sums(), batch.may_reach(sums, floor)), ["owner", "other", "total"])
@@ -62,11 +64,13 @@ def test_bounds_keep_every_part_of_a_related_pair_and_let_no_remainder_pass(bask
 def test_a_block_comes_out_whole_however_often_it_is_condensed(monkeypatch, enough, most):
     monkeypatch.setattr(pairs, "_ENOUGH_CELLS", enough)
     monkeypatch.setattr(pairs, "_MOST_CELLS", most)
-    tasks = [{"owner": a, "other": b << 40, "total": np.ones(20)} for a, b in np.random.default_rng(1).integers(0, 7, (9, 2, 20))]
+    drawn = np.random.default_rng(1).integers(0, 7, (9, 2, 20))
+    tasks = [{"owner": owners, "other": others << 40, "total": np.ones(20)} for owners, others in drawn]
     rows = pa.Table.from_batches([pairs.parcels(cells, cells["owner"] % 3) for cells in tasks]).sort_by("block")
     found = pairs.condensed(iter(rows.to_batches(4)), ["owner", "other", "total"], pairs.summed)
     expected = Counter(pair for cells in tasks for pair in zip(cells["owner"], cells["other"], strict=True))
-    assert sorted(((a, b), total) for cells in found for a, b, total in zip(*cells.values(), strict=True)) == sorted(expected.items())
+    totals = [((a, b), total) for cells in found for a, b, total in zip(*cells.values(), strict=True)]
+    assert sorted(totals) == sorted(expected.items())
 
 
 def shuffled_cells(join, floor: float | None) -> Counter:

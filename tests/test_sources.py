@@ -37,7 +37,8 @@ def url(spark, tmp_path) -> str:
 
 def add_products(spark, url: str, rows: list[tuple]) -> None:
     """Spark cannot write a null to a VARCHAR of Derby, so those ids are set afterwards."""
-    products = frame_of(spark, [("none" if sku is None else sku, title) for sku, title in rows], "SKU string, TITLE string")
+    named = [("none" if sku is None else sku, title) for sku, title in rows]
+    products = frame_of(spark, named, "SKU string, TITLE string")
     products.write.jdbc(url, "products", properties={"createTableColumnTypes": "SKU VARCHAR(20)"})
     with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
         connection.createStatement().executeUpdate("UPDATE products SET sku = NULL WHERE sku = 'none'")
@@ -52,7 +53,8 @@ def test_catalogue_from_a_database(spark, url):
 
 @pytest.mark.parametrize("relation", [{"dbtable": "products"}, {"query": "SELECT sku, title FROM products"}])
 def test_text_ids_divide_a_database_table_evenly_among_tasks(spark, url, relation):
-    rows = [(f"{'aBéZ0'[n % 5]}{n}", "tea") for n in range(2000)] + [(sku, "odd") for sku in (None, "", "o'x", "a5", "\\")]
+    rows = [(f"{'aBéZ0'[n % 5]}{n}", "tea") for n in range(2000)]
+    rows += [(sku, "odd") for sku in (None, "", "o'x", "a5", "\\")]
     add_products(spark, url, rows)
     origin = {"format": "jdbc", "options": {"url": url, **relation}, "columns": {"goods_id": "sku"}}
     goods = read_from(spark, "goods_info", **origin, split_by="sku", connections=5)

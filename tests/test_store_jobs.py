@@ -18,7 +18,12 @@ from tests.helpers import click, frame_of, limits, measured_work, rows_of, stopp
 
 STORED = [("kept", "k"), ("u", "old")]
 BATCHES = [("u", "third", 3), ("u", "old", 1), ("new", "", 1), ("u", "third", 3), ("U ", "[", 3)]
-HISTORY = [(1, "new", "", None, True), (1, "u", "old", "old", False), (3, "U ", "[", None, True), (3, "u", "third", "old", True)]
+HISTORY = [
+    (1, "new", "", None, True),
+    (1, "u", "old", "old", False),
+    (3, "U ", "[", None, True),
+    (3, "u", "third", "old", True),
+]
 
 
 def texts(store) -> dict:
@@ -82,7 +87,7 @@ def test_renewing_a_few_users_neither_shuffles_nor_rewrites_the_others(spark, tm
 
 def test_calls_see_earlier_deletions_also_across_runs(spark, tmp_path):
     dump = [("a", "1"), ("a", "1"), ("A", None), ("b", "2")]
-    calls = [("get", "a"), ("del", "a"), ("get", "a"), ("del", "a"), ("get", "A"), ("del", "*"), ("del", None), ("del", "A")]
+    calls = [("get", "a"), ("del", "a")] * 2 + [("get", "A"), ("del", "*"), ("del", None), ("del", "A")]
     requests = [(number, *call) for number, call in enumerate(calls)]
     answers = [(True, "1"), (True, None), *[(False, None)] * 2, (True, None), *[(False, None)] * 2, (True, None)]
     expected = [request + answer for request, answer in zip(requests, answers, strict=True)]
@@ -101,7 +106,8 @@ def test_calls_see_earlier_deletions_also_across_runs(spark, tmp_path):
 def test_old_clicks_move_once_whatever_stops_and_the_archive_only_grows(spark, tmp_path):
     times = {"old": (1, 0), "edge": (6, 23), "young": (7, 0), "latest": (20, 0)}
     dump = [click(name, "u", "g", datetime(2024, 3, *time)) for name, time in times.items()] * 2
-    dump += [click("timeless", "u", "g"), ("click:bad", "{", datetime(2024, 5, 1)), ("cart:1", "{}", datetime(2024, 1, 1))]
+    dump += [click("timeless", "u", "g"), ("click:bad", "{", datetime(2024, 5, 1))]
+    dump += [("cart:1", "{}", datetime(2024, 1, 1))]
     folder = write_tables(tmp_path / "in", click_store=dump)
 
     def archived(**settings) -> tuple[list[str], int]:
