@@ -33,7 +33,7 @@ class WordVectors:
         words shorten it. Without a known word it is all zeros.
         """
         others = sentences.drop("words").columns
-        if self._staged:
+        if self._shared is None:
             sums = f"{vectors.summed('vector', self.dimensions)} AS sums"
             mean = f"coalesce({vectors.divided('sums', 'size(words)')}, array_repeat(0D, {self.dimensions}))"
             return look_up_each(sentences, "words", self._staged, "word", "count(*) AS known", sums).selectExpr(
