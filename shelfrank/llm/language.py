@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import offsets, slices
 from shelfrank.llm.frames import Kernel, annotate, bounded_sample, code_points, valid_text
-from shelfrank.params import require_at_least
 
 UNDETERMINED = "und"
 
