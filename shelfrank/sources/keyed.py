@@ -6,7 +6,6 @@ or removed since. The base is never shuffled: the keys that meet it are brought
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
