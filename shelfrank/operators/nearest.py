@@ -20,10 +20,13 @@ from pyspark.sql.types import DataType, IntegerType
 from shelfrank.functions.dense import Candidates, paired_scores
 from shelfrank.operators.joins import attach
 from shelfrank.operators.ranking import lists_schema, merge_parts
-from shelfrank.operators.staging import Staged, fetch_if_small, stage
+from shelfrank.operators.staging import Staged, fetch_or_stage, stage
 from shelfrank.params import require_at_least
 from shelfrank.session import Limit, core_count, task_count
 
+# Room for an id with a vector of the usual few hundred values.
+VECTOR_ROW_BYTES = 4096
+
 _FULL_TILES_PER_TASK = 4
 _FEWEST_QUERIES_PER_TILE = 256
 
@@ -189,8 +192,7 @@ class BroadcastIndex:
 
 def index_of(candidates: DataFrame) -> BroadcastIndex | TiledIndex:
     """An index by cosine for candidates that are usually few: broadcast if they pass the size check."""
-    staged = stage(candidates)
-    small = fetch_if_small(staged)
-    if small is None:
-        return TiledIndex(staged)
-    return BroadcastIndex(candidates.sparkSession.sparkContext.broadcast(small), candidates.schema["id"].dataType)
+    rows = fetch_or_stage(candidates, VECTOR_ROW_BYTES)
+    if isinstance(rows, Staged):
+        return TiledIndex(rows)
+    return BroadcastIndex(candidates.sparkSession.sparkContext.broadcast(rows), candidates.schema["id"].dataType)

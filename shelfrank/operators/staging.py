@@ -16,6 +16,7 @@ from shelfrank.session import Limit, core_count, piece_count, task_count
 from shelfrank.sources.files import ScratchFolder, enable_checkpoints
 
 _SPREAD_BYTES = 4 << 20
+_MOST_ROWS_UNMEASURED = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,12 @@ def _bytes(value: str, kind: DataType, depth: int = 0) -> str:
     return "8L"
 
 
+def _row_bytes(frame: DataFrame) -> str:
+    return " + ".join(_bytes(f"`{column.name}`", column.dataType) for column in frame.schema)
+
+
 def _measured(frame: DataFrame, store: Callable[[DataFrame], DataFrame], measures: dict[str, str]) -> Staged:
-    row_bytes = " + ".join(_bytes(f"`{column.name}`", column.dataType) for column in frame.schema)
-    wanted = {"rows": "count(*)", "bytes": f"sum({row_bytes})", **measures}
+    wanted = {"rows": "count(*)", "bytes": f"sum({_row_bytes(frame)})", **measures}
     observation = Observation()
     stored = store(frame.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in wanted.items())))
     seen = observation.get
@@ -104,3 +108,20 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 def fetch_if_small(staged: Staged) -> pa.Table | None:
     """All rows if their measured size is small enough to broadcast, else None."""
     return staged.frame.toArrow() if staged.bytes <= Limit.BROADCAST_BYTES.of(staged.frame.sparkSession) else None
+
+
+def fetch_or_stage(frame: DataFrame, row_bytes: int, **measures: str) -> pa.Table | Staged:
+    """All rows of a frame that is usually small, if they may be broadcast; else the frame staged with `measures`.
+
+    A first attempt stores nothing. It asks for as many rows of `row_bytes` as fit the limit, with wider ones blanked,
+    so it can never fetch too much. Only if that has missed something is the frame staged and measured.
+    """
+    if room := min(Limit.BROADCAST_BYTES.of(frame.sparkSession) // row_bytes, _MOST_ROWS_UNMEASURED):
+        fits = f"{_row_bytes(frame)} <= {row_bytes}"
+        blanked = (f"IF({fits}, `{name}`, NULL) AS `{name}`" for name in frame.columns)
+        rows = frame.selectExpr(f"{fits} AS _fits", *blanked).limit(room).toArrow()
+        if len(rows) < room and rows[0].to_numpy().all():
+            return rows.remove_column(0)
+    staged = stage(frame, **measures)
+    small = fetch_if_small(staged)
+    return staged if small is None else small

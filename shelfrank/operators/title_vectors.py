@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import vectors
-from shelfrank.functions.arrays import flat_values
+from shelfrank.functions.arrays import flat_values, list_lengths
 from shelfrank.functions.dense import mean_vectors
 from shelfrank.operators.joins import look_up_each
-from shelfrank.operators.staging import fetch_if_small, stage
+from shelfrank.operators.nearest import VECTOR_ROW_BYTES
+from shelfrank.operators.staging import Staged, fetch_or_stage
 from shelfrank.operators.titles import Segmenter
 from shelfrank.params import TRAINING_DEFAULTS
 
@@ -19,12 +20,14 @@ class WordVectors:
     """A word model given as rows of (word, vector): broadcast if it passes the size check, else joined."""
 
     def __init__(self, table: DataFrame):
-        self._staged = stage(table.select("word", "vector"), dimensions="max(size(vector))")
-        self.dimensions = self._staged.measures["dimensions"] or TRAINING_DEFAULTS.dimensions
-        self._shared = None
-        if (small := fetch_if_small(self._staged)) is not None:
-            matrix = flat_values(small["vector"]).reshape(len(small), self.dimensions)
-            self._shared = table.sparkSession.sparkContext.broadcast((small["word"].combine_chunks(), matrix))
+        self._staged = self._shared = None
+        rows = fetch_or_stage(table.select("word", "vector"), VECTOR_ROW_BYTES, dimensions="max(size(vector))")
+        if isinstance(rows, Staged):
+            self._staged, self.dimensions = rows, rows.measures["dimensions"] or TRAINING_DEFAULTS.dimensions
+        else:
+            self.dimensions = int(list_lengths(rows["vector"]).max(initial=0)) or TRAINING_DEFAULTS.dimensions
+            matrix = flat_values(rows["vector"]).reshape(len(rows), self.dimensions)
+            self._shared = table.sparkSession.sparkContext.broadcast((rows["word"].combine_chunks(), matrix))
 
     def embed(self, sentences: DataFrame) -> DataFrame:
         """Replace `words` by `word_count`, `known_count` and `vector`.

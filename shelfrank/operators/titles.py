@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from shelfrank.functions import words
 from shelfrank.functions.words import FIRST_HAN, LAST_HAN, cut_likeliest, cut_longest, lengths_by_initial
 from shelfrank.operators.joins import attach, look_up_each
-from shelfrank.operators.staging import fetch_if_small, spread, stage
+from shelfrank.operators.staging import Staged, fetch_or_stage, spread, stage
 from shelfrank.params import require_at_least
 
+# Room for one line of a word list, unless it is unusually long.
+_ENTRY_BYTES = 256
+
 
 def listed_titles(catalogue: DataFrame, *columns: str) -> DataFrame:
     """Catalogue rows that have an id, as the given columns and (gid, title). A null title counts as empty."""
@@ -54,10 +57,12 @@ class Segmenter:
 
     def __init__(self, table: DataFrame, prepare: Callable[[list[dict]], tuple], cut_run: Callable):
         self._prepare, self._cut_run = prepare, cut_run
-        self._staged = stage(table, longest="max(length(text))")
-        small = fetch_if_small(self._staged)
-        context = table.sparkSession.sparkContext
-        self._shared = None if small is None else context.broadcast(prepare(small.to_pylist()))
+        self._staged = self._shared = None
+        rows = fetch_or_stage(table, _ENTRY_BYTES, longest="max(length(text))")
+        if isinstance(rows, Staged):
+            self._staged = rows
+        else:
+            self._shared = table.sparkSession.sparkContext.broadcast(prepare(rows.to_pylist()))
 
     def cut(self, titles: DataFrame) -> DataFrame:
         """Add `words`: the words of `title` in order, without stop words."""
@@ -161,12 +166,11 @@ def statistical_segmenter(titles: DataFrame, dictionary: DataFrame, stop_words:
 
 def with_bigrams(titles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Add `tokens`: overlapping pairs of Han characters and whole other words, without stop words."""
-    stops = stage(_word_list(stop_words, "stop").drop("kind").distinct())
+    stops = fetch_or_stage(_word_list(stop_words, "stop").drop("kind").distinct(), _ENTRY_BYTES)
     cut = titles.selectExpr("*", f"{words.bigrams('title')} AS found")
-    small = fetch_if_small(stops)
-    if small is None:
+    if isinstance(stops, Staged):
         matched = look_up_each(cut, "found", stops, "text", "collect_set(text) AS stops")
         kept = "filter(found, token -> array_contains(stops, token) IS NOT TRUE)"
         return matched.selectExpr(*titles.columns, f"{kept} AS tokens")
     remover = StopWordsRemover(inputCol="found", outputCol="tokens", caseSensitive=True)
-    return remover.setStopWords(small["text"].unique().to_pylist()).transform(cut).drop("found")
+    return remover.setStopWords(stops["text"].unique().to_pylist()).transform(cut).drop("found")
