@@ -59,7 +59,7 @@ class BasketBatch:
     def __init__(self, rows: pa.RecordBatch, profiles: Cells | None):
         self._rows, self._baskets = rows, row_numbers(list_lengths(rows["ids"]))
         ids, firsts, codes = np.unique(_values(rows["ids"]), return_index=True, return_inverse=True)
-        if profiles is None:
+        if profiles is None or "audience" not in profiles:
             known = {"id": ids} | {name: _values(rows[name])[firsts] for name in PROFILE if name in rows.column_names}
         else:
             known = taken(profiles, profiles["id"].searchsorted(ids))

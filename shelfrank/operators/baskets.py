@@ -14,6 +14,9 @@ from shelfrank.operators.staging import Staged, stage
 from shelfrank.params import Params
 from shelfrank.session import Limit, piece_count, task_count
 
+# A good's code and its norm.
+_NORM_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -41,8 +44,10 @@ class Baskets:
         return self.frame.selectExpr("uid", "inline(items)")
 
     def small_profiles(self) -> pa.Table | None:
-        """The profiles of all goods by their code as `id`, unless they are so many that the items carry them."""
-        return None if self.carried == PROFILE else self.goods.frame.selectExpr("code AS id", *PROFILE).toArrow()
+        """As much of all goods' profiles as may be broadcast, by their code as `id`: all, the norm, or nothing."""
+        if _NORM_BYTES * self.goods.rows > Limit.BROADCAST_BYTES.of(self.frame.sparkSession):
+            return None
+        return self.goods.frame.selectExpr("code AS id", *(["norm"] if self.carried == PROFILE else PROFILE)).toArrow()
 
     def of_users(self, rows: DataFrame) -> "Baskets":
         """Only the baskets of users who occur as `uid` in `rows`."""

@@ -11,8 +11,9 @@ The input has one row per basket, of bounded length, with parallel arrays of int
 
 An id's *size* in a basket is the sum of the absolute values of its scores. Its *profile* is its `audience` (an upper
 bound on its baskets), its `norm`, and the sum (`bulk`), largest (`peak`) and summed squares (`mass`) of its sizes.
-Profiles are broadcast if they are given as a table, and are otherwise further arrays of the baskets. The flag `whole`
-says that a row stands for all that one basket adds to all pairs of its ids.
+Profiles are broadcast if they are given as a table, and are otherwise further arrays of the baskets. A table of the
+norms alone then still spares every pair from carrying both of its own through the shuffles. The flag `whole` says
+that a row stands for all that one basket adds to all pairs of its ids.
 
 1. Tasks pair off the baskets where they lie, each pair once, and add up equal pairs.
 2. Before the shuffle they drop the pairs that cannot reach the floor. The *norm bound* is Hölder's inequality on the

@@ -92,6 +92,18 @@ def test_the_prefix_rules_out_a_pair_that_the_norms_alone_would_allow(spark):
     assert [shuffled_cells(join, floor).total() for floor in (0.1, 0.3)] == [1, 0]
 
 
+def test_norms_stay_out_of_the_shuffle_when_only_they_are_small_enough_to_broadcast(spark):
+    rows = [(user, user * step % 101, 1.0 + user % 7) for user in range(300) for step in range(1, 9)]
+    shuffled, lists = [], []
+    for allowed in (1 << 20, 2000, 0):
+        with limits(spark, {Limit.BROADCAST_BYTES: allowed}):
+            baskets = baskets_of(spark, rows)
+            shuffled.append(sum(len(row.parcel) for row in similarity.goods_join(baskets).partial_sums(0.1).collect()))
+            lists.append(rows_of(similarity.neighbour_rows(baskets, similarity.closest_goods(baskets, Params()))))
+    assert lists[0] and lists[0] == lists[1] == lists[2]
+    assert max(shuffled[:2]) < 0.7 * shuffled[2]
+
+
 def test_no_block_is_overfilled_when_a_third_of_all_rows_have_one_good(spark):
     rows = [(user, good, 1.0) for user in range(3000) for good in (0, 1 + user % 997, 1000 + user % 991)]
     with limits(spark, {Limit.BLOCK_CELLS: 3000}):
