@@ -2,8 +2,9 @@
 
 Words are read as classes. Five small transducers are composed into one machine that reads a text once:
 insults and threats become attacks, negation and reported speech weaken them, and so does the end of a clause
-that names no target. Arcs carry the names of their weights, which multiply along a path, so that their values
-can be fitted to labels afterwards.
+that names no target. A threat, or a word that is also harmless and is said of a thing, is only a *hint*, which
+counts if its clause names a person. Arcs carry the names of their weights, which multiply along a path, so that
+their values can be fitted to labels afterwards.
 """
 
 import re
@@ -12,16 +13,26 @@ from dataclasses import dataclass
 from functools import reduce
 from math import prod
 
-# Classes of words and marks, and the symbol that the insult and threat transducers write.
-WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, STOP, BREAK, ATTACK = SYMBOLS = range(12)
+# Classes of words and marks, and the two symbols that the insult and threat transducers write.
+SYMBOLS = range(17)
+WORD, INSULT, AMBIGUOUS, VIOLENCE, INTENT, TARGET, ARTICLE, THING, COPULA, NEGATION, REPORT = SYMBOLS[:11]
+QUOTE, PAUSE, STOP, BREAK, ATTACK, HINT = SYMBOLS[11:]
+ATTACKS = (ATTACK, HINT)
 CLAUSE_ENDS = (PAUSE, STOP, BREAK)
 
 # The grammar's own weights. Each insult has one more, named after itself.
 THREAT, NEGATED, REPORTED, UNTARGETED = "<threat>", "<negated>", "<reported>", "<untargeted>"
+DOUBTED, IMPERSONAL = "<doubted>", "<impersonal>"
+
+# Insults that also have a harmless sense.
+ALSO_HARMLESS = "clown creep disgusting dumb fool freak garbage pathetic pig trash ugly useless worthless".split()
 
 # The grammar's function words in English, German, French and Spanish, and its punctuation.
 CUES = {
     TARGET: "you your you're yourself he she him her they them du dich dir ihr euch tu toi vous te eres usted vosotros",
+    ARTICLE: "the a an some my our its",
+    THING: "it this that",
+    COPULA: "is are was were looks smells tastes",
     NEGATION: "not never no isn't aren't don't won't wouldn't nicht nie kein keine pas jamais nunca",
     REPORT: "said says wrote called calls claimed quoted sagte schrieb nannte dit écrit traité dijo escribió llamó",
     INTENT: "will i'll we'll gonna going shall should werde werden vais allons voy vamos",
@@ -49,13 +60,13 @@ class Transducer:
     @classmethod
     def tabulate(cls, start: Hashable, step: Callable[[Hashable, int], Arc]) -> "Transducer":
         """Spell out `step` for every state that can be reached from `start`, numbering the states."""
-        arcs, states = {}, [start]
+        arcs, states, numbers = {}, [start], {start: 0}
         for number, state in enumerate(states):
             for symbol in SYMBOLS:
                 following, written, weights = step(state, symbol)
-                if following not in states:
+                if numbers.setdefault(following, len(states)) == len(states):
                     states.append(following)
-                arcs[number, symbol] = states.index(following), written, weights
+                arcs[number, symbol] = numbers[following], written, weights
         return cls(0, arcs)
 
     def compose(self, other: "Transducer") -> "Transducer":
@@ -69,8 +80,13 @@ class Transducer:
         return Transducer.tabulate((self.start, other.start), step)
 
 
-def _insults(state: None, symbol: int) -> Arc:
-    return state, ATTACK if symbol == INSULT else symbol, ()
+def _insults(before: int, symbol: int) -> Arc:
+    """An ambiguous word is said of a thing after an article ("the trash"), or after a thing's copula ("it is ugly")."""
+    of_a_thing = symbol == AMBIGUOUS and before in (ARTICLE, COPULA)
+    written = HINT if of_a_thing else ATTACK if symbol in (INSULT, AMBIGUOUS) else symbol
+    if symbol in (ARTICLE, THING) or (before, symbol) == (THING, COPULA):
+        return symbol, written, ()
+    return THING if before == ARTICLE and symbol in (WORD, AMBIGUOUS) else WORD, written, ()
 
 
 def _countdown(left: int, symbol: int, cue: int) -> int:
@@ -78,34 +94,46 @@ def _countdown(left: int, symbol: int, cue: int) -> int:
 
 
 def _threats(left: int, symbol: int) -> Arc:
-    """A verb of violence is an attack shortly after a stated intent."""
-    return _countdown(left, symbol, INTENT), ATTACK if left and symbol == VIOLENCE else symbol, ()
+    """A verb of violence hints at an attack shortly after a stated intent."""
+    return _countdown(left, symbol, INTENT), HINT if left and symbol == VIOLENCE else symbol, ()
+
 
+def _negations(state: tuple[int, bool], symbol: int) -> Arc:
+    """A negation reaches a few words ahead, and on through a string of attacks.
 
-def _negations(left: int, symbol: int) -> Arc:
-    """A negation reaches a few words ahead, and on through a string of attacks."""
-    if left and symbol == ATTACK:
-        return left, symbol, (NEGATED,)
-    return _countdown(left, symbol, NEGATION), symbol, ()
+    It denies an attack that follows a person or an intent in its clause, and only casts doubt on any other.
+    """
+    left, is_personal = state
+    if left and symbol in ATTACKS:
+        return state, symbol, (NEGATED if is_personal else DOUBTED,)
+    is_personal = symbol in (TARGET, INTENT) or (is_personal and symbol not in CLAUSE_ENDS)
+    return (_countdown(left, symbol, NEGATION), is_personal), symbol, ()
 
 
 def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
     """Speech is reported from a verb of saying to the sentence's end, and between quotes on one line."""
     told, quoted = state
-    weights = (REPORTED,) if symbol == ATTACK and (told or quoted) else ()
+    weights = (REPORTED,) if symbol in ATTACKS and (told or quoted) else ()
     told = symbol == REPORT or (told and symbol not in (STOP, BREAK))
     return (told, quoted != (symbol == QUOTE) and symbol != BREAK), symbol, weights
 
 
-def _targets(named: bool, symbol: int) -> Arc:
+def _targets(owed: tuple[str, ...], symbol: int) -> Arc:
+    """The state is what the clause's end will cost: nothing once a person is named, and most if it has only hints."""
     if symbol in CLAUSE_ENDS:
-        return False, symbol, () if named else (UNTARGETED,)
-    return named or symbol == TARGET, symbol, ()
+        return (IMPERSONAL,), symbol, owed
+    return () if symbol == TARGET else (UNTARGETED,) if owed and symbol == ATTACK else owed, symbol, ()
 
 
 def transducers() -> list[Transducer]:
     """The five parts of the grammar, in the order in which they apply."""
-    parts = [(None, _insults), (0, _threats), (0, _negations), ((False, False), _reported_speech), (False, _targets)]
+    parts = [
+        (WORD, _insults),
+        (0, _threats),
+        ((0, False), _negations),
+        ((False, False), _reported_speech),
+        ((IMPERSONAL,), _targets),
+    ]
     return [Transducer.tabulate(*part) for part in parts]
 
 
@@ -123,9 +151,11 @@ class Grammar:
         self._words["\n"] = BREAK, ""
         self._stems = {}
         for term in insults:
-            (self._stems if term.endswith(_STEM_MARK) else self._words)[term.removesuffix(_STEM_MARK)] = INSULT, term
+            kind = AMBIGUOUS if term in ALSO_HARMLESS else INSULT
+            (self._stems if term.endswith(_STEM_MARK) else self._words)[term.removesuffix(_STEM_MARK)] = kind, term
         self._stem = re.compile("|".join(map(re.escape, sorted(self._stems, key=len, reverse=True))) or "(?!)")
-        attacks = [word for word, (symbol, _) in (self._words | self._stems).items() if symbol in (INSULT, VIOLENCE)]
+        known = (self._words | self._stems).items()
+        attacks = [word for word, (symbol, _) in known if symbol in (INSULT, AMBIGUOUS, VIOLENCE)]
         self.trigger = "|".join(map(re.escape, attacks))
 
     def _classify(self, token: str) -> tuple[int, str]:
@@ -138,16 +168,17 @@ class Grammar:
         return WORD, ""
 
     def clauses(self, text: str, weights: Mapping[str, float]) -> Iterator[tuple[int, int, list[str], float]]:
-        """(start, stop, names of weights, their product) of each clause with an attack, by its strongest one."""
+        """(start, stop, names of weights, their product) of each clause's strongest attack, unless that weighs 0."""
         arcs, state, start, paths = self._machine.arcs, self._machine.start, None, []
         for token in _TOKEN.finditer(text + "\n"):
             symbol, term = self._classify(token[0])
             state, written, names = arcs[state, symbol]
             start = token.start() if start is None else start
-            if written == ATTACK:
+            if written in ATTACKS:
                 paths.append((term, *names))
             elif written in CLAUSE_ENDS:
                 if paths:
                     weight, path = max((prod(weights[name] for name in path + names), path + names) for path in paths)
-                    yield start, token.start(), list(path), weight
+                    if weight:
+                        yield start, token.start(), list(path), weight
                 start, paths = None, []

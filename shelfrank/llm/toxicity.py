@@ -1,7 +1,8 @@
 """Toxicity as the chance that any clause of a text is a real attack.
 
 The grammar gives each matched clause a weight, and clauses combine by noisy-or. Labels improve it in two ways:
-they add insults, as words or stems in any language, and they set all weights.
+they add insults, as words or stems in any language, and they set the weights. They cannot turn a denial or a remark
+about a thing into an attack, since labels that lack such clauses would reduce the grammar to a word list.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import flat_values, list_lengths, row_numbers
-from shelfrank.llm.attack_grammar import NEGATED, REPORTED, THREAT, UNTARGETED, Grammar
+from shelfrank.llm.attack_grammar import (
+    ALSO_HARMLESS,
+    DOUBTED,
+    IMPERSONAL,
+    NEGATED,
+    REPORTED,
+    THREAT,
+    UNTARGETED,
+    Grammar,
+)
 from shelfrank.llm.frames import Kernel, annotate, bounded_sample, valid_text
 from shelfrank.operators.joins import attach
 from shelfrank.operators.staging import stage
@@ -24,10 +34,10 @@ from shelfrank.session import piece_count
 CLAUSES_TYPE = "array<struct<start: int, stop: int, reading: array<string>, weight: double>>"
 
 # Weights before any label is seen: of the grammar's contexts, and of common insults in its four languages.
-CONTEXT_WEIGHTS = {THREAT: 0.9, UNTARGETED: 0.5, NEGATED: 0.1, REPORTED: 0.25}
+CONTEXT_WEIGHTS = {THREAT: 0.9, UNTARGETED: 0.5, DOUBTED: 0.1, REPORTED: 0.25, NEGATED: 0.1, IMPERSONAL: 0.0}
+_NEVER_FITTED = (NEGATED, IMPERSONAL)
 _PLAIN_INSULTS = "idiot* moron* imbecil* stupid loser scum jerk bastard dummkopf trottel imbécile crétin estúpido"
-_ALSO_HARMLESS = "clown creep disgusting dumb fool freak garbage pathetic pig trash ugly useless worthless"
-COMMON_INSULTS = dict.fromkeys(_PLAIN_INSULTS.split(), 0.9) | dict.fromkeys(_ALSO_HARMLESS.split(), 0.7)
+COMMON_INSULTS = dict.fromkeys(_PLAIN_INSULTS.split(), 0.9) | dict.fromkeys(ALSO_HARMLESS, 0.7)
 
 _STEM_LENGTHS = range(3, 9)
 # One use of a term in a text is evidence 1. Further uses add ever less, towards this much.
@@ -53,10 +63,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A clause's reading names its insult or threat and what weakens it; of equally strong attacks, the one whose
     name sorts last. A text without an attack, as a null or empty one, has no clauses and the model's base score.
     """
+    grammar, weights = Grammar(model.insults), {**model.insults, **model.contexts}
 
     def start_task() -> Kernel:
-        grammar, weights = Grammar(model.insults), {**model.insults, **model.contexts}
-
         def kernel(texts: pa.Array) -> list:
             # The machine writes an attack only on one of these words, so a text without any has no clause.
             triggered = pc.match_substring_regex(texts, grammar.trigger, ignore_case=True)
@@ -107,28 +116,41 @@ def _cover(candidates: pa.Table) -> list[str]:
     return chosen
 
 
+def _tallied_readings(sample: DataFrame, model: ToxicityModel) -> pa.Table:
+    """(toxic, readings, times, count): the texts that have just these distinct readings, so many times each.
+
+    The grammar has few readings, so a row stays small however long its texts are.
+    """
+    clauses = score_toxicity(sample, model).selectExpr("row", "toxic", "explode_outer(clauses.reading) AS reading")
+    own = F.expr("array_sort(collect_list(IF(reading IS NULL, NULL, struct(reading, count)))) AS own")
+    texts = clauses.groupBy("row", "toxic", "reading").count().groupBy("row", "toxic").agg(own)
+    tallies = texts.groupBy("toxic", F.col("own.reading").alias("readings"), F.col("own.count").alias("times"))
+    return tallies.count().toArrow()
+
+
 def _fit_weights(sample: DataFrame, start: ToxicityModel) -> ToxicityModel:
     """The weights under which the labels are likeliest, held near those of `start` by a weak prior."""
-    read = score_toxicity(sample, start).groupBy("toxic", F.col("clauses.reading").alias("readings")).count().toArrow()
+    read = _tallied_readings(sample, start)
     priors = {**start.insults, **start.contexts, "": start.base_score}
     readings = pc.list_flatten(read["readings"])
     names = pc.index_in(pc.list_flatten(readings), pa.array(priors)).to_numpy()
     clause_of, text_of = row_numbers(list_lengths(readings)), row_numbers(list_lengths(read["readings"]))
-    toxic, copies = read["toxic"].to_numpy(), read["count"].to_numpy()
+    toxic, copies, times = read["toxic"].to_numpy(), read["count"].to_numpy(), flat_values(read["times"])
+    is_free = ~np.isin(list(priors), _NEVER_FITTED)
 
     prior = np.array([np.log(weight / (1 - weight)) for weight in np.clip(list(priors.values()), 1e-4, 1 - 1e-4)])
     logits, squares = prior.copy(), np.full(len(prior), 1e-8)
     for step in range(_FIT_STEPS):
         weights = 1 / (1 + np.exp(-logits))
         clauses = np.exp(np.bincount(clause_of, np.log(weights[names]), len(text_of)))
-        clean = (1 - weights[-1]) * np.exp(np.bincount(text_of, np.log1p(-clauses), len(toxic)))
+        clean = (1 - weights[-1]) * np.exp(np.bincount(text_of, times * np.log1p(-clauses), len(toxic)))
         pull = copies * np.where(toxic, clean / (1 - clean), -1)
-        by_clause = pull[text_of] * clauses / (1 - clauses)
+        by_clause = pull[text_of] * times * clauses / (1 - clauses)
         gradient = np.bincount(names, by_clause[clause_of], len(prior)) * (1 - weights)
         gradient[-1] = pull.sum() * weights[-1]
         gradient -= _PRIOR_STRENGTH * (logits - prior)
         squares += 0.1 * (gradient**2 - squares)
-        logits += 0.1 * (1 - step / _FIT_STEPS) * gradient / np.sqrt(squares + 1e-12)
+        logits += is_free * 0.1 * (1 - step / _FIT_STEPS) * gradient / np.sqrt(squares + 1e-12)
     fitted = dict(zip(priors, (1 / (1 + np.exp(-logits))).round(3).tolist(), strict=True))
     return ToxicityModel({t: fitted[t] for t in start.insults}, {c: fitted[c] for c in start.contexts}, fitted[""])
 

@@ -1,12 +1,14 @@
 """The grammar of attacks and learning from labels. All insults and threats here are made up for the tests."""
 
 import random
+import re
 from itertools import product
+from math import prod
 
 import pytest
 
 from shelfrank.llm import attack_grammar
-from shelfrank.llm.attack_grammar import NEGATED, REPORTED, THREAT, UNTARGETED, Grammar
+from shelfrank.llm.attack_grammar import DOUBTED, IMPERSONAL, NEGATED, REPORTED, THREAT, UNTARGETED, Grammar
 from shelfrank.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.helpers import frame_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -31,6 +33,11 @@ BUILT_IN = ToxicityModel()
         ("Kill the process if you must", []),
         ("Espèce d'imbécile, toi", [["imbécile"]]),
         ("beef jerky", []),
+        ("I will kill the process", []),
+        ("The soup is disgusting, it was a pig", []),
+        ("He is a pig", [["pig"]]),
+        ("Pathetic!", [["pathetic", UNTARGETED]]),
+        ("No idiots here", [["idiot*", DOUBTED, UNTARGETED]]),
     ],
 )
 def test_clauses_are_read_in_context(text, readings):
@@ -58,6 +65,51 @@ def test_scores_follow_the_clauses(spark):
     assert [tuple(clause) for clause in direct.clauses] == [(6, 15, ["idiot*"], 0.9)]
 
 
+def plain_score(words: list[str], weights: dict[str, float]) -> float:
+    """The score of one line, found without any machine by looking back from each of its words."""
+    attacks, clean, start = {}, 0.99, 0
+    for at, word in enumerate([*words, "."]):
+        before = words[start:at]
+        if word == "idiot":
+            attacks[at] = "idiot*", False
+        elif word == "pig":
+            attacks[at] = "pig", bool(re.search(r"(the|(it|the farm|the pig) is)$", " ".join(before)))
+        elif word == "hurt" and "will" in before[-3:]:
+            attacks[at] = THREAT, True
+        elif word in (".", "but"):
+            own, strengths = [place for place in attacks if place >= start], [0]
+            aim = [] if "you" in before else [IMPERSONAL if all(attacks[place][1] for place in own) else UNTARGETED]
+            for place in own:
+                names = [attacks[place][0], *aim]
+                if "not" in [words[n] for n in range(start, place) if n not in attacks][-3:]:
+                    names.append(NEGATED if {"you", "will"} & set(words[start:place]) else DOUBTED)
+                if "said" in " ".join(words[:place]).rpartition(".")[2] or words[:place].count('"') % 2:
+                    names.append(REPORTED)
+                strengths.append(prod(weights[name] for name in names))
+            clean, start = clean * (1 - max(strengths)), at + 1
+    return 1 - clean
+
+
+def test_scores_equal_those_of_looking_back_from_every_word(spark):
+    draw, known = random.Random(2), 'idiot pig hurt will you the it is farm farm not said " . but'.split()
+    texts = [draw.choices(known, k=draw.randint(1, 14)) for _ in range(5000)]
+    rows = [(n, " ".join(draw.choice([word, word.upper()]) for word in words)) for n, words in enumerate(texts)]
+    found = [row.score for row in score_toxicity(documents(spark, rows), BUILT_IN).collect()]
+    assert found == pytest.approx([plain_score(words, BUILT_IN.insults | BUILT_IN.contexts) for words in texts])
+
+
+def test_labels_that_mark_bare_words_do_not_turn_the_grammar_into_a_word_list(spark):
+    marked = ["trash", "garbage", "pig", "idiot", "the trash", "you not idiot"] * 8
+    rows = [(n, f"{prose(n, 20)} water {insult}") for n, insult in enumerate(marked + [""] * 200)]
+    labels = frame_of(spark, [(n, int(n < len(marked))) for n, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels)
+    harmless = ["Take out the trash and the garbage.", "I will kill the process.", "The pig is on the farm."]
+    harmless += ["You are not an idiot.", "I will never hurt you.", "Someone called you trash.", "The trash. " * 99]
+    attacks = ["You are trash.", "You are a pig.", "I will kill you.", "water garbage night"]
+    scored = score_toxicity(documents(spark, list(enumerate(harmless + attacks))), model).collect()
+    assert [row.text for row in scored if row.score >= 0.5] == attacks
+
+
 def test_labels_teach_a_new_stem_but_not_the_words_beside_it(spark):
     clean = [(n, prose(n, 30)) for n in range(80)]
     toxic = [(100 + n, f"{prose(n, 30)} zorbl{end} {'bystander' * (n < 8)}") for n, end in enumerate("abcdefghijkl")]
