@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.frames import Kernel, annotate, tokenizer_file, valid_text
 from shelfrank.llm.token_tree import PRE_TOKENS, TokenCounter, TokenTree
+from shelfrank.operators.staging import stage_in_folders
 from shelfrank.params import require_at_least
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -34,18 +35,18 @@ def _count_row(row: dict, count: TokenCounter, leaf_chars: int, vocabulary: int)
 
     text, stored, encoded = row["text"] or "", row["tree"], 0
     if stored and stored["checksum"] == checksum(text):
-        tree = TokenTree(stored["chars"], stored["tokens"])
+        tree = TokenTree(text, stored["chars"], stored["tokens"])
     else:
         tree, encoded = TokenTree.of(text, count, leaf_chars), len(text)
     before = tree.tokens[1]
     for edit in row["edits"] or []:
         if edit and edit["start"] is not None:
-            start, new = min(max(edit["start"], 0), len(text)), edit["replacement"] or ""
-            stop = min(max(edit["stop"] or 0, start), len(text))
-            encoded += tree.replace(text, start, stop, new, count, leaf_chars)
-            text = text[:start] + new + text[stop:]
-    stays_null = row["text"] is None and not text
-    return None if stays_null else text, before, tree.tokens[1], encoded, vars(tree) | {"checksum": checksum(text)}
+            start, new = min(max(edit["start"], 0), tree.chars[1]), edit["replacement"] or ""
+            stop = min(max(edit["stop"] or 0, start), tree.chars[1])
+            encoded += tree.replace(start, stop, new, count, leaf_chars)
+    text = tree.text()
+    kept = {"chars": tree.chars, "tokens": tree.tokens, "checksum": checksum(text)}
+    return None if row["text"] is None and not text else text, before, tree.tokens[1], encoded, kept
 
 
 def count_tokens(
@@ -84,3 +85,11 @@ def count_tokens(
     )
     schema = f"text string, n_tokens_before bigint, n_tokens bigint, encoded_chars bigint, token_tree {TREE_TYPE}"
     return annotate(documents, inputs, schema, start_task)
+
+
+def store_counted(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """The result of `count_tokens`, written to the shared folder for the rest of the application.
+
+    Every later pass of edits can start from its `token_tree`, and a lost executor never has texts encoded again.
+    """
+    return stage_in_folders(count_tokens(documents, ranks_path=ranks_path))

@@ -1,11 +1,12 @@
 """A document's token count as a segment tree, which an edit updates without encoding the whole text again.
 
 Leaves are short runs of whole pre-tokens. No token crosses a pre-token border, so leaves are encoded on their
-own and their counts add up. Nodes hold the characters and tokens below them, in heap order from index 1.
+own and their counts add up. Nodes hold the characters and tokens below them, in heap order from index 1. The text
+is held leaf by leaf, so an edit copies no more of it than it encodes.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from operator import add
 
 import regex
@@ -40,18 +41,22 @@ def _summed(leaves: list[int]) -> list[int]:
     return [0, *heap]
 
 
-@dataclass
 class TokenTree:
-    """The sums of characters and of tokens at every node."""
+    """A text with the sums of its characters and of its tokens at every node."""
 
-    chars: list[int]
-    tokens: list[int]
+    def __init__(self, text: str, chars: list[int], tokens: list[int]):
+        self.chars, self.tokens = chars, tokens
+        self._leaves = [text[start:stop] for start, stop in pairwise(accumulate(chars[len(chars) // 2 :], initial=0))]
 
     @classmethod
     def of(cls, text: str, count: TokenCounter, leaf_chars: int) -> "TokenTree":
         """Encode a whole text."""
         segments = _segments(text, leaf_chars)
-        return cls(_summed(list(map(len, segments))), _summed(list(map(count, segments))))
+        return cls(text, _summed(list(map(len, segments))), _summed(list(map(count, segments))))
+
+    def text(self) -> str:
+        """The text after all edits so far."""
+        return "".join(self._leaves)
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds the character nearest to `position`, and where that leaf starts."""
@@ -63,30 +68,34 @@ class TokenTree:
                 node += 1
         return node, start
 
-    def _set_leaf(self, node: int, chars: int, tokens: int) -> None:
-        more_chars, more_tokens = chars - self.chars[node], tokens - self.tokens[node]
+    def _set_leaf(self, node: int, segment: str, tokens: int) -> None:
+        self._leaves[node - len(self._leaves)] = segment
+        more_chars, more_tokens = len(segment) - self.chars[node], tokens - self.tokens[node]
         while node:
             self.chars[node] += more_chars
             self.tokens[node] += more_tokens
             node //= 2
 
-    def replace(self, text: str, start: int, stop: int, new: str, count: TokenCounter, leaf_chars: int) -> int:
-        """Account for `text[start:stop]` becoming `new`, and return how many characters had to be encoded.
+    def replace(self, start: int, stop: int, new: str, count: TokenCounter, leaf_chars: int) -> int:
+        """Put `new` in place of the text from `start` to `stop`, and return how many characters had to be encoded.
 
         The leaves of one more character on either side are encoded too, so the borders around them stay sure.
         """
-        (first, left), (last, last_start) = self._leaf_at(start - 1), self._leaf_at(stop)
-        region = text[left:start] + new + text[stop : last_start + self.chars[last]]
+        (first, left), (last, _) = self._leaf_at(start - 1), self._leaf_at(stop)
+        touched = slice(first - len(self._leaves), last + 1 - len(self._leaves))
+        old = "".join(self._leaves[touched])
+        region = old[: start - left] + new + old[stop - left :]
         slots = last - first + 1
         # Leaves may swell to a few times their size before they are split, which keeps most edits to a few paths.
         share = -(-len(region) // slots)
         segments = _segments(region, max(share, leaf_chars) if share <= 4 * leaf_chars else leaf_chars)
         if len(segments) <= slots:
             for node, segment in enumerate(segments + [""] * (slots - len(segments)), first):
-                self._set_leaf(node, len(segment), count(segment))
+                self._set_leaf(node, segment, count(segment))
         else:
-            nodes = list(zip(self.chars, self.tokens, strict=True))
-            nodes[first : last + 1] = [(len(segment), count(segment)) for segment in segments]
-            leaves = [leaf for leaf in nodes[len(self.chars) // 2 :] if leaf[0]]
-            self.chars, self.tokens = (_summed(list(sums)) for sums in zip(*leaves, strict=True))
+            counted = list(zip(self._leaves, self.tokens[len(self._leaves) :], strict=True))
+            counted[touched] = [(segment, count(segment)) for segment in segments]
+            leaves, tokens = map(list, zip(*(leaf for leaf in counted if leaf[0]), strict=True))
+            self.chars, self.tokens = _summed(list(map(len, leaves))), _summed(tokens)
+            self._leaves = leaves + [""] * (len(self.chars) // 2 - len(leaves))
         return len(region)

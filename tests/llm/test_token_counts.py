@@ -1,5 +1,7 @@
 """Counts after edits must equal those of encoding the edited text from scratch."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfrank.llm.frames import tokenizer_file
-from shelfrank.llm.token_counts import DEFAULT_RANKS, EDITS_TYPE, count_tokens, token_counter
+from shelfrank.llm.token_counts import DEFAULT_RANKS, EDITS_TYPE, count_tokens, store_counted, token_counter
 from shelfrank.llm.token_tree import TokenTree
 from tests.helpers import frame_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -28,9 +30,9 @@ def test_every_edit_leaves_exact_sums(count, text, edits, leaf_chars):
     tree = TokenTree.of(text, count, leaf_chars)
     for *shares, new in edits:
         start, stop = sorted(round(share * len(text)) for share in shares)
-        tree.replace(text, start, stop, new, count, leaf_chars)
+        tree.replace(start, stop, new, count, leaf_chars)
         text = text[:start] + new + text[stop:]
-    assert (tree.chars[1], tree.tokens[1]) == (len(text), count(text))
+    assert (tree.text(), tree.chars[1], tree.tokens[1]) == (text, len(text), count(text))
     assert all(tree.tokens[n] == sum(tree.tokens[2 * n : 2 * n + 2]) for n in range(1, len(tree.tokens) // 2))
 
 
@@ -54,6 +56,17 @@ def test_a_later_run_encodes_only_around_its_edits(spark, count, tmp_path):
     assert changed_elsewhere.n_tokens == count(changed_elsewhere.text) and changed_elsewhere.encoded_chars > len(text)
 
 
+def test_thousands_of_edits_to_a_stored_long_text(spark, count):
+    edited = text = prose(2, 100_000)
+    starts = random.Random(3).choices(range(len(text) // 2), k=3000)
+    edits = [(start, start + start % 30, prose(start, 200 if start % 100 == 0 else 2)) for start in starts]
+    for start, stop, new in edits:
+        edited = edited[:start] + new + edited[stop:]
+    stored = store_counted(frame_of(spark, [(text, edits)], f"text string, edits {EDITS_TYPE}"))
+    row = count_tokens(stored, edits="edits", trees="token_tree").first()
+    assert (row.text, row.n_tokens) == (edited, count(edited)) and row.encoded_chars < 300 * len(edits)
+
+
 def test_odd_edits(spark, count):
     cases = [
         ("one two", [None, (None, 2, "x"), (3, None, "!"), (5, 99, None), (-4, 1, "O"), (2, 0, "-")], "On-e! "),
