@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import with_fields
+from shelfrank.llm.frames import columns_but, with_fields
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 8
@@ -62,6 +62,10 @@ class Policy:
         minor_failures = F.bit_count(failures.bitwiseAND(self._mask(self.minor)))
         return (failures.bitwiseAND(self._mask(self.fatal)) == 0) & (minor_failures <= self.tolerated)
 
+    def regains(self, failures: Column, bit: Column) -> Column:
+        """Whether a text with these failure bits goes, but would stay without the rule that has this bit."""
+        return self.keeps(failures.bitwiseAND(F.bitwise_not(bit))) & ~self.keeps(failures)
+
 
 BASE_POLICY = Policy(1, fatal=("too_short", "repeated_passages"))
 WEB_POLICY = Policy(
@@ -179,7 +183,7 @@ def ablate(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
     """
     bits = F.create_map(*(F.lit(part) for rule in policy.rules for part in (rule.name, 1 << rule.bit)))
     cases = _patterns(ledger).select("*", F.explode(bits).alias("rule", "bit"))
-    regained = policy.keeps(F.expr("failures & ~bit")) & ~policy.keeps(F.col("failures"))
+    regained = policy.regains(F.col("failures"), F.col("bit"))
     return cases.groupBy("rule").agg(
         F.expr("sum(IF(failures & bit != 0, documents, 0)) AS failing"),
         F.sum(F.when(regained, F.col("documents")).otherwise(0)).alias("regained_documents"),
@@ -187,6 +191,20 @@ def ablate(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
     )
 
 
+def explain_rejections(ledger: DataFrame, policy: Policy = WEB_POLICY) -> DataFrame:
+    """Add the `decisive_rule` without which a rejected text would stay, and that rule's `regained_documents` in all.
+
+    Of several such rules, the policy's first is named. Both are null for a text that stays, or that the loss of no
+    single rule would save. The ledger is read twice, so it should be a stored one.
+    """
+    saves = (F.when(policy.regains(F.col("failures"), F.lit(1 << rule.bit)), rule.name) for rule in policy.rules)
+    # One row per rule, of which there are at most 63.
+    costs = ablate(ledger, policy).selectExpr("rule AS decisive_rule", "regained_documents")
+    own = columns_but(ledger, costs.columns)
+    named = ledger.select(*own, F.coalesce(*saves).alias("decisive_rule"))
+    return named.join(F.broadcast(costs), "decisive_rule", "left").select(*own, *costs.columns)
+
+
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """(kept_before, kept_after, documents, words): what changing from one policy to another would move."""
     verdicts = old.keeps(F.col("failures")).alias("kept_before"), new.keeps(F.col("failures")).alias("kept_after")

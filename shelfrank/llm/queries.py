@@ -22,6 +22,7 @@ from shelfrank.llm import (
 )
 from shelfrank.llm.frames import in_fold, read_corpus
 from shelfrank.llm.pii_patterns import KINDS
+from shelfrank.operators.staging import stage_in_folders
 from shelfrank.sources.files import ScratchFolder
 
 URL_RULES = (
@@ -100,13 +101,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document's basic measurements, its failure bits, and its fate under the base and web policies."""
-    ledger = quality.build_ledger(read_corpus(spark, folder, "documents"))
+    """Give every document's basic measurements, its failure bits, and its fate under the base and web policies.
+
+    A document that one rule alone costs also gets that rule's name, and how many documents the rule costs in all.
+    """
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    ledger = stage_in_folders(quality.build_ledger(documents).drop("text"))
     base_failed = ~quality.BASE_POLICY.keeps(F.col("failures"))
     measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.apply_policy(ledger, quality.WEB_POLICY).select(
-        "doc_id", *measurements, base_failed.alias("base_failed"), "kept", "failures", "policy_version"
-    )
+    verdict = ["kept", "failures", "policy_version", "decisive_rule", "regained_documents"]
+    judged = quality.explain_rejections(quality.apply_policy(ledger, quality.WEB_POLICY), quality.WEB_POLICY)
+    return judged.select("doc_id", *measurements, base_failed.alias("base_failed"), *verdict)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,16 @@ WITH cut AS (
             + 256 * (10 * len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)\s*$')]) > 3 * len(lines))::INT
             AS failures
     FROM cut LEFT JOIN repeats ON digest = md5(body)
+), judged AS (
+    SELECT *, failures & 63 = 0 AND bit_count(failures) <= 1 AS kept,
+        [place FOR place IN range(9)
+            IF NOT kept AND (failures & ~(1 << place)) & 63 = 0 AND bit_count(failures & ~(1 << place)) <= 1] AS saving
+    FROM measured
+), costs AS (
+    SELECT place, count(*) AS regained_documents FROM (SELECT unnest(saving) AS place FROM judged) GROUP BY place
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, failures & 3 != 0 AS base_failed,
-    failures & 63 = 0 AND bit_count(failures) <= 1 AS kept, failures, 2 AS policy_version
-FROM measured
+    kept, failures, 2 AS policy_version,
+    ['too_short', 'repeated_passages', 'many_symbols', 'repeated_lines', 'shouting', 'few_letters', 'odd_word_length',
+        'bullet_list', 'teasers'][place + 1] AS decisive_rule, regained_documents
+FROM judged LEFT JOIN costs ON place = saving[1]
