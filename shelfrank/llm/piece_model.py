@@ -25,7 +25,7 @@ MARK = "▁"
 # Field numbers and values of the SentencePiece model format.
 _PIECES, _TRAINER_SPEC, _TYPE, _BYTE_FALLBACK = 1, 2, 3, 35
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
-_UNIGRAM, _BPE = 1, 2
+UNIGRAM, BPE = 1, 2
 _UNKNOWN_PENALTY = 10
 
 _MOST_REMEMBERED_PAIRS = 500_000
@@ -54,7 +54,7 @@ def model_type(model_file: bytes) -> int:
             raise ValueError("models with user-defined or unused pieces are not supported")
     if any(re.search(f"[^{MARK}]{MARK}", processor.id_to_piece(n)) for n in range(len(processor))):
         raise ValueError("models with pieces that span words are not supported")
-    if settings.setdefault(_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE) or not settings.get(_BYTE_FALLBACK):
+    if settings.setdefault(_TYPE, UNIGRAM) not in (UNIGRAM, BPE) or not settings.get(_BYTE_FALLBACK):
         raise ValueError("only unigram and BPE models with byte fallback are supported")
     return settings[_TYPE]
 
@@ -148,7 +148,7 @@ class PieceModel:
         # The forward state at each depth of the current branch: its ending, and its best path's last piece and score.
         deepest = 1 + max(map(len, words), default=0)
         endings, lasts, scores = [self._endings[""]] * deepest, [self._pieces[""]] * deepest, [0.0] * deepest
-        ids, ends, before, merging = array("i"), array("q", [0]), "", self._kind == _BPE
+        ids, ends, before, merging = array("i"), array("q", [0]), "", self._kind == BPE
         for word in reversed(words):
             depth = 0
             for old, new in zip(before, word, strict=False):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import list_column, list_lengths, offsets
 from shelfrank.llm.frames import Kernel, annotate, tokenizer_file, valid_text
-from shelfrank.llm.piece_model import MARK, PieceModel, model_type
+from shelfrank.llm.piece_model import MARK, UNIGRAM, PieceModel, model_type
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -22,9 +22,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _BATCH_BYTES = 4 << 20
 
 
-def _model_loader(frame: DataFrame, model_path: str | None) -> Callable[[], PieceModel]:
+def _model_loader(frame: DataFrame, model_path: str | None, by_score: bool = False) -> Callable[[], PieceModel]:
     model_file = tokenizer_file(model_path, DEFAULT_MODEL)
-    shared = frame.sparkSession.sparkContext.broadcast({"source": (model_file, model_type(model_file))})
+    kind = model_type(model_file)
+    shared = frame.sparkSession.sparkContext.broadcast({"source": (model_file, UNIGRAM if by_score else kind)})
 
     def load() -> PieceModel:
         # A worker keeps a broadcast between tasks, and with it all that the model has worked out about its pieces.
@@ -74,14 +75,19 @@ def _decode(model: PieceModel, lists: pa.Array) -> list[str | None]:
     return [None if text is None else text.removeprefix(added).decode(errors="replace") for text in texts]
 
 
-def encode_pieces(documents: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model_path: str | None = None, verify: bool = False, by_score: bool = False
+) -> DataFrame:
     """Add the `piece_ids` of each `text`: null for a null text, and none for an empty one.
 
     `verify` also decodes the ids and adds `round_trip`, whether that gives the text again (true for null). It is
     false where the model is lossy, for instance if the text holds the mark `▁` itself, which decodes as a space.
     The model file is read where this is called, from `model_path` or from the folder TOKENIZER_DIR.
+
+    `by_score` takes the path with the highest sum of piece scores even from a BPE model. That path decodes to the
+    same text, but is not the one that the model's own encoder gives.
     """
-    load = _model_loader(documents, model_path)
+    load = _model_loader(documents, model_path, by_score)
 
     def start_task() -> Kernel:
         model = load()

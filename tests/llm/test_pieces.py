@@ -1,5 +1,7 @@
 """SentencePiece encoding against the library's own encoder, and exact round trips."""
 
+from itertools import combinations, pairwise, product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -46,6 +48,17 @@ def test_unigram_paths_score_as_high_as_the_librarys(unigram, words):
         assert sum(unigram.processor.get_score(ids)) == sum(unigram.processor.get_score(unigram.processor.encode(word)))
 
 
+def test_the_scored_path_is_the_best_of_all_segmentations(spark, bpe):
+    library = bpe.processor
+    words = ["".join(parts) for parts in product(["the", "in", "re"], ["", "st", "ar"], ["", "e", "ing", "tion"])]
+    for row in encode_pieces(documents(spark, list(enumerate(words))), verify=True, by_score=True).collect():
+        marked, inner = f"▁{row.text}", range(1, len(row.text) + 1)
+        cuts = (cut for size in range(len(marked)) for cut in combinations(inner, size))
+        paths = [library.piece_to_id([marked[a:b] for a, b in pairwise([0, *cut, len(marked)])]) for cut in cuts]
+        scores = {tuple(ids): sum(library.get_score(ids)) for ids in paths if library.unk_id() not in ids}
+        assert row.round_trip and scores[tuple(row.piece_ids)] == max(scores.values())
+
+
 def test_other_model_types_are_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         model_type(retyped(4))
