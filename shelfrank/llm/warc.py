@@ -12,6 +12,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -42,6 +43,7 @@ _STRETCH_BYTES = 1 << 14
 # Captures reach the writer in rows of about this size. Rows near a megabyte would each take a region of the JVM's heap.
 _ROW_BYTES = 1 << 16
 _BATCH_BYTES, _RECORD_OVERHEAD = 8 << 20, 1000
+_RENAMES_AT_ONCE = 32
 _IS_MAIN = "record_type IN ('response', 'revisit', 'resource')"
 
 
@@ -104,6 +106,13 @@ def _without_last_zero(members: bytes) -> bytes:
     return (members if members[-1] == 0 else members + zlib.compress(b"", wbits=_GZIP + zlib.MAX_WBITS))[:-1]
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Replace the ending that Spark's writer insists on. Object stores rename by copying, so many do so at once."""
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in names_in(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda stem: rename_file(spark, f"{stem}.txt", f"{stem}.warc.gz"), stems))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -136,9 +145,7 @@ def write_archives(
     rendered = attach(rows, originals, "content", "left").mapInArrow(render, "value binary")
     rows_per_file = (archive_megabytes << 20) // _ROW_BYTES
     rendered.selectExpr("string(value)").write.option("maxRecordsPerFile", rows_per_file).text(folder, lineSep="\0")
-    for name in names_in(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            rename_file(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_archives(pages.sparkSession, folder)
 
 
 def _unpacked(content: memoryview, file: str) -> Iterator[bytes]:

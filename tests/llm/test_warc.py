@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
 
 import pytest
@@ -69,6 +70,31 @@ def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_pa
     ]
 
 
+def test_captures_equal_those_of_comparing_every_two_records(spark, tmp_path, either_plan):
+    draw = random.Random(4)
+    kinds = {f"<{n:03}>": draw.choice(["response", "revisit", "request", "metadata"]) for n in range(200)}
+    links = {name: draw.sample([*kinds, "<lost>"], draw.randint(0, 2)) for name in kinds}
+    responses = [name for name, kind in kinds.items() if kind == "response"]
+    sources = {name: draw.choice([*responses[:4], "<lost>"]) for name, kind in kinds.items() if kind == "revisit"}
+    for name, kind in kinds.items():
+        fields = [f"WARC-Concurrent-To: {other}" for other in links[name]]
+        fields += [f"WARC-Refers-To: {sources[name]}"] if name in sources else []
+        with (tmp_path / f"{draw.randrange(5)}.warc.gz").open("ab") as file:
+            file.write(gzip.compress(record(kind, name.strip("<>"), name.encode(), *fields)))
+
+    def companions(name: str, kind: str) -> list[str]:
+        return [other for other in kinds if kinds[other] == kind and {name, *links[name]} & {other, *links[other]}]
+
+    payloads = {name: name.encode() for name in responses}
+    expected = [
+        (name, payloads.get(sources.get(name, name)), companions(name, "request"), companions(name, "metadata"))
+        for name in sorted([*responses, *sources])
+    ]
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    found = captures.selectExpr("capture_id", "payload", "requests.record_id", "metadata.record_id").collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_a_cut_off_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("response", "r", b"x" * 100)[:-50]))
     with pytest.raises(Exception, match="cut.warc.gz ends inside a record"):
