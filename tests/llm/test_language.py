@@ -1,5 +1,9 @@
 """Language identification on made-up prose."""
 
+import math
+from dataclasses import replace
+from itertools import combinations, product
+
 import pytest
 
 from shelfrank.llm.frames import bounded_sample
@@ -28,6 +32,45 @@ def test_unseen_texts_of_a_few_words_are_identified_without_a_shuffle(spark, mod
     assert "Exchange" not in plan_of(predicted)
 
 
+def plain_prediction(text: str, model) -> tuple[str, float]:
+    """Hash one n-gram at a time, and hold every contest on its own."""
+    letters, buckets = "    " + "".join(c if c.isalpha() else " " for c in text.lower()) + "    ", []
+    for end in range(4, len(letters)):
+        hashed = 0
+        for back in range(4 if letters[end - 1 : end + 1].strip() else 0):
+            hashed = (hashed + ord(letters[end - back])) * 0x9E3779B1 % 2**32
+            buckets.append(hashed >> 16)
+
+    def margin(machine) -> float:
+        return sum(float(machine[bucket]) for bucket in buckets) / math.sqrt((len(letters) - 4) / 24)
+
+    def chance(lead: float) -> float:
+        return 0.5 + 0.5 * math.tanh(lead)
+
+    germanic, romance = map(margin, model.family_machines)
+    members, machines = model.members[romance > germanic], model.pair_machines[romance > germanic]
+    duels = {member: [] for member in members}
+    for (first, second), machine in zip(combinations(members, 2), machines, strict=True):
+        duels[first].append(chance(margin(machine)))
+        duels[second].append(chance(-margin(machine)))
+    winner = max(members, key=lambda member: (sum(own > 0.5 for own in duels[member]), min(duels[member])))
+    return winner, chance(abs(germanic - romance) / 2) * min(duels[winner])
+
+
+def test_mixed_texts_are_judged_as_by_one_contest_at_a_time(spark, model):
+    mixes = product(COMMON_WORDS, COMMON_WORDS, (1, 2))
+    texts = [f"{prose(n, 1, first)}, 7 {prose(n, n, second).upper()}" for first, second, n in mixes]
+    for row in identify_languages(documents(spark, list(enumerate(texts))), model).collect():
+        language, score = plain_prediction(row.text, model)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score))
+
+
+def test_a_tie_goes_to_the_label_that_sorts_first(spark, model):
+    undecided = [0 * machines for machines in model.pair_machines]
+    tied = replace(model, family_machines=0 * model.family_machines, pair_machines=undecided)
+    assert identify_languages(documents(spark, [(1, "maison")]), tied).first()[2:4] == ("de", 0.25)
+
+
 def test_the_whole_text_decides(spark, model):
     mostly_french = prose(1, 2000, "en") + " " + prose(1, 20_000, "fr")
     assert identify_languages(documents(spark, [(1, mostly_french)]), model).first().lang_pred == "fr"
