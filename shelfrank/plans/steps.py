@@ -140,7 +140,9 @@ def serving_store(outputs: Outputs) -> ServingStore:
 def open_serving_store(outputs: Outputs, source: Source) -> ServingStore:
     """The serving store, begun as a copy of the input's if nothing has been published yet."""
     store = serving_store(outputs)
-    if not store.versions():
+    if store.versions():
+        store.take_over()
+    else:
         store.replace(read_table(store.spark, source, "recommend_store").selectExpr("*", "bigint(NULL) AS run_id"))
     return store
 

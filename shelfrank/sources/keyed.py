@@ -135,6 +135,8 @@ class KeyedTable:
         if not (versions := self.versions()):
             raise FileNotFoundError(f"nothing has been published at {self._files.location}")
         note, (first, *later) = self._files.note(versions), (version.path for version in versions)
+        if "key" not in note:
+            raise ValueError(f"{self._files.location} holds a plain table, not a keyed one")
         return read_bucketed(self.spark, first, self._schema, self.key, note["buckets"]), later, note
 
     def _change_sets(self, paths: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfrank import cli
 from shelfrank.operators.staging import stage
 from shelfrank.plans.key_value import click_archive_job, store_replay_job
 from shelfrank.plans.serving import recommend_store_changes_job
-from shelfrank.plans.steps import serving_store
+from shelfrank.plans.steps import open_serving_store, serving_store
 from shelfrank.session import Limit
 from shelfrank.sources.keyed import read_published
 from shelfrank.sources.published import Outputs
@@ -38,6 +38,22 @@ def latest_report(output, table: str) -> dict:
     return json.loads(max(output.glob(f"{table}/*/report.json")).read_text())
 
 
+def test_a_plain_table_of_entries_is_taken_over_once_and_survives_a_stop(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    plain = outputs.table("recommend_store", STORE_SCHEMA)
+    plain.replace(entries(spark, ("kept", "k", None), ("u", "old", None), ("v", "fifth", 5)).frame)
+    plain.append(entries(spark, ("u", "second", 2), ("v", "late", 4), ("v", "retried", 5)).frame)
+    with stopping_before_publishing("recommend_store"):
+        open_serving_store(outputs, "nowhere")
+    with pytest.raises(ValueError, match="plain table"):
+        serving_store(outputs).read()
+
+    store = open_serving_store(outputs, "nowhere")
+    assert rows_of(store.read()) == [("kept", "k", None), ("u", "second", 2), ("v", "fifth", 5)]
+    assert store.newest_run() == 5 and store.versions() == open_serving_store(outputs, "nowhere").versions()
+    assert store.upsert(entries(spark, ("u", "third", 3), ("v", "third", 3))) == 1
+
+
 def test_runs_survive_a_stop_change_nothing_twice_and_can_all_be_undone(spark, tmp_path):
     folder = write_tables(tmp_path / "in", recommend_store=STORED, recommend_batches=BATCHES)
     first_run = write_tables(tmp_path / "first", recommend_store=STORED, recommend_batches=BATCHES[1:3])
