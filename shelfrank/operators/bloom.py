@@ -9,7 +9,7 @@ from typing import Self
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import bits_of, slot_of
@@ -20,6 +20,11 @@ _KEYS_PER_SLOT = 2
 _BYTES_PER_SLOT = 16
 
 
+def filter_capacity(spark: SparkSession) -> int:
+    """How many keys the largest filter holds before it begins to let more strangers through."""
+    return _KEYS_PER_SLOT * max(1, Limit.BROADCAST_BYTES.of(spark) // _BYTES_PER_SLOT)
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A filter as rows of (_slot, _bits) for those of its `slots` that are not empty."""
@@ -30,15 +35,20 @@ class BloomFilter:
     @classmethod
     def of(cls, frame: DataFrame, hashed: str, count: int) -> Self:
         """The filter of the SQL `hashed`, a well-mixed 64-bit hash that takes about `count` values in `frame`."""
-        slots = max(1, min(count // _KEYS_PER_SLOT, Limit.BROADCAST_BYTES.of(frame.sparkSession) // _BYTES_PER_SLOT))
+        slots = max(1, min(count, filter_capacity(frame.sparkSession)) // _KEYS_PER_SLOT)
         by_slot = frame.groupBy(F.expr(f"{slot_of(hashed, slots)} AS _slot"))
         return cls(by_slot.agg(F.expr(f"bit_or({bits_of(hashed)}) AS _bits")), slots)
 
-    def divide(self, frame: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose hash may be in the filter, and those whose hash is not. Neither is shuffled."""
+    def mark(self, frame: DataFrame, hashed: str, flag: str) -> DataFrame:
+        """Add the column `flag`, which is false only if the row's hash is not in the filter. No row is shuffled."""
         placed = frame.selectExpr("*", f"{slot_of(hashed, self.slots)} AS _slot", f"{bits_of(hashed)} AS _wanted")
-        met, passes = placed.join(F.broadcast(self.rows), "_slot", "left"), F.expr("(_bits & _wanted) <=> _wanted")
-        return met.where(passes).select(*frame.columns), met.where(~passes).select(*frame.columns)
+        met = placed.join(F.broadcast(self.rows), "_slot", "left")
+        return met.select(*frame.columns, F.expr("(_bits & _wanted) <=> _wanted").alias(flag))
+
+    def divide(self, frame: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash may be in the filter, and those whose hash is not."""
+        marked = self.mark(frame, hashed, "_passes")
+        return marked.where("_passes").drop("_passes"), marked.where("NOT _passes").drop("_passes")
 
     def for_tasks(self) -> Broadcast:
         """The filter as the array that `hashing.may_hold` takes."""

@@ -1,13 +1,20 @@
 """Bulk calls on a key-value store. Keys match exactly, and in a dump, rows with one key are copies."""
 
-from pyspark.sql import DataFrame
+from itertools import starmap
+
+import numpy as np
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.bloom import BloomFilter
+from shelfrank.functions.arrays import slices
+from shelfrank.operators.bloom import BloomFilter, filter_capacity
 from shelfrank.operators.joins import attach, with_keys
-from shelfrank.operators.staging import Staged, stage
+from shelfrank.operators.staging import Staged, stage, stage_in_folders, stage_in_turn
 
 _HASHED_KEY = "xxhash64(store_key)"
+# Files are hashed into this many lots, which bounds what a key gathers even if it lies in all of them.
+_FILE_LOTS = 1 << 14
 
 
 def distinct_keys(requests: DataFrame) -> Staged:
@@ -26,15 +33,48 @@ def held_keys(dump: DataFrame, keys: Staged) -> DataFrame:
     return with_keys(dump.select("store_key"), keys, "store_key").distinct()
 
 
+def _file_lot(dump: DataFrame) -> Column:
+    """The lot of each row's file, by which Spark skips files unread. A dump that is no scan of files is one lot."""
+    try:
+        return F.pmod(F.hash(dump.metadataColumn("_metadata")["file_path"]), F.lit(_FILE_LOTS))
+    except AnalysisException:
+        return F.lit(0)
+
+
+def _with_suspects(dump: DataFrame, keys: Staged) -> DataFrame:
+    """Add `suspect`, which holds for all rows whose key is repeated or among `keys`, and for few others.
+
+    More such keys than one filter holds would make every row suspect. The dump's files are then read in parts,
+    each with a filter of only the keys that lie in it.
+    """
+    spark, lot = dump.sparkSession, _file_lot(dump)
+    mentions = dump.select("store_key", lot.alias("lot")).unionByName(keys.frame, allowMissingColumns=True)
+    counted = mentions.groupBy("store_key").agg(F.expr("count(*) AS count"), F.expr("collect_set(lot) AS lots"))
+    doubtful = stage(
+        counted.where("count > 1").selectExpr("store_key", "explode(lots) AS lot"), divisible="min(lot) < max(lot)"
+    )
+    if doubtful.rows <= filter_capacity(spark) or not doubtful.measures["divisible"]:
+        return BloomFilter.of(doubtful.frame, _HASHED_KEY, doubtful.rows).mark(dump, _HASHED_KEY, "suspect")
+
+    by_lot, sizes = stage_in_folders(doubtful.frame, "lot"), np.zeros(_FILE_LOTS, dtype=np.int64)
+    for number, count in by_lot.groupBy("lot").count().collect():
+        sizes[number] = count
+
+    def marked(start: int, stop: int) -> DataFrame:
+        own = BloomFilter.of(by_lot.where(by_lot.lot.between(start, stop - 1)), _HASHED_KEY, sizes[start:stop].sum())
+        return own.mark(dump.where(lot.between(start, stop - 1)), _HASHED_KEY, "suspect")
+
+    return stage_in_turn(spark, starmap(marked, slices(sizes, filter_capacity(spark))))
+
+
 def without_keys(dump: DataFrame, keys: Staged) -> DataFrame:
     """The dump with each of its keys once, but for the given ones.
 
     Repeated keys are found from the key column alone. A Bloom filter of them and of the given keys then clears nearly
     all other rows where they are read, so their values never cross an exchange.
     """
-    repeated = dump.groupBy("store_key").count().where("count > 1").drop("count")
-    doubtful = stage(repeated.unionByName(keys.frame))
-    suspects, cleared = BloomFilter.of(doubtful.frame, _HASHED_KEY, doubtful.rows).divide(dump, _HASHED_KEY)
+    marked = _with_suspects(dump, keys)
+    suspects, cleared = marked.where("suspect").drop("suspect"), marked.where("NOT suspect").drop("suspect")
     return cleared.unionByName(attach(suspects, keys, "store_key", "left_anti", reread=False).distinct())
 
 

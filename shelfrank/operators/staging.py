@@ -4,11 +4,11 @@ A staged result has no lineage, so losing an executor later never repeats the wo
 is measured while it is written, at no further pass, and is what decides on broadcasts and block counts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -81,6 +81,15 @@ def stage_in_folders(frame: DataFrame, *keys: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
+def stage_in_turn(spark: SparkSession, frames: Iterable[DataFrame]) -> DataFrame:
+    """The union of at least one frame, stored one after the other so that their broadcasts are not needed at once."""
+    folder = ScratchFolder(spark, "staged")
+    for frame in frames:
+        frame.write.parquet(folder.path, mode="append")
+    folder.remove_at_exit()
+    return spark.read.parquet(folder.path)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which for a plain scan is that of its files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -8,6 +8,7 @@ from shelfrank.operators.staging import stage
 from shelfrank.session import Limit
 from shelfrank.sources.keyed import KeyedTable, read_published
 from shelfrank.sources.published import MAX_CHANGE_SETS
+from shelfrank.sources.tables import read_table
 from tests.helpers import configured, frame_of, limits, measured_work, plan_of, rows_of
 
 SCHEMA = "store_key string, store_value string"
@@ -97,3 +98,30 @@ def test_copying_a_dump_shuffles_its_keys_but_hardly_a_value(spark):
         dump.distinct().toArrow()
     assert len(copy) == len(copy["store_key"].unique()) == ROWS - 2
     assert work["bytes_shuffled"] < plainly["bytes_shuffled"] / 6
+
+
+def test_more_repeats_than_one_filter_holds_still_keep_the_values_out_of_the_shuffle(spark, tmp_path):
+    rows = large_rows(spark).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS event_time")
+    repeats = rows.where("endswith(store_key, '00')")
+    rows.union(repeats).repartition(12).write.parquet(str(tmp_path / "click_store.parquet"))
+    dump, keys = read_table(spark, tmp_path, "click_store", checked=True), keys_of(spark, ["key5", "key100", "absent"])
+    expected, as_one = rows_of(rows.where("store_key NOT IN ('key5', 'key100')")), stage(dump).frame
+    with limits(spark, {Limit.BROADCAST_BYTES: 256}):
+        with measured_work(spark) as in_parts:
+            assert rows_of(key_value.without_keys(dump, keys)) == expected
+        with measured_work(spark) as at_once:
+            assert rows_of(key_value.without_keys(as_one, keys)) == expected
+    with measured_work(spark) as plainly:
+        dump.distinct().toArrow()
+    assert in_parts["bytes_shuffled"] < plainly["bytes_shuffled"] / 6 < at_once["bytes_shuffled"]
+    assert in_parts["rows_read"] < 5 * ROWS
+
+
+@pytest.mark.parametrize("scans", [1, 2])
+def test_many_keys_that_the_dump_lacks_remove_nothing(spark, tmp_path, scans):
+    rows = frame_of(spark, [("a", None), ("b", ""), ("", "c")], SCHEMA)
+    rows.repartition(3).write.parquet(str(tmp_path / "dump"))
+    dump = spark.read.parquet(str(tmp_path / "dump"))
+    with limits(spark, {Limit.BROADCAST_BYTES: 0}):
+        kept = key_value.without_keys(dump if scans == 1 else dump.union(dump), keys_of(spark, "wxyz"))
+        assert rows_of(kept) == rows_of(rows)
