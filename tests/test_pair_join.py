@@ -13,6 +13,7 @@ from shelfrank import Params
 from shelfrank.functions import pairs
 from shelfrank.operators import score_products, similarity
 from shelfrank.operators.baskets import build_baskets
+from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
 from shelfrank.operators.interactions import tally
 from shelfrank.session import Limit
 from tests.helpers import frame_of, limits, rows_of
@@ -128,3 +129,9 @@ def test_a_hundred_thousand_scores_for_one_good_are_never_gathered(spark):
         for row in dealt:
             shares[row[side]] += row[2]
         assert max(shares.values()) < 0.4 * sum(shares.values())
+
+
+@pytest.mark.parametrize("users", [10**5, 10**6, 10**7])
+def test_a_block_stays_within_a_million_cells_however_many_users_there_are(spark, users):
+    sizes = BasketSizes(items=20 * users, cells=400 * users, longest=20)
+    assert sizes.cells / PairJoin(frame_of(spark, [], "ids array<bigint>"), sizes).blocks <= 1 << 20
