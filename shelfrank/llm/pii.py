@@ -97,14 +97,14 @@ def fit_tagger(
 
 
 def _reconciled(text: str, tagged: Iterable[tuple[int, int, int]]) -> list[tuple[str, int, int, bool]]:
-    """The patterns' spans, and those of the tagger that cover something more."""
+    """The patterns' spans, and those of the tagger that cover something more and are not just letters in a word."""
     spans = [(*span, True) for span in pattern_spans(text)]
     if tagged:
         free = np.ones(len(text), dtype=bool)
         for _, start, stop, _ in spans:
             free[start:stop] = False
         for tag, start, stop in tagged:
-            if free[start:stop].any():
+            if free[start:stop].any() and not text[max(start - 1, 0) : stop + 1].isalpha():
                 spans.append((KINDS[tag - 1], start, stop, False))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1:]))
 
