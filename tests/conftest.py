@@ -18,6 +18,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # Room for the test that keeps losing shuffle output.
             "spark.stage.maxConsecutiveAttempts": "40",
+            # `measured_work` looks up finished stages, of which Spark forgets the skipped ones first.
+            "spark.ui.retainedStages": "100000",
             # A zone with an odd offset and a clock change in March, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
