@@ -6,7 +6,8 @@ import pytest
 from shelfrank.functions.sparse import Rule, blend_block
 from shelfrank.operators import blending
 from shelfrank.plans.steps import load_encoder, read_titles
-from tests.helpers import plan_of, rows_of, write_tables
+from shelfrank.session import Limit
+from tests.helpers import limits, plan_of, rows_of, write_tables
 
 
 @pytest.mark.parametrize("count", [30_000, 60_000])
@@ -24,6 +25,27 @@ def test_a_block_holds_about_a_million_entries_however_many_there_are(spark, mon
     assert best.where("ids = array(2 * owner + 1) AND scores = array(2D)").count() == count // 2
 
 
+def allow_per_block(monkeypatch, most: int) -> None:
+    def bounded(terms, lists, *settings):
+        if (entries := len(pc.list_flatten(lists["ids"]))) > most:
+            raise MemoryError(f"{entries} entries in one block")
+        return blend_block(terms, lists, *settings)
+
+    monkeypatch.setattr(blending, "blend_block", bounded)
+
+
+def test_a_block_stays_small_when_only_the_longest_lists_are_drawn_on(spark, monkeypatch):
+    allow_per_block(monkeypatch, 5000 + 2 * 200)
+    lists = spark.range(20_000).selectExpr("id AS owner", "sequence(id, id + IF(id < 1000, 99, 0)) AS ids")
+    lists = blending.stage_lists(lists.selectExpr("*", "array_repeat(1D, size(ids)) AS scores"))
+    terms = spark.range(1000).selectExpr("id DIV 2 AS owner", "id AS via", "1D AS weight")
+    with limits(spark, {Limit.WORKING_CELLS: 5000}):
+        best = blending.blend(blending.Terms(terms, 1000, 2), lists, Rule(limit=1))
+        nothing = blending.blend(blending.Terms(terms.where("via < 0"), 1000, 2), lists, Rule(limit=1))
+    assert rows_of(best) == [(owner, [2 * owner + 1], [2.0]) for owner in range(500)]
+    assert rows_of(nothing) == []
+
+
 def test_one_worker_both_cuts_and_embeds_a_title(spark, tmp_path):
     folder = write_tables(tmp_path, goods_info=[("a", "tea cup")], word_vectors=[("tea", [1.0, 3.0])])
     queries = load_encoder(spark, folder).queries(read_titles(spark, folder))
