@@ -46,6 +46,16 @@ def test_a_block_stays_small_when_only_the_longest_lists_are_drawn_on(spark, mon
     assert rows_of(nothing) == []
 
 
+def test_a_shared_account_that_clicks_every_good_fills_no_block(spark, monkeypatch):
+    allow_per_block(monkeypatch, 3 * 5000)
+    lists = spark.range(2000).selectExpr("id AS owner", "sequence(id, id + 29) AS ids")
+    lists = blending.stage_lists(lists.selectExpr("*", "array_repeat(double(owner), 30) AS scores"))
+    terms = spark.range(2000).selectExpr("explode(array(-1L, id)) AS owner", "id AS via", "1D AS weight")
+    with limits(spark, {Limit.WORKING_CELLS: 5000}):
+        best = blending.blend(blending.Terms(terms, 4000, 2000), lists, Rule(limit=1), "max")
+    assert rows_of(best) == [(-1, [1999], [1999.0]), *((user, [user], [user]) for user in range(2000))]
+
+
 def test_one_worker_both_cuts_and_embeds_a_title(spark, tmp_path):
     folder = write_tables(tmp_path, goods_info=[("a", "tea cup")], word_vectors=[("tea", [1.0, 3.0])])
     queries = load_encoder(spark, folder).queries(read_titles(spark, folder))
