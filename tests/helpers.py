@@ -3,6 +3,7 @@
 import io
 import json
 import random
+import tracemalloc
 import uuid
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -54,6 +55,18 @@ def limits(spark, values: dict):
     return configured(spark, {limit.value[0]: value for limit, value in values.items()})
 
 
+@contextmanager
+def numpy_within(megabytes: float):
+    """Expect the block never to hold more than this in new numpy arrays and Python objects."""
+    tracemalloc.start()
+    try:
+        yield
+        peak = tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+    assert peak <= megabytes, f"{peak:.0f} MB at the peak"
+
+
 @contextmanager
 def stopping_before_publishing(table: str):
     """Expect the block to fail at the moment when it has written `table` but not yet published it."""

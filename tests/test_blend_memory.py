@@ -1,13 +1,16 @@
 """What the Python workers of one task hold does not grow with the data. The lists and titles are made up."""
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from shelfrank.functions.arrays import vector_column
 from shelfrank.functions.sparse import Rule, blend_block
 from shelfrank.operators import blending
 from shelfrank.plans.steps import load_encoder, read_titles
 from shelfrank.session import Limit
-from tests.helpers import limits, plan_of, rows_of, write_tables
+from tests.helpers import limits, numpy_within, plan_of, rows_of, write_tables
 
 
 @pytest.mark.parametrize("count", [30_000, 60_000])
@@ -61,3 +64,13 @@ def test_one_worker_both_cuts_and_embeds_a_title(spark, tmp_path):
     queries = load_encoder(spark, folder).queries(read_titles(spark, folder))
     assert plan_of(queries).count(") ArrowEvalPython") == 1
     assert rows_of(queries) == [("a", [0.5, 1.5])]
+
+
+def test_the_cells_that_a_block_keeps_are_held_only_once():
+    owners = np.arange(30_000)
+    ids = owners[:, None] % 2000 + np.arange(30)
+    expected = pa.table({"owner": owners, "ids": vector_column(ids), "scores": vector_column(-1.0 * ids)})
+    terms = pa.table({"owner": owners, "via": owners, "weight": np.ones(len(owners))})
+    with numpy_within(25):
+        found = blend_block(terms, expected.rename_columns({"owner": "name"}), "max", Rule(limit=30), expected.schema)
+    assert found.equals(expected)

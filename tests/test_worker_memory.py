@@ -9,6 +9,7 @@ import pytest
 
 from shelfrank.functions import memory
 from shelfrank.functions.sparse import Rule
+from shelfrank.operators import blending
 from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
 from tests.helpers import frame_of, rows_of
 
@@ -17,7 +18,8 @@ from tests.helpers import frame_of, rows_of
 def hand_backs(spark, monkeypatch):
     """Counts how often any worker hands its memory back."""
     calls = spark.sparkContext.accumulator(0)
-    monkeypatch.setattr(memory, "hand_back", lambda: calls.add(1))
+    for module in (memory, blending):
+        monkeypatch.setattr(module, "hand_back", lambda: calls.add(1))
     return calls
 
 
@@ -44,3 +46,9 @@ def test_all_three_steps_of_the_pair_join_hand_their_memory_back(spark, hand_bac
     baskets = frame_of(spark, [([1, 2], [1, 1], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0])], numbers).coalesce(1)
     closest = PairJoin(baskets, BasketSizes(items=2, cells=4, longest=2)).closest(Rule(limit=1))
     assert rows_of(closest) == [(1, [2], [1.0]), (2, [1], [1.0])] and hand_backs.value == 3
+
+
+def test_blending_hands_its_memory_back_after_a_block(spark, hand_backs):
+    lists = blending.stage_lists(spark.range(1).selectExpr("id AS owner", "array(7L) AS ids", "array(2D) AS scores"))
+    terms = blending.Terms(spark.range(1).selectExpr("id + 5 AS owner", "id AS via", "3D AS weight"), 1, 1)
+    assert rows_of(blending.blend(terms, lists, Rule(limit=1))) == [(5, [7], [6.0])] and hand_backs.value == 1
