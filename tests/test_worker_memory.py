@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfrank import WordModelParams
 from shelfrank.functions import memory
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators import blending
 from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
+from shelfrank.operators.word_training import train_vectors
 from tests.helpers import frame_of, rows_of
 
 
@@ -52,3 +54,9 @@ def test_blending_hands_its_memory_back_after_a_block(spark, hand_backs):
     lists = blending.stage_lists(spark.range(1).selectExpr("id AS owner", "array(7L) AS ids", "array(2D) AS scores"))
     terms = blending.Terms(spark.range(1).selectExpr("id + 5 AS owner", "id AS via", "3D AS weight"), 1, 1)
     assert rows_of(blending.blend(terms, lists, Rule(limit=1))) == [(5, [7], [6.0])] and hand_backs.value == 1
+
+
+def test_every_band_of_every_training_round_hands_its_memory_back(spark, hand_backs):
+    sentences = spark.range(20).selectExpr("array(string(id), string(id + 1)) AS words")
+    assert len(train_vectors(sentences, WordModelParams(dimensions=4, blocks=2)).collect()) == 21
+    assert hand_backs.value == 2 * 2
