@@ -9,11 +9,12 @@ import pytest
 
 from shelfrank import WordModelParams
 from shelfrank.functions import memory
+from shelfrank.functions.arrays import ordered_codes
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators import blending
 from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
 from shelfrank.operators.word_training import train_vectors
-from tests.helpers import frame_of, rows_of
+from tests.helpers import frame_of, numpy_within, rows_of
 
 
 @pytest.fixture
@@ -60,3 +61,15 @@ def test_every_band_of_every_training_round_hands_its_memory_back(spark, hand_ba
     sentences = spark.range(20).selectExpr("array(string(id), string(id + 1)) AS words")
     assert len(train_vectors(sentences, WordModelParams(dimensions=4, blocks=2)).collect()) == 21
     assert hand_backs.value == 2 * 2
+
+
+@pytest.mark.parametrize("goods", [1000, 1_000_000, 10_000_000])
+def test_numbering_the_ids_of_a_block_builds_no_table_that_grows_with_the_catalogue(goods):
+    ids = np.random.default_rng(1).integers(-goods, goods, 1 << 20) << 33
+    columns = pa.chunked_array(np.split(ids, [0, 1000])), pa.chunked_array([[None, ids[5], None]], pa.int64())
+    before = pa.default_memory_pool().total_bytes_allocated()
+    with numpy_within(40):
+        labels, (codes, few) = ordered_codes(*columns)
+    assert pa.default_memory_pool().total_bytes_allocated() - before < 24 << 20
+    distinct, places = np.unique(ids, return_inverse=True)
+    assert np.array_equal(labels, distinct) and np.array_equal(codes, places) and few.tolist() == [-1, places[5], -1]
