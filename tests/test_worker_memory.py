@@ -9,10 +9,12 @@ import pytest
 
 from shelfrank import WordModelParams
 from shelfrank.functions import memory
-from shelfrank.functions.arrays import ordered_codes
+from shelfrank.functions.arrays import ordered_codes, vector_column
+from shelfrank.functions.dense import Candidates
 from shelfrank.functions.sparse import Rule
 from shelfrank.operators import blending
 from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
+from shelfrank.operators.nearest import index_of
 from shelfrank.operators.word_training import train_vectors
 from tests.helpers import frame_of, numpy_within, rows_of
 
@@ -73,3 +75,18 @@ def test_numbering_the_ids_of_a_block_builds_no_table_that_grows_with_the_catalo
     assert pa.default_memory_pool().total_bytes_allocated() - before < 24 << 20
     distinct, places = np.unique(ids, return_inverse=True)
     assert np.array_equal(labels, distinct) and np.array_equal(codes, places) and few.tolist() == [-1, places[5], -1]
+
+
+def test_a_search_copies_only_a_slice_of_its_queries_at_a_time():
+    vectors, owners = np.eye(50, 400), np.arange(10_000)
+    channel = Candidates(pa.table({"id": np.arange(50), "vector": vector_column(vectors)}), unit=True)
+    tastes = pa.record_batch({"owner": owners, "vector": vector_column(3 * vectors[owners % 50])})
+    with numpy_within(15):
+        found = pa.Table.from_batches(channel.nearest([tastes], 1))
+    assert found.to_pylist() == [{"owner": owner, "ids": [owner % 50], "scores": [1.0]} for owner in range(10_000)]
+
+
+def test_a_search_hands_its_memory_back(spark, either_plan, hand_backs):
+    channel = index_of(spark.range(1).selectExpr("id", "array(1D, 0D) AS vector"))
+    tastes = spark.range(0, 1, numPartitions=1).selectExpr("id AS owner", "array(2D, 0D) AS vector")
+    assert rows_of(channel.nearest(tastes, 1)) == [(0, [0], [1.0])] and hand_backs.value == 1
