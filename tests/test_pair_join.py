@@ -135,3 +135,17 @@ def test_a_hundred_thousand_scores_for_one_good_are_never_gathered(spark):
 def test_a_block_stays_within_a_million_cells_however_many_users_there_are(spark, users):
     sizes = BasketSizes(items=20 * users, cells=400 * users, longest=20)
     assert sizes.cells / PairJoin(frame_of(spark, [], "ids array<bigint>"), sizes).blocks <= 1 << 20
+
+
+def test_one_long_basket_is_paired_off_in_parts(spark, monkeypatch):
+    def bounded(cells, blocks, pack=pairs.parcels):
+        if len(blocks) > 600_000:
+            raise MemoryError(f"{len(blocks)} pairs at once")
+        return pack(cells, blocks)
+
+    monkeypatch.setattr(pairs, "parcels", bounded)
+    ones = (f"array_repeat(1D, 1500) AS {name}" for name in ("takes", "gives", "audience", "norm"))
+    basket = spark.range(1).selectExpr("sequence(1L, 1500L) AS ids", *ones)
+    found = PairJoin(basket, BasketSizes(items=1500, cells=1500**2, longest=1500)).pairs(floor=None)
+    count, products = 1500 * 1499 // 2, sum(a * b for a, b in combinations(range(1, 1501), 2))
+    assert found.selectExpr("count(*)", "sum(total)", "sum(owner * other)").first() == (count, count, products)
