@@ -1,6 +1,7 @@
 """Python workers take bounded memory for a task, and hand it back afterwards. All rows are made up."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,12 @@ from shelfrank.functions import memory
 from shelfrank.functions.arrays import ordered_codes, vector_column
 from shelfrank.functions.dense import Candidates
 from shelfrank.functions.sparse import Rule
+from shelfrank.jobs import JOBS
 from shelfrank.operators import blending
 from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
 from shelfrank.operators.nearest import index_of
 from shelfrank.operators.word_training import train_vectors
-from tests.helpers import frame_of, numpy_within, rows_of
+from tests.helpers import click, frame_of, numpy_within, rows_of, write_tables
 
 
 @pytest.fixture
@@ -90,3 +92,24 @@ def test_a_search_hands_its_memory_back(spark, either_plan, hand_backs):
     channel = index_of(spark.range(1).selectExpr("id", "array(1D, 0D) AS vector"))
     tastes = spark.range(0, 1, numPartitions=1).selectExpr("id AS owner", "array(2D, 0D) AS vector")
     assert rows_of(channel.nearest(tastes, 1)) == [(0, [0], [1.0])] and hand_backs.value == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "steps"),
+    [
+        ("channel_exposure", 6),
+    ],
+)
+def test_whole_jobs_hand_back_the_memory_of_their_joins_searches_and_blends(spark, tmp_path, hand_backs, job, steps):
+    early = [click(gid, "u", gid, datetime(2024, 1, 1)) for gid in "ab"]
+    weekly = [click(day, "u", "a", datetime(2024, 3, day)) for day in (1, 8, 15)]
+    folder = write_tables(
+        tmp_path,
+        click_store=early + weekly,
+        goods_info=[("a", "tea"), ("b", "tea")],
+        goods_channel=[("c", "tea")],
+        word_vectors=[("tea", [1.0, 3.0])],
+        recommend_store=[("u", "[]")],
+        store_requests=[(1, "predict", "u")],
+    )
+    assert JOBS[job](spark, folder).collect() and hand_backs.value >= steps
