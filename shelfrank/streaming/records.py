@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.functions.memory import handing_back
 from shelfrank.operators.clicks import click_records, validate
 from shelfrank.sources.tables import Source, read_stream
 
@@ -20,7 +21,7 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     Spark's stateful de-duplication combines nothing before its shuffle, so a flood of copies of one row
     would all go to one task. They are thinned out where they are read.
     """
-    return stream.mapInArrow(_without_nearby_copies, stream.schema).dropDuplicates(list(keys))
+    return stream.mapInArrow(handing_back(_without_nearby_copies), stream.schema).dropDuplicates(list(keys))
 
 
 def record_stream(spark: SparkSession, source: Source, batch_files: int) -> DataFrame:

@@ -18,6 +18,7 @@ from shelfrank.operators import blending
 from shelfrank.operators.co_occurrence import BasketSizes, PairJoin
 from shelfrank.operators.nearest import index_of
 from shelfrank.operators.word_training import train_vectors
+from shelfrank.streaming.records import first_arrivals
 from tests.helpers import click, frame_of, numpy_within, rows_of, write_tables
 
 
@@ -113,3 +114,8 @@ def test_whole_jobs_hand_back_the_memory_of_their_joins_searches_and_blends(spar
         store_requests=[(1, "predict", "u")],
     )
     assert JOBS[job](spark, folder).collect() and hand_backs.value >= steps
+
+
+def test_thinning_out_copies_hands_its_memory_back(spark, hand_backs):
+    records = spark.range(0, 6, numPartitions=2).selectExpr("id % 2 AS key")
+    assert rows_of(first_arrivals(records, "key")) == [(0,), (1,)] and hand_backs.value == 2
