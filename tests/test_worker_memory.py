@@ -101,6 +101,7 @@ def test_a_search_hands_its_memory_back(spark, either_plan, hand_backs):
         ("channel_exposure", 6),
         ("cf_predict_users", 4),
         ("recommendation_churn", 6),
+        ("cf_time_split_backtest", 12),
     ],
 )
 def test_whole_jobs_hand_back_the_memory_of_their_joins_searches_and_blends(spark, tmp_path, hand_backs, job, steps):
