@@ -74,3 +74,19 @@ def test_the_cells_that_a_block_keeps_are_held_only_once():
     with numpy_within(25):
         found = blend_block(terms, expected.rename_columns({"owner": "name"}), "max", Rule(limit=30), expected.schema)
     assert found.equals(expected)
+
+
+@pytest.mark.parametrize("users", [2000, 6000])
+def test_many_users_with_one_seed_each_fill_no_block_with_their_results(spark, monkeypatch, users):
+    def bounded(*arguments):
+        found = blend_block(*arguments)
+        if (cells := len(pc.list_flatten(found["ids"]))) > 1.5 * 15_000:
+            raise MemoryError(f"{cells} cells from one block")
+        return found
+
+    monkeypatch.setattr(blending, "blend_block", bounded)
+    lists = spark.range(10).selectExpr("id AS owner", "sequence(id, id + 29) AS ids", "array_repeat(1D, 30) AS scores")
+    terms = blending.Terms(spark.range(users).selectExpr("id AS owner", "id % 10 AS via", "1D AS weight"), users, 1)
+    with limits(spark, {Limit.WORKING_CELLS: 15_000}):
+        best = blending.blend(terms, blending.stage_lists(lists), Rule(limit=30), "max")
+    assert rows_of(best) == [(user, list(range(user % 10, user % 10 + 30)), [1.0] * 30) for user in range(users)]
