@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import words
+from shelfrank.functions.arrays import in_slices
 from shelfrank.functions.words import FIRST_HAN, LAST_HAN, cut_likeliest, cut_longest, lengths_by_initial
 from shelfrank.operators.joins import attach, look_up_each
 from shelfrank.operators.staging import Staged, fetch_or_stage, spread, stage
@@ -15,6 +16,8 @@ from shelfrank.params import require_at_least
 
 # Room for one line of a word list, unless it is unusually long.
 _ENTRY_BYTES = 256
+# Runs that are turned into Python objects at a time. As those, they take many times their bytes.
+_SLICE_RUNS = 1 << 12
 
 
 def listed_titles(catalogue: DataFrame, *columns: str) -> DataFrame:
@@ -74,15 +77,18 @@ class Segmenter:
                 found += cut_run(run, *arguments) if FIRST_HAN <= run[0] <= LAST_HAN else [run]
             return [word for word in found if word not in stop_words]
 
+        def cut_slice(runs: pa.Array, rows: pa.Array | None = None) -> pa.Array:
+            prepared = [shared.value] * len(runs) if rows is None else map(prepare, rows.to_pylist())
+            pairs = zip(runs.to_pylist(), prepared, strict=True)
+            return pa.array([cut_title(title, *own) for title, own in pairs], pa.list_(pa.string()))
+
         @F.arrow_udf("array<string>")
         def cut_titles(runs: pa.Array) -> pa.Array:
-            prepared = shared.value
-            return pa.array([cut_title(title, *prepared) for title in runs.to_pylist()], pa.list_(pa.string()))
+            return in_slices(cut_slice, _SLICE_RUNS, runs)
 
         @F.arrow_udf("array<string>")
         def cut_with_own_rows(runs: pa.Array, rows: pa.Array) -> pa.Array:
-            pairs = zip(runs.to_pylist(), rows.to_pylist(), strict=True)
-            return pa.array([cut_title(title, *prepare(own)) for title, own in pairs], pa.list_(pa.string()))
+            return in_slices(cut_slice, _SLICE_RUNS, runs, rows)
 
         runs = F.expr(words.runs("title"))
         if shared:
